@@ -1,0 +1,69 @@
+"""Running aggregates and as-of lookups along a key's history, without putting that history in one task.
+
+A window partitioned by key alone sorts all of a busy key's rows in one task. Here the history is cut
+into clock hours: each hour is summarised, the summaries (one row per hour) are accumulated per key,
+and each hour then starts from the total of the hours before it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from moundwork.functions.times import hour_start
+from moundwork.operators.frames import union_by_name
+
+
+class Running(NamedTuple):
+    """A value and an aggregate that can also combine its own results: sum, min or max."""
+
+    aggregate: Callable[[str], Column]
+    value: Column
+
+
+def over_earlier_rows(
+    frame: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str], **measures: Running
+) -> DataFrame:
+    """Add each measure over the key's rows that come before the row in the order of `time`, then `ties`.
+
+    A measure is null on the first row. `frame` is read twice, so it should be cheap or materialised.
+    """
+    values = frame.withColumns(
+        {"_hour": hour_start(F.col(time)), **{name: measure.value for name, measure in measures.items()}}
+    )
+
+    def accumulate(rows: DataFrame, partition: Sequence[str], order: Sequence[str]) -> DataFrame:
+        earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({name: measure.aggregate(name).over(earlier) for name, measure in measures.items()})
+
+    hours = values.groupBy(*keys, "_hour").agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()))
+    carried_in = accumulate(hours, keys, ["_hour"]).withColumn("_is_row", F.lit(False))
+    rows = union_by_name([values.withColumn("_is_row", F.lit(True)), carried_in])
+    return accumulate(rows, [*keys, "_hour"], ["_is_row", time, *ties]).where("_is_row").drop("_hour", "_is_row")
+
+
+def as_of_join(
+    probes: DataFrame, facts: DataFrame, keys: Sequence[str], probe_time: str, fact_order: Sequence[str]
+) -> DataFrame:
+    """Give every probe the columns of its key's last fact at or before the probe's time, else nulls.
+
+    `fact_order` is the facts' time column followed by the columns that decide ties. Apart from the keys,
+    the two frames must have no column names in common.
+    """
+    payload = [name for name in facts.columns if name not in (*keys, *fact_order)]
+    events = union_by_name(
+        [
+            probes.withColumns({"_time": F.col(probe_time), "_is_probe": F.lit(True)}),
+            facts.select(
+                *keys,
+                F.col(fact_order[0]).alias("_time"),
+                F.lit(False).alias("_is_probe"),
+                F.struct(*fact_order, *payload).alias("_fact"),
+            ),
+        ]
+    )
+    matched = over_earlier_rows(events, keys, "_time", ["_is_probe"], _latest=Running(F.max, F.col("_fact")))
+    return matched.where("_is_probe").select(*probes.columns, "_latest.*")
