@@ -19,6 +19,7 @@ _NEEDS_CLEANING = r"[^ -~]|\\|\A | \z|  "
 _ASCII_RUN_OR_OTHER_CHARACTER = r"[\x00-\x7F]+|[^\x00-\x7F]"
 _ASCII_WHITE_SPACE = r"[\x09-\x0D\x1C-\x20]+"
 _FIRST_IDEOGRAPHIC_PLANE = 0x20000
+_FORM_BUCKETS = 256
 
 
 def _ascii_form(character: str) -> str:
@@ -27,8 +28,12 @@ def _ascii_form(character: str) -> str:
 
 @cache
 def _ascii_forms_json() -> str:
-    forms = ((character, _ascii_form(character)) for character in map(chr, range(0x80, _FIRST_IDEOGRAPHIC_PLANE)))
-    return json.dumps({character: form for character, form in forms if form}, ensure_ascii=False, separators=(",", ":"))
+    """The characters that have an ASCII form, in many small maps because Spark searches a map linearly."""
+    buckets = [{} for _ in range(_FORM_BUCKETS)]
+    for code in range(0x80, _FIRST_IDEOGRAPHIC_PLANE):
+        if form := _ascii_form(chr(code)):
+            buckets[code % _FORM_BUCKETS][chr(code)] = form
+    return json.dumps(buckets, ensure_ascii=False, separators=(",", ":"))
 
 
 def to_ascii(text: Column) -> Column:
@@ -36,11 +41,14 @@ def to_ascii(text: Column) -> Column:
 
     Combining marks are all removed, so the result can be looked up character by character in the JVM.
     """
-    forms = F.from_json(F.lit(_ascii_forms_json()), "map<string,string>")
+    buckets = F.from_json(F.lit(_ascii_forms_json()), "array<map<string,string>>")
+
+    def ascii_form(run: Column) -> Column:
+        code = F.ascii(run)
+        return F.when(code < 0x80, run).otherwise(F.try_element_at(F.get(buckets, code % _FORM_BUCKETS), run))
+
     runs = F.regexp_extract_all(text, F.lit(_ASCII_RUN_OR_OTHER_CHARACTER), 0)
-    return F.array_join(
-        F.transform(runs, lambda run: F.when(F.ascii(run) < 0x80, run).otherwise(F.try_element_at(forms, run))), ""
-    )
+    return F.array_join(F.transform(runs, ascii_form), "")
 
 
 def clean_name(name: Column | str) -> Column:

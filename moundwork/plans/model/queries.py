@@ -57,10 +57,8 @@ def strikeout_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasons_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction for every training row, from the raw sources by way of the written training files."""
     basic, advanced = read_tables(spark, data_dir, "season_basic", "season_advanced")
-    run = training.build_and_train(basic, advanced, TrainingFolder(spark, scratch_path(spark, "training")))
-    return run.model.predict(run.samples).select(
-        "season", "name", "team", *run.model.features, F.col("target").alias("actual"), "held_out", "predicted"
-    )
+    folder = TrainingFolder(spark, scratch_path(spark, "training"))
+    return training.build_and_train(basic, advanced, folder).predictions()
 
 
 def model_holdout_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moundwork.operators.columns import SourceColumn, present
 from moundwork.plans.model import evaluation
@@ -37,6 +38,11 @@ class TrainingRun:
         """One row with the counts and the errors on the held-out samples."""
         return materialise(evaluation.holdout_report(self.model, self.samples))
 
+    def predictions(self) -> DataFrame:
+        """Every sample with its `actual` and `predicted` strikeouts per game, and whether it was `held_out`."""
+        described = [*present(self.samples, _SAMPLE_LABELS), *self.model.features]
+        return self.model.predict(self.samples).select(*described, F.col("target").alias("actual"), "held_out", "predicted")
+
     def statistics(self) -> DataFrame:
         return feature_statistics(self.rows)
 

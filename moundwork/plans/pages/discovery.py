@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from moundwork.functions import markup
 from moundwork.operators.frames import compute_once, named
-from moundwork.operators.joins import left_join
 from moundwork.operators.ranks import top_rows
 from moundwork.plans.pages import layout
 from moundwork.sources.html import parse_pages
@@ -26,31 +25,29 @@ def propose_selectors(pages: DataFrame, proposals: int = 3) -> DataFrame:
     """The best selectors for the fields 'name', 'line' and 'odds' on each site's unparsed pages.
 
     A page is unparsed if the scrape report misses one of these fields in all its rows. `precision` is the
-    share of the selector's texts that are known values of the field, `recall` its share of all such values
-    on the site's unparsed pages, and `score`, which ranks the proposals, their harmonic mean.
+    share of the selector's elements that hold an example of the field, `coverage` the share of the field's
+    examples whose value they show, and `score`, which ranks the proposals, the harmonic mean of the two.
     """
     read = materialise(_examples_and_candidates(pages))
-    known = read.where("parses").select(F.inline("examples")).distinct()
-    texts = read.where(~F.col("parses")).select("site", F.inline("candidates")).groupBy("site", "selector", "text").count()
-    texts = materialise(texts)
-
+    examples = read.where("parses").select(F.inline("examples"))
+    known = examples.groupBy("field", "text").agg(F.count("*").alias("times_extracted"))
+    totals = known.groupBy("field").agg(F.sum("times_extracted").alias("examples"))
+    candidates = read.where(~F.col("parses")).select("site", F.inline("candidates"))
+    texts = candidates.groupBy("site", "selector", "text").count()
     sizes = texts.groupBy("site", "selector").agg(F.sum("count").alias("elements"))
+
+    commonest = F.min_by("text", F.struct(-F.col("count"), "text"))
     hits = (
         texts.join(known, "text")
         .groupBy("site", "field", "selector")
-        .agg(*named(known_values=F.sum("count"), example=F.min_by("text", F.struct(-F.col("count"), "text"))))
-    )
-    occurrences = hits.groupBy("site", "field").agg(F.sum("known_values").alias("occurrences"))
-    found = F.col("known_values")
-    scored = left_join(hits.join(sizes, ["site", "selector"]), occurrences, ["site", "field"]).withColumns(
-        {
-            "precision": found / F.col("elements"),
-            "recall": found / F.col("occurrences"),
-            "score": 2 * found / (F.col("elements") + F.col("occurrences")),
-        }
+        .agg(*named(hits=F.sum("count"), covered=F.sum("times_extracted"), example=commonest))
     )
+    precision, coverage = F.col("hits") / F.col("elements"), F.col("covered") / F.col("examples")
+    measures = {"precision": precision, "coverage": coverage, "score": 2 * precision * coverage / (precision + coverage)}
+    # `totals` has one row per field.
+    scored = hits.join(sizes, ["site", "selector"]).join(F.broadcast(totals), "field").withColumns(measures)
     best = top_rows(scored, ["site", "field"], [F.desc("score"), "selector"], proposals)
-    return best.select("site", "field", "place", "selector", "elements", "known_values", "precision", "recall", "score", "example")
+    return best.select("site", "field", "place", "selector", "elements", *measures, "example")
 
 
 def _examples_and_candidates(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The DuckDB statements in the `sql` folders, which state independently what a query returns.
 
-A statement may begin with a line `-- uses: a, b`, naming other statements that it reads like tables.
+A statement may have a line such as `-- uses: a, b as c`, naming other statements that it reads like tables.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_COMMENT = re.compile(r"^--.*\n", re.MULTILINE)
 
 
 @cache
@@ -21,15 +22,11 @@ def has_statement(name: str) -> bool:
     return name in _texts()
 
 
-def _needed_for(name: str) -> list[str]:
-    """The statements that `name` uses, directly or not, each after those it uses itself."""
-    direct = [used for line in _USES.findall(_texts()[name]) for used in line.split(", ")]
-    return list(dict.fromkeys(needed for used in direct for needed in (*_needed_for(used), used)))
-
-
 def statement(name: str) -> str:
     """One self-contained statement over the input tables."""
-    definitions = [f"{used} AS (\n{_texts()[used]})" for used in _needed_for(name)]
-    if not definitions:
-        return _texts()[name]
-    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{_texts()[name]})"
+    body = _COMMENT.sub("", _texts()[name])
+    uses = [used.split(" as ") for line in _USES.findall(_texts()[name]) for used in line.split(", ")]
+    if not uses:
+        return body
+    definitions = ",\n".join(f"{used[-1]} AS MATERIALIZED (\n{statement(used[0])})" for used in uses)
+    return f"WITH {definitions}\nSELECT * FROM (\n{body})"
