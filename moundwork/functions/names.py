@@ -9,6 +9,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moundwork.functions.arrays import bind
+
 ID_RANGE = 1_000_000
 
 # Accented letters that sources deliver as the escape text of their UTF-8 bytes, such as \xc3\xa9.
@@ -41,14 +43,14 @@ def to_ascii(text: Column) -> Column:
 
     Combining marks are all removed, so the result can be looked up character by character in the JVM.
     """
-    buckets = F.from_json(F.lit(_ascii_forms_json()), "array<map<string,string>>")
 
-    def ascii_form(run: Column) -> Column:
+    def ascii_form(run: Column, buckets: Column) -> Column:
         code = F.ascii(run)
         return F.when(code < 0x80, run).otherwise(F.try_element_at(F.get(buckets, code % _FORM_BUCKETS), run))
 
     runs = F.regexp_extract_all(text, F.lit(_ASCII_RUN_OR_OTHER_CHARACTER), 0)
-    return F.array_join(F.transform(runs, ascii_form), "")
+    forms = F.from_json(F.lit(_ascii_forms_json()), "array<map<string,string>>")
+    return bind(forms, lambda buckets: F.array_join(F.transform(runs, lambda run: ascii_form(run, buckets)), ""))
 
 
 def clean_name(name: Column | str) -> Column:
