@@ -161,10 +161,10 @@ def merge_rollup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store.profiles()
 
 
-@_command("--data", "--folder")
+@_command("--data", "--folder", "--period")
 def merge_history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a load of snapshots into the stored line history."""
-    history = LineHistory(spark, args.folder)
+    history = LineHistory(spark, args.folder, args.period)
     history.merge(read_table(spark, args.data, "prop_snapshots"))
     return history.read()
 

@@ -2,63 +2,88 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 200_000
+from moundwork.operators.frames import as_constant, compute_once, shuffle_partitions, union_by_name
+
+ROWS_PER_SALT = 50_000
 BROADCAST_ROWS = 1_000_000
 
 # A key outside this many of the most frequent ones holds under 0.5% of the rows, and is left to
 # adaptive query execution.
 _MOST_HOT_KEYS = 200
-_SAMPLED_ROWS_PER_SALT = 100
+_SAMPLED_ROWS_PER_SALT = 50
 
 
-def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join in which null keys match each other and columns on both sides come from the left.
 
-    A key with more than about `rows_per_salt` left rows is split over several tasks, each of which gets
-    a copy of that key's right rows. Finding such keys takes one extra pass over the left keys.
-    """
-    added = [name for name in right.columns if name not in left.columns]
-    result_columns = [*left.columns, *added]
-    join_keys = list(keys)
-    hot = hot_keys(left, keys, rows_per_salt)
-    if hot:
-        right = right.withColumns({key: F.col(key).cast(left.schema[key].dataType) for key in keys})
-        salts = F.coalesce(F.try_element_at(_literal_map(hot), F.xxhash64(*keys)), F.lit(1))
-        # Unlike a random number, this salt is the same when a lost task runs again. The partition
-        # number tells exact copies of a row apart.
-        hashable = [name for name, kind in left.dtypes if "map<" not in kind]
-        left = left.withColumn("_salt", F.pmod(F.hash(*hashable, F.spark_partition_id()), salts))
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        join_keys.append("_salt")
-
-    partners = right.select(*(F.col(key).alias(f"_partner_{key}") for key in join_keys), *added)
-    condition = [F.col(key).eqNullSafe(F.col(f"_partner_{key}")) for key in join_keys]
-    return left.join(partners, condition, "left").select(*result_columns)
-
-
-def hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> dict[int, int]:
-    """The hashes of the most frequent keys, each with the number of tasks it should be split over.
-
-    The counts are estimated from a sample. They decide how work is divided and never affect a result.
+    A key with many rows on either side is split over several tasks. Finding such keys takes one extra pass
+    over both sides' keys.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
-    sampled_per_salt = rows_per_salt * fraction
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = frame.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    hottest = counts.where(F.col("count") > sampled_per_salt).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    return {key: min(4 * partitions, math.ceil(count / sampled_per_salt)) for key, count in hottest}
+    return _salted_left_join({"left": left, "right": right}, keys, may_be_hot=["left", "right"])
 
 
-def _literal_map(entries: dict[int, int]) -> Column:
-    return F.map_from_arrays(F.lit(list(entries)).cast("array<bigint>"), F.lit(list(entries.values())))
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`left_join` with a table that has one row per key, and so needs no extra pass."""
+    return _salted_left_join({"left": rows, "right": table}, keys, may_be_hot=["left"])
 
 
 def broadcast_if_small(narrow: DataFrame, row_count: int) -> DataFrame:
     """Mark a frame of a few fixed-width columns for broadcast if its counted size allows that."""
     return F.broadcast(narrow) if row_count <= BROADCAST_ROWS else narrow
+
+
+def _salted_left_join(sides: dict[str, DataFrame], keys: Sequence[str], may_be_hot: Sequence[str]) -> DataFrame:
+    """Each side's rows of a hot key are dealt out over some salts, and copied to every salt of the other side."""
+    left_schema = sides["left"].schema
+    added = [name for name in sides["right"].columns if name not in left_schema.names]
+    key = F.struct(*(F.col(name).cast(left_schema[name].dataType).alias(name) for name in keys))
+    hot, hot_count = _hot_keys({side: sides[side] for side in may_be_hot}, key)
+    salted = may_be_hot if hot_count else []
+    left, right = (_with_salts(rows, side, salted, hot, key) for side, rows in sides.items())
+
+    join_keys = [*keys, *(f"_{side}_salt" for side in salted)]
+    partners = right.select(*(F.col(name).alias(f"_partner{name}") for name in join_keys), *added)
+    joined = left.join(partners, [F.col(name).eqNullSafe(F.col(f"_partner{name}")) for name in join_keys], "left")
+    if "right" in salted:
+        # A left row that was copied has partners for sure, so a copy that found none is surplus.
+        joined = joined.where((F.col("_right_salts") == 1) | F.col("_partner_right_salt").isNotNull())
+    return joined.select(*left_schema.names, *added)
+
+
+def _hot_keys(sides: dict[str, DataFrame], key: Column) -> tuple[Column, int]:
+    """The most frequent keys with their number of salts on each side, as a constant array, and its size.
+
+    The counts are estimated from a sample. They decide how work is divided and never affect a result.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
+    sampled = union_by_name(
+        rows.sample(fraction).select(key.alias("key"), F.lit(side).alias("side")) for side, rows in sides.items()
+    )
+
+    def salts(side: str) -> Column:
+        wanted = F.ceil(F.count_if(F.col("side") == side) / fraction / ROWS_PER_SALT)
+        return F.greatest(F.lit(1), F.least(wanted, F.lit(4 * shuffle_partitions(sampled)))).cast("int").alias(side)
+
+    counts = sampled.groupBy("key").agg(F.count("*").alias("sampled"), *map(salts, sides))
+    hot = counts.where(F.array_max(F.array(*sides)) > 1)
+    return as_constant(hot.orderBy(F.desc("sampled")), most_rows=_MOST_HOT_KEYS)
+
+
+def _with_salts(rows: DataFrame, own_side: str, salted: Sequence[str], hot: Column, key: Column) -> DataFrame:
+    if not salted:
+        return rows
+    # Unlike a random number, this is the same when a lost task runs again. The partition number tells exact
+    # copies of a row apart.
+    scatter = F.hash(*(name for name, kind in rows.dtypes if "map<" not in kind), F.spark_partition_id())
+    entry = F.get(hot, F.array_position(hot["key"], key).cast("int") - 1)
+    rows = compute_once(rows, **{f"_{side}_salts": F.coalesce(entry[side], F.lit(1)) for side in salted})
+    for side in salted:
+        salts = F.col(f"_{side}_salts")
+        salt = F.pmod(scatter, salts) if side == own_side else F.explode(F.sequence(F.lit(0), salts - 1))
+        rows = rows.withColumn(f"_{side}_salt", salt)
+    return rows

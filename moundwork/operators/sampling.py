@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moundwork.operators.frames import shuffle_partitions
 from moundwork.operators.ranks import values_at_ranks
 
 _COPIES_PER_CHUNK = 1_000
@@ -22,9 +23,9 @@ def with_lots(frame: DataFrame, seed: int) -> DataFrame:
     distinct = frame.groupBy(*columns).agg(F.count("*").alias("_copies"))
     # A row with very many copies is expanded in chunks, by many tasks.
     chunks = distinct.withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_CHUNK))))
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = chunks.repartition(shuffle_partitions(frame), *columns, "_first")
     last = F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), "_copies")
-    copies = chunks.repartition(partitions, *columns, "_first").withColumn("_copy", F.explode(F.sequence("_first", last)))
+    copies = chunks.withColumn("_copy", F.explode(F.sequence("_first", last)))
     # The hash skips nulls, so their places are hashed too.
     lot = F.xxhash64(F.lit(seed), "_copy", *columns, *(F.isnull(name) for name in columns))
     return copies.select(*columns, lot.alias("lot"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moundwork.functions.names import clean_name
 from moundwork.functions.numbers import compare
 from moundwork.operators.frames import compute_once, named
-from moundwork.operators.joins import left_join
+from moundwork.operators.joins import look_up
 from moundwork.operators.ranks import top_rows
 from moundwork.operators.spellings import near_matches
 from moundwork.plans.pages.layout import is_real_name
@@ -28,7 +28,7 @@ def settle(lines: DataFrame, register: DataFrame, games: DataFrame) -> DataFrame
     )
     # Joining by name rather than id keeps all the lines without an id from meeting in one task.
     games_by_name = first_games.join(ids, "pitcher_id").drop("pitcher_id")
-    joined = left_join(lines, ids, ["name"]).join(games_by_name, ["name", "line_date"], "left")
+    joined = look_up(lines, ids, ["name"]).join(games_by_name, ["name", "line_date"], "left")
     result = (
         F.when(F.col("pitcher_id").isNull(), "unknown_pitcher")
         .when(F.col("game_id").isNull(), "no_game")

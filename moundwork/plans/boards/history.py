@@ -1,51 +1,86 @@
-"""The versions that each pitcher's line has gone through on each board, with their validity."""
+"""The versions that each pitcher's line has gone through on each board, with their validity.
+
+A version is a longest run of sightings with the same line text, and is valid until the next one begins.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moundwork.operators.frames import named
-from moundwork.plans.boards.lines import sightings
-from moundwork.sources.scratch import materialise
+from moundwork.operators.sequences import Slices
+from moundwork.plans.boards.lines import SNAPSHOT_ORDER, sightings
+from moundwork.sources.scratch import materialise, temporary_tables
 from moundwork.sources.snapshots import valid_snapshots
 from moundwork.sources.stored import DEFAULT_BUCKETS, Layout, StoredTable
 
 KEYS = ["board_id", "pitcher"]
-SIGHTING_SCHEMA = "board_id bigint, pitcher string, snapshot_time timestamp_ntz, snapshot_id bigint, line string"
+SNAPSHOT_SCHEMA = """
+    snapshot_id bigint, board_id bigint, snapshot_time timestamp_ntz, props array<struct<pitcher: string, line: string>>
+"""
 VERSION_SCHEMA = """
     board_id bigint, pitcher string, version_no int, line string,
     valid_from timestamp_ntz, valid_to timestamp_ntz, sightings bigint
 """
 
+# A stretch of one line's sightings that is short enough for one task.
+_STRETCH = [*KEYS, "period", "slice"]
 
-def versions(seen: DataFrame) -> DataFrame:
-    """One row per longest run of distinct sightings with the same line text, valid until the next begins.
 
-    Runs are found within each day, and only one row per day is then ordered across a line's whole history,
-    to number the runs and join those that go on overnight.
+class LineHistory:
+    """The stored history, with what is needed to revise it when a late snapshot splits a version.
+
+    `snapshots` and `runs` are divided by day, month or year, and a load reads the snapshots of its own
+    periods only. The versions are then put together from the runs, which are about as few as they are.
     """
-    within_day = Window.partitionBy(*KEYS, "day").orderBy("snapshot_time", "snapshot_id")
-    is_change = ~F.col("line").eqNullSafe(F.lag("line").over(within_day))
-    runs = (
-        seen.withColumn("day", F.col("snapshot_time").cast("date"))
-        .withColumn("run_no", F.count_if(is_change).over(within_day))
-        .groupBy(*KEYS, "day", "run_no", "line")
+
+    def __init__(self, spark: SparkSession, path: str, period: str = "day", buckets: int = DEFAULT_BUCKETS):
+        by_line = Layout.by_hash(*KEYS, buckets=buckets)
+        by_time = Layout.by_period("snapshot_time", period)
+        self.snapshots = StoredTable(spark, f"{path}/snapshots", by_time, SNAPSHOT_SCHEMA)
+        self.runs = StoredTable(spark, f"{path}/runs", Layout.by_period("valid_from", period))
+        self.versions = StoredTable(spark, f"{path}/versions", by_line, VERSION_SCHEMA)
+
+    @temporary_tables()
+    def merge(self, snapshot_files: DataFrame) -> None:
+        """Add a load of snapshots. Known ones change nothing, so a stopped merge is simply run again."""
+        arrived = materialise(valid_snapshots(snapshot_files).drop("received_at", "all_pitchers"))
+        periods = self.snapshots.layout.parts_of(arrived)
+        self.snapshots.append(arrived.join(self.snapshots.read(periods), "snapshot_id", "left_anti"))
+        self.runs.replace(_runs(sightings(self.snapshots.read(periods)), self.snapshots.layout.part))
+        buckets = self.versions.layout.parts_of(sightings(arrived))
+        self.versions.replace(_versions(self.runs.read().where(self.versions.layout.part.isin(buckets))))
+
+    def read(self) -> DataFrame:
+        return self.versions.read()
+
+
+def _runs(seen: DataFrame, period: Column) -> DataFrame:
+    """The runs of equal lines within each stretch, numbered from 1."""
+    in_stretch = Window.partitionBy(*_STRETCH).orderBy(*SNAPSHOT_ORDER)
+    is_change = ~F.col("line").eqNullSafe(F.lag("line").over(in_stretch))
+    return (
+        seen.withColumns({"period": period, "slice": Slices(seen, KEYS, SNAPSHOT_ORDER).number})
+        .withColumn("run_no", F.count_if(is_change).over(in_stretch))
+        .groupBy(*_STRETCH, "run_no", "line")
         .agg(*named(valid_from=F.min("snapshot_time"), sightings=F.count("*")))
     )
 
-    by_day = Window.partitionBy(*KEYS).orderBy("day")
-    goes_on = F.col("first_line").eqNullSafe(F.lag("last_line").over(by_day)).cast("int")
+
+def _versions(runs: DataFrame) -> DataFrame:
+    """Number the runs along each line's whole history, joining those that go on from one stretch to the next."""
+    by_stretch = Window.partitionBy(*KEYS).orderBy("period", "slice")
+    goes_on = F.col("first_line").eqNullSafe(F.lag("last_line").over(by_stretch)).cast("int")
     offsets = (
-        runs.groupBy(*KEYS, "day")
+        runs.groupBy(*_STRETCH)
         .agg(*named(runs=F.count("*"), first_line=F.min_by("line", "run_no"), last_line=F.max_by("line", "run_no")))
-        .select(*KEYS, "day", (F.sum(F.col("runs") - goes_on).over(by_day) - F.col("runs")).alias("offset"))
+        .select(*_STRETCH, (F.sum(F.col("runs") - goes_on).over(by_stretch) - F.col("runs")).alias("offset"))
     )
-
     # Each run counts towards its own version and tells the version before when that one ends.
     is_own = F.col("back") == 0
     return (
-        runs.join(offsets, [*KEYS, "day"])
+        runs.join(offsets, _STRETCH)
         .withColumn("back", F.explode(F.lit([0, 1])))
         .groupBy(*KEYS, (F.col("offset") + F.col("run_no") - F.col("back")).cast("int").alias("version_no"))
         .agg(
@@ -58,30 +93,3 @@ def versions(seen: DataFrame) -> DataFrame:
         )
         .where(F.col("version_no") > 0)
     )
-
-
-class LineHistory:
-    """The stored history. The sightings are kept too, since a late snapshot can split any version."""
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        layout = Layout.by_hash(*KEYS, buckets=buckets)
-        self.sightings = StoredTable(spark, f"{path}/sightings", layout, SIGHTING_SCHEMA)
-        self.versions = StoredTable(spark, f"{path}/versions", layout, VERSION_SCHEMA)
-
-    def merge(self, snapshot_files: DataFrame) -> None:
-        """Add a load of snapshots and work out anew the versions of the lines that it mentions.
-
-        Snapshots that are known already change nothing, so a stopped merge is simply run again.
-        """
-        stored_columns = self.sightings.read([]).columns
-        arrived = materialise(sightings(valid_snapshots(snapshot_files)).select(*stored_columns))
-        touched = self.sightings.layout.parts_of(arrived)
-        self.sightings.append(arrived.join(self.sightings.read(touched), ["snapshot_id", "pitcher"], "left_anti").select(*stored_columns))
-
-        mentioned = arrived.select(*KEYS).distinct()
-        renewed = versions(self.sightings.read(touched).join(mentioned, KEYS, "left_semi"))
-        unchanged = self.versions.read(touched).join(mentioned, KEYS, "left_anti")
-        self.versions.replace(unchanged.unionByName(renewed))
-
-    def read(self) -> DataFrame:
-        return self.versions.read()

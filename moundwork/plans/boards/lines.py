@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from moundwork.functions.odds import line_value
 from moundwork.operators.frames import compute_once, named
-from moundwork.operators.timelines import Running, over_earlier_rows
+from moundwork.operators.sequences import Running, over_earlier_rows
 from moundwork.plans.boards.refresh import lines_of
 from moundwork.plans.pages.layout import is_real_name
 from moundwork.sources.scratch import materialise
 from moundwork.sources.snapshots import distinct_snapshots
 
+SNAPSHOT_ORDER = ("snapshot_time", "snapshot_id")
+DAILY_KEYS = ("board_id", "line_date", "pitcher")
+
 
 def validation_report(snapshot_files: DataFrame) -> DataFrame:
     """Each snapshot's status and, if it is valid, its time and what it holds."""
@@ -38,25 +41,27 @@ def numeric_sightings(snapshots: DataFrame) -> DataFrame:
     return sightings(snapshots).withColumn("line", line_value(F.col("line"))).where(F.col("line").isNotNull())
 
 
+def _daily_sightings(snapshots: DataFrame) -> DataFrame:
+    seen = numeric_sightings(snapshots).where(is_real_name(F.col("pitcher")))
+    return seen.select(*DAILY_KEYS, *SNAPSHOT_ORDER, "line")
+
+
 def daily_movement(snapshots: DataFrame) -> DataFrame:
     """Per board, day and named pitcher: opening and closing line, their range, and how often the line moved."""
-    keys = ["board_id", "line_date", "pitcher"]
-    in_order = Window.partitionBy(*keys).orderBy("snapshot_time", "snapshot_id")
-    line = F.col("line")
+    sighting = F.struct(*SNAPSHOT_ORDER, "line")
+    seen = materialise(_daily_sightings(snapshots))
     return (
-        numeric_sightings(snapshots)
-        .where(is_real_name(F.col("pitcher")))
-        .withColumns({"before": F.lag(line).over(in_order), "after": F.lead(line).over(in_order)})
-        .groupBy(*keys)
+        over_earlier_rows(seen, DAILY_KEYS, SNAPSHOT_ORDER, before=Running(F.max, sighting))
+        .groupBy(*DAILY_KEYS)
         .agg(
             *named(
-                opening_line=F.max(F.when(F.col("before").isNull(), line)),
-                closing_line=F.max(F.when(F.col("after").isNull(), line)),
-                low_line=F.min(line),
-                high_line=F.max(line),
+                opening_line=F.min(sighting)["line"],
+                closing_line=F.max(sighting)["line"],
+                low_line=F.min("line"),
+                high_line=F.max("line"),
                 closed_at=F.max("snapshot_time"),
                 sightings=F.count("*"),
-                moves=F.count_if(line != F.col("before")),
+                moves=F.count_if(F.col("line") != F.col("before.line")),
             )
         )
     )
@@ -64,12 +69,8 @@ def daily_movement(snapshots: DataFrame) -> DataFrame:
 
 def closing_lines(snapshots: DataFrame) -> DataFrame:
     """Only the `closing_line` of `daily_movement`, which each task can narrow down before the shuffle."""
-    return (
-        numeric_sightings(snapshots)
-        .where(is_real_name(F.col("pitcher")))
-        .groupBy("board_id", "line_date", "pitcher")
-        .agg(F.max_by("line", F.struct("snapshot_time", "snapshot_id")).alias("closing_line"))
-    )
+    closing = F.max_by("line", F.struct(*SNAPSHOT_ORDER))
+    return _daily_sightings(snapshots).groupBy(*DAILY_KEYS).agg(closing.alias("closing_line"))
 
 
 def changes(snapshots: DataFrame) -> DataFrame:
@@ -78,9 +79,8 @@ def changes(snapshots: DataFrame) -> DataFrame:
     paired = over_earlier_rows(
         dated.withColumn("day", F.col("snapshot_time").cast("date")),
         ["board_id", "day"],
-        "snapshot_time",
-        ["snapshot_id"],
-        previous=Running(F.max, F.struct("snapshot_time", "snapshot_id", "props")),
+        SNAPSHOT_ORDER,
+        previous=Running(F.max, F.struct(*SNAPSHOT_ORDER, "props")),
     ).where(F.col("previous").isNotNull())
     named_in_either = paired.withColumn("pitcher", F.array_union("props.pitcher", "previous.props.pitcher"))
     compared = compute_once(

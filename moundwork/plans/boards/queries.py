@@ -57,7 +57,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of every line, built from the snapshots received before July 2025 and then the rest."""
-    history = LineHistory(spark, scratch_path(spark, "line-history"))
+    history = LineHistory(spark, scratch_path(spark, "line-history"), period="month")
     for _, files in loads_between(read_table(spark, data_dir, "prop_snapshots"), "received_at", datetime(2025, 7, 1)):
         history.merge(files)
     return history.read()

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundwork.functions.times import HOUR, hour_start, is_fresh, seconds_between
+from moundwork.functions.times import HOUR, is_fresh, seconds_between
 from moundwork.operators.frames import named, union_by_name
 from moundwork.operators.graphs import reachable
-from moundwork.operators.timelines import Running, as_of_join, over_earlier_rows
+from moundwork.operators.sequences import Running, as_of_join, over_earlier_rows
 from moundwork.plans.boards.display import cards
 from moundwork.sources.scratch import materialise
 from moundwork.sources.snapshots import distinct_snapshots
@@ -28,7 +28,8 @@ def board_views(requests: DataFrame) -> DataFrame:
 def _with_cache_met(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each view once, with the last snapshot that its board had received, readable or not."""
     arrivals = snapshots.select("board_id", "received_at", "snapshot_id", "snapshot_time")
-    return as_of_join(board_views(requests).distinct(), arrivals, ["board_id"], "requested_at", ["received_at", "snapshot_id"])
+    views = materialise(board_views(requests).distinct())
+    return as_of_join(views, arrivals, ["board_id"], ["requested_at", "request_id"], ["received_at", "snapshot_id"])
 
 
 def cache_lookups(requests: DataFrame, snapshot_files: DataFrame, max_age: timedelta = HOUR) -> DataFrame:
@@ -65,28 +66,33 @@ def card_views(requests: DataFrame, snapshot_files: DataFrame, max_age: timedelt
 
 
 def fresh_snapshot_counts(views: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """For each of the distinct views, how many of the distinct snapshots were under an hour old, and the newest.
+    """For each view, how many snapshots were under an hour old, and the newest of them.
 
-    A snapshot counts from its time until an hour later, so only in its own clock hour and the next. Adding
-    up these starts and ends within each hour gives every view its count without pairing views and snapshots.
+    A snapshot adds one to its board's count at its time and takes one off an hour later, so a running sum
+    gives every view its count without pairing views and snapshots. Both inputs must be free of copies, and
+    should be materialised.
     """
-    time = F.col("snapshot_time")
-    own_hour, hour = hour_start(time), F.lit(HOUR)
-
-    def step(in_hour: Column, at: Column, change: int) -> Column:
-        return F.struct(*named(hour=in_hour, at=at, change=F.lit(change)))
-
-    steps = snapshots.select(
-        "board_id",
-        F.struct("snapshot_time", "snapshot_id").alias("snapshot"),
-        F.inline(F.array(step(own_hour, time, 1), step(own_hour + hour, time, 1), step(own_hour + hour, time + hour, -1))),
+    time, change = F.col("snapshot_time"), F.col("change")
+    steps = snapshots.withColumn("change", F.explode(F.lit([1, -1])))
+    events = union_by_name(
+        [
+            views.withColumn("at", F.col("requested_at")),
+            steps.withColumn("at", F.when(change > 0, time).otherwise(time + F.lit(HOUR))),
+        ]
+    )
+    # A step has no request_id, and so sorts before the views of the same instant.
+    counted = over_earlier_rows(
+        events,
+        ["board_id"],
+        ["at", "request_id", "snapshot_id"],
+        fresh=Running(F.sum, change),
+        newest=Running(F.max, F.struct("snapshot_time", "snapshot_id")),
+    )
+    return counted.where(F.col("request_id").isNotNull()).select(
+        *REQUEST_COLUMNS,
+        F.coalesce("fresh", F.lit(0)).alias("fresh_snapshots"),
+        F.when(F.col("fresh") > 0, F.col("newest.snapshot_id")).alias("newest_snapshot_id"),
     )
-    probes = views.withColumns({"hour": hour_start(F.col("requested_at")), "at": F.col("requested_at"), "change": F.lit(0)})
-    so_far = Window.partitionBy("board_id", "hour").orderBy("at")
-    count = F.sum("change").over(so_far)
-    newest = F.when(count > 0, F.max("snapshot").over(so_far)["snapshot_id"])
-    counted = union_by_name([probes, steps]).select(*REQUEST_COLUMNS, *named(fresh_snapshots=count, newest_snapshot_id=newest))
-    return counted.where(F.col("request_id").isNotNull())
 
 
 def refresh_times(requests: DataFrame, max_age: timedelta = HOUR) -> DataFrame:
@@ -127,7 +133,7 @@ def _place_requests(requests: DataFrame, max_age: timedelta) -> DataFrame:
     `position` counts the requests before it, `manuals` the manual refreshes up to and including it.
     """
     taken = requests.where(F.col("route").isin(VIEW_ROUTE, REFRESH_ROUTE))
-    taken = taken.select(*REQUEST_COLUMNS, (F.col("route") == REFRESH_ROUTE).alias("is_manual")).distinct()
+    taken = materialise(taken.select(*REQUEST_COLUMNS, (F.col("route") == REFRESH_ROUTE).alias("is_manual")).distinct())
     is_request, time = F.col("is_request"), F.col("requested_at")
     # An expiry sorts before the requests of the same instant, for which the cache is already stale.
     moments = taken.withColumn("is_request", F.explode(F.lit([False, True]))).withColumn(
@@ -136,8 +142,7 @@ def _place_requests(requests: DataFrame, max_age: timedelta) -> DataFrame:
     counted = over_earlier_rows(
         moments,
         ["board_id"],
-        "at",
-        ["is_request", "request_id"],
+        ["at", "is_request", "request_id"],
         requests=Running(F.sum, is_request.cast("bigint")),
         manuals=Running(F.sum, (is_request & F.col("is_manual")).cast("bigint")),
         previous_at=Running(F.max, F.when(is_request, time)),

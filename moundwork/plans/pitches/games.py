@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from moundwork.functions.names import clean_name, placeholder_name
 from moundwork.operators.frames import named
-from moundwork.operators.joins import left_join
+from moundwork.operators.joins import look_up
+from moundwork.operators.sequences import Slices
 from moundwork.plans.pitches.feed import current_pitches, with_flags
 from moundwork.sources.scratch import materialise
 
@@ -34,61 +35,55 @@ def with_register_names(games: DataFrame, register: DataFrame) -> DataFrame:
     name = F.when(F.col("name") != "", F.col("name")).otherwise(placeholder_name(F.col("pitcher")))
     leading = ["pitcher", "game_id", "game_date"]
     measures = [column for column in games.columns if column not in leading]
-    return left_join(materialise(games), names, ["pitcher"]).select(*leading, name.alias("name"), *measures)
+    return look_up(materialise(games), names, ["pitcher"]).select(*leading, name.alias("name"), *measures)
 
 
 def recent_form(games: DataFrame, span: int = 5) -> DataFrame:
     """For each game line: strikeouts over the `span` games before it and the season so far, and days of rest.
 
     One id can hold a large share of all games, so no window runs over a pitcher's whole career. Games are
-    ordered within their day, and each day hands a fixed-size summary on to the days after it.
+    ordered within a stretch of one season, and each stretch hands a fixed-size summary on to the next.
     """
-    game = F.struct("strikeouts", "batters_faced")
-    same_day = Window.partitionBy("pitcher", "game_date").orderBy("game_id")
-    ordered = materialise(
-        games.select("pitcher", "game_id", "game_date", "strikeouts", "batters_faced").withColumns(
-            {
-                "day_recent": F.collect_list(game).over(same_day.rowsBetween(-span, -1)),
-                "day_games": F.row_number().over(same_day),
-                "day_strikeouts": F.sum("strikeouts").over(same_day),
-                "ends_day": F.lead("game_id").over(same_day).isNull(),
-            }
-        )
+    games = materialise(games.select("pitcher", "game_id", "game_date", "strikeouts", "batters_faced"))
+    order, stretch = ["game_date", "game_id"], ["pitcher", "season", "slice"]
+    in_stretch = Window.partitionBy(*stretch).orderBy(*order)
+    game = F.struct("game_date", "strikeouts", "batters_faced")
+    sliced = games.withColumns({"season": F.year("game_date"), "slice": Slices(games, ["pitcher"], order).number})
+    ordered = sliced.withColumns(
+        {
+            "own_recent": F.collect_list(game).over(in_stretch.rowsBetween(-span, -1)),
+            "own_games": F.row_number().over(in_stretch),
+            "own_strikeouts": F.sum("strikeouts").over(in_stretch),
+            "ends_stretch": F.lead("game_id").over(in_stretch).isNull(),
+        }
     )
 
     def last_games(items: Column) -> Column:
         return F.slice(items, F.greatest(F.size(items) - span + 1, F.lit(1)), span)
 
-    career = Window.partitionBy("pitcher").orderBy("game_date")
-    season = Window.partitionBy("pitcher", F.year("game_date")).orderBy("game_date")
-    day_ending = F.array_append("day_recent", game)
-    before_day = ordered.where("ends_day").select(
-        "pitcher",
-        "game_date",
+    recent_stretches = Window.partitionBy("pitcher").orderBy("season", "slice").rowsBetween(-span, -1)
+    season = Window.partitionBy("pitcher", "season").orderBy("slice")
+    carried_in = ordered.where("ends_stretch").select(
+        *stretch,
         *named(
-            earlier_recent=last_games(F.flatten(F.collect_list(day_ending).over(career.rowsBetween(-span, -1)))),
-            previous_date=F.lag("game_date").over(career),
-            earlier_games=F.sum("day_games").over(season) - F.col("day_games"),
-            earlier_strikeouts=F.sum("day_strikeouts").over(season) - F.col("day_strikeouts"),
+            earlier_recent=F.flatten(F.collect_list(F.array_append("own_recent", game)).over(recent_stretches)),
+            earlier_games=F.sum("own_games").over(season) - F.col("own_games"),
+            earlier_strikeouts=F.sum("own_strikeouts").over(season) - F.col("own_strikeouts"),
         ),
     )
 
     def recent_total(measure: str) -> Column:
         return F.aggregate(F.col("recent")[measure], F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
 
-    season_strikeouts = F.col("earlier_strikeouts") + F.col("day_strikeouts") - F.col("strikeouts")
-    season_games = F.col("earlier_games") + F.col("day_games") - 1
-    joined = ordered.join(before_day, ["pitcher", "game_date"])
-    return joined.withColumn("recent", last_games(F.concat("earlier_recent", "day_recent"))).select(
-        "pitcher",
-        "game_id",
-        "game_date",
-        "strikeouts",
-        *named(
-            recent_games=F.size("recent"),
-            recent_strikeouts_per_game=F.try_divide(recent_total("strikeouts"), F.size("recent")),
-            recent_strikeout_rate=F.try_divide(recent_total("strikeouts"), recent_total("batters_faced")),
-            season_strikeouts_per_game=F.try_divide(season_strikeouts, season_games),
-            rest_days=F.when(F.col("day_games") > 1, 0).otherwise(F.datediff("game_date", "previous_date")),
-        ),
+    season_strikeouts = F.col("earlier_strikeouts") + F.col("own_strikeouts") - F.col("strikeouts")
+    season_games = F.col("earlier_games") + F.col("own_games") - 1
+    recent = last_games(F.concat("earlier_recent", "own_recent"))
+    form = named(
+        recent_games=F.size("recent"),
+        recent_strikeouts_per_game=F.try_divide(recent_total("strikeouts"), F.size("recent")),
+        recent_strikeout_rate=F.try_divide(recent_total("strikeouts"), recent_total("batters_faced")),
+        season_strikeouts_per_game=F.try_divide(season_strikeouts, season_games),
+        rest_days=F.datediff("game_date", F.array_max("recent.game_date")),
     )
+    joined = ordered.join(carried_in, stretch).withColumn("recent", recent)
+    return joined.select("pitcher", "game_id", "game_date", "strikeouts", *form)

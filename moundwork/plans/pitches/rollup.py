@@ -16,7 +16,7 @@ from moundwork.functions.names import placeholder_name
 from moundwork.functions.numbers import total
 from moundwork.operators.columns import nans_to_null, present, require_columns
 from moundwork.operators.frames import named, union_by_name
-from moundwork.sources.scratch import materialise
+from moundwork.sources.scratch import materialise, temporary_tables
 from moundwork.sources.stored import DEFAULT_BUCKETS, Layout, Load, StoredTable
 
 # The columns whose most frequent value is reported, with the value reported when they have none.
@@ -38,6 +38,7 @@ class RollupStore:
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.table = StoredTable(spark, path, Layout.by_hash("pitcher", buckets=buckets))
 
+    @temporary_tables()
     def merge(self, feed: DataFrame, load: Load) -> None:
         """Add one load without reading the earlier ones. A load that was applied before is skipped."""
         if not self.table.has_applied(load):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moundwork.functions.names import clean_name
 from moundwork.operators.frames import named, union_by_name
 from moundwork.operators.graphs import connected_components
-from moundwork.operators.joins import left_join
+from moundwork.operators.joins import look_up
 from moundwork.operators.spellings import one_edit_links
 from moundwork.plans.seasons.sources import with_pitcher_id
 from moundwork.sources.scratch import materialise
@@ -50,4 +50,4 @@ def identity_groups(*sources: DataFrame) -> DataFrame:
     )
     most_frequent = F.min_by("spelling", F.struct(-F.col("row_count"), "spelling"))
     groups = members.groupBy("component").agg(*named(canonical=most_frequent, group_size=F.count("*")))
-    return left_join(members, groups, ["component"]).select("spelling", "canonical", "row_count", "group_size")
+    return look_up(members, groups, ["component"]).select("spelling", "canonical", "row_count", "group_size")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from moundwork.functions.numbers import total
 from moundwork.operators.columns import present
 from moundwork.operators.frames import named, union_by_name
-from moundwork.operators.joins import left_join
+from moundwork.operators.joins import left_join, look_up
 
 
 def with_advanced(basic: DataFrame, advanced: DataFrame, teamless_seasons: Collection[int] = ()) -> DataFrame:
@@ -56,7 +56,7 @@ def matched_by_name(basic: DataFrame, advanced: DataFrame) -> DataFrame:
     """Basic rows with the advanced rows of that name and season on any team, and how many those are."""
     figures = advanced.select("name", "season", "fip", "xfip", "k_percent", "bb_percent")
     counts = figures.groupBy("name", "season").agg(F.count("*").alias("match_count"))
-    counted = left_join(figures, counts, ["name", "season"])
+    counted = look_up(figures, counts, ["name", "season"])
     return with_advanced(basic.select("season", "name", "team", "era", "whip"), counted).fillna({"match_count": 0})
 
 

@@ -14,7 +14,7 @@ from moundwork.operators.columns import fill_with_zero, present, require_columns
 from moundwork.operators.frames import union_by_name
 from moundwork.plans.seasons.matching import previous_seasons, with_advanced, with_previous_season
 from moundwork.plans.seasons.sources import standard_advanced, standard_basic
-from moundwork.sources.scratch import materialise
+from moundwork.sources.scratch import materialise, temporary_tables
 from moundwork.sources.stored import FileFormat, Layout, Load, StoredTable
 
 log = logging.getLogger(__name__)
@@ -113,6 +113,7 @@ class TrainingFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, Layout.by_number("season"), file_format=_CSV)
 
+    @temporary_tables()
     def build(
         self,
         basic_source: DataFrame,
@@ -122,18 +123,20 @@ class TrainingFolder:
     ) -> dict[int, int]:
         """Replace the output of each given season that has basic rows, and return the rows per season.
 
-        Seasons are replaced one by one, each in a single step, and no others are touched. After a stop,
-        a run with the same `run_name` skips the seasons that were finished; without a name it redoes them.
+        No other season is touched, and none ever holds rows of two runs. A named run replaces the seasons one
+        by one, and when started again after a stop it skips those that it finished. A run without a name
+        replaces them all in one step, or none.
         """
         rows = materialise(training_rows(basic_source, advanced_source, seasons).sortWithinPartitions("season"))
         counts = dict(sorted(rows.groupBy("season").count().collect()))
-        for season in sorted(set(seasons)):
-            if season not in counts:
-                log.warning("Season %d has no basic rows and is left as it is.", season)
-                continue
-            load = Load(f"{run_name}/{season}") if run_name else None
-            self.table.replace(rows.where(F.col("season") == season), load)
-            log.info("Season %d: %d rows.", season, counts[season])
+        for season in sorted(set(seasons) - set(counts)):
+            log.warning("Season %d has no basic rows and is left as it is.", season)
+        if run_name and counts:
+            for season in counts:
+                self.table.replace(rows.where(F.col("season") == season), Load(f"{run_name}/{season}"))
+        else:
+            self.table.replace(rows)
+        log.info("Rows per season: %s", counts)
         return counts
 
     def season_paths(self) -> dict[int, str]:

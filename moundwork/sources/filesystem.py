@@ -54,7 +54,8 @@ class WorkFolder(Folder):
     """A new, uniquely named folder. It is the only kind of folder that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
     def discard(self) -> None:
         self._files.delete(self._hadoop_path(self.path), True)

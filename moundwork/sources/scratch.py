@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import atexit
-import contextlib
 import tempfile
 import threading
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from moundwork.errors import SetupError
 from moundwork.sources.filesystem import WorkFolder
 
-_work_folders: dict[str, WorkFolder] = {}
-_lock = threading.Lock()
+_process_folders: dict[str, WorkFolder] = {}
+_process_folders_lock = threading.Lock()
+_temporary: ContextVar[list[WorkFolder]] = ContextVar("temporary_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,17 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this process's own part of the shared folder, which is removed at exit."""
-    parent = shared_folder(spark)
-    with _lock:
-        if parent not in _work_folders:
-            _work_folders[parent] = WorkFolder(spark, parent, "moundwork")
-            atexit.register(_discard_if_connected, _work_folders[parent])
-    return f"{_work_folders[parent].path}/{label}-{uuid.uuid4().hex}"
-
-
-def _discard_if_connected(folder: WorkFolder) -> None:
-    with contextlib.suppress(Py4JError, ConnectionError):
-        folder.discard()
+    return _new_folder(spark, label).path
 
 
 def materialise(frame: DataFrame) -> DataFrame:
@@ -51,6 +43,34 @@ def materialise(frame: DataFrame) -> DataFrame:
     and Spark knows the table's true size when it decides whether to broadcast it.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = _new_folder(spark, "table")
+    _temporary.get([]).append(folder)
+    frame.write.parquet(folder.path)
+    return spark.read.schema(frame.schema).parquet(folder.path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that were materialised in this block when it ends, rather than at exit."""
+    folders: list[WorkFolder] = []
+    token = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
+def _new_folder(spark: SparkSession, label: str) -> WorkFolder:
+    parent = shared_folder(spark)
+    with _process_folders_lock:
+        if parent not in _process_folders:
+            _process_folders[parent] = WorkFolder(spark, parent, "moundwork")
+            atexit.register(_discard_if_connected, _process_folders[parent])
+    return WorkFolder(spark, _process_folders[parent].path, label)
+
+
+def _discard_if_connected(folder: WorkFolder) -> None:
+    with suppress(Py4JError, ConnectionError):
+        folder.discard()

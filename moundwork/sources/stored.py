@@ -8,7 +8,7 @@ name of the load it came from, so that a load offered twice is applied once.
 from __future__ import annotations
 
 import json
-import uuid
+import time
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
@@ -20,10 +20,13 @@ from pyspark.sql.types import StructType
 
 from moundwork.errors import NoDataError, SetupError
 from moundwork.operators.frames import union_by_name
-from moundwork.sources.filesystem import CommitLog, Folder
+from moundwork.sources.filesystem import CommitLog, Folder, WorkFolder
 
 DEFAULT_BUCKETS = 16
 
+# How long files stay after they were replaced, for readers that started before.
+GRACE_SECONDS = 6 * 3600
+
 # How much of 'YYYY-MM-DD' names a period.
 PERIOD_WIDTHS = {"year": 4, "month": 7, "day": 10}
 
@@ -85,7 +88,8 @@ PARQUET = FileFormat("parquet")
 class StoredTable:
     """A folder of data files, of which a commit log lists the current ones. One writer at a time.
 
-    `schema` lets the table be read, as empty, before anything was written to it.
+    `schema` lets the table be read, as empty, before anything was written to it. A long-running writer
+    removes those of its own writes that it has replaced since. Files of earlier runs are never removed.
     """
 
     def __init__(
@@ -102,6 +106,7 @@ class StoredTable:
         self._schema = schema
         self._format = file_format
         self._log = CommitLog(spark, self.path)
+        self._own_writes: dict[WorkFolder, float | None] = {}
 
     def _state(self) -> dict:
         state = self._log.latest()
@@ -168,24 +173,36 @@ class StoredTable:
         if self.has_applied(load):
             return
         state = self._state()
-        write = f"write-{state['version'] + 1:06d}-{uuid.uuid4().hex[:12]}"
-        written = self._write_files(rows, write)
+        folder = WorkFolder(self.spark, self.path, f"write-{state['version'] + 1:06d}")
+        written = self._write_files(rows, folder)
         changed = written | set(cleared)
         parts = {part: writes for part, writes in state["parts"].items() if keep_old_rows or part not in changed}
         for part in written:
-            parts[part] = [*parts.get(part, []), write]
+            parts[part] = [*parts.get(part, []), folder.name]
         in_use = {name for writes in parts.values() for name in writes}
         schemas = {name: schema for name, schema in state["schemas"].items() if name in in_use}
         note = {
             "layout": self.layout.name,
             "parts": parts,
-            "schemas": {**schemas, write: rows.schema.json()},
+            "schemas": {**schemas, folder.name: rows.schema.json()},
             "loads": {**state["loads"], load.name: load.number} if load else state["loads"],
             "changed": sorted(changed),
         }
         self._log.publish(note, after=state)
-
-    def _write_files(self, rows: DataFrame, write: str) -> set[str]:
+        self._own_writes[folder] = None
+        self._retire_own_writes(in_use)
+
+    def _retire_own_writes(self, in_use: set[str]) -> None:
+        """Note when each write went out of use, and remove it once the grace period has passed."""
+        now = time.monotonic()
+        for folder, unused_since in list(self._own_writes.items()):
+            if unused_since is None:
+                self._own_writes[folder] = None if folder.name in in_use else now
+            elif now - unused_since >= GRACE_SECONDS:
+                folder.discard()
+                del self._own_writes[folder]
+
+    def _write_files(self, rows: DataFrame, folder: Folder) -> set[str]:
         # Rebalancing gathers a small part in one file and splits a large one over many tasks.
         arranged = (
             rows.withColumn("part", self.layout.part)
@@ -194,7 +211,6 @@ class StoredTable:
         )
         if self._format.encode:
             arranged = self._format.encode(arranged)
-        folder = Folder(self.spark, f"{self.path}/{write}")
         arranged.write.save(folder.path, self._format.name, partitionBy="part", **self._format.options)
         return {name.removeprefix("part=") for name in folder.names() if name.startswith("part=")}
 

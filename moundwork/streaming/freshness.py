@@ -10,7 +10,7 @@ from moundwork.operators.frames import named, union_by_name
 from moundwork.plans.boards.traffic import REQUEST_COLUMNS, board_views, fresh_snapshot_counts
 from moundwork.sources.scratch import materialise
 from moundwork.sources.snapshots import VALID, parse_snapshots
-from moundwork.sources.stored import DEFAULT_BUCKETS, Layout, Load, StoredTable, period_of
+from moundwork.sources.stored import DEFAULT_BUCKETS, Layout, Load, StoredTable
 from moundwork.streaming.job import MergingJob
 
 _TIME_COLUMNS = ("snapshot_id", "board_id", "snapshot_time")
@@ -74,14 +74,13 @@ class FreshPeriods(MergingJob):
 class RequestFreshness(MergingJob):
     """Every board view with the number of snapshots under an hour old at that moment, and the newest of them.
 
-    A snapshot that arrives days late revises the answers for the hour after its time.
+    A snapshot that arrives days late revises the answers of the periods in which it was fresh.
     """
 
     SCHEMA = "request_id bigint, board_id bigint, requested_at timestamp_ntz, fresh_snapshots bigint, newest_snapshot_id bigint"
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
         super().__init__(spark, folder)
-        self._period = period
         self.seen = _SeenSnapshots(spark, f"{folder}/snapshots", period)
         self.answers = StoredTable(spark, f"{folder}/answers", Layout.by_period("requested_at", period), self.SCHEMA)
 
@@ -93,20 +92,14 @@ class RequestFreshness(MergingJob):
         times = arrived.where(F.col("snapshot_id").isNotNull()).select(*_TIME_COLUMNS)
         self.seen.append(self.seen.unseen(times), load)
 
-        hour = F.lit(HOUR)
-        moments = F.array_compact(F.array("requested_at", "snapshot_time", F.col("snapshot_time") + hour))
-        affected = arrived.select("board_id", F.explode(F.transform(moments, hour_start)).alias("hour")).distinct()
-        answer_parts, earlier_parts = affected.agg(
-            F.collect_set(period_of(F.col("hour"), self._period)), F.collect_set(period_of(F.col("hour") - hour, self._period))
-        ).first()
-
-        stored = self.answers.read(answer_parts)
-        by_hour = stored.withColumn("hour", hour_start(F.col("requested_at")))
-        unchanged = by_hour.join(affected, ["board_id", "hour"], "left_anti").select(*stored.columns)
-        open_again = by_hour.join(affected, ["board_id", "hour"], "left_semi").select(*REQUEST_COLUMNS)
-        views = arrived.where(F.col("request_id").isNotNull()).select(*REQUEST_COLUMNS).union(open_again).distinct()
-        answered = fresh_snapshot_counts(views, self.seen.read({*answer_parts, *earlier_parts}))
-        self.answers.replace(unchanged.unionByName(answered), load)
+        hour, time = F.lit(HOUR), F.col("snapshot_time")
+        moments = arrived.select(F.explode(F.array_compact(F.array("requested_at", time, time + hour))).alias("requested_at"))
+        stored = self.answers.read(self.answers.layout.parts_of(moments)).select(*REQUEST_COLUMNS)
+        new = arrived.where(F.col("request_id").isNotNull()).select(*REQUEST_COLUMNS)
+        views = materialise(stored.union(new).distinct())
+        asked = F.col("requested_at")
+        looked_back = views.select(F.explode(F.array(asked, asked - hour)).alias("snapshot_time"))
+        self.answers.replace(fresh_snapshot_counts(views, self.seen.read(self.seen.layout.parts_of(looked_back))), load)
 
     def result(self) -> DataFrame:
         return self.answers.read()

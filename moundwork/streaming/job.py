@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from moundwork.sources.scratch import temporary_tables
 from moundwork.sources.stored import Load
 
 
@@ -53,4 +54,8 @@ class MergingJob(StreamJob):
         """Apply one micro-batch."""
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        return self.prepare(*streams).writeStream.foreachBatch(lambda batch, number: self.merge(batch, Load("stream", number)))
+        def apply(batch: DataFrame, number: int) -> None:
+            with temporary_tables():
+                self.merge(batch, Load("stream", number))
+
+        return self.prepare(*streams).writeStream.foreachBatch(apply)

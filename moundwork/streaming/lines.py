@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwork.operators.frames import named, union_by_name
-from moundwork.plans.boards.lines import numeric_sightings, sightings
+from moundwork.operators.sequences import Running, over_earlier_rows
+from moundwork.plans.boards.lines import DAILY_KEYS, numeric_sightings, sightings
 from moundwork.sources.scratch import materialise
 from moundwork.sources.snapshots import parse_snapshots
 from moundwork.sources.stored import DEFAULT_BUCKETS, Layout, Load, StoredTable
@@ -48,8 +49,8 @@ class LineAlerts(MergingJob):
     repeated ones raise nothing. Batches must come in the order of arrival; within one, any order will do.
     """
 
-    KEYS = ("board_id", "pitcher", "line_date")
-    ACCEPTED_SCHEMA = "board_id bigint, pitcher string, line_date date, snapshot_time timestamp_ntz, line double"
+    ARRIVAL_ORDER = ("received_at", "snapshot_id")
+    ACCEPTED_SCHEMA = "board_id bigint, line_date date, pitcher string, snapshot_time timestamp_ntz, line double"
     SCHEMA = "snapshot_id bigint, pitcher string, board_id bigint, moved_at timestamp_ntz, old_line double, new_line double"
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
@@ -59,26 +60,28 @@ class LineAlerts(MergingJob):
 
     def prepare(self, snapshot_files: DataFrame) -> DataFrame:
         seen = numeric_sightings(parse_snapshots(snapshot_files))
-        return seen.select(*self.KEYS, "snapshot_time", "line", "received_at", "snapshot_id")
+        return seen.select(*DAILY_KEYS, "snapshot_time", "line", *self.ARRIVAL_ORDER)
 
     def merge(self, batch: DataFrame, load: Load) -> None:
         arrived = materialise(batch.distinct())
         remembered = self.accepted.read(self.accepted.layout.parts_of(arrived))
-        # A remembered line has no arrival time, and so sorts before the batch.
-        arrival = Window.partitionBy(*self.KEYS).orderBy(F.asc_nulls_first("received_at"), "snapshot_id")
-        newest_before = F.max("snapshot_time").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
-        accepted = materialise(
-            union_by_name([remembered, arrived])
-            .withColumn("is_newer", F.coalesce(F.col("snapshot_time") > newest_before, F.lit(True)))
-            .where("is_newer")
-            .withColumns({"old_line": F.lag("line").over(arrival), "is_last": F.lead("line").over(arrival).isNull()})
-        )
-        moves = accepted.where(F.col("line") != F.col("old_line")).select(
-            "snapshot_id", "pitcher", "board_id", F.col("snapshot_time").alias("moved_at"), "old_line", F.col("line").alias("new_line")
+        seen = union_by_name([remembered, arrived])
+        # The accepted sighting is the newest, and of equally new ones the first to arrive. A remembered one
+        # has no arrival time, and so sorts before the batch.
+        age = F.col("line_date").cast("timestamp_ntz") - F.col("snapshot_time")
+        ranked = F.struct(age.alias("age"), *self.ARRIVAL_ORDER, "snapshot_time", "line")
+        compared = over_earlier_rows(seen, DAILY_KEYS, self.ARRIVAL_ORDER, before=Running(F.min, ranked))
+        is_move = (F.col("snapshot_time") > F.col("before.snapshot_time")) & (F.col("line") != F.col("before.line"))
+        moves = compared.where(is_move).select(
+            "snapshot_id",
+            "pitcher",
+            "board_id",
+            *named(moved_at=F.col("snapshot_time"), old_line=F.col("before.line"), new_line=F.col("line")),
         )
+        accepted = seen.groupBy(*DAILY_KEYS).agg(F.min(ranked).alias("last"))
         # Alerts go first: once the lines are remembered, the same batch would raise none.
         self.alerts.append(moves, load)
-        self.accepted.replace(accepted.where("is_last").select(*remembered.columns), load)
+        self.accepted.replace(accepted.select(*DAILY_KEYS, "last.snapshot_time", "last.line"), load)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

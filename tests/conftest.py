@@ -3,7 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from moundwork.operators import joins, sequences
 from moundwork.session import build_session
+from moundwork.sources import csv_files
+from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +46,16 @@ def data_dir(request, data_root) -> str:
     if request.param == "odd" and not path.is_dir():
         pytest.skip("There is no copy of the tables with extra nulls and repeats.")
     return str(path)
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small inputs take the paths of large ones: salted, sliced, shuffled and never broadcast."""
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(sequences, "FEWEST_ROWS_PER_SLICE", 1)
+    monkeypatch.setattr(sequences, "SLICES_PER_PARTITION", 100)
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2000)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield

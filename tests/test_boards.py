@@ -56,7 +56,7 @@ def test_cache_refresh_times(spark, data_dir):
 
 
 @pytest.mark.parametrize("manual_share, minutes", [(0.0, 60), (0.01, 60), (0.3, 25)])
-def test_refresh_times_of_a_board_that_is_never_quiet(spark, manual_share, minutes):
+def test_refresh_times_of_a_board_that_is_never_quiet(spark, as_if_large, manual_share, minutes):
     rng = random.Random(1)
     routes = rng.choices(["/", "/refresh-data", None], [1 - manual_share, manual_share, 0.05], k=3000)
     log = [

@@ -10,17 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from moundwork.errors import MissingColumnsError
-from moundwork.operators import columns, effects, graphs, joins, neighbours, ranks, sampling, spellings, timelines
+from moundwork.operators import columns, effects, graphs, joins, neighbours, ranks, sampling, sequences, spellings
 from moundwork.operators.columns import SourceColumn
 from tests.builders import at
-from tests.support import assert_rows, session_settings
+from tests.support import assert_rows
 
-
-@pytest.fixture(autouse=True)
-def many_partitions(spark):
-    """Keep small inputs divided, as large ones would be."""
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
+pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -65,39 +60,48 @@ def test_select_known_tolerates_spellings_and_absent_columns(spark):
         columns.require_columns(selected, ["team", "saves"], "source")
 
 
-@pytest.mark.parametrize("rows_per_salt", [20, joins.ROWS_PER_SALT])
-def test_left_join_matches_nulls_and_multiplies_repeats(spark, rows_per_salt):
+@pytest.mark.parametrize("rows_per_salt", [2, 20, joins.ROWS_PER_SALT])
+def test_left_join_matches_nulls_and_multiplies_repeats(spark, monkeypatch, rows_per_salt):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_salt)
     rng = random.Random(1)
     left = [(None, 1, "copy")] * 200 + [(rng.choice(["a", "b", "", None]), rng.randrange(9), str(n)) for n in range(400)]
-    right = [(None, 1, "x", -1)] + [(rng.choice(["a", "", None]), rng.randrange(9), "x", n) for n in range(30)]
+    right = [(None, 1, "x", -1), ("a", 2, "x", -2)] * 50
+    right += [(rng.choice(["a", "", None]), rng.randrange(9), "x", n) for n in range(30)]
     joined = joins.left_join(
         spark.createDataFrame(left, "team string, season int, note string"),
         spark.createDataFrame(right, "team string, season bigint, note string, extra int"),
         ["team", "season"],
-        rows_per_salt,
     )
     assert_rows(joined, [(*row, extra) for row in left for extra in [r[3] for r in right if r[:2] == row[:2]] or [None]])
 
 
-def test_left_join_spreads_a_hot_key_over_tasks(spark):
-    left = spark.range(9000).select(F.when(F.col("id") < 6000, 0).otherwise(F.col("id")).alias("key"), "id")
-    right = spark.range(9000).select(F.col("id").alias("key"), F.lit(1).alias("extra"))
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = joins.left_join(left, right, ["key"], rows_per_salt=200)
-        sizes = Counter(row[0] for row in joined.select(F.spark_partition_id(), "extra").collect())
-    assert max(sizes.values()) < 3000
+def largest_task(frame) -> int:
+    return max(Counter(row.task for row in frame.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
+def test_left_join_spreads_a_hot_key_of_either_side_over_tasks(spark):
+    skewed = spark.range(9000).select(F.when(F.col("id") < 6000, 0).otherwise(F.col("id")).alias("key"), "id")
+    even = spark.range(9000).select(F.col("id").alias("key"), F.lit(1).alias("extra"))
+    assert largest_task(joins.left_join(skewed, even, ["key"])) < 3000
+    assert largest_task(joins.left_join(even, skewed, ["key"])) < 3000
+
+
+def test_one_key_at_one_instant_is_spread_over_tasks(spark):
+    burst = spark.range(9000).withColumns({"key": F.lit(1), "time": F.lit(0)})
+    counted = sequences.over_earlier_rows(burst, ["key"], ["time", "id"], before=sequences.Running(F.sum, F.lit(1)))
+    assert counted.where("coalesce(before, 0) = id").count() == 9000
+    assert largest_task(counted) < 3000
 
 
 def test_over_earlier_rows(spark):
     rng = random.Random(2)
     rows = [(rng.choice([1, 1, 1, 2, 3]), at(rng.randrange(-30, 30) * 20), n, rng.choice([None, 1, 5])) for n in range(300)]
-    result = timelines.over_earlier_rows(
+    result = sequences.over_earlier_rows(
         spark.createDataFrame(rows, "key int, time timestamp_ntz, id int, value int"),
         ["key"],
-        "time",
-        ["id"],
-        total=timelines.Running(F.sum, F.col("value")),
-        highest_id=timelines.Running(F.max, F.col("id")),
+        ["time", "id"],
+        total=sequences.Running(F.sum, F.col("value")),
+        highest_id=sequences.Running(F.max, F.col("id")),
     )
     expected = []
     for row in rows:
@@ -110,11 +114,11 @@ def test_as_of_join(spark):
     rng = random.Random(3)
     probes = [(rng.randrange(4), at(rng.randrange(100) * 30), n) for n in range(300)]
     facts = [(rng.randrange(3), at(rng.randrange(10, 40) * 60), n, rng.choice([None, "x"])) for n in range(60)]
-    joined = timelines.as_of_join(
+    joined = sequences.as_of_join(
         spark.createDataFrame(probes, "key int, asked timestamp_ntz, probe int"),
         spark.createDataFrame(facts, "key int, known timestamp_ntz, fact int, note string"),
         ["key"],
-        "asked",
+        ["asked", "probe"],
         ["known", "fact"],
     )
     latest = [max((f[1:] for f in facts if f[0] == key and f[1] <= time), default=(None,) * 3) for key, time, _ in probes]

@@ -5,12 +5,13 @@ import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from moundwork.errors import NoDataError, SetupError
-from moundwork.sources import scratch
+from moundwork.sources import scratch, stored
 from moundwork.sources.csv_files import CsvFolder, CsvTexts, split_fields
 from moundwork.sources.filesystem import CommitLog
 from moundwork.sources.snapshots import parse_snapshots
@@ -24,6 +25,17 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_temporary_tables_are_removed_and_others_stay(spark):
+    def file_of(table):
+        return Path(urlparse(table.inputFiles()[0]).path)
+
+    lasting = file_of(scratch.materialise(spark.range(1)))
+    with scratch.temporary_tables():
+        passing = file_of(scratch.materialise(spark.range(1)))
+        assert passing.exists()
+    assert lasting.exists() and not passing.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(SetupError, match="spark.checkpoint.dir"):
@@ -66,6 +78,15 @@ class TestStoredTable:
             table.merge(rows((1, 5)), add_up, Load("feed", number))
         assert_rows(table.read(), [(1, 6), (2, 1)])
 
+    def test_removes_only_its_own_replaced_writes(self, spark, table, rows, monkeypatch):
+        monkeypatch.setattr(stored, "GRACE_SECONDS", 0)
+        StoredTable(spark, table.path, table.layout).replace(rows((1, 0)))
+        folders = table.folders()["1"]
+        for amount in (1, 2, 3):
+            table.replace(rows((1, amount)))
+            folders += table.folders()["1"]
+        assert [Path(folder).exists() for folder in folders] == [True, False, True, True]
+
     def test_refuses_another_layout(self, spark, table, rows):
         table.append(rows((1, 1)))
         with pytest.raises(SetupError, match="divided by year"):
