@@ -25,9 +25,10 @@ from moundwork.plans.seasons import files
 from moundwork.plans.seasons.training import DEFAULT_SEASONS, TrainingFolder
 from moundwork.session import build_session
 from moundwork.sources.csv_files import CsvFolder
+from moundwork.sources.saved_files import read_page_files, read_snapshot_files
 from moundwork.sources.scratch import materialise
 from moundwork.sources.stored import PERIOD_WIDTHS, Load
-from moundwork.sources.tables import read_table, read_tables, stream_table
+from moundwork.sources.tables import read_optional_table, read_table, stream_table
 from moundwork.streaming.freshness import FreshPeriods, RequestFreshness
 from moundwork.streaming.lines import LatestLines, LineAlerts
 from moundwork.streaming.pages import NewestPageCache, ScrapeHealth
@@ -51,7 +52,8 @@ OPTIONS = {
     "query": dict(choices=QUERIES, metavar="QUERY", help="one of: %(choices)s"),
     "job": dict(choices=STREAM_JOBS),
     "--data": dict(required=True, help="folder of the input tables"),
-    "--files": dict(required=True, help="folder of CSV files"),
+    "--files": dict(required=True, help="folder of files"),
+    "--board": dict(type=int, default=1, help="id of the board that the files belong to"),
     "--csv": dict(action="store_true", help="--data holds raw basic_*.csv and advanced_*.csv files instead of tables"),
     "--folder": dict(required=True, help="folder in which the job keeps its output"),
     "--model": dict(required=True, help="folder of the saved model"),
@@ -60,6 +62,9 @@ OPTIONS = {
     "--load-name": dict(required=True, help="a load of this name is applied only once"),
     "--test-share": dict(type=float, default=DEFAULT_SETTINGS.test_share),
     "--seed": dict(type=int, default=DEFAULT_SETTINGS.seed),
+    "--age": dict(default="", help="default: the mean of the training samples"),
+    "--era": dict(default="", help="default: the mean of the training samples"),
+    "--whip": dict(default="", help="default: the mean of the training samples"),
     "--start": dict(type=date.fromisoformat, required=True, help="first day, YYYY-MM-DD"),
     "--end": dict(type=date.fromisoformat, required=True, help="last day, YYYY-MM-DD"),
     "--period": dict(choices=PERIOD_WIDTHS, default="day", help="how the stored table is divided"),
@@ -83,9 +88,9 @@ def _command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-def _season_sources(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+def _season_sources(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame | None]:
     if not args.csv:
-        return read_tables(spark, args.data, "season_basic", "season_advanced")
+        return [read_table(spark, args.data, "season_basic"), read_optional_table(spark, args.data, "season_advanced")]
     folder = CsvFolder(spark, args.data)
     return [materialise(files.load_basic_files(folder)), materialise(files.load_advanced_files(folder))]
 
@@ -139,6 +144,13 @@ def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return scoring.score(read_table(spark, args.data, "score_requests"), StrikeoutModel.load(spark, args.model))
 
 
+@_command("--model", "--age", "--era", "--whip")
+def predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Predict strikeouts per game for one pitcher."""
+    request = spark.createDataFrame([(args.age, args.era, args.whip)], "age string, era string, whip string")
+    return scoring.score(request, StrikeoutModel.load(spark, args.model))
+
+
 @_command("--data", "--start", "--end")
 def pitch_rollup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Roll the pitch feed of a date range up to one profile per pitcher."""
@@ -169,6 +181,18 @@ def merge_history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return history.read()
 
 
+@_command("--files", "--board")
+def import_pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn saved *.html files into a prop_pages table."""
+    return read_page_files(spark, args.files, args.board)
+
+
+@_command("--files", "--board")
+def import_snapshots(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn saved *.json cache files into a prop_snapshots table."""
+    return read_snapshot_files(spark, args.files, args.board)
+
+
 @_command("--data", "--folder")
 def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn the pages into snapshots, replace the boards' caches, and report the counts."""
@@ -178,7 +202,8 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 @_command("--data", "--folder", "--now", "--max-age-hours")
 def board(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Give every board's pitcher cards, from its cache if that is fresh and else from its newest page."""
-    snapshot_files, pages = read_tables(spark, args.data, "prop_snapshots", "prop_pages")
+    snapshot_files = read_optional_table(spark, args.data, "prop_snapshots")
+    pages = read_table(spark, args.data, "prop_pages")
     caches = BoardCaches(spark, args.folder)
     return serve_boards(snapshot_files, pages, caches, args.now or datetime.now(), timedelta(hours=args.max_age_hours))
 

@@ -44,12 +44,12 @@ def beside_last_season(lines: DataFrame, totals: DataFrame) -> DataFrame:
 
 def model_edges(lines: DataFrame, samples: DataFrame, model: StrikeoutModel) -> DataFrame:
     """Each line with the prediction from the pitcher's busiest stint of the year before, and the gap to it."""
-    stints = samples.select(clean_name("name").alias("name"), "season", "games", *model.features).where(F.col("name") != "")
-    busiest = top_rows(stints, ["name", "season"], [F.desc("games"), *model.features], 1)
+    stints = samples.select(clean_name("name").alias("name"), "season", "games", *model.features)
+    busiest = top_rows(stints.where(F.col("name") != ""), ["name", "season"], [F.desc("games"), *model.features], 1)
     joined = look_up(lines.withColumn("season", F.year("line_date") - 1), model.predict(busiest), ["name", "season"])
     pick = compare(F.col("predicted"), F.col("closing_line"), "over", "under", "none")
     return joined.select(
-        *LINE_COLUMNS,
+        *lines.columns,
         *model.features,
         "predicted",
         *named(edge=F.col("predicted") - F.col("closing_line"), pick=F.coalesce(pick, F.lit("none"))),

@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moundwork.plans.betting import outlook, over_model, settlement
+from moundwork.plans.betting import outlook, over_model, review, settlement
 from moundwork.plans.model.training import train
+from moundwork.plans.pages.quotes import closing_quotes, main_quotes
 from moundwork.plans.pitches.games import game_lines
 from moundwork.plans.seasons.queries import pitcher_season_totals
 from moundwork.plans.seasons.sources import basic_figures
@@ -20,6 +22,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.named_closing_lines(read_table(spark, data_dir, "prop_snapshots"))
 
 
+def _settled(spark: SparkSession, data_dir: str, lines: DataFrame) -> DataFrame:
+    register, feed = read_tables(spark, data_dir, "player_register", "pitch_events")
+    return settlement.settle(lines, register, game_lines(feed))
+
+
 def board_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every closing line beside the pitcher's latest finished season."""
     return outlook.beside_last_season(_lines(spark, data_dir), pitcher_season_totals(spark, data_dir))
@@ -28,13 +35,27 @@ def board_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_line_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every closing line beside the model's prediction, with the side it favours."""
     run = train(basic_figures(read_table(spark, data_dir, "season_basic")))
-    return outlook.model_edges(_lines(spark, data_dir), run.samples, run.model)
+    return outlook.model_edges(_lines(spark, data_dir), run.samples, run.model).drop("name")
 
 
 def line_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every closing line settled against the strikeouts thrown that day."""
-    register, feed = read_tables(spark, data_dir, "player_register", "pitch_events")
-    return settlement.settle(_lines(spark, data_dir), register, game_lines(feed)).drop("name")
+    return _settled(spark, data_dir, _lines(spark, data_dir)).drop("name")
+
+
+def model_pick_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the picks of a model of the seasons before 2025 fared on the lines from 2025 on."""
+    run = train(basic_figures(read_table(spark, data_dir, "season_basic")).where(F.col("season") < 2025))
+    lines = _lines(spark, data_dir).where(F.year("line_date") >= 2025)
+    picks = materialise(outlook.model_edges(lines, run.samples, run.model))
+    return review.pick_results(_settled(spark, data_dir, picks))
+
+
+def closing_odds_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probabilities in the boards' closing odds against how often the over came."""
+    quotes = closing_quotes(main_quotes(read_table(spark, data_dir, "prop_pages")))
+    lines = materialise(quotes.withColumnsRenamed({"quote_date": "line_date", "line": "closing_line"}))
+    return review.odds_calibration(_settled(spark, data_dir, lines))
 
 
 def board_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:

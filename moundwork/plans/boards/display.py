@@ -81,7 +81,7 @@ def headlines(snapshots: DataFrame) -> DataFrame:
 
 
 def serve_boards(
-    snapshot_files: DataFrame, pages: DataFrame, caches: BoardCaches, now: datetime, max_age: timedelta = HOUR
+    snapshot_files: DataFrame | None, pages: DataFrame, caches: BoardCaches, now: datetime, max_age: timedelta = HOUR
 ) -> DataFrame:
     """Every board's cards at `now`: from its cache if that is fresh, else from its newest page.
 
@@ -89,7 +89,8 @@ def serve_boards(
     one is stale. A board served from a page gets a new snapshot in `caches`, stamped `now`.
     """
     moment = local_time(now)
-    received = snapshot_files.unionByName(caches.as_snapshot_files()).where(F.col("received_at") <= moment)
+    known = union_by_name(files for files in (snapshot_files, caches.as_snapshot_files()) if files is not None)
+    received = known.where(F.col("received_at") <= moment)
     last_files = top_rows(received, ["board_id"], [F.desc("received_at"), F.desc("snapshot_id")], 1)
     cached = materialise(parse_snapshots(last_files).where(is_fresh(F.col("snapshot_time"), moment, max_age)))
 

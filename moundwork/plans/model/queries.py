@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwork.plans.model import evaluation, samples, scoring, training
@@ -19,7 +19,12 @@ def _season_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return basic_figures(read_table(spark, data_dir, "season_basic"))
 
 
-def _sample_columns(run: training.TrainingRun) -> list:
+def _no_samples(spark: SparkSession, further_columns: str) -> DataFrame:
+    sample_columns = "season int, raw_name string, team string, age double, era double, whip double, target double"
+    return spark.createDataFrame([], f"{sample_columns}, {further_columns}")
+
+
+def _sample_columns(run: training.TrainingRun) -> list[Column | str]:
     return ["season", F.col("name").alias("raw_name"), "team", *run.model.features, "target"]
 
 
@@ -63,7 +68,10 @@ def seasons_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_holdout_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's prediction and error, and whether the model learnt from it."""
-    run = training.train(_season_rows(spark, data_dir))
+    rows = _season_rows(spark, data_dir)
+    if samples.usable_rows(rows).isEmpty():
+        return _no_samples(spark, "split string, predicted double, abs_error double")
+    run = training.train(rows)
     return evaluation.residuals(run.model, run.samples).select(*_sample_columns(run), "split", "predicted", "abs_error")
 
 
@@ -74,7 +82,10 @@ def model_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_pitcher_demo(spark: SparkSession, data_dir: str) -> DataFrame:
     """One random pitcher record with the predicted and the actual strikeouts per game."""
-    run = training.train(_season_rows(spark, data_dir))
+    rows = _season_rows(spark, data_dir)
+    if samples.usable_rows(rows).isEmpty():
+        return _no_samples(spark, "predicted double, difference double, sample_count bigint, target_mean double")
+    run = training.train(rows)
     checked = evaluation.spot_check(run.model, run.samples, DEFAULT_SETTINGS.seed)
     return checked.select(*_sample_columns(run), "predicted", "difference", "sample_count", "target_mean")
 

@@ -82,7 +82,7 @@ def train_from_folder(folder: TrainingFolder, settings: Settings = DEFAULT_SETTI
 
 def build_and_train(
     basic_source: DataFrame,
-    advanced_source: DataFrame,
+    advanced_source: DataFrame | None,
     folder: TrainingFolder,
     seasons: Collection[int] = DEFAULT_SEASONS,
     settings: Settings = DEFAULT_SETTINGS,

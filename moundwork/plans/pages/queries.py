@@ -43,6 +43,11 @@ def page_profile_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.profile_samples(_pages(spark, data_dir), EXPECTED_NAMES)
 
 
+def page_relevant_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten class tokens on every page that hint at pitchers or odds."""
+    return structure.relevant_classes(_pages(spark, data_dir))
+
+
 def class_token_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every class token in the crawl with its reach and its first and last sighting."""
     return structure.class_census(_pages(spark, data_dir))

@@ -71,10 +71,10 @@ def main_quotes(pages: DataFrame) -> DataFrame:
     return quotes.withColumns({"overround": overround, "fair_over_probability": over_probability / overround})
 
 
-def best_odds(quotes: DataFrame) -> DataFrame:
-    """Per day, clean name and line, the best over and under among the boards' last `main_quotes`."""
+def closing_quotes(quotes: DataFrame) -> DataFrame:
+    """The last of the `main_quotes` per board, `quote_date` and clean `name` of a real pitcher."""
     quote = F.struct("line", "over_odds", "under_odds", "fair_over_probability")
-    closing = (
+    return (
         compute_once(quotes, name=clean_name("player_name"))
         .where(layout.is_real_name(F.col("name")))
         .groupBy("board_id", F.col("fetched_at").cast("date").alias("quote_date"), "name")
@@ -82,10 +82,14 @@ def best_odds(quotes: DataFrame) -> DataFrame:
         .select("board_id", "quote_date", "name", "quote.*")
     )
 
+
+def best_odds(quotes: DataFrame) -> DataFrame:
+    """Per day, clean name and line, the best over and under among the boards' closing quotes."""
+
     def best_board(odds: str) -> Column:
         return F.min_by("board_id", F.when(F.col(odds).isNotNull(), F.struct(-F.col(odds), "board_id")))
 
-    return closing.groupBy("quote_date", "name", "line").agg(
+    return closing_quotes(quotes).groupBy("quote_date", "name", "line").agg(
         *named(
             boards=F.count("*"),
             best_over_odds=F.max("over_odds"),

@@ -49,6 +49,10 @@ def _with_labelled_elements(pages: DataFrame) -> DataFrame:
     return compute_once(parsed, labelled=F.filter("elements", lambda element: element["sole_text"].isNotNull()))
 
 
+def _distinct_tokens() -> Column:
+    return F.array_distinct(F.flatten("elements.classes"))
+
+
 def _is_relevant(token: Column) -> Column:
     return contains_any(F.lower(token), RELEVANT_CLASS_WORDS)
 
@@ -61,13 +65,16 @@ def profile_pages(pages: DataFrame, names: Sequence[str], html_path: str | None
     if html_path:
         pages.where(layout.is_fetched()).select("page_id", "url", "fetched_at", "html").write.parquet(html_path)
     counts = {f"{name}_elements": F.size(category.matches()) for name, category in _categories(names).items()}
-    return (
-        _with_labelled_elements(pages)
-        .withColumn("tokens", F.array_distinct(F.flatten("elements.classes")))
-        .select(
-            "page_id", *named(**counts, class_tokens=F.size("tokens"), relevant_classes=F.size(F.filter("tokens", _is_relevant)))
-        )
-    )
+    counts |= {"class_tokens": F.size("tokens"), "relevant_classes": F.size(F.filter("tokens", _is_relevant))}
+    return _with_labelled_elements(pages).withColumn("tokens", _distinct_tokens()).select("page_id", *named(**counts))
+
+
+def relevant_classes(pages: DataFrame, count: int = 10) -> DataFrame:
+    """Each fetched page's first `count` class tokens that hint at pitchers or odds, in document order."""
+    tokens = F.slice(F.filter(_distinct_tokens(), _is_relevant), 1, count)
+    parsed = parse_pages(pages.where(layout.is_fetched()), ["page_id"])
+    listed = parsed.select("page_id", F.posexplode(tokens).alias("class_no", "token"))
+    return listed.withColumn("class_no", F.col("class_no") + 1)
 
 
 def profile_samples(pages: DataFrame, names: Sequence[str]) -> DataFrame:

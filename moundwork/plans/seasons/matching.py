@@ -16,17 +16,19 @@ from moundwork.operators.frames import named, union_by_name
 from moundwork.operators.joins import left_join, look_up
 
 
-def with_advanced(basic: DataFrame, advanced: DataFrame, teamless_seasons: Collection[int] = ()) -> DataFrame:
+def with_advanced(basic: DataFrame, advanced: DataFrame) -> DataFrame:
     """Add the figures that only the advanced source has, matching on name, season and team.
 
-    The team is left out if either source lacks that column, and in `teamless_seasons`.
+    The team doesn't count if either source lacks that column, or on advanced rows whose `has_team` is false.
     """
-    advanced = advanced.drop("has_team")
+    keys = ["name", "season"]
     if "team" not in basic.columns or "team" not in advanced.columns:
-        return left_join(basic, advanced.drop("team"), ["name", "season"])
-    team = F.when(~F.col("season").isin(list(teamless_seasons)), F.col("team")) if teamless_seasons else F.col("team")
-    joined = left_join(basic.withColumn("_team", team), advanced.withColumn("_team", team), ["name", "_team", "season"])
-    return joined.drop("_team")
+        return left_join(basic, advanced.drop("team", "has_team"), keys)
+    if "has_team" in advanced.columns:
+        is_teamless = F.col("has_team").eqNullSafe(False)
+        on_every_team = advanced.where(is_teamless).drop("team").join(basic.select(*keys, "team").distinct(), keys)
+        advanced = advanced.where(~is_teamless).unionByName(on_every_team).drop("has_team")
+    return left_join(basic, advanced, [*keys, "team"])
 
 
 def with_previous_season(rows: DataFrame, basic: DataFrame, seasons: Collection[int]) -> DataFrame:
@@ -63,7 +65,8 @@ def matched_by_name(basic: DataFrame, advanced: DataFrame) -> DataFrame:
 def audit_join(basic: DataFrame, advanced: DataFrame) -> DataFrame:
     """Per season, how the rows of the two sources pair up. It works from counts and never runs the join."""
     keys = ["season", "name", "team"]
-    rows = union_by_name([basic.select(*keys, F.lit(1).alias("basic")), advanced.select(*keys, F.lit(1).alias("advanced"))])
+    sources = {"basic": basic, "advanced": advanced}
+    rows = union_by_name(source.select(*keys, F.lit(1).alias(name)) for name, source in sources.items())
     in_basic, in_advanced = F.col("basic"), F.col("advanced")
     by_key = rows.groupBy(*keys).agg(*named(basic=F.count(in_basic), advanced=F.count(in_advanced)))
     by_name = by_key.groupBy("season", "name").agg(

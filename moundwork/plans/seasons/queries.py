@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moundwork.plans.seasons import files, identity, matching, totals
 from moundwork.plans.seasons.sources import standard_advanced, standard_basic
-from moundwork.plans.seasons.training import TrainingFolder
+from moundwork.plans.seasons.training import TrainingFolder, rows_per_season, training_rows
 from moundwork.sources.csv_files import CsvTexts
-from moundwork.sources.scratch import scratch_path
+from moundwork.sources.scratch import materialise, scratch_path
 from moundwork.sources.tables import read_table, read_tables
 
 
@@ -40,6 +40,19 @@ def season_training_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder.summary()
 
 
+def training_season_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a build of 2021 to 2025 would write for each season."""
+    return rows_per_season(training_rows(*read_tables(spark, data_dir, "season_basic", "season_advanced")))
+
+
+def season_files_training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of a training folder built for 2015 to 2019 from the raw season files."""
+    folder = TrainingFolder(spark, scratch_path(spark, "training"))
+    basic, advanced = basic_files_load(spark, data_dir), advanced_files_load(spark, data_dir)
+    folder.build(materialise(basic), materialise(advanced), range(2015, 2020))
+    return folder.summary()
+
+
 def basic_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw basic season files as one typed table."""
     return files.load_basic_files(_stat_files(spark, data_dir))

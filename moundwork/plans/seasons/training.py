@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwork.functions.numbers import format_figure, guarded_ratio, is_infinite, per_nine_innings
 from moundwork.operators.columns import fill_with_zero, present, require_columns
-from moundwork.operators.frames import union_by_name
 from moundwork.plans.seasons.matching import previous_seasons, with_advanced, with_previous_season
 from moundwork.plans.seasons.sources import standard_advanced, standard_basic
 from moundwork.sources.scratch import materialise, temporary_tables
@@ -32,50 +30,39 @@ DERIVED_RATES = {
 }
 
 
-class _Coverage(NamedTuple):
-    """The seasons for which each source has rows, and those whose advanced rows come without teams."""
-
-    basic: set[int]
-    advanced: set[int]
-    teamless: set[int]
-
-
-def training_rows(basic_source: DataFrame, advanced_source: DataFrame, seasons: Collection[int] = DEFAULT_SEASONS) -> DataFrame:
+def training_rows(
+    basic_source: DataFrame, advanced_source: DataFrame | None, seasons: Collection[int] = DEFAULT_SEASONS
+) -> DataFrame:
     """The training rows of all given seasons.
 
     A missing figure is 0. Figures stay null only where their source has nothing for the whole season,
     which includes the previous-season figures of the lowest season. `years_experience` is the season
     minus the age, so it is in effect a year of birth.
     """
-    basic, advanced = standard_basic(basic_source), standard_advanced(advanced_source)
+    basic = standard_basic(basic_source)
     require_columns(basic, ["age", "era", "whip"], "basic source")
-    coverage = _coverage(basic, advanced, seasons)
-    requested = F.col("season").isin(list(seasons))
+    no_source = basic.select("name", "season").limit(0)
+    advanced = no_source if advanced_source is None else standard_advanced(advanced_source)
+    season = F.col("season")
+    requested = season.isin(list(seasons))
 
-    joined = with_advanced(basic.where(requested), advanced.where(requested), coverage.teamless)
+    joined = with_advanced(basic.where(requested), advanced.where(requested))
     rows = with_previous_season(joined, basic, seasons).drop("has_previous")
     filled = fill_with_zero(_with_derived_columns(rows))
 
-    has_advanced = F.col("season").isin(list(coverage.advanced))
-    has_previous = (F.col("season") - 1).isin(list(coverage.basic.intersection(previous_seasons(seasons))))
+    has_advanced = season.isin(_seasons_with_rows(advanced, seasons))
+    has_previous = (season - 1).isin(_seasons_with_rows(basic, previous_seasons(seasons)))
     known_if = {name: has_advanced for name in joined.columns if name not in basic.columns}
     known_if |= {"prev_era": has_previous, "prev_whip": has_previous}
     return filled.withColumns({name: F.when(condition, F.col(name)) for name, condition in known_if.items()})
 
 
-def _coverage(basic: DataFrame, advanced: DataFrame, seasons: Collection[int]) -> _Coverage:
-    has_team = F.coalesce("has_team", F.lit(True)) if "has_team" in advanced.columns else F.lit(True)
-    kinds = union_by_name(
-        [
-            basic.select("season", F.lit("basic").alias("kind")),
-            advanced.select("season", F.when(has_team, "with team").otherwise("without team").alias("kind")),
-        ]
-    )
-    found = kinds.where(F.col("season").isin([*seasons, *previous_seasons(seasons)])).distinct().collect()
-    in_basic, with_team, without_team = (
-        {row.season for row in found if row.kind == kind} for kind in ("basic", "with team", "without team")
-    )
-    return _Coverage(in_basic, with_team | without_team, without_team)
+def rows_per_season(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("season").agg(F.count("*").alias("row_count"))
+
+
+def _seasons_with_rows(source: DataFrame, among: Collection[int]) -> list[int]:
+    return source.where(F.col("season").isin(list(among))).agg(F.collect_set("season")).first()[0]
 
 
 def _with_derived_columns(rows: DataFrame) -> DataFrame:
@@ -117,7 +104,7 @@ class TrainingFolder:
     def build(
         self,
         basic_source: DataFrame,
-        advanced_source: DataFrame,
+        advanced_source: DataFrame | None,
         seasons: Collection[int] = DEFAULT_SEASONS,
         run_name: str | None = None,
     ) -> dict[int, int]:
@@ -128,7 +115,7 @@ class TrainingFolder:
         replaces them all in one step, or none.
         """
         rows = materialise(training_rows(basic_source, advanced_source, seasons).sortWithinPartitions("season"))
-        counts = dict(sorted(rows.groupBy("season").count().collect()))
+        counts = dict(sorted(rows_per_season(rows).collect()))
         for season in sorted(set(seasons) - set(counts)):
             log.warning("Season %d has no basic rows and is left as it is.", season)
         if run_name and counts:

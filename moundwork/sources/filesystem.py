@@ -28,6 +28,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(path))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def has_file(self, name: str) -> bool:
         return self._files.isFile(self._child(name))
 

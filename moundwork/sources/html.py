@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import re
 import sys
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from html import unescape
-from itertools import zip_longest
+from itertools import accumulate, chain
 from operator import attrgetter
 
 import pyarrow as pa
@@ -46,7 +47,7 @@ _NUMBER_FIELDS = ("element_no", "parent_no", "depth", "descendants", "first_piec
 _TEXT_FIELDS = ("own_text", "sole_text")
 _PLACE_FIELDS = pa.struct([(name, pa.int32()) for name in _NUMBER_FIELDS] + [(name, pa.string()) for name in _TEXT_FIELDS])
 _ELEMENT = pa.struct([*_TAG_FIELDS, *_PLACE_FIELDS])
-_ELEMENTS_PER_BATCH = 20_000
+_PAGES_PER_BATCH = 16
 
 
 def parse_pages(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -61,109 +62,106 @@ def parse_pages(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            reader, start = _PageReader(), 0
-            for end, html in enumerate(batch.column("html"), start=1):
-                reader.read(html.as_py() or "")
-                if reader.element_count >= _ELEMENTS_PER_BATCH or end == batch.num_rows:
-                    kept = batch.select(keep).slice(start, end - start).columns
-                    yield pa.record_batch([*kept, *reader.arrays()], names=schema.names)
-                    reader, start = _PageReader(), end
+            for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
+                part = batch.slice(start, _PAGES_PER_BATCH)
+                arrays = _read_pages(part.column("html").to_pylist())
+                yield pa.record_batch([*part.select(keep).columns, *arrays], names=schema.names)
 
     return spread(pages.select(*dict.fromkeys([*keep, "html"]))).mapInArrow(parse, schema)
 
 
-class _Element:
-    __slots__ = ("tag", "tag_no", "children", *_NUMBER_FIELDS, *_TEXT_FIELDS)
-
-    def __init__(self, tag: str, tag_no: int, element_no: int | None, parent_no: int | None, depth: int, first_piece: int):
-        self.tag = tag
-        self.tag_no = tag_no
-        self.element_no = element_no
-        self.parent_no = parent_no
-        self.depth = depth
-        self.first_piece = first_piece
-        self.children = self.descendants = self.piece_count = 0
-        self.own_text = ""
-        self.sole_text = None
-
+class _Meanings(dict):
+    """Markup text to (kind, tag, number in `start_tags`), worked out once per distinct text.
 
-class _PageReader:
-    """Collects the elements and text pieces of a few pages. Each distinct tag is taken apart only once."""
+    The kinds are 'open', 'empty', 'close', 'comment', and 'cut' for a tag that the page's end cut off.
+    """
 
     def __init__(self):
-        self._meanings: dict[str, tuple[str, str, int]] = {}
-        self._tags: list[tuple] = []
-        self._elements: list[_Element] = []
-        self._page_ends = [0]
-        self._pieces: list[list[str]] = []
-
-    @property
-    def element_count(self) -> int:
-        return len(self._elements)
-
-    def _interpret(self, markup: str) -> tuple[str, str, int]:
-        """The kind of markup ('open', 'empty', 'close', 'comment' or 'cut'), its tag and the tag's number."""
+        super().__init__()
+        self.start_tags: list[tuple] = []
+
+    def __missing__(self, markup: str) -> tuple[str, str, int]:
         if closing := _END_TAG.match(markup):
-            return "close", closing[1].lower(), -1
-        opening = _START_TAG.match(markup)
-        if not opening:
-            return "comment" if markup.startswith(("<!", "<?")) else "cut", "", -1
-        tag, rest = opening[1].lower(), opening[2]
-        attributes = {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(rest)}
-        self._tags.append((tag, attributes.pop("class", "").split(), attributes))
-        is_empty = tag in VOID_TAGS or _ATTRIBUTE.sub("_", rest).endswith("/")
-        return "empty" if is_empty else "open", tag, len(self._tags) - 1
-
-    def read(self, html: str) -> None:
-        elements: list[_Element] = []
-        pieces: list[str] = []
-        stack = [_Element("", -1, None, None, -1, 1)]
-        open_tags: Counter[str] = Counter()
-
-        def close() -> str:
-            element = stack.pop()
-            open_tags[element.tag] -= 1
-            element.descendants = len(elements) - element.element_no
-            element.piece_count = len(pieces) + 1 - element.first_piece
-            if element.children != 1:
-                element.sole_text = None
-            stack[-1].sole_text = element.sole_text
-            return element.tag
-
-        parts = _MARKUP.split(html)
-        for text, markup in zip_longest(parts[::2], parts[1::2], fillvalue=""):
-            parent = stack[-1]
-            if text:
-                parent.children += 1
-                parent.sole_text = unescape(text)
-                if piece := parent.sole_text.strip():
-                    pieces.append(piece)
-                    parent.own_text += piece
-            if markup not in self._meanings:
-                self._meanings[markup] = self._interpret(markup)
-            kind, tag, tag_no = self._meanings[markup]
-            if kind == "close":
-                while open_tags[tag] and close() != tag:
-                    pass
-            elif kind == "comment":
-                parent.children += 1
-            elif kind != "cut":
-                parent.children += 1
-                elements.append(_Element(tag, tag_no, len(elements) + 1, parent.element_no, len(stack) - 1, len(pieces) + 1))
-                if kind == "open":
-                    stack.append(elements[-1])
-                    open_tags[tag] += 1
-        while len(stack) > 1:
-            close()
-        self._elements += elements
-        self._page_ends.append(len(self._elements))
-        self._pieces.append(pieces)
-
-    def arrays(self) -> list[pa.Array]:
-        tags = pa.array(self._tags, _TAG_FIELDS).take(pa.array([element.tag_no for element in self._elements], pa.int32()))
-        places = [pa.array(list(map(attrgetter(field.name), self._elements)), field.type) for field in _PLACE_FIELDS]
-        elements = pa.StructArray.from_arrays([*tags.flatten(), *places], fields=list(_ELEMENT))
-        return [
-            pa.ListArray.from_arrays(pa.array(self._page_ends, pa.int32()), elements),
-            pa.array(self._pieces, pa.list_(pa.string())),
-        ]
+            meaning = ("close", closing[1].lower(), -1)
+        elif opening := _START_TAG.match(markup):
+            tag, rest = opening[1].lower(), opening[2]
+            attributes = {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(rest)}
+            is_empty = tag in VOID_TAGS or _ATTRIBUTE.sub("_", rest).endswith("/")
+            meaning = ("empty" if is_empty else "open", tag, len(self.start_tags))
+            self.start_tags.append((tag, attributes.pop("class", "").split(), attributes))
+        else:
+            meaning = ("comment" if markup.startswith(("<!", "<?")) else "cut", "", -1)
+        self[markup] = meaning
+        return meaning
+
+
+@dataclass(slots=True)
+class _Element:
+    tag: str
+    start_tag: int
+    element_no: int | None
+    parent_no: int | None
+    depth: int
+    first_piece: int
+    piece_count: int = 0
+    descendants: int = 0
+    children: int = 0
+    own_text: str = ""
+    sole_text: str | None = None
+
+
+def _read_page(html: str, meanings: _Meanings) -> tuple[list[_Element], list[str]]:
+    elements: list[_Element] = []
+    pieces: list[str] = []
+    current, enclosing = _Element("", -1, None, None, -1, 1), []
+    open_tags: dict[str, int] = defaultdict(int)
+
+    def close(element: _Element) -> _Element:
+        open_tags[element.tag] -= 1
+        element.descendants = len(elements) - element.element_no
+        element.piece_count = len(pieces) + 1 - element.first_piece
+        parent = enclosing.pop()
+        parent.sole_text = element.sole_text = element.sole_text if element.children == 1 else None
+        return parent
+
+    parts = _MARKUP.split(html) + [""]
+    for text, (kind, tag, start_tag) in zip(parts[::2], map(meanings.__getitem__, parts[1::2])):
+        if text:
+            current.children += 1
+            current.sole_text = unescape(text) if "&" in text else text
+            if piece := current.sole_text.strip():
+                pieces.append(piece)
+                current.own_text += piece
+        if start_tag >= 0:
+            current.children += 1
+            element = _Element(tag, start_tag, len(elements) + 1, current.element_no, len(enclosing), len(pieces) + 1)
+            elements.append(element)
+            if kind == "open":
+                enclosing.append(current)
+                current = element
+                open_tags[tag] += 1
+        elif kind == "close" and open_tags[tag]:
+            while current.tag != tag:
+                current = close(current)
+            current = close(current)
+        elif kind == "comment":
+            current.children += 1
+    while enclosing:
+        current = close(current)
+    return elements, pieces
+
+
+def _read_pages(texts: Sequence[str | None]) -> list[pa.Array]:
+    """The columns `elements` and `pieces`."""
+    meanings = _Meanings()
+    by_page, pieces = zip(*(_read_page(html or "", meanings) for html in texts))
+    elements = list(chain.from_iterable(by_page))
+
+    def column(name: str, kind: pa.DataType) -> pa.Array:
+        return pa.array(list(map(attrgetter(name), elements)), kind)
+
+    tags = pa.array(meanings.start_tags, _TAG_FIELDS).take(column("start_tag", pa.int32()))
+    places = [column(field.name, field.type) for field in _PLACE_FIELDS]
+    structs = pa.StructArray.from_arrays([*tags.flatten(), *places], fields=list(_ELEMENT))
+    page_starts = pa.array(accumulate(map(len, by_page), initial=0), pa.int32())
+    return [pa.ListArray.from_arrays(page_starts, structs), pa.array(pieces, pa.list_(pa.string()))]

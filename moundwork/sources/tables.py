@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moundwork.errors import NoDataError
 from moundwork.functions.times import local_time
 from moundwork.sources.filesystem import Folder
 from moundwork.sources.stored import Load
@@ -27,7 +28,15 @@ STREAM_SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    found = read_optional_table(spark, data_dir, table)
+    if found is None:
+        raise NoDataError(f"There is no table {table} in {data_dir}.")
+    return found
+
+
+def read_optional_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
+    name = f"{table}.parquet"
+    return spark.read.parquet(f"{data_dir}/{name}") if Folder(spark, data_dir).has(name) else None
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

@@ -1,10 +1,13 @@
 import math
+from collections import Counter
 from datetime import date
 from statistics import fmean
 
 from pyspark.sql import functions as F
 
-from moundwork.plans.betting import outlook, over_model, queries, settlement
+from moundwork.plans.betting import outlook, over_model, queries, review, settlement
+from moundwork.plans.pages.queries import page_quotes
+from moundwork.plans.pages.quotes import closing_quotes
 from moundwork.plans.pitches.games import game_lines
 from moundwork.plans.seasons.queries import pitcher_season_totals
 from moundwork.plans.seasons.sources import standard_basic
@@ -52,6 +55,51 @@ def test_only_the_closest_register_rows_tie(spark):
     assert_rows(matches, [("ANN ARM", 8, "Ann Arm", 0, 2), ("Xnn Arm", 8, "Ann Arm", 1, 3), ("Nobody", None, None, None, 0)])
 
 
+def test_picks_are_counted_by_side_and_size_of_the_edge(spark):
+    picks = spark.createDataFrame(
+        [
+            ("over", 0.25, 5.25, 5.0, 7, "over"),
+            ("over", 0.25, 5.25, 5.0, 5, "push"),
+            ("over", 0.25, 5.25, 5.0, 4, "under"),
+            ("under", 3.6 - 4.1, 3.6, 4.1, 3, "under"),
+            ("under", -1.0, 4.0, 5.0, None, "no_game"),
+            ("none", 0.0, 5.0, 5.0, 6, "over"),
+        ],
+        "pick string, edge double, predicted double, closing_line double, strikeouts long, result string",
+    )
+    expected = [("over", 0.0, 3, 1, 1, 0.5, 3.25 / 3, 1.0), ("under", 0.5, 1, 1, 0, 1.0, 0.6, 1.1)]
+    assert_rows(review.pick_results(picks), expected)
+
+
+def test_pick_results_cover_only_settled_lines(spark, medium_data):
+    settled = Counter(row[-1] for row in run_sql(medium_data, statement("line_settlement")).fetchall())
+    rows = queries.model_pick_results(spark, medium_data).collect()
+    assert 0 < sum(row.picks for row in rows) <= settled["over"] + settled["under"] + settled["push"]
+    for side in ("over", "under"):
+        assert sum(row.wins for row in rows if row.pick == side) <= settled[side]
+
+
+def test_closing_odds_calibration(spark, medium_data):
+    sql = f"""SELECT name, game_date, arg_min(strikeouts, game_id) FROM ({statement('pitcher_game_log')})
+        WHERE name IN (SELECT name FROM ({statement('register_names')}) GROUP BY name HAVING count(*) = 1)
+        GROUP BY ALL"""
+    thrown = {(name, day): strikeouts for name, day, strikeouts in run_sql(medium_data, sql).fetchall()}
+
+    def profit(odds, won):
+        return -1 if not won else odds / 100 if odds > 0 else -100 / odds
+
+    bands = {}
+    for quote in closing_quotes(page_quotes(spark, medium_data)).dropna().collect():
+        strikeouts, fair = thrown.get((quote.name, quote.quote_date), quote.line), quote.fair_over_probability
+        if strikeouts != quote.line:
+            over = strikeouts > quote.line
+            bet = (fair, over, profit(quote.over_odds, over), profit(quote.under_odds, not over))
+            bands.setdefault(math.floor(round(fair * 20, 9)) / 20, []).append(bet)
+    expected = [(band, len(bets), *map(fmean, zip(*bets))) for band, bets in bands.items()]
+    assert expected
+    assert_rows(queries.closing_odds_calibration(spark, medium_data), expected)
+
+
 def test_over_probabilities_beat_the_base_rate_on_later_days(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     decided = [row for row in run_sql(data_dir, statement("line_settlement")).fetchall() if row[-1] in ("over", "under")]

@@ -1,9 +1,11 @@
 import shlex
+from datetime import datetime
 
 import pytest
 
 from moundwork.cli import main
-from tests.support import table_rows
+from tests.builders import cache_file, cell, page, row
+from tests.support import assert_rows, table_rows
 
 
 @pytest.fixture
@@ -47,16 +49,32 @@ def test_from_raw_files_to_scores(run, small_data, medium_data, tmp_path, caplog
     assert run("check-files --files {files}", **paths).count() == len(stat_files)
 
     built = run("build-training --data {files} --csv --folder {training} --seasons 2017 2018 2030", **paths)
-    assert sorted(row.season for row in built.collect()) == [2017, 2018]
+    assert sorted(written.season for written in built.collect()) == [2017, 2018]
     quality = run("train --folder {training} --model {model} --test-share 0.5", **paths).first()
     assert quality.test_count - quality.train_count in (0, 1)
     assert all(word in caplog.text for word in ("2030", "median_value", "importance", "baseline_rmse"))
 
     requests = len(table_rows(small_data, "score_requests"))
     assert run("score --data {data} --model {model}", **paths).count() == requests
+    answer = run("predict --model {model} --age 25 --era unsure", **paths)
+    assert_rows(answer.select("age_source", "era_source", "whip_source"), [("given", "invalid", "blank")])
     assert run("stream-scores --data {data} --folder {job} --model {model}", **paths).count() == requests
 
 
+def test_from_saved_files_to_the_board(spark, run, tmp_path):
+    (tmp_path / "saved").mkdir()
+    (tmp_path / "saved" / "page.html").write_bytes(page(row("Ann", cell("O", "4.5"))).encode() + b"\xff")
+    (tmp_path / "saved" / "cache.json").write_text(cache_file(datetime(2100, 1, 1), {"Bo": "2.5"}))
+    paths = {"saved": tmp_path / "saved", "tables": tmp_path / "tables"}
+    for command, table, card in [
+        ("import-pages", "prop_pages", (3, "page", "Ann", "K O/U: 4.5")),
+        ("import-snapshots", "prop_snapshots", (3, "cache", "Bo", "K O/U: 2.5")),
+    ]:
+        run(command + " --files {saved} --board 3", **paths).write.parquet(f"{paths['tables']}/{table}.parquet")
+        board = run("board --data {tables} --folder {out} --now 2100-01-01T00:30", out=tmp_path / table, **paths)
+        assert_rows(board.select("board_id", "source", "pitcher", "label"), [card])
+
+
 def test_a_user_error_is_one_line_and_a_failure(spark, small_data, tmp_path, capsys):
     assert main(["score", "--data", small_data, "--model", str(tmp_path)]) == 1
     assert "no trained model" in capsys.readouterr().err

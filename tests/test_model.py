@@ -58,6 +58,12 @@ def test_statistics_without_samples_or_variation(spark):
         training.train(nothing)
 
 
+def test_without_samples_there_is_nothing_to_list(spark, tmp_path):
+    basic(spark, {"g": 0}).write.parquet(str(tmp_path / "season_basic.parquet"))
+    assert queries.sample_pitcher_demo(spark, str(tmp_path)).isEmpty()
+    assert queries.model_holdout_residuals(spark, str(tmp_path)).isEmpty()
+
+
 def test_estimated_medians_are_within_a_thousandth_in_rank(spark, data_dir):
     rows = queries.approx_feature_medians(spark, data_dir).collect()
     assert sorted(row.feature for row in rows) == ["age", "era", "whip"]

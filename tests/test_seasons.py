@@ -52,6 +52,12 @@ def test_teams_are_ignored_where_the_advanced_source_has_none(spark):
         assert_rows(training_rows(stats, source).select("season", "fip"), zip([2023, 2024], fips))
 
 
+def test_the_build_goes_on_without_an_advanced_source(spark):
+    rows = training_rows(basic(spark, {}), None)
+    assert "fip" not in rows.columns
+    assert_rows(rows.select("name", "k_bb_ratio"), [("Ann Arm", 7.0)])
+
+
 def test_nothing_is_written_when_a_required_column_is_missing(spark, tmp_path):
     with pytest.raises(MissingColumnsError, match="age, whip"):
         TrainingFolder(spark, str(tmp_path)).build(basic(spark, {}).drop("whip", "age"), advanced(spark))
