@@ -37,7 +37,7 @@ def look_up_each(wanted: Column, keys: Column, values: Column) -> Column:
 
 def _positions_by_sorting(wanted: Column, keys: Column) -> Column:
     """Each wanted key's first position, from 0, in `keys` followed by `wanted`, in O(n log n)."""
-    numbered = F.transform(F.concat(keys, wanted), lambda key, position: F.struct(key.alias("key"), position.alias("at")))
+    numbered = F.transform(F.concat(keys, wanted), lambda key, at: F.struct(key.alias("key"), at.alias("at")))
 
     def first_positions(ordered: Column) -> Column:
         bounds = F.filter(
@@ -49,7 +49,7 @@ def _positions_by_sorting(wanted: Column, keys: Column) -> Column:
             members = F.slice(ordered, start + 1, F.coalesce(end, start) - start)
             return F.transform(members, lambda member: F.array(member["at"], F.get(ordered, start)["at"]))
 
-        runs = bind(bounds, lambda starts: F.transform(starts, lambda start, index: run(start, F.get(starts, index + 1))))
+        runs = bind(bounds, lambda starts: F.zip_with(starts, F.slice(starts, 2, F.size(starts)), run))
         return F.transform(F.sort_array(F.flatten(runs)), lambda pair: pair[1])
 
     return F.slice(bind(F.sort_array(numbered), first_positions), F.size(keys) + 1, F.size(wanted))

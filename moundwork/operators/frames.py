@@ -57,7 +57,9 @@ def long_form(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.unpivot([], list(columns), "variable", "value")
 
 
-def summarise_each(frame: DataFrame, columns: Sequence[str], *measures: Column, beside: Sequence[str] = ()) -> DataFrame:
+def summarise_each(
+    frame: DataFrame, columns: Sequence[str], *measures: Column, beside: Sequence[str] = ()
+) -> DataFrame:
     """Apply the same aggregates of `value` to each numeric column: one row per `variable`, even without input.
 
     Every variable gets one placeholder row whose value is null, so the measures must skip nulls. They may

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moundwork.operators.frames import named
 from moundwork.operators.joins import look_up
 from moundwork.operators.ranks import top_rows
 from moundwork.sources.scratch import materialise
@@ -49,9 +50,8 @@ def _closest_to_sites(peers: DataFrame, dimensions: int, count: int) -> DataFram
     # A radius that spans the whole space stands in where there are too few points to give a bound.
     radius = F.coalesce("bound", F.lit(extent * dimensions)) * (1 + 1e-9) + extent / 2**_GRID_LEVELS
     bounded = _with_curve_bound(peers, dimensions, count, size, low, extent).where(F.col("place") == 1)
-    sites = materialise(
-        bounded.select(F.col("id").alias("site"), "position", radius.alias("radius"), F.ceil(F.log2(radius)).alias("level"))
-    )
+    scope = named(site=F.col("id"), radius=radius, level=F.ceil(F.log2(radius)))
+    sites = materialise(bounded.select("position", *scope))
     levels = [row.level for row in sites.select("level").distinct().collect()]
 
     def cell(coordinate: Column) -> Column:
@@ -72,7 +72,8 @@ def _closest_to_sites(peers: DataFrame, dimensions: int, count: int) -> DataFram
 
     distance = euclidean(F.col("position"), F.col("other"), dimensions)
     candidates = searches.join(grid.hint("merge"), ["level", *cells]).withColumn("distance", distance)
-    nearest = top_rows(candidates.where(F.col("distance") <= F.col("radius")), ["site"], ["distance", "neighbour"], count)
+    within_radius = candidates.where(F.col("distance") <= F.col("radius"))
+    nearest = top_rows(within_radius, ["site"], ["distance", "neighbour"], count)
     closest = F.sort_array(F.collect_list(F.struct("distance", "neighbour")))
     return nearest.groupBy("site", "position").agg(closest.alias("closest")).drop("site")
 

@@ -46,7 +46,8 @@ class Slices:
             def advance(passed: Column, step: Column) -> Column:
                 return F.when(F.get(cuts, passed + step - 1) <= self._point, passed + step).otherwise(passed)
 
-            return F.aggregate(F.lit([2**bit for bit in reversed(range(self.cut_count.bit_length()))]), F.lit(0), advance)
+            steps = [2**bit for bit in reversed(range(self.cut_count.bit_length()))]
+            return F.aggregate(F.lit(steps), F.lit(0), advance)
 
         return bind(self._cuts, search) if self.cut_count else F.lit(0)
 

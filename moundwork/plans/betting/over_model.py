@@ -78,6 +78,7 @@ def _learn_probability(training: DataFrame, count: int) -> Column:
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
     learner = LogisticRegression(regParam=PENALTY_ROWS / count)
     model = learner.fit(vectors.withColumn("label", F.col("went_over").cast("double")))
-    log_odds = sum((weight * F.col(name) for name, weight in zip(FEATURES, model.coefficients.toArray().tolist())), F.lit(model.intercept))
+    weights = dict(zip(FEATURES, model.coefficients.toArray().tolist()))
+    log_odds = model.intercept + sum(weight * F.col(name) for name, weight in weights.items())
     probability = 1 / (1 + F.exp(-log_odds))
     return F.least(F.greatest(probability, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))

@@ -48,12 +48,9 @@ def games(snapshots: DataFrame) -> DataFrame:
 
     def game(_: Column, index: Column) -> Column:
         sides = {"away": 2 * index, "home": 2 * index + 1}
-        return F.struct(
-            (index + 1).alias("game_no"),
-            "board_id",
-            *(F.get("pitchers", position).alias(f"{side}_pitcher") for side, position in sides.items()),
-            *(F.coalesce(F.get("lines", position), F.lit(NO_LINE)).alias(f"{side}_strikeouts") for side, position in sides.items()),
-        )
+        pitchers = {f"{side}_pitcher": F.get("pitchers", at) for side, at in sides.items()}
+        lines = {f"{side}_strikeouts": F.coalesce(F.get("lines", at), F.lit(NO_LINE)) for side, at in sides.items()}
+        return F.struct((index + 1).alias("game_no"), "board_id", *named(**pitchers, **lines))
 
     with_lines = compute_once(padded, lines=lines_of(F.col("pitchers"), F.col("props")))
     rows = with_lines.select("snapshot_id", F.inline(F.transform(F.slice("pitchers", 1, _game_count()), game)))
@@ -99,7 +96,8 @@ def serve_boards(
     caches.save(scraped)
 
     served = union_by_name([cached.withColumn("source", F.lit("cache")), scraped.withColumn("source", F.lit("page"))])
-    boards = compute_once(served, cards=cards()).withColumns({"games": _game_count(), "pitchers_with_props": F.size("cards")})
+    counts = {"games": _game_count(), "pitchers_with_props": F.size("cards")}
+    boards = compute_once(served, cards=cards()).withColumns(counts)
     return boards.select("*", F.inline("cards")).select(
         "board_id",
         "game_no",

@@ -17,19 +17,21 @@ from moundwork.plans.model.forest import DEFAULT_SETTINGS, Settings, StrikeoutMo
 from moundwork.plans.model.samples import FEATURES, available_features, finite_medians, impute, with_target
 from moundwork.sources.scratch import materialise
 
+WORKLOAD_FEATURES = ("games_started", "walk_rate", "hits_per_9", "runs_per_9")
+ADVANCED_FEATURES = ("fip", "xfip", "babip", "gb_percent")
 FEATURE_SETS = {
     "basic": FEATURES,
-    "wide": (
-        *FEATURES,
-        *("games_started", "walk_rate", "hits_per_9", "runs_per_9"),
-        *("fip", "xfip", "babip", "gb_percent", "prev_era", "prev_whip"),
-    ),
+    "wide": (*FEATURES, *WORKLOAD_FEATURES, *ADVANCED_FEATURES, "prev_era", "prev_whip"),
 }
 TOP_FEATURES = 5
 
 # Between its passes a fit leaves the executors idle, so a few run side by side.
 _CONCURRENT_FITS = 3
 
+_BACKTEST_SCHEMA = """
+    season int, train_count bigint, test_count bigint, baseline_rmse double, mae double, rmse double, r2 double
+"""
+
 
 def error_measures(actual: Column, estimate: Column) -> dict[str, Column]:
     """The aggregates mae, mse, rmse and r2. r2 is null if all actual values are equal."""
@@ -63,7 +65,8 @@ def holdout_report(model: StrikeoutModel, samples: DataFrame) -> DataFrame:
 def residuals(model: StrikeoutModel, samples: DataFrame) -> DataFrame:
     """The samples with their `split` ('train' or 'test'), prediction and absolute error."""
     split = F.when(F.col("held_out"), "test").otherwise("train")
-    return model.predict(samples).withColumns({"split": split, "abs_error": F.abs(F.col("predicted") - F.col("target"))})
+    error = F.abs(F.col("predicted") - F.col("target"))
+    return model.predict(samples).withColumns({"split": split, "abs_error": error})
 
 
 def spot_check(model: StrikeoutModel, samples: DataFrame, seed: int) -> DataFrame:
@@ -91,14 +94,18 @@ def carry_forward_errors(totals: DataFrame) -> DataFrame:
     """Per season, the errors of predicting each pitcher's strikeouts per game by those of the season before."""
     season_before = Window.partitionBy("name").orderBy("season").rangeBetween(-1, -1)
     actual = F.col("strikeouts_per_game")
-    pairs = totals.withColumn("estimate", F.max(actual).over(season_before)).dropna(subset=["strikeouts_per_game", "estimate"])
+    pairs = totals.select("season", actual, F.max(actual).over(season_before).alias("estimate")).dropna()
     return pairs.groupBy("season").agg(*named(pairs=F.count("*"), **error_measures(actual, F.col("estimate"))))
 
 
 def _run_trials(spark: SparkSession, trial: Callable[..., DataFrame], cases: Iterable) -> DataFrame:
     """All rows of `trial(case)`. Each result is stored at once, so that its model need not be kept."""
+
+    def run(case) -> DataFrame:
+        return materialise(trial(case))
+
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(lambda case: materialise(trial(case))), case) for case in cases]
+        running = [pool.submit(inheritable_thread_target(spark)(run), case) for case in cases]
         return union_by_name(result.result() for result in running)
 
 
@@ -116,12 +123,11 @@ def cross_validate(
         return model.predict(split.where("held_out")).select(F.lit(depth).alias("max_depth"), "target", "estimate")
 
     errors = error_measures(F.col("target"), F.col("estimate"))
-    scores = (
-        _run_trials(samples.sparkSession, trial, product(sorted(depths, reverse=True), range(folds)))
-        .groupBy("max_depth")
-        .agg(*named(sample_count=F.count("*"), target_stddev=F.stddev_pop("target"), mae=errors["mae"], rmse=errors["rmse"]))
+    predictions = _run_trials(samples.sparkSession, trial, product(sorted(depths, reverse=True), range(folds)))
+    measures = named(
+        sample_count=F.count("*"), target_stddev=F.stddev_pop("target"), mae=errors["mae"], rmse=errors["rmse"]
     )
-    scores = materialise(scores)
+    scores = materialise(predictions.groupBy("max_depth").agg(*measures))
     best = scores.orderBy("rmse", "max_depth").first()
     return scores.withColumn("is_best", F.col("max_depth") == best.max_depth)
 
@@ -131,8 +137,7 @@ def backtest(samples: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataF
     spark, features = samples.sparkSession, available_features(samples)
     drawn = materialise(with_lots(samples, settings.seed))
     seasons = sorted(row.season for row in drawn.select("season").distinct().collect())
-    schema = "season int, train_count bigint, test_count bigint, baseline_rmse double, mae double, rmse double, r2 double"
-    no_rows = spark.createDataFrame([], schema)
+    no_rows = spark.createDataFrame([], _BACKTEST_SCHEMA)
 
     def trial(season: int) -> DataFrame:
         split = drawn.where(F.col("season") <= season).withColumn("held_out", F.col("season") == season)
@@ -143,7 +148,9 @@ def backtest(samples: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataF
 
 
 def compare_feature_sets(
-    training_rows: DataFrame, feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS, settings: Settings = DEFAULT_SETTINGS
+    training_rows: DataFrame,
+    feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The errors and top features of one forest per feature set, all on the same hold-out."""
     all_features = list(dict.fromkeys(name for features in feature_sets.values() for name in features))
@@ -153,10 +160,8 @@ def compare_feature_sets(
     def trial(name: str) -> DataFrame:
         model = StrikeoutModel.fit(split, feature_sets[name], settings)
         top_features = [feature for feature, _ in model.importances()[:TOP_FEATURES]]
-        return holdout_report(model, split).select(
-            *named(feature_set=F.lit(name), feature_count=F.lit(len(model.features))),
-            *("train_count", "test_count", "mae", "rmse", "r2"),
-            F.lit(top_features).alias("top_features"),
-        )
+        report = holdout_report(model, split).select("train_count", "test_count", "mae", "rmse", "r2")
+        described = named(feature_set=F.lit(name), feature_count=F.lit(len(model.features)))
+        return report.select(*described, "*", F.lit(top_features).alias("top_features"))
 
     return _run_trials(training_rows.sparkSession, trial, feature_sets)

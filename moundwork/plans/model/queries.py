@@ -115,4 +115,5 @@ def model_season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_wide_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-feature model against one that also has advanced and previous-season figures."""
-    return evaluation.compare_feature_sets(training_rows(*read_tables(spark, data_dir, "season_basic", "season_advanced")))
+    basic, advanced = read_tables(spark, data_dir, "season_basic", "season_advanced")
+    return evaluation.compare_feature_sets(training_rows(basic, advanced))

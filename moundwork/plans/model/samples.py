@@ -41,7 +41,8 @@ def usable_rows(rows: DataFrame) -> DataFrame:
 
 
 def finite_medians(rows: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
-    return exact_medians(rows.select(*(finite_or_null(F.col(name).cast("double")).alias(name) for name in features)), features)
+    finite = {name: finite_or_null(F.col(name).cast("double")) for name in features}
+    return exact_medians(rows.withColumns(finite), features)
 
 
 def impute(rows: DataFrame, medians: dict[str, float | None]) -> DataFrame:
@@ -93,7 +94,8 @@ def estimated_medians(rows: DataFrame, rank_error: float = 0.0001) -> DataFrame:
         infinite_count=F.count_if(is_infinite(F.col("value"))),
         median_estimate=F.percentile_approx(finite, 0.5, round(1 / rank_error)),
     )
-    return summarise_each(usable_rows(rows), available_features(rows), *measures).withColumnRenamed("variable", "feature")
+    summary = summarise_each(usable_rows(rows), available_features(rows), *measures)
+    return summary.withColumnRenamed("variable", "feature")
 
 
 def screen_features(basic_source: DataFrame, candidates: Sequence[str] = CANDIDATE_FEATURES) -> DataFrame:

@@ -39,4 +39,5 @@ def resolve_inputs(requests: DataFrame, means: Mapping[str, float | None]) -> Da
 def score(requests: DataFrame, model: StrikeoutModel) -> DataFrame:
     """The requests, batch or stream, with resolved inputs, the number of `defaulted_fields` and the prediction."""
     defaulted = sum((F.col(f"{feature}_source") != GIVEN).cast("int") for feature in model.features)
-    return model.predict(resolve_inputs(requests, model.means).withColumn("defaulted_fields", defaulted)).drop("estimate")
+    inputs = resolve_inputs(requests, model.means).withColumn("defaulted_fields", defaulted)
+    return model.predict(inputs).drop("estimate")

@@ -41,7 +41,8 @@ class TrainingRun:
     def predictions(self) -> DataFrame:
         """Every sample with its `actual` and `predicted` strikeouts per game, and whether it was `held_out`."""
         described = [*present(self.samples, _SAMPLE_LABELS), *self.model.features]
-        return self.model.predict(self.samples).select(*described, F.col("target").alias("actual"), "held_out", "predicted")
+        scored = self.model.predict(self.samples).withColumnRenamed("target", "actual")
+        return scored.select(*described, "actual", "held_out", "predicted")
 
     def statistics(self) -> DataFrame:
         return feature_statistics(self.rows)
@@ -68,13 +69,17 @@ def train(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS, model_path: st
     return run
 
 
-def train_from_files(files: CsvFiles, settings: Settings = DEFAULT_SETTINGS, model_path: str | None = None) -> TrainingRun:
+def train_from_files(
+    files: CsvFiles, settings: Settings = DEFAULT_SETTINGS, model_path: str | None = None
+) -> TrainingRun:
     """Train on all `pitcher_training_data_*.csv` files, with the features that any of them has."""
     columns = [SourceColumn(name, "double") for name in training_headers(files, _MODEL_INPUTS)]
     return train(materialise(load_training_files(files, columns)), settings, model_path)
 
 
-def train_from_folder(folder: TrainingFolder, settings: Settings = DEFAULT_SETTINGS, model_path: str | None = None) -> TrainingRun:
+def train_from_folder(
+    folder: TrainingFolder, settings: Settings = DEFAULT_SETTINGS, model_path: str | None = None
+) -> TrainingRun:
     """Train on a training folder as it is, without building anything."""
     rows = folder.read()
     return train(materialise(rows.select(*present(rows, [*_SAMPLE_LABELS, *_MODEL_INPUTS]))), settings, model_path)

@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.functions import markup
+from moundwork.functions.arrays import first_where
 from moundwork.operators.frames import compute_once, named
 from moundwork.operators.ranks import top_rows
 from moundwork.plans.pages import layout
 from moundwork.sources.html import parse_pages
 from moundwork.sources.scratch import materialise
 
+OPTION_FIELDS = ("line", "odds")
+
 # Classes with digits are mostly generated per build or per visitor, and make poor selectors.
 _STABLE_CLASS = r"\A[A-Za-z_-]+\z"
 
@@ -43,7 +46,7 @@ def propose_selectors(pages: DataFrame, proposals: int = 3) -> DataFrame:
         .agg(*named(hits=F.sum("count"), covered=F.sum("times_extracted"), example=commonest))
     )
     precision, coverage = F.col("hits") / F.col("elements"), F.col("covered") / F.col("examples")
-    measures = {"precision": precision, "coverage": coverage, "score": 2 * precision * coverage / (precision + coverage)}
+    measures = {"precision": precision, "coverage": coverage, "score": 2 / (1 / precision + 1 / coverage)}
     # `totals` has one row per field.
     scored = hits.join(sizes, ["site", "selector"]).join(F.broadcast(totals), "field").withColumns(measures)
     best = top_rows(scored, ["site", "field"], [F.desc("score"), "selector"], proposals)
@@ -55,9 +58,11 @@ def _examples_and_candidates(pages: DataFrame) -> DataFrame:
     parsed = parse_pages(pages.where(layout.is_fetched()), ["url"])
     rows = markup.first_that_yields(layout.REPORT_SELECTORS)["rows"]
     examples = F.filter(F.flatten(F.transform(rows, _row_values)), lambda example: example["text"] != "")
-    parses = F.size(F.array_except(F.lit(["name", "line", "odds"]), "examples.field")) == 0
+    parses = F.size(F.array_except(F.lit(["name", *OPTION_FIELDS]), "examples.field")) == 0
     with_text = F.filter("elements", lambda element: element["own_text"] != "")
-    candidates = F.transform(with_text, lambda element: F.struct(*named(selector=_selector(element), text=markup.text(element))))
+    candidates = F.transform(
+        with_text, lambda element: F.struct(*named(selector=_selector(element), text=markup.text(element)))
+    )
     return compute_once(parsed, examples=examples).select(
         F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")).alias("site"),
         "examples",
@@ -70,8 +75,8 @@ def _row_values(row: Column) -> Column:
     def value(field: str, text: Column) -> Column:
         return F.struct(*named(field=F.lit(field), text=text))
 
-    options = layout.betting_options(row, ["line", "odds"])
-    per_option = F.transform(options, lambda option: F.array(value("line", option["line"]), value("odds", option["odds"])))
+    options = layout.betting_options(row, OPTION_FIELDS)
+    per_option = F.transform(options, lambda option: F.array(*(value(name, option[name]) for name in OPTION_FIELDS)))
     return F.array_append(F.flatten(per_option), value("name", layout.NAME.read(row)))
 
 
@@ -79,7 +84,8 @@ def _selector(element: Column) -> Column:
     """The element's tag and first stable class, or without such a class, its tag inside its parent."""
 
     def step(node: Column) -> Column:
-        return F.concat_ws(".", node["tag"], F.get(F.filter(node["classes"], lambda name: name.rlike(_STABLE_CLASS)), 0))
+        stable_class = first_where(node["classes"], lambda name: name.rlike(_STABLE_CLASS))
+        return F.concat_ws(".", node["tag"], stable_class)
 
     parent = F.get("elements", element["parent_no"] - 1)
     return F.when(step(element).contains(".") | parent.isNull(), step(element)).otherwise(

@@ -61,7 +61,8 @@ def page_records(
     """
     chosen = compute_once(parse_pages(pages, keep), choice=markup.first_that_yields(selectors))
     read = compute_once(chosen, records=F.transform("choice.rows", lambda row: record(row)))
-    return read.select(*keep, *named(selector_rank=F.col("choice.rank"), selector_used=F.col("choice.selector")), "records")
+    choice = named(selector_rank=F.col("choice.rank"), selector_used=F.col("choice.selector"))
+    return read.select(*keep, *choice, "records")
 
 
 def one_row_per_record(pages: DataFrame) -> DataFrame:
@@ -75,10 +76,11 @@ def one_row_per_record(pages: DataFrame) -> DataFrame:
 def counter_total(row: Column) -> Column:
     """The digits that the row's rolling counter shows; null without any."""
 
+    def is_visible(digit: Column) -> Column:
+        return markup.attribute(digit, "style").contains(VISIBLE_DIGIT_STYLE)
+
     def shown(counter: Column) -> Column:
-        digits = F.filter(
-            markup.select(COUNTER_DIGIT, counter), lambda digit: markup.attribute(digit, "style").contains(VISIBLE_DIGIT_STYLE)
-        )
+        digits = F.filter(markup.select(COUNTER_DIGIT, counter), is_visible)
         return bind(F.transform(digits, markup.text), lambda texts: F.when(F.size(texts) > 0, F.array_join(texts, "")))
 
     return markup.read_first(COUNTER, row, shown)

@@ -30,14 +30,16 @@ def _reported_rows(pages: DataFrame, **readers: Callable[[Column], Column]) -> D
 
 def _typed_options(row: Column) -> Column:
     def typed(option: Column) -> Column:
-        return F.struct(*named(label=option["label"], line=line_value(option["line"]), odds=american_odds(option["odds"])))
+        numbers = named(line=line_value(option["line"]), odds=american_odds(option["odds"]))
+        return F.struct(option["label"].alias("label"), *numbers)
 
     return F.transform(layout.betting_options(row), typed)
 
 
 def outcome_odds(pages: DataFrame) -> DataFrame:
     """Every betting option with its line, odds and implied probability; null where the text is no number."""
-    options = _reported_rows(pages, options=_typed_options).select("*", F.posexplode("options").alias("position", "option"))
+    rows = _reported_rows(pages, options=_typed_options)
+    options = rows.select("*", F.posexplode("options").alias("position", "option"))
     return options.select(
         "page_id",
         "row_index",
@@ -56,7 +58,9 @@ def main_quotes(pages: DataFrame) -> DataFrame:
     """
     rows = _reported_rows(pages, options=_typed_options).where(F.col("player_name") != "")
     over = first_where("options", lambda option: (option["label"] == layout.OVER) & option["line"].isNotNull())
-    under = first_where("options", lambda option: (option["label"] == layout.UNDER) & (option["line"] == F.col("over.line")))
+    under = first_where(
+        "options", lambda option: (option["label"] == layout.UNDER) & (option["line"] == F.col("over.line"))
+    )
     quote = F.struct(*named(line=F.col("over.line"), over_odds=F.col("over.odds"), under_odds=under["odds"]))
     keys = ["page_id", "player_name", "board_id", "fetched_at"]
     quotes = (

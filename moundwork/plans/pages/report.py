@@ -41,7 +41,9 @@ SAMPLE_ROW = """
 
 def row_record(row: Column) -> Column:
     """struct(player, betting_options) of one row. All values stay text, exactly as shown."""
-    player = named(player_name=layout.NAME.read(row), player_image=layout.IMAGE.read(row), total=layout.counter_total(row))
+    player = named(
+        player_name=layout.NAME.read(row), player_image=layout.IMAGE.read(row), total=layout.counter_total(row)
+    )
     return F.struct(*named(player=F.struct(*player), betting_options=layout.betting_options(row)))
 
 
@@ -65,7 +67,8 @@ def write_reports(pages: DataFrame, folder: str, sample_row: str = SAMPLE_ROW) -
     scraped.where(~has_rows).select(*keep).write.parquet(f"{folder}/quarantine")
 
     def numbered(record: Column, position: Column) -> Column:
-        return F.struct(*named(row_index=position + 1, player=record["player"], betting_options=record["betting_options"]))
+        content = named(player=record["player"], betting_options=record["betting_options"])
+        return F.struct((position + 1).alias("row_index"), *content)
 
     reports = scraped.where(has_rows).select(
         "page_id",

@@ -97,10 +97,11 @@ def class_census(pages: DataFrame) -> DataFrame:
     page = ["page_id", "board_id", "fetched_at"]
     tokens = F.flatten(F.transform("elements.classes", lambda classes: F.array_distinct(classes)))
     # A token is listed once per element that carries it, and once more for the page.
+    listed = F.concat("tokens", F.array_distinct("tokens"))
     counted = (
         compute_once(parse_pages(pages.where(layout.is_fetched()), page), tokens=tokens)
         .withColumn("carriers", F.size("tokens"))
-        .select(*page, "carriers", F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("position", "token"))
+        .select(*page, "carriers", F.posexplode(listed).alias("position", "token"))
     )
     by_board = counted.groupBy("token", "board_id").agg(
         *named(
@@ -124,7 +125,8 @@ def class_census(pages: DataFrame) -> DataFrame:
 
 def selector_choice(pages: DataFrame) -> DataFrame:
     """Per page, how many rows each selector finds, which one wins, and how many of its rows have a name."""
-    chosen = compute_once(parse_pages(pages, ["page_id", "board_id"]), choice=markup.first_that_yields(layout.ROW_SELECTORS))
+    parsed = parse_pages(pages, ["page_id", "board_id"])
+    chosen = compute_once(parsed, choice=markup.first_that_yields(layout.ROW_SELECTORS))
     return chosen.select(
         "page_id",
         "board_id",

@@ -34,7 +34,11 @@ def with_flags(feed: DataFrame) -> DataFrame:
     """Add `is_strikeout` and `is_walk`, both null without an outcome, and `is_typed`."""
     outcome = F.col("outcome")
     return feed.withColumns(
-        {"is_strikeout": outcome == "strikeout", "is_walk": outcome == "walk", "is_typed": F.col("pitch_type").isNotNull()}
+        {
+            "is_strikeout": outcome == "strikeout",
+            "is_walk": outcome == "walk",
+            "is_typed": F.col("pitch_type").isNotNull(),
+        }
     )
 
 

@@ -38,7 +38,7 @@ def distinct_counts(feed: DataFrame) -> DataFrame:
     }
     sketches = [F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in counted.items()]
     months = _attributed_rows(feed).groupBy("month").agg(F.count("*").alias("row_count"), *sketches)
-    overall = months.agg(total("row_count").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in counted))
+    overall = months.agg(*named(row_count=total("row_count"), **{name: F.hll_union_agg(name) for name in counted}))
     # A sketch that was never merged estimates from the order of its input; merged with itself it doesn't.
     estimates = {name: F.coalesce(F.hll_sketch_estimate(F.hll_union(name, name)), F.lit(0)) for name in counted}
     period = F.coalesce(period_of(F.col("month"), "month"), F.lit("all"))

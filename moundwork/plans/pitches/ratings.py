@@ -27,6 +27,5 @@ def adjusted_strikeout_rates(feed: DataFrame, penalty: float = 50.0) -> DataFram
     overall = meetings.agg(rate).first()[0] or 0.0
     effects = subject_effects(meetings.withColumn("excess", F.col("strikeouts") - overall * F.col("weight")), penalty)
     pitchers = meetings.groupBy("subject").agg(*named(batters_faced=F.sum("weight"), raw_rate=rate))
-    return pitchers.join(effects, "subject").select(
-        F.col("subject").alias("pitcher"), "batters_faced", "raw_rate", (overall + F.col("effect")).alias("adjusted_rate")
-    )
+    rated = pitchers.join(effects, "subject").withColumn("adjusted_rate", overall + F.col("effect"))
+    return rated.withColumnRenamed("subject", "pitcher").drop("effect")

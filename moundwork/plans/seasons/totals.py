@@ -66,7 +66,8 @@ def season_totals(basic: DataFrame) -> DataFrame:
             strikeouts_per_game=F.try_divide(F.sum("strikeouts"), F.sum("games")),
         )
     )
-    return seasons.withColumn("career_strikeouts", F.sum("strikeouts").over(Window.partitionBy("name").orderBy("season")))
+    career = Window.partitionBy("name").orderBy("season")
+    return seasons.withColumn("career_strikeouts", F.sum("strikeouts").over(career))
 
 
 def strikeout_leaders(totals: DataFrame, places: int = 10, min_games: int = 10) -> DataFrame:

@@ -43,9 +43,10 @@ _TAG_FIELDS = pa.struct(
 )
 # An element's descendants are the elements that directly follow it, and its text is a stretch of the
 # page's pieces. `sole_text` is the unstripped text of an only child, through any number of wrappers.
-_NUMBER_FIELDS = ("element_no", "parent_no", "depth", "descendants", "first_piece", "piece_count")
-_TEXT_FIELDS = ("own_text", "sole_text")
-_PLACE_FIELDS = pa.struct([(name, pa.int32()) for name in _NUMBER_FIELDS] + [(name, pa.string()) for name in _TEXT_FIELDS])
+_PLACE_FIELDS = pa.struct(
+    dict.fromkeys(["element_no", "parent_no", "depth", "descendants", "first_piece", "piece_count"], pa.int32())
+    | dict.fromkeys(["own_text", "sole_text"], pa.string())
+)
 _ELEMENT = pa.struct([*_TAG_FIELDS, *_PLACE_FIELDS])
 _PAGES_PER_BATCH = 16
 

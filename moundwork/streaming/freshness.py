@@ -63,7 +63,11 @@ class FreshPeriods(MergingJob):
         return (
             spans.withColumn("period_no", F.count_if(F.col("period_start") > reach).over(in_order))
             .groupBy("board_id", "period_no")
-            .agg(*named(period_start=F.min("period_start"), period_end=F.max("period_end"), snapshots=F.sum("snapshots")))
+            .agg(
+                F.min("period_start").alias("period_start"),
+                F.max("period_end").alias("period_end"),
+                F.sum("snapshots").alias("snapshots"),
+            )
             .drop("period_no")
         )
 
@@ -77,7 +81,10 @@ class RequestFreshness(MergingJob):
     A snapshot that arrives days late revises the answers of the periods in which it was fresh.
     """
 
-    SCHEMA = "request_id bigint, board_id bigint, requested_at timestamp_ntz, fresh_snapshots bigint, newest_snapshot_id bigint"
+    SCHEMA = """
+        request_id bigint, board_id bigint, requested_at timestamp_ntz,
+        fresh_snapshots bigint, newest_snapshot_id bigint
+    """
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
         super().__init__(spark, folder)
@@ -93,8 +100,9 @@ class RequestFreshness(MergingJob):
         self.seen.append(self.seen.unseen(times), load)
 
         hour, time = F.lit(HOUR), F.col("snapshot_time")
-        moments = arrived.select(F.explode(F.array_compact(F.array("requested_at", time, time + hour))).alias("requested_at"))
-        stored = self.answers.read(self.answers.layout.parts_of(moments)).select(*REQUEST_COLUMNS)
+        moments = F.explode(F.array_compact(F.array("requested_at", time, time + hour)))
+        revised = self.answers.layout.parts_of(arrived.select(moments.alias("requested_at")))
+        stored = self.answers.read(revised).select(*REQUEST_COLUMNS)
         new = arrived.where(F.col("request_id").isNotNull()).select(*REQUEST_COLUMNS)
         views = materialise(stored.union(new).distinct())
         asked = F.col("requested_at")

@@ -24,7 +24,8 @@ class LatestLines(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
-        self.lines = StoredTable(spark, f"{folder}/lines", Layout.by_hash("board_id", "pitcher", buckets=buckets), self.SCHEMA)
+        by_line = Layout.by_hash("board_id", "pitcher", buckets=buckets)
+        self.lines = StoredTable(spark, f"{folder}/lines", by_line, self.SCHEMA)
 
     def prepare(self, snapshot_files: DataFrame) -> DataFrame:
         return sightings(parse_snapshots(snapshot_files)).withColumn("first_seen", F.col("snapshot_time"))
@@ -51,11 +52,14 @@ class LineAlerts(MergingJob):
 
     ARRIVAL_ORDER = ("received_at", "snapshot_id")
     ACCEPTED_SCHEMA = "board_id bigint, line_date date, pitcher string, snapshot_time timestamp_ntz, line double"
-    SCHEMA = "snapshot_id bigint, pitcher string, board_id bigint, moved_at timestamp_ntz, old_line double, new_line double"
+    SCHEMA = """
+        snapshot_id bigint, pitcher string, board_id bigint, moved_at timestamp_ntz, old_line double, new_line double
+    """
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
         super().__init__(spark, folder)
-        self.accepted = StoredTable(spark, f"{folder}/accepted", Layout.by_period("line_date", period), self.ACCEPTED_SCHEMA)
+        by_date = Layout.by_period("line_date", period)
+        self.accepted = StoredTable(spark, f"{folder}/accepted", by_date, self.ACCEPTED_SCHEMA)
         self.alerts = StoredTable(spark, f"{folder}/alerts", Layout.whole(), self.SCHEMA)
 
     def prepare(self, snapshot_files: DataFrame) -> DataFrame:

@@ -62,6 +62,7 @@ class ScrapeHealth(MergingJob):
         fallback_pages bigint, rowless_pages bigint, rows_found bigint
     """
     QUARANTINE_SCHEMA = "page_id bigint, url string, fetched_at timestamp_ntz, html string"
+    KINDS = ("failed", "primary", "fallback", "rowless")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -73,11 +74,16 @@ class ScrapeHealth(MergingJob):
         readable = batch.withColumn("html", F.when(layout.is_fetched(), F.col("html")))
         checked = layout.page_records(readable, keep, layout.ROW_SELECTORS, lambda row: row["element_no"])
         rank = F.col("selector_rank")
-        kind = F.when(F.col("html").isNull(), "failed").when(rank == 1, "primary").when(rank > 1, "fallback").otherwise("rowless")
+        kind = (
+            F.when(F.col("html").isNull(), "failed")
+            .when(rank == 1, "primary")
+            .when(rank > 1, "fallback")
+            .otherwise("rowless")
+        )
         pages = materialise(checked.withColumns({"kind": kind, "html": F.when(kind == "rowless", F.col("html"))}))
 
         self.quarantine.append(pages.where(F.col("kind") == "rowless").select(*keep), load)
-        counts = {f"{name}_pages": F.count_if(F.col("kind") == name) for name in ("failed", "primary", "fallback", "rowless")}
+        counts = {f"{name}_pages": F.count_if(F.col("kind") == name) for name in self.KINDS}
         hours = pages.groupBy(hour_start(F.col("fetched_at")).alias("hour_start")).agg(
             *named(page_count=F.count("*"), **counts, rows_found=F.sum(F.size("records")))
         )
@@ -85,7 +91,8 @@ class ScrapeHealth(MergingJob):
 
     @staticmethod
     def _add_up(hours: DataFrame) -> DataFrame:
-        return hours.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in hours.columns if name != "hour_start"))
+        counts = hours.drop("hour_start").columns
+        return hours.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counts))
 
     def result(self) -> DataFrame:
         return self.hours.read()

@@ -29,7 +29,8 @@ class DailyPitchTotals(MergingJob):
         self.totals = StoredTable(spark, f"{folder}/totals", self.pitches.table.layout, self.SCHEMA)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return with_flags(feed).select(*PITCH_KEY, "game_date", "pitcher", "is_typed", "is_strikeout", "release_speed", "loaded_at")
+        needed = ["game_date", "pitcher", "is_typed", "is_strikeout", "release_speed", "loaded_at"]
+        return with_flags(feed).select(*PITCH_KEY, *needed)
 
     def merge(self, batch: DataFrame, load: Load) -> None:
         self.pitches.merge(batch, load)

@@ -39,7 +39,7 @@ def stream_fresh_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every board view with the snapshots that were under an hour old at the time."""
     job = RequestFreshness(spark, scratch_path(spark, "request-freshness"), period="month")
-    return job.catch_up(stream_table(spark, data_dir, "board_requests"), stream_table(spark, data_dir, "prop_snapshots"))
+    return job.catch_up(*(stream_table(spark, data_dir, table) for table in ("board_requests", "prop_snapshots")))
 
 
 def stream_board_cache(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,4 +29,5 @@ class RequestScoring(StreamJob):
         return score(requests, self.model).select(*self._types).writeStream.format("parquet").option("path", self._path)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in self._types.items())).parquet(self._path)
+        schema = ", ".join(f"{name} {kind}" for name, kind in self._types.items())
+        return self.spark.read.schema(schema).parquet(self._path)

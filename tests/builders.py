@@ -30,7 +30,21 @@ def frame(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:
 
 
 def basic(spark: SparkSession, *rows: dict) -> DataFrame:
-    usual = dict(season=2024, name="Ann Arm", tm="AAA", age=25.0, era=3.0, g=10, ip=60.0, h=50, r=24, er=20, bb=10, so=70, whip=1.0)
+    usual = dict(
+        season=2024,
+        name="Ann Arm",
+        tm="AAA",
+        age=25.0,
+        era=3.0,
+        g=10,
+        ip=60.0,
+        h=50,
+        r=24,
+        er=20,
+        bb=10,
+        so=70,
+        whip=1.0,
+    )
     return frame(spark, BASIC_SCHEMA, [usual | row for row in rows])
 
 
@@ -40,7 +54,9 @@ def advanced(spark: SparkSession, *rows: dict) -> DataFrame:
 
 
 def pitches(spark: SparkSession, *rows: dict) -> DataFrame:
-    usual = dict(game_id=1, game_date=date(2025, 6, 1), at_bat_number=1, pitcher=7, batter=1, pitch_type="FF", loaded_at=NOON)
+    usual = dict(
+        game_id=1, game_date=date(2025, 6, 1), at_bat_number=1, pitcher=7, batter=1, pitch_type="FF", loaded_at=NOON
+    )
     numbered = [usual | {"pitch_number": number} | row for number, row in enumerate(rows, start=1)]
     return frame(spark, STREAM_SCHEMAS["pitch_events"], numbered)
 
@@ -62,7 +78,9 @@ def page(*rows: str) -> str:
 
 def pages(spark: SparkSession, *rows: dict) -> DataFrame:
     usual = dict(board_id=1, url="https://book.example/arms", fetched_at=NOON, http_status=200)
-    return frame(spark, STREAM_SCHEMAS["prop_pages"], [usual | {"page_id": n} | row for n, row in enumerate(rows, start=1)])
+    return frame(
+        spark, STREAM_SCHEMAS["prop_pages"], [usual | {"page_id": n} | row for n, row in enumerate(rows, start=1)]
+    )
 
 
 def cache_file(time: datetime, lines: dict[str, str], names: list[str] | None = None) -> str:

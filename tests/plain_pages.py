@@ -111,7 +111,9 @@ def name(row: Node) -> str | None:
 
 
 def total(row: Node) -> str | None:
-    digits = [digit for counter in row.select("div.player-stats")[:1] for digit in counter.select("div.player-stats__digit")]
+    digits = [
+        digit for counter in row.select("div.player-stats")[:1] for digit in counter.select("div.player-stats__digit")
+    ]
     shown = [digit.text for digit in digits if "translateY(0%)" in digit.attributes.get("style", "")]
     return "".join(shown) if shown else None
 
@@ -153,7 +155,11 @@ def snapshot(page: dict, selectors) -> tuple[list[str], dict[str, str]]:
     """The page's list of names and its lines."""
     rows = winning_rows(page, selectors)[1]
     lines = {
-        name(row): line for row in rows if name(row) for label, line, *_ in reversed(options(row)) if label == "O" and line
+        name(row): line
+        for row in rows
+        if name(row)
+        for label, line, *_ in reversed(options(row))
+        if label == "O" and line
     }
     return [name(row) for row in rows if name(row) is not None], lines
 

@@ -44,15 +44,23 @@ def test_a_line_is_settled_by_the_first_game_of_the_only_pitcher_of_that_name(sp
 
 
 def test_the_line_s_own_year_is_not_a_finished_season(spark):
-    stats = basic(spark, {"season": 2022, "so": 10}, {"season": 2023, "so": 45}, {"season": 2025}, {"season": 2025, "name": "Bo"})
-    rows = outlook.beside_last_season(closing(spark, {"Ann Arm": "4.5", "Bo": "4.5"}), season_totals(standard_basic(stats)))
+    stats = basic(
+        spark, {"season": 2022, "so": 10}, {"season": 2023, "so": 45}, {"season": 2025}, {"season": 2025, "name": "Bo"}
+    )
+    rows = outlook.beside_last_season(
+        closing(spark, {"Ann Arm": "4.5", "Bo": "4.5"}), season_totals(standard_basic(stats))
+    )
     assert_rows(rows.select("pitcher", "stats_season", "lean"), [("Ann Arm", 2023, "even"), ("Bo", None, "unknown")])
 
 
 def test_only_the_closest_register_rows_tie(spark):
-    listed = valid_snapshots(snapshots(spark, {"json_text": cache_file(NOON, {}, ["ANN ARM", "Xnn Arm", "Nobody", "TBD", " "])}))
+    listed = valid_snapshots(
+        snapshots(spark, {"json_text": cache_file(NOON, {}, ["ANN ARM", "Xnn Arm", "Nobody", "TBD", " "])})
+    )
     matches = settlement.match_board_names(listed, register(spark, "Ann Army", "Ánn Arm", "ann arm", "Inn Arm", None))
-    assert_rows(matches, [("ANN ARM", 8, "Ann Arm", 0, 2), ("Xnn Arm", 8, "Ann Arm", 1, 3), ("Nobody", None, None, None, 0)])
+    assert_rows(
+        matches, [("ANN ARM", 8, "Ann Arm", 0, 2), ("Xnn Arm", 8, "Ann Arm", 1, 3), ("Nobody", None, None, None, 0)]
+    )
 
 
 def test_picks_are_counted_by_side_and_size_of_the_edge(spark):
@@ -102,11 +110,15 @@ def test_closing_odds_calibration(spark, medium_data):
 
 def test_over_probabilities_beat_the_base_rate_on_later_days(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    decided = [row for row in run_sql(data_dir, statement("line_settlement")).fetchall() if row[-1] in ("over", "under")]
+    decided = [
+        row for row in run_sql(data_dir, statement("line_settlement")).fetchall() if row[-1] in ("over", "under")
+    ]
     training = [row[-1] for row in decided if row[1] < CUTOFF]
     base_rate = (training.count("over") + 1) / (len(training) + 2)
     rows = queries.over_probability_model(spark, data_dir).collect()
-    assert_rows([row[:6] for row in rows], [(*row[:4], row[-1] == "over", base_rate) for row in decided if row[1] >= CUTOFF])
+    assert_rows(
+        [row[:6] for row in rows], [(*row[:4], row[-1] == "over", base_rate) for row in decided if row[1] >= CUTOFF]
+    )
 
     def log_loss(column):
         return -fmean(math.log(row[column] if row.went_over else 1 - row[column]) for row in rows)
@@ -116,7 +128,9 @@ def test_over_probabilities_beat_the_base_rate_on_later_days(spark, data_root):
 
 def test_an_estimate_uses_nothing_from_its_own_day_or_year_on(spark, medium_data):
     snapshot_files, names, feed = read_tables(spark, medium_data, "prop_snapshots", "player_register", "pitch_events")
-    lines, games, totals = outlook.named_closing_lines(snapshot_files), game_lines(feed), pitcher_season_totals(spark, medium_data)
+    lines, games, totals = outlook.named_closing_lines(snapshot_files), game_lines(feed), pitcher_season_totals(
+        spark, medium_data
+    )
 
     def estimates(games, totals):
         rows = over_model.over_probabilities(settlement.settle(lines, names, games), games, totals, CUTOFF).collect()

@@ -18,7 +18,9 @@ from tests.support import Stop, assert_rows, run_sql, stop_at_commit, table_rows
 def replay_log(log, max_age=timedelta(hours=1)):
     """The refreshes of a web log, found by going through it request by request."""
     refreshes, latest = [], {}
-    for time, request, board, route in sorted({(r["requested_at"], r["request_id"], r["board_id"], r["route"]) for r in log}):
+    for time, request, board, route in sorted(
+        {(r["requested_at"], r["request_id"], r["board_id"], r["route"]) for r in log}
+    ):
         last = latest.get(board)
         if route == "/" and last and time - last[2] < max_age:
             last[4] += 1
@@ -29,7 +31,9 @@ def replay_log(log, max_age=timedelta(hours=1)):
 
 
 def test_props_refresh(spark, data_dir):
-    expected = [(p["page_id"], p["board_id"], *plain_pages.refresh_row(p, ROW_SELECTORS)) for p in plain_pages.pages(data_dir)]
+    expected = [
+        (p["page_id"], p["board_id"], *plain_pages.refresh_row(p, ROW_SELECTORS)) for p in plain_pages.pages(data_dir)
+    ]
     assert_rows(queries.props_refresh(spark, data_dir), expected)
 
 
@@ -45,9 +49,16 @@ def test_pitcher_board(spark, data_dir):
             boards[board] = ("cache", names, json.loads(props))
     expected = []
     for board, (source, names, props) in boards.items():
-        shown = [(n, name) for n, name in enumerate(names) if name != "TBD" and props.get(name) not in (None, "Not Available")]
+        shown = [
+            (n, name)
+            for n, name in enumerate(names)
+            if name != "TBD" and props.get(name) not in (None, "Not Available")
+        ]
         headline = ((len(names) + 1) // 2, len(shown), "Tuesday, July 01, 2025")
-        expected += [(board, n // 2 + 1, ["away", "home"][n % 2], source, name, f"K O/U: {props[name]}", *headline) for n, name in shown]
+        expected += [
+            (board, n // 2 + 1, ["away", "home"][n % 2], source, name, f"K O/U: {props[name]}", *headline)
+            for n, name in shown
+        ]
     assert_rows(queries.pitcher_board(spark, data_dir), expected)
 
 
@@ -60,7 +71,12 @@ def test_refresh_times_of_a_board_that_is_never_quiet(spark, as_if_large, manual
     rng = random.Random(1)
     routes = rng.choices(["/", "/refresh-data", None], [1 - manual_share, manual_share, 0.05], k=3000)
     log = [
-        {"request_id": n, "board_id": rng.choice([1, 1, 1, 2]), "requested_at": at(5 * rng.randrange(1500)), "route": route}
+        {
+            "request_id": n,
+            "board_id": rng.choice([1, 1, 1, 2]),
+            "requested_at": at(5 * rng.randrange(1500)),
+            "route": route,
+        }
         for n, route in enumerate(routes)
     ]
     max_age = timedelta(minutes=minutes)
@@ -68,12 +84,21 @@ def test_refresh_times_of_a_board_that_is_never_quiet(spark, as_if_large, manual
 
 
 def test_a_refresh_stores_json_and_the_newest_page_wins(spark, tmp_path):
-    html = page(row("Ann", cell("O", "4.5")), row("Bo", cell("U", "2.5")), row("Ann", cell("O", ""), cell("O", "5.5")), row("Ann"))
+    html = page(
+        row("Ann", cell("O", "4.5")),
+        row("Bo", cell("U", "2.5")),
+        row("Ann", cell("O", ""), cell("O", "5.5")),
+        row("Ann"),
+    )
     caches = BoardCaches(spark, str(tmp_path))
     summary = caches.refresh(pages(spark, {"html": html}, {"html": html, "board_id": 2}))
-    assert_rows(summary.where("page_id = 1"), [(1, 1, NOON, ["Ann", "Bo", "Ann", "Ann"], ["5.5", None, "5.5", "5.5"], 4, 1)])
+    assert_rows(
+        summary.where("page_id = 1"), [(1, 1, NOON, ["Ann", "Bo", "Ann", "Ann"], ["5.5", None, "5.5", "5.5"], 4, 1)]
+    )
 
-    caches.refresh(pages(spark, {"page_id": 3, "fetched_at": at(-1)}, {"page_id": 4, "board_id": 2, "fetched_at": at(1)}))
+    caches.refresh(
+        pages(spark, {"page_id": 3, "fetched_at": at(-1)}, {"page_id": 4, "board_id": 2, "fetched_at": at(1)})
+    )
     assert {file.board_id: json.loads(file.json_text) for file in caches.as_snapshot_files().collect()} == {
         1: {
             "timestamp": "2025-07-01T12:00:00.000000",
@@ -101,11 +126,16 @@ def test_boards_are_served_from_pages_only_while_their_cache_is_stale(spark, tmp
 
     assert_rows(served(at(60)), [(1, "cache", "Ann"), *((board, "page", "Bo") for board in (2, 3, 4))])
     assert_rows(caches.as_snapshot_files().select("board_id", "received_at"), [(board, at(60)) for board in (2, 3, 4)])
-    assert_rows(served(at(150), max_age=timedelta(hours=2)), [(1, "page", "Bo"), *((board, "cache", "Bo") for board in (2, 3, 4))])
+    assert_rows(
+        served(at(150), max_age=timedelta(hours=2)),
+        [(1, "page", "Bo"), *((board, "cache", "Bo") for board in (2, 3, 4))],
+    )
 
 
 def test_seventeen_pitchers_make_nine_games(spark):
-    slate = valid_snapshots(snapshots(spark, {"json_text": cache_file(NOON, {f"Arm {n}": f"{n}.5" for n in range(1, 18)})}))
+    slate = valid_snapshots(
+        snapshots(spark, {"json_text": cache_file(NOON, {f"Arm {n}": f"{n}.5" for n in range(1, 18)})})
+    )
     assert_rows(display.headlines(slate), [(1, 1, 9, 17, 9, 8, False, "Tuesday, July 01, 2025")])
     assert_rows(
         display.games(slate).where("game_no IN (1, 9)"),
@@ -117,7 +147,9 @@ def test_seventeen_pitchers_make_nine_games(spark):
 
 
 def test_a_filled_in_opponent_is_looked_up_but_gets_no_card(spark):
-    slate = valid_snapshots(snapshots(spark, {"json_text": cache_file(NOON, {"TBD": "3.5", "Bo": "Not Available"}, ["TBD", "Bo", "bo"])}))
+    slate = valid_snapshots(
+        snapshots(spark, {"json_text": cache_file(NOON, {"TBD": "3.5", "Bo": "Not Available"}, ["TBD", "Bo", "bo"])})
+    )
     pairs = display.games(slate).select("away_strikeouts", "home_strikeouts")
     assert_rows(pairs, [("3.5", "Not Available"), ("Not Available", "3.5")])
     assert display.headlines(slate).first().pitchers_with_props == 0
@@ -142,7 +174,9 @@ def test_changes_start_anew_each_day(spark):
 def test_a_late_snapshot_splits_a_version_even_across_a_stop(spark, tmp_path, commit):
     day = 24 * 60
     history = LineHistory(spark, str(tmp_path), buckets=1)
-    history.merge(snapshots(spark, *({"json_text": cache_file(at(n * day), {"Ann": "4.5", "Bo": "2.5"})} for n in range(3))))
+    history.merge(
+        snapshots(spark, *({"json_text": cache_file(at(n * day), {"Ann": "4.5", "Bo": "2.5"})} for n in range(3)))
+    )
     late = snapshots(spark, {"snapshot_id": 9, "json_text": cache_file(at(day + 5), {"Ann": "OFF"})})
     with stop_at_commit(commit), pytest.raises(Stop):
         history.merge(late)

@@ -38,8 +38,17 @@ def predictions_for(spark, model, features):
 
 
 def test_null_features_drop_a_row_and_infinite_ones_get_the_median(spark):
-    rows = [{"era": 1.0}, {"era": 2.0}, {"era": -math.inf}, {"era": math.nan}, {"era": 50.0, "g": 0}, {"era": 50.0, "so": None}]
-    assert_rows(samples.season_samples(basic(spark, *rows)).select("era", "imputed"), [(1.0, False), (2.0, False), (1.5, True)])
+    rows = [
+        {"era": 1.0},
+        {"era": 2.0},
+        {"era": -math.inf},
+        {"era": math.nan},
+        {"era": 50.0, "g": 0},
+        {"era": 50.0, "so": None},
+    ]
+    assert_rows(
+        samples.season_samples(basic(spark, *rows)).select("era", "imputed"), [(1.0, False), (2.0, False), (1.5, True)]
+    )
 
 
 def test_samples_use_the_features_that_are_there(spark):
@@ -51,8 +60,12 @@ def test_samples_use_the_features_that_are_there(spark):
 
 def test_statistics_without_samples_or_variation(spark):
     nothing = basic_figures(basic(spark))
-    assert_rows(samples.feature_statistics(nothing), [(name, 0, 0, *[None] * 4) for name in ("age", "era", "whip", "target")])
-    constant = basic(spark, {"so": 1, "era": 0.1}, {"so": 2, "era": 0.1}, {"so": 4, "era": 0.1}, {"era": math.inf}, {"era": None})
+    assert_rows(
+        samples.feature_statistics(nothing), [(name, 0, 0, *[None] * 4) for name in ("age", "era", "whip", "target")]
+    )
+    constant = basic(
+        spark, {"so": 1, "era": 0.1}, {"so": 2, "era": 0.1}, {"so": 4, "era": 0.1}, {"era": math.inf}, {"era": None}
+    )
     assert_rows(samples.screen_features(constant, ["era"]), [("era", 1, 1, 3, None)])
     with pytest.raises(NoDataError):
         training.train(nothing)
@@ -68,7 +81,9 @@ def test_estimated_medians_are_within_a_thousandth_in_rank(spark, data_dir):
     rows = queries.approx_feature_medians(spark, data_dir).collect()
     assert sorted(row.feature for row in rows) == ["age", "era", "whip"]
     for row in rows:
-        values = [v for (v,) in run_sql(data_dir, f"SELECT {row.feature} FROM ({statement('usable_season_rows')})").fetchall()]
+        values = [
+            v for (v,) in run_sql(data_dir, f"SELECT {row.feature} FROM ({statement('usable_season_rows')})").fetchall()
+        ]
         finite = [value for value in values if math.isfinite(value)]
         assert (row.finite_count, row.infinite_count) == (len(finite), len(values) - len(finite))
         assert sum(value < row.median_estimate for value in finite) <= 0.501 * len(finite) + 1
@@ -95,7 +110,9 @@ def test_the_model_does_not_depend_on_partitioning(spark, small_data):
 
 def test_holdout_residuals(spark, medium_data, run):
     rows = queries.model_holdout_residuals(spark, medium_data).collect()
-    assert_rows([row[:7] for row in rows], [(*row[:3], *row[4:8]) for row in expected_rows(medium_data, "model_samples")])
+    assert_rows(
+        [row[:7] for row in rows], [(*row[:3], *row[4:8]) for row in expected_rows(medium_data, "model_samples")]
+    )
     assert sum(row.split == "test" for row in rows) == math.ceil(len(rows) / 5)
     predicted = predictions_for(spark, run.model, [row[3:6] for row in rows])
     assert all(row.predicted == predicted[row[3:6]] == round(row.predicted, 2) for row in rows)
@@ -116,7 +133,9 @@ def test_the_demo_draws_one_real_sample(spark, medium_data, run):
     assert row[:7] in known
     assert (row.sample_count, row.target_mean) == (len(known), pytest.approx(fmean(sample[-1] for sample in known)))
     again = evaluation.spot_check(run.model, run.samples, seed=42).first()
-    assert (again.name, again.predicted, again.difference) == (row.raw_name, row.predicted, abs(row.predicted - row.target))
+    assert (again.name, again.predicted, again.difference) == (
+        row.raw_name, row.predicted, abs(row.predicted - row.target)
+    )
 
 
 def test_batch_and_stream_scoring_give_the_model_s_predictions(spark, medium_data, run):
@@ -132,7 +151,9 @@ def test_batch_and_stream_scoring_give_the_model_s_predictions(spark, medium_dat
 
 def test_line_edges_use_the_busiest_stint_of_the_year_before(spark, medium_data, run):
     busiest = {}
-    for season, name, _, _, *features, _, _ in sorted(expected_rows(medium_data, "model_samples"), key=lambda s: (-s[3], *s[4:7])):
+    for season, name, _, _, *features, _, _ in sorted(
+        expected_rows(medium_data, "model_samples"), key=lambda s: (-s[3], *s[4:7])
+    ):
         if plain_name(name):
             busiest.setdefault((season, plain_name(name)), tuple(features))
     predicted = predictions_for(spark, run.model, busiest.values())

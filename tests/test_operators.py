@@ -64,7 +64,9 @@ def test_select_known_tolerates_spellings_and_absent_columns(spark):
 def test_left_join_matches_nulls_and_multiplies_repeats(spark, monkeypatch, rows_per_salt):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_salt)
     rng = random.Random(1)
-    left = [(None, 1, "copy")] * 200 + [(rng.choice(["a", "b", "", None]), rng.randrange(9), str(n)) for n in range(400)]
+    left = [(None, 1, "copy")] * 200 + [
+        (rng.choice(["a", "b", "", None]), rng.randrange(9), str(n)) for n in range(400)
+    ]
     right = [(None, 1, "x", -1), ("a", 2, "x", -2)] * 50
     right += [(rng.choice(["a", "", None]), rng.randrange(9), "x", n) for n in range(30)]
     joined = joins.left_join(
@@ -72,7 +74,9 @@ def test_left_join_matches_nulls_and_multiplies_repeats(spark, monkeypatch, rows
         spark.createDataFrame(right, "team string, season bigint, note string, extra int"),
         ["team", "season"],
     )
-    assert_rows(joined, [(*row, extra) for row in left for extra in [r[3] for r in right if r[:2] == row[:2]] or [None]])
+    assert_rows(
+        joined, [(*row, extra) for row in left for extra in [r[3] for r in right if r[:2] == row[:2]] or [None]]
+    )
 
 
 def largest_task(frame) -> int:
@@ -95,7 +99,9 @@ def test_one_key_at_one_instant_is_spread_over_tasks(spark):
 
 def test_over_earlier_rows(spark):
     rng = random.Random(2)
-    rows = [(rng.choice([1, 1, 1, 2, 3]), at(rng.randrange(-30, 30) * 20), n, rng.choice([None, 1, 5])) for n in range(300)]
+    rows = [
+        (rng.choice([1, 1, 1, 2, 3]), at(rng.randrange(-30, 30) * 20), n, rng.choice([None, 1, 5])) for n in range(300)
+    ]
     result = sequences.over_earlier_rows(
         spark.createDataFrame(rows, "key int, time timestamp_ntz, id int, value int"),
         ["key"],
@@ -121,7 +127,9 @@ def test_as_of_join(spark):
         ["asked", "probe"],
         ["known", "fact"],
     )
-    latest = [max((f[1:] for f in facts if f[0] == key and f[1] <= time), default=(None,) * 3) for key, time, _ in probes]
+    latest = [
+        max((f[1:] for f in facts if f[0] == key and f[1] <= time), default=(None,) * 3) for key, time, _ in probes
+    ]
     assert_rows(joined, [(*probe, *fact) for probe, fact in zip(probes, latest)])
 
 
@@ -141,21 +149,29 @@ def test_reachable_follows_long_chains(spark):
 def test_connected_components_of_a_chain_a_hub_and_scattered_links(spark):
     rng = random.Random(5)
     chain = rng.sample(range(300), 300)
-    edges = [*zip(chain, chain[1:]), *((999, node) for node in range(500, 700)), (2000, 2000), (2001, 2002), (2002, 2001)]
+    edges = [
+        *zip(chain, chain[1:]), *((999, node) for node in range(500, 700)), (2000, 2000), (2001, 2002), (2002, 2001)
+    ]
     edges += [(rng.randrange(1000, 1200), rng.randrange(1000, 1200)) for _ in range(120)]
-    assert_rows(graphs.connected_components(spark.createDataFrame(edges, "a long, b long")), lowest_connected(edges).items())
+    assert_rows(
+        graphs.connected_components(spark.createDataFrame(edges, "a long, b long")), lowest_connected(edges).items()
+    )
 
 
 def test_exact_medians(spark):
     rng = random.Random(6)
-    rows = [(rng.random(), rng.choice([1.0, 1.0, rng.random() * 3]), rng.random() if n else None, None) for n in range(1000)]
+    rows = [
+        (rng.random(), rng.choice([1.0, 1.0, rng.random() * 3]), rng.random() if n else None, None) for n in range(1000)
+    ]
     medians = ranks.exact_medians(spark.createDataFrame(rows, "a double, b double, c double, d double"), list("abcd"))
     expected = [statistics.median(row[index] for row in rows if row[index] is not None) for index in range(3)]
     assert list(medians.values()) == [*expected, None]
 
 
 def test_lots_split_exactly_and_do_not_depend_on_partitioning(spark):
-    rows = spark.createDataFrame([("copy", None)] * 2500 + [(None, "copy")] + [(str(n), "") for n in range(500)], "a string, b string")
+    rows = spark.createDataFrame(
+        [("copy", None)] * 2500 + [(None, "copy")] + [(str(n), "") for n in range(500)], "a string, b string"
+    )
     drawn = sampling.with_lots(rows, seed=1)
     assert drawn.select("lot").distinct().count() == 3001
     assert_rows(drawn, sampling.with_lots(rows.repartition(3), seed=1))
@@ -168,7 +184,9 @@ def test_lots_split_exactly_and_do_not_depend_on_partitioning(spark):
 
 
 def test_share_of_is_not_fooled_by_floating_point():
-    assert [sampling.share_of(count, share) for count, share in [(15, 0.2), (16, 0.2), (100, 0.07), (0, 0.2)]] == [3, 4, 7, 0]
+    assert [
+        sampling.share_of(count, share) for count, share in [(15, 0.2), (16, 0.2), (100, 0.07), (0, 0.2)]
+    ] == [3, 4, 7, 0]
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])
@@ -199,11 +217,19 @@ def test_nearest_neighbours_are_exact(spark, size):
         lambda: (float(rng.randrange(4)), float(rng.randrange(4)), 0.0),
     ]
     points = [(-500.0, 80.0, 0.0), *(rng.choice(kinds)() for _ in range(size))][:size]
-    table = spark.createDataFrame([(key, *point) for key, point in enumerate(points)], "key long, x double, y double, z double")
+    table = spark.createDataFrame(
+        [(key, *point) for key, point in enumerate(points)], "key long, x double, y double, z double"
+    )
     expected = []
     for key, point in enumerate(points):
-        others = [(math.sqrt(sum((a - b) ** 2 for a, b in zip(point, other))), n) for n, other in enumerate(points) if n != key]
-        expected += [(key, place, other, distance) for place, (distance, other) in enumerate(sorted(others)[:5], start=1)]
+        others = [
+            (math.sqrt(sum((a - b) ** 2 for a, b in zip(point, other))), n)
+            for n, other in enumerate(points)
+            if n != key
+        ]
+        expected += [
+            (key, place, other, distance) for place, (distance, other) in enumerate(sorted(others)[:5], start=1)
+        ]
     assert_rows(neighbours.nearest_neighbours(table, "key", ["x", "y", "z"], 5), expected)
 
 

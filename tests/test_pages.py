@@ -34,7 +34,16 @@ def test_elements_of_random_broken_markup_match_the_standard_parser(spark):
             for e in elements
         ]
         expected = [
-            (n.tag, n.classes, n.attributes.get("href"), len(n.ancestors()), len(list(n.inside())), n.own_text, n.sole_text, n.text)
+            (
+                n.tag,
+                n.classes,
+                n.attributes.get("href"),
+                len(n.ancestors()),
+                len(list(n.inside())),
+                n.own_text,
+                n.sole_text,
+                n.text,
+            )
             for n in plain_pages.tree(html).inside()
         ]
         assert found == expected, html
@@ -42,7 +51,9 @@ def test_elements_of_random_broken_markup_match_the_standard_parser(spark):
 
 def test_cut_and_very_deep_pages(spark):
     cut = ["<p>a < b<div class='x", "<p>a < b<!-- <div>", "<p>a < b</p", "<p>a < b<script><div>"]
-    table = structure.element_table(pages(spark, *({"html": html} for html in [*cut, "<i>" * 30_000 + "</b>" * 30_000])))
+    table = structure.element_table(
+        pages(spark, *({"html": html} for html in [*cut, "<i>" * 30_000 + "</b>" * 30_000]))
+    )
     assert_rows(table.where("page_id <= 4").select("tag", "own_text"), [("p", "a < b")] * 4 + [("script", "")])
     assert tuple(table.selectExpr("max(depth)", "max(descendants)").first()) == (29_999, 29_999)
 
@@ -50,7 +61,9 @@ def test_cut_and_very_deep_pages(spark):
 def test_selectors_match_whole_tokens_at_any_depth_and_once(spark):
     html = "<ul class='menu-x'><li>no</li></ul><ul class='a menu'><li>1<ul class=menu><li><a>2</a></li></ul></li></ul>"
     fields = {"text": Field(), "href": Field("a", "href"), "list": Field("UL", "class")}
-    records = report.custom_records(pages(spark, {"html": html}, {"html": None}), ["ul.Menu li", "ul.menu li", "li"], fields)
+    records = report.custom_records(
+        pages(spark, {"html": html}, {"html": None}), ["ul.Menu li", "ul.menu li", "li"], fields
+    )
     assert_rows(records, [(1, 1, "ul.menu li", 2, "12", "", "menu"), (1, 2, "ul.menu li", 2, "2", "", None)])
 
 
@@ -84,7 +97,11 @@ def test_the_report_job_writes_sample_reports_and_quarantine(spark, tmp_path):
             "total_rows": 2,
             "selector_used": "table.sportsbook-table tbody tr",
             "rows": [
-                {"row_index": 1, "player": {"player_name": "Ann"}, "betting_options": [{"label": "O", "line": "4.5", "odds": "−140"}]},
+                {
+                    "row_index": 1,
+                    "player": {"player_name": "Ann"},
+                    "betting_options": [{"label": "O", "line": "4.5", "odds": "−140"}],
+                },
                 {"row_index": 2, "player": {}, "betting_options": []},
             ],
         }
@@ -100,21 +117,34 @@ def test_the_report_job_stops_at_a_sample_without_a_row(spark, tmp_path):
 
 def test_the_profile_counts_wrappers_and_saves_the_html(spark, tmp_path):
     html = "<div><span class='PlayerTag'>Ann OVER 4.5 K</span></div><a>Ann</a><div>Ann <b>x</b></div><div><!--Ann--></div>"
-    profile = structure.profile_pages(pages(spark, {"html": html}, {"html": html, "http_status": 404}), ["Ann"], str(tmp_path / "html"))
+    profile = structure.profile_pages(
+        pages(spark, {"html": html}, {"html": html, "http_status": 404}), ["Ann"], str(tmp_path / "html")
+    )
     assert_rows(profile, [(1, 3, 2, 2, 2, 1, 1)])
     assert_rows(spark.read.parquet(str(tmp_path / "html")).select("page_id", "html"), [(1, html)])
 
 
 def test_the_main_quote_is_the_last_row_s_first_over_with_its_under(spark):
-    cells = [cell("U", "6.5", "-300"), cell("U", "5.50", "-150"), cell("O", "OFF"), cell("O", "5.5", "EVEN"), cell("O", "6.5")]
+    cells = [
+        cell("U", "6.5", "-300"),
+        cell("U", "5.50", "-150"),
+        cell("O", "OFF"),
+        cell("O", "5.5", "EVEN"),
+        cell("O", "6.5"),
+    ]
     crawl = pages(spark, {"html": page(row("Ann", cell("O", "1.5")), row("Ann", *cells), row("Ann"), row("", *cells))})
-    assert_rows(quotes.main_quotes(crawl).drop("page_id", "board_id", "fetched_at"), [("Ann", 5.5, 100, -150, 1.1, 0.5 / 1.1)])
+    assert_rows(
+        quotes.main_quotes(crawl).drop("page_id", "board_id", "fetched_at"), [("Ann", 5.5, 100, -150, 1.1, 0.5 / 1.1)]
+    )
 
 
 def test_proposed_selectors_read_a_redesigned_site(spark):
     offers = [(f"Arm {letter}", f"{n % 4 + 3}.5", f"-1{n}5") for n, letter in enumerate("ABCDEFGH")]
     known = page(*(row(name, cell("O", line, odds)) for name, line, odds in offers))
-    cards = [f"<li><h3 class='x91 who'>{name}</h3><p class=total><b>{line}</b></p><i class=price>{odds}</i></li>" for name, line, odds in offers]
+    cards = [
+        f"<li><h3 class='x91 who'>{name}</h3><p class=total><b>{line}</b></p><i class=price>{odds}</i></li>"
+        for name, line, odds in offers
+    ]
     redesigned = f"<h1>Arm A</h1><span class=rating>4.5</span><ul>{''.join(cards)}</ul>"
     crawl = pages(spark, {"html": known}, {"html": redesigned, "url": "https://new.example/"})
 

@@ -17,7 +17,9 @@ JUNE_1, JUNE_2, JULY_1 = date(2025, 6, 1), date(2025, 6, 2), date(2025, 7, 1)
 
 
 def standardised_profiles(data_dir):
-    rows = run_sql(data_dir, f"SELECT pitcher_id, mean_speed, max_speed, mean_spin FROM ({statement('pitcher_pitch_rollup')})")
+    rows = run_sql(
+        data_dir, f"SELECT pitcher_id, mean_speed, max_speed, mean_spin FROM ({statement('pitcher_pitch_rollup')})"
+    )
     complete = sorted(row for row in rows.fetchall() if None not in row)
     values = np.array([row[1:] for row in complete])
     return [row[0] for row in complete], (values - values.mean(axis=0)) / values.std(axis=0)
@@ -69,7 +71,9 @@ def test_incremental_rollup_goes_on_after_a_stop(spark, small_data, tmp_path):
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
 def test_a_correction_replaces_the_whole_row_even_on_another_day(spark, tmp_path, order):
     first = pitches(spark, {"release_speed": 99.0}, {"game_id": 2, "game_date": JUNE_2})
-    loads = [first, pitches(spark, {"game_date": JULY_1, "pitcher": None, "release_speed": math.nan, "loaded_at": at(5)})]
+    loads = [
+        first, pitches(spark, {"game_date": JULY_1, "pitcher": None, "release_speed": math.nan, "loaded_at": at(5)})
+    ]
     store = PitchStore(spark, str(tmp_path))
     for index in order:
         store.merge(loads[index])
@@ -86,7 +90,15 @@ def test_recent_form_across_busy_days_and_seasons(spark):
         "pitcher long, game_id long, game_date date, strikeouts long, batters_faced long",
     )
     form = games.recent_form(lines).where("game_id IN (0, 2, 7, 9)").drop("pitcher", "game_date", "strikeouts")
-    assert_rows(form, [(0, 0, None, None, None, None), (2, 2, 0.5, 0.025, 0.5, 0), (7, 5, 4.0, 0.2, None, 183), (9, 5, 6.0, 0.3, 7.5, 0)])
+    assert_rows(
+        form,
+        [
+            (0, 0, None, None, None, None),
+            (2, 2, 0.5, 0.025, 0.5, 0),
+            (7, 5, 4.0, 0.2, None, 183),
+            (9, 5, 6.0, 0.3, 7.5, 0),
+        ],
+    )
 
 
 def test_speed_quantiles_are_within_a_percent_in_rank(spark, data_dir):
@@ -112,14 +124,20 @@ def test_distinct_counts_are_close_and_ignore_repeats_and_order(spark, data_dir)
         assert found[:2] == exact[:2]
         assert found[2:] == pytest.approx(exact[2:], rel=0.05, abs=2)
     feed = read_table(spark, data_dir, "pitch_events")
-    assert_rows(monitoring.distinct_counts(feed.union(feed).repartition(5)).drop("row_count"), estimates.drop("row_count"))
+    assert_rows(
+        monitoring.distinct_counts(feed.union(feed).repartition(5)).drop("row_count"), estimates.drop("row_count")
+    )
 
 
 def test_similar_pitchers_are_the_true_nearest(spark, data_dir):
     ids, points = standardised_profiles(data_dir)
     expected = []
     for pitcher, point in zip(ids, points):
-        others = sorted((distance, peer) for distance, peer in zip(np.linalg.norm(points - point, axis=1).tolist(), ids) if peer != pitcher)
+        others = sorted(
+            (distance, peer)
+            for distance, peer in zip(np.linalg.norm(points - point, axis=1).tolist(), ids)
+            if peer != pitcher
+        )
         expected += [(pitcher, place, peer, distance) for place, (distance, peer) in enumerate(others[:5], start=1)]
     assert_rows(queries.similar_pitchers(spark, data_dir), expected)
 

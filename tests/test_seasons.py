@@ -66,7 +66,9 @@ def test_nothing_is_written_when_a_required_column_is_missing(spark, tmp_path):
 
 def test_the_folder_gives_back_exactly_what_was_built(spark, tmp_path):
     odd_teams = [' a,"b" ', "two\nlines", "\\", "", "#", "NULL"]
-    stats = basic(spark, {"season": 2023, "name": None, "era": -math.inf}, *({"tm": team, "ip": 0.0} for team in odd_teams))
+    stats = basic(
+        spark, {"season": 2023, "name": None, "era": -math.inf}, *({"tm": team, "ip": 0.0} for team in odd_teams)
+    )
     folder = TrainingFolder(spark, str(tmp_path))
     assert folder.build(stats, advanced(spark, {}), [2023, 2024, 2025]) == {2023: 1, 2024: 6}
     assert_rows(folder.read(), training_rows(stats, advanced(spark, {}), [2023, 2024, 2025]), tolerance=0)
@@ -94,7 +96,9 @@ def test_a_stopped_rerun_keeps_finished_seasons_and_completes_the_rest(spark, tm
 
 
 def test_no_older_season_stands_in_for_a_missing_one(spark):
-    stats = standard_basic(basic(spark, *({"season": season, "era": float(season)} for season in (2020, 2021, 2022, 2023, 2025))))
+    stats = standard_basic(
+        basic(spark, *({"season": season, "era": float(season)} for season in (2020, 2021, 2022, 2023, 2025)))
+    )
     rows = matching.beside_previous_season(stats, [2021, 2023, 2025]).select("season", "has_previous", "prev_era")
     assert_rows(rows, [(2021, False, None), (2023, True, 2022.0), (2025, False, None)])
 
@@ -165,5 +169,12 @@ def test_spellings_are_grouped_over_chains_of_shared_teams(spark):
         standard_advanced(advanced(spark, {"name": "Alms", "team": "B"})),
     )
     assert_rows(
-        groups, [("arm", "arms", 1, 3), ("arms", "arms", 2, 3), ("alms", "arms", 1, 3), ("aim", "aim", 2, 1), ("aid", "aid", 1, 1)]
+        groups,
+        [
+            ("arm", "arms", 1, 3),
+            ("arms", "arms", 2, 3),
+            ("alms", "arms", 1, 3),
+            ("aim", "aim", 2, 1),
+            ("aid", "aid", 1, 1),
+        ],
     )

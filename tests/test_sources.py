@@ -103,11 +103,15 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
 
 def test_fields_are_split_as_the_csv_module_wrote_them(spark):
     rng = random.Random(1)
-    records = [["".join(rng.choices('a,"\\ é', k=rng.randrange(5))) for _ in range(rng.randint(2, 5))] for _ in range(300)]
+    records = [
+        ["".join(rng.choices('a,"\\ é', k=rng.randrange(5))) for _ in range(rng.randint(2, 5))] for _ in range(300)
+    ]
     records.append(['long,"' * 20_000, ""])
     written = io.StringIO()
     csv.writer(written).writerows(records)
-    lines = spark.createDataFrame([(line,) for line in [*written.getvalue().splitlines(), 'a,"cut, off']], "line string")
+    lines = spark.createDataFrame(
+        [(line,) for line in [*written.getvalue().splitlines(), 'a,"cut, off']], "line string"
+    )
     assert [row[0] for row in lines.select(split_fields(F.col("line"))).collect()] == [*records, ["a", "cut, off"]]
 
 
@@ -125,7 +129,12 @@ def test_a_folder_read_in_splits_gives_the_same_as_a_table_of_texts(spark, tmp_p
     folder = CsvFolder(spark, str(tmp_path)).named(r"\.csv$")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         assert_rows(folder.lines(width=F.size("header")), table.lines(width=F.size("header")))
-    headers = [("large 100%+.csv", ["a", "b"]), ("no_line_end.csv", ["b", "c,d"]), ("header_only.csv", ["a"]), ("empty.csv", [])]
+    headers = [
+        ("large 100%+.csv", ["a", "b"]),
+        ("no_line_end.csv", ["b", "c,d"]),
+        ("header_only.csv", ["a"]),
+        ("empty.csv", []),
+    ]
     assert_rows(table.headers(), headers)
     assert_rows(folder.headers(), headers)
 
@@ -142,7 +151,9 @@ def test_snapshot_statuses(spark):
             *(file() + rest for rest in ("x", "{}", ",1", "]", ",1]")),
         ],
         "no_timestamp": ["{}", file(None), file().replace("timestamp", "Timestamp")],
-        "bad_timestamp": [file(stamp) for stamp in (1751371200, "now", "2025-07-01T12:00:00+00:00", "2025-06-31T12:00:00", {})],
+        "bad_timestamp": [
+            file(stamp) for stamp in (1751371200, "now", "2025-07-01T12:00:00+00:00", "2025-06-31T12:00:00", {})
+        ],
         "bad_data": [
             '{"timestamp": "2025-07-01T12:00:00"}',
             file()[:-1] + ', "data": null}',
@@ -160,4 +171,7 @@ def test_snapshot_statuses(spark):
 def test_the_last_of_a_repeated_key_counts(spark):
     text = builders.cache_file(builders.NOON, {"Zoë": "4.5", "Zoe": "5.5"}, ["Zoë", "Zoë"]).replace('"Zoe"', '"Zoë"')
     parsed = parse_snapshots(builders.snapshots(spark, {"json_text": text}))
-    assert_rows(parsed.select("snapshot_time", "all_pitchers", "props"), [(datetime(2025, 7, 1, 12), ["Zoë"] * 2, [("Zoë", "5.5")])])
+    assert_rows(
+        parsed.select("snapshot_time", "all_pitchers", "props"),
+        [(datetime(2025, 7, 1, 12), ["Zoë"] * 2, [("Zoë", "5.5")])],
+    )

@@ -33,11 +33,15 @@ def run_in_pieces(spark, make_job, data_dir, tables, inbox, stop_commit=None, or
     for piece in range(PIECES):
         for name in tables:
             table = pq.read_table(f"{data_dir}/{name}.parquet")
-            table = table.sort_by(order) if order else table.take(random.Random(1).sample(range(len(table)), len(table)))
+            table = table.sort_by(order) if order else table.take(
+                random.Random(1).sample(range(len(table)), len(table))
+            )
             size = -(-len(table) // PIECES)
             repeats = 0 if name in ("prop_pages", "score_requests") else min(piece * size, 20)
             (inbox / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-            pq.write_table(table.slice(piece * size - repeats, size + repeats), inbox / f"{name}.parquet" / f"{piece}.parquet")
+            pq.write_table(
+                table.slice(piece * size - repeats, size + repeats), inbox / f"{name}.parquet" / f"{piece}.parquet"
+            )
         streams = [stream_table(spark, str(inbox), name) for name in tables]
         if piece == 1 and stop_commit:
             with stop_at_commit(stop_commit), pytest.raises(StreamingQueryException, match="Stop"):
@@ -85,7 +89,9 @@ def hourly_health(data_dir):
     ],
 )
 def test_arrival_order_and_stops_do_not_matter(spark, medium_data, tmp_path, job, tables, name, stop_commit):
-    result = run_in_pieces(spark, lambda: job(spark, tmp_path / "job"), medium_data, tables, tmp_path / "in", stop_commit)
+    result = run_in_pieces(
+        spark, lambda: job(spark, tmp_path / "job"), medium_data, tables, tmp_path / "in", stop_commit
+    )
     assert_rows(result, run_sql(medium_data, statement(name)).fetchall())
 
 
@@ -93,7 +99,13 @@ def test_arrival_order_and_stops_do_not_matter(spark, medium_data, tmp_path, job
 def test_each_alert_is_raised_once(spark, medium_data, tmp_path, stop_commit):
     order = [("received_at", "ascending"), ("snapshot_id", "ascending")]
     result = run_in_pieces(
-        spark, lambda: LineAlerts(spark, tmp_path / "job"), medium_data, ["prop_snapshots"], tmp_path / "in", stop_commit, order
+        spark,
+        lambda: LineAlerts(spark, tmp_path / "job"),
+        medium_data,
+        ["prop_snapshots"],
+        tmp_path / "in",
+        stop_commit,
+        order,
     )
     assert_rows(result, run_sql(medium_data, statement("stream_line_alerts")).fetchall())
 
@@ -104,13 +116,17 @@ def test_page_streams(spark, data_dir):
 
 
 def test_a_late_page_never_replaces_a_newer_one(spark, medium_data, tmp_path):
-    result = run_in_pieces(spark, lambda: NewestPageCache(spark, tmp_path / "job"), medium_data, ["prop_pages"], tmp_path / "in", 1)
+    result = run_in_pieces(
+        spark, lambda: NewestPageCache(spark, tmp_path / "job"), medium_data, ["prop_pages"], tmp_path / "in", 1
+    )
     assert_rows(result, newest_pages(medium_data))
 
 
 def test_pages_are_counted_and_quarantined_once(spark, medium_data, tmp_path):
     job = ScrapeHealth(spark, tmp_path / "job")
-    assert_rows(run_in_pieces(spark, lambda: job, medium_data, ["prop_pages"], tmp_path / "in", 2), hourly_health(medium_data))
+    assert_rows(
+        run_in_pieces(spark, lambda: job, medium_data, ["prop_pages"], tmp_path / "in", 2), hourly_health(medium_data)
+    )
     rowless = [page for page in plain_pages.fetched_pages(medium_data) if not page["tree"].select("tr")]
     assert_rows(job.quarantine.read().select("page_id", "html"), [(page["page_id"], page["html"]) for page in rowless])
 
@@ -132,7 +148,9 @@ def test_a_late_snapshot_joins_two_periods(spark, tmp_path):
         return builders.snapshots(spark, *({"snapshot_id": n, "json_text": cache_file(at(n), {})} for n in minutes))
 
     job = FreshPeriods(spark, tmp_path / "job")
-    assert_rows(deliver(spark, job, tmp_path, prop_snapshots=files(0, 120)), [(1, NOON, at(60), 1), (1, at(120), at(180), 1)])
+    assert_rows(
+        deliver(spark, job, tmp_path, prop_snapshots=files(0, 120)), [(1, NOON, at(60), 1), (1, at(120), at(180), 1)]
+    )
     assert_rows(deliver(spark, job, tmp_path, prop_snapshots=files(60, 120)), [(1, NOON, at(180), 3)])
 
 
@@ -147,6 +165,10 @@ def test_a_late_snapshot_revises_views_after_midnight(spark, tmp_path):
 
 def test_a_correction_can_lower_a_maximum_and_empty_a_day(spark, tmp_path):
     job, other_day = DailyPitchTotals(spark, tmp_path / "job"), date(2025, 5, 1)
-    deliver(spark, job, tmp_path, pitch_events=builders.pitches(spark, {"release_speed": 120.0}, {"game_date": other_day}))
-    corrections = builders.pitches(spark, {"release_speed": 90.0, "loaded_at": at(1)}, {"pitch_type": None, "loaded_at": at(1)})
+    deliver(
+        spark, job, tmp_path, pitch_events=builders.pitches(spark, {"release_speed": 120.0}, {"game_date": other_day})
+    )
+    corrections = builders.pitches(
+        spark, {"release_speed": 90.0, "loaded_at": at(1)}, {"pitch_type": None, "loaded_at": at(1)}
+    )
     assert_rows(deliver(spark, job, tmp_path, pitch_events=corrections), [(7, date(2025, 6, 1), 2, 1, 0, 90.0, 90.0)])
