@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from moundwork.functions.arrays import bind
 
+# The element fields that selecting and reading text need. Reading attributes needs "attributes" as well.
+SEARCH_FIELDS = ("tag", "classes", "element_no", "descendants", "first_piece", "piece_count")
+
 _STEP = re.compile(r"[\w-]*(?:\.[\w-]+)*")
 
 

@@ -55,7 +55,8 @@ def propose_selectors(pages: DataFrame, proposals: int = 3) -> DataFrame:
 
 def _examples_and_candidates(pages: DataFrame) -> DataFrame:
     """Per fetched page: the `examples` extracted, whether it `parses`, and if not its `candidates`."""
-    parsed = parse_pages(pages.where(layout.is_fetched()), ["url"])
+    fields = [*markup.SEARCH_FIELDS, "parent_no", "own_text"]
+    parsed = parse_pages(pages.where(layout.is_fetched()), ["url"], fields)
     rows = markup.first_that_yields(layout.REPORT_SELECTORS)["rows"]
     examples = F.filter(F.flatten(F.transform(rows, _row_values)), lambda example: example["text"] != "")
     parses = F.size(F.array_except(F.lit(["name", *OPTION_FIELDS]), "examples.field")) == 0

@@ -53,13 +53,18 @@ def is_real_name(name: Column) -> Column:
 
 
 def page_records(
-    pages: DataFrame, keep: Sequence[str], selectors: Sequence[str], record: Callable[[Column], Column]
+    pages: DataFrame,
+    keep: Sequence[str],
+    selectors: Sequence[str],
+    record: Callable[[Column], Column],
+    reads_attributes: bool = True,
 ) -> DataFrame:
     """One row per page with `records`: `record` of each row of the first selector that yields any.
 
     `selector_rank` and `selector_used` are null, and `records` is empty, if no selector does.
     """
-    chosen = compute_once(parse_pages(pages, keep), choice=markup.first_that_yields(selectors))
+    fields = [*markup.SEARCH_FIELDS, "attributes"] if reads_attributes else markup.SEARCH_FIELDS
+    chosen = compute_once(parse_pages(pages, keep, fields), choice=markup.first_that_yields(selectors))
     read = compute_once(chosen, records=F.transform("choice.rows", lambda row: record(row)))
     choice = named(selector_rank=F.col("choice.rank"), selector_used=F.col("choice.selector"))
     return read.select(*keep, *choice, "records")

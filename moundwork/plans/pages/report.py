@@ -107,7 +107,7 @@ def table_dump(pages: DataFrame, rows_per_table: int = 3) -> DataFrame:
     def first_rows(table: Column) -> Column:
         return F.transform(F.slice(markup.select("tr", table), 1, rows_per_table), cell_texts)
 
-    parsed = parse_pages(pages.where(layout.is_fetched()), ["page_id"])
+    parsed = parse_pages(pages.where(layout.is_fetched()), ["page_id"], markup.SEARCH_FIELDS)
     unreported = parsed.where(markup.first_that_yields(layout.REPORT_SELECTORS)["rank"].isNull())
     tables = compute_once(unreported, tables=F.transform(markup.select("table"), first_rows))
     return (

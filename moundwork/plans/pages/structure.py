@@ -44,8 +44,8 @@ def _categories(names: Sequence[str]) -> dict[str, _Category]:
     }
 
 
-def _with_labelled_elements(pages: DataFrame) -> DataFrame:
-    parsed = parse_pages(pages.where(layout.is_fetched()), ["page_id"])
+def _with_labelled_elements(pages: DataFrame, *fields: str) -> DataFrame:
+    parsed = parse_pages(pages.where(layout.is_fetched()), ["page_id"], ["tag", "sole_text", *fields])
     return compute_once(parsed, labelled=F.filter("elements", lambda element: element["sole_text"].isNotNull()))
 
 
@@ -66,13 +66,14 @@ def profile_pages(pages: DataFrame, names: Sequence[str], html_path: str | None
         pages.where(layout.is_fetched()).select("page_id", "url", "fetched_at", "html").write.parquet(html_path)
     counts = {f"{name}_elements": F.size(category.matches()) for name, category in _categories(names).items()}
     counts |= {"class_tokens": F.size("tokens"), "relevant_classes": F.size(F.filter("tokens", _is_relevant))}
-    return _with_labelled_elements(pages).withColumn("tokens", _distinct_tokens()).select("page_id", *named(**counts))
+    parsed = _with_labelled_elements(pages, "classes").withColumn("tokens", _distinct_tokens())
+    return parsed.select("page_id", *named(**counts))
 
 
 def relevant_classes(pages: DataFrame, count: int = 10) -> DataFrame:
     """Each fetched page's first `count` class tokens that hint at pitchers or odds, in document order."""
     tokens = F.slice(F.filter(_distinct_tokens(), _is_relevant), 1, count)
-    parsed = parse_pages(pages.where(layout.is_fetched()), ["page_id"])
+    parsed = parse_pages(pages.where(layout.is_fetched()), ["page_id"], ["classes"])
     listed = parsed.select("page_id", F.posexplode(tokens).alias("class_no", "token"))
     return listed.withColumn("class_no", F.col("class_no") + 1)
 
@@ -88,7 +89,7 @@ def profile_samples(pages: DataFrame, names: Sequence[str]) -> DataFrame:
         return F.transform(F.slice(category.matches(), 1, category.samples), sample)
 
     all_samples = F.concat(*(samples(name, category) for name, category in _categories(names).items()))
-    rows = _with_labelled_elements(pages).select("page_id", F.inline(all_samples))
+    rows = _with_labelled_elements(pages, "first_piece", "piece_count").select("page_id", F.inline(all_samples))
     return rows.where((F.col("category") != "numeric") | (F.length("sample_text") <= LONGEST_NUMERIC_SAMPLE))
 
 
@@ -99,7 +100,7 @@ def class_census(pages: DataFrame) -> DataFrame:
     # A token is listed once per element that carries it, and once more for the page.
     listed = F.concat("tokens", F.array_distinct("tokens"))
     counted = (
-        compute_once(parse_pages(pages.where(layout.is_fetched()), page), tokens=tokens)
+        compute_once(parse_pages(pages.where(layout.is_fetched()), page, ["classes"]), tokens=tokens)
         .withColumn("carriers", F.size("tokens"))
         .select(*page, "carriers", F.posexplode(listed).alias("position", "token"))
     )
@@ -125,7 +126,7 @@ def class_census(pages: DataFrame) -> DataFrame:
 
 def selector_choice(pages: DataFrame) -> DataFrame:
     """Per page, how many rows each selector finds, which one wins, and how many of its rows have a name."""
-    parsed = parse_pages(pages, ["page_id", "board_id"])
+    parsed = parse_pages(pages, ["page_id", "board_id"], markup.SEARCH_FIELDS)
     chosen = compute_once(parsed, choice=markup.first_that_yields(layout.ROW_SELECTORS))
     return chosen.select(
         "page_id",
@@ -142,5 +143,5 @@ def selector_choice(pages: DataFrame) -> DataFrame:
 
 def element_table(pages: DataFrame) -> DataFrame:
     """One row per element of every page. Those inside an element are the next `descendants` numbers."""
-    elements = parse_pages(pages, ["page_id"]).select("page_id", F.inline("elements"))
-    return elements.select("page_id", "element_no", "parent_no", "depth", "tag", "classes", "own_text", "descendants")
+    fields = ["element_no", "parent_no", "depth", "tag", "classes", "own_text", "descendants"]
+    return parse_pages(pages, ["page_id"], fields).select("page_id", F.inline("elements"))

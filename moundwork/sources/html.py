@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import re
 import sys
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from html import unescape
-from itertools import accumulate, chain
-from operator import attrgetter
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
@@ -28,141 +27,180 @@ from moundwork.operators.frames import spread
 # Send this module's code along with its tasks, so that executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ELEMENT_FIELDS = {
+    "tag": pa.string(),
+    "classes": pa.list_(pa.string()),
+    "attributes": pa.map_(pa.string(), pa.string()),
+    # Elements count from 1 in document order. Those inside an element are the next `descendants` ones.
+    "element_no": pa.int32(),
+    "descendants": pa.int32(),
+    "parent_no": pa.int32(),
+    "depth": pa.int32(),
+    # The stretch of the page's pieces that lies inside the element.
+    "first_piece": pa.int32(),
+    "piece_count": pa.int32(),
+    # The pieces directly inside it, joined.
+    "own_text": pa.string(),
+    # The unstripped text of an only child, through any number of wrappers.
+    "sole_text": pa.string(),
+}
+
 # The elements that HTML defines as having no content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
+_REST_OF_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?+[^>=]*+)*+"""
 _RAW_TEXT = "|".join(rf"{tag}(?=[\s/>]){_REST_OF_TAG}>.*?(?=</{tag}[\s/>]|\Z)" for tag in ("script", "style"))
-_MARKUP = re.compile(rf"(<(?:!--.*?(?:-->|\Z)|(?i:{_RAW_TEXT})|[a-zA-Z]{_REST_OF_TAG}>?|[/!?][^>]*+>?))", re.DOTALL)
+_MARKUP = re.compile(
+    rf"(<(?:/[^>]*+>?|(?i:{_RAW_TEXT})|[a-zA-Z]{_REST_OF_TAG}>?|!--.*?(?:-->|\Z)|[!?][^>]*+>?))", re.DOTALL
+)
 _START_TAG = re.compile(rf"<([a-zA-Z][^\s/>]*+)({_REST_OF_TAG})>")
 _END_TAG = re.compile(r"</([a-zA-Z][^\s/>]*+)[^>]*+>")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
-_TAG_FIELDS = pa.struct(
-    [("tag", pa.string()), ("classes", pa.list_(pa.string())), ("attributes", pa.map_(pa.string(), pa.string()))]
-)
-# An element's descendants are the elements that directly follow it, and its text is a stretch of the
-# page's pieces. `sole_text` is the unstripped text of an only child, through any number of wrappers.
-_PLACE_FIELDS = pa.struct(
-    dict.fromkeys(["element_no", "parent_no", "depth", "descendants", "first_piece", "piece_count"], pa.int32())
-    | dict.fromkeys(["own_text", "sole_text"], pa.string())
-)
-_ELEMENT = pa.struct([*_TAG_FIELDS, *_PLACE_FIELDS])
-_PAGES_PER_BATCH = 16
+# These act as the tags of a nameless element around each page. Real markup always starts with '<'.
+_PAGE_START, _PAGE_END = "(", ")"
+_PAGES_PER_BATCH = 64
 
 
-def parse_pages(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
+def parse_pages(pages: DataFrame, keep: Sequence[str], fields: Sequence[str] = tuple(ELEMENT_FIELDS)) -> DataFrame:
     """One row per page with the columns `keep` and two arrays read from `html`, empty if that is null.
 
-    `elements` holds the elements in document order. `pieces` holds the runs of text between tags,
-    stripped of white space.
+    `elements` holds the given `fields` of each element, in document order. `pieces` holds the runs of text
+    between tags, stripped of white space.
     """
     keep = list(keep)
+    element = pa.struct({name: ELEMENT_FIELDS[name] for name in fields})
     schema = pages.select(*keep).schema
-    schema.add("elements", from_arrow_type(pa.list_(_ELEMENT))).add("pieces", from_arrow_type(pa.list_(pa.string())))
+    schema.add("elements", from_arrow_type(pa.list_(element))).add("pieces", from_arrow_type(pa.list_(pa.string())))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
                 part = batch.slice(start, _PAGES_PER_BATCH)
-                arrays = _read_pages(part.column("html").to_pylist())
+                arrays = _Pages(part.column("html").to_pylist()).columns(element)
                 yield pa.record_batch([*part.select(keep).columns, *arrays], names=schema.names)
 
     return spread(pages.select(*dict.fromkeys([*keep, "html"]))).mapInArrow(parse, schema)
 
 
-class _Meanings(dict):
-    """Markup text to (kind, tag, number in `start_tags`), worked out once per distinct text.
+class _Markup(NamedTuple):
+    """What a tag or comment does. `nesting` is 1 if it opens an element and -1 if it closes one."""
 
-    The kinds are 'open', 'empty', 'close', 'comment', and 'cut' for a tag that the page's end cut off.
-    """
+    nesting: int
+    tag: str = ""
+    attributes: dict[str, str] | None = None
+    classes: list[str] | None = None
+    is_element: bool = False
+    is_comment: bool = False
 
-    def __init__(self):
-        super().__init__()
-        self.start_tags: list[tuple] = []
-
-    def __missing__(self, markup: str) -> tuple[str, str, int]:
-        if closing := _END_TAG.match(markup):
-            meaning = ("close", closing[1].lower(), -1)
-        elif opening := _START_TAG.match(markup):
-            tag, rest = opening[1].lower(), opening[2]
-            attributes = {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(rest)}
-            is_empty = tag in VOID_TAGS or _ATTRIBUTE.sub("_", rest).endswith("/")
-            meaning = ("empty" if is_empty else "open", tag, len(self.start_tags))
-            self.start_tags.append((tag, attributes.pop("class", "").split(), attributes))
-        else:
-            meaning = ("comment" if markup.startswith(("<!", "<?")) else "cut", "", -1)
-        self[markup] = meaning
-        return meaning
-
-
-@dataclass(slots=True)
-class _Element:
-    tag: str
-    start_tag: int
-    element_no: int | None
-    parent_no: int | None
-    depth: int
-    first_piece: int
-    piece_count: int = 0
-    descendants: int = 0
-    children: int = 0
-    own_text: str = ""
-    sole_text: str | None = None
-
-
-def _read_page(html: str, meanings: _Meanings) -> tuple[list[_Element], list[str]]:
-    elements: list[_Element] = []
-    pieces: list[str] = []
-    current, enclosing = _Element("", -1, None, None, -1, 1), []
-    open_tags: dict[str, int] = defaultdict(int)
-
-    def close(element: _Element) -> _Element:
-        open_tags[element.tag] -= 1
-        element.descendants = len(elements) - element.element_no
-        element.piece_count = len(pieces) + 1 - element.first_piece
-        parent = enclosing.pop()
-        parent.sole_text = element.sole_text = element.sole_text if element.children == 1 else None
-        return parent
-
-    parts = _MARKUP.split(html) + [""]
-    for text, (kind, tag, start_tag) in zip(parts[::2], map(meanings.__getitem__, parts[1::2])):
-        if text:
-            current.children += 1
-            current.sole_text = unescape(text) if "&" in text else text
-            if piece := current.sole_text.strip():
-                pieces.append(piece)
-                current.own_text += piece
-        if start_tag >= 0:
-            current.children += 1
-            element = _Element(tag, start_tag, len(elements) + 1, current.element_no, len(enclosing), len(pieces) + 1)
-            elements.append(element)
-            if kind == "open":
-                enclosing.append(current)
-                current = element
-                open_tags[tag] += 1
-        elif kind == "close" and open_tags[tag]:
-            while current.tag != tag:
-                current = close(current)
-            current = close(current)
-        elif kind == "comment":
-            current.children += 1
-    while enclosing:
-        current = close(current)
-    return elements, pieces
-
-
-def _read_pages(texts: Sequence[str | None]) -> list[pa.Array]:
-    """The columns `elements` and `pieces`."""
-    meanings = _Meanings()
-    by_page, pieces = zip(*(_read_page(html or "", meanings) for html in texts))
-    elements = list(chain.from_iterable(by_page))
-
-    def column(name: str, kind: pa.DataType) -> pa.Array:
-        return pa.array(list(map(attrgetter(name), elements)), kind)
-
-    tags = pa.array(meanings.start_tags, _TAG_FIELDS).take(column("start_tag", pa.int32()))
-    places = [column(field.name, field.type) for field in _PLACE_FIELDS]
-    structs = pa.StructArray.from_arrays([*tags.flatten(), *places], fields=list(_ELEMENT))
-    page_starts = pa.array(accumulate(map(len, by_page), initial=0), pa.int32())
-    return [pa.ListArray.from_arrays(page_starts, structs), pa.array(pieces, pa.list_(pa.string()))]
+
+def _read_markup(text: str) -> _Markup:
+    if closing := _END_TAG.match(text):
+        return _Markup(-1, closing[1].lower())
+    if opening := _START_TAG.match(text):
+        tag, rest = opening[1].lower(), opening[2]
+        attributes = {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(rest)}
+        is_empty = tag in VOID_TAGS or _ATTRIBUTE.sub("_", rest).endswith("/")
+        return _Markup(0 if is_empty else 1, tag, attributes, attributes.pop("class", "").split(), is_element=True)
+    return _Markup({_PAGE_START: 1, _PAGE_END: -1}.get(text, 0), is_comment=text.startswith(("<!", "<?")))
+
+
+def _match_tags(steps: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, the one that opened the element around it, and the one that closes what it opens.
+
+    A step is n for a start tag, -n for an end tag of the same name, and 0 for any other token.
+    """
+    parents, ends = [], list(range(len(steps)))
+    stack, open_counts = [0], [0] * (max(map(abs, steps)) + 1)
+    for token, step in enumerate(steps):
+        parents.append(stack[-1])
+        if step > 0:
+            stack.append(token)
+            open_counts[step] += 1
+        elif open_counts[-step]:
+            closed = 0
+            while closed != -step:
+                start = stack.pop()
+                ends[start], closed = token, steps[start]
+                open_counts[closed] -= 1
+    return np.array(parents), np.array(ends)
+
+
+def _distinct(texts: list[str]) -> tuple[list[str], np.ndarray]:
+    """The distinct texts, and which of them each text is. Markup repeats so much that they are few."""
+    encoded = pa.array(texts, pa.large_string()).dictionary_encode()
+    return encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
+
+
+class _Pages:
+    """A batch of pages as one run of tokens. A token is a tag or comment together with the text before it."""
+
+    def __init__(self, pages: Sequence[str | None]):
+        parts, page_starts = [], []
+        for html in pages:
+            page_starts.append(len(parts) // 2)
+            parts += ["", _PAGE_START, *_MARKUP.split(html or ""), _PAGE_END]
+        self.page_starts = np.array(page_starts)
+
+        texts, self.text_ids = _distinct(parts[::2])
+        self.texts = [unescape(text) for text in texts]
+        stripped = [text.strip() for text in self.texts]
+        self.has_text = np.array([text != "" for text in texts])[self.text_ids]
+        self.has_piece = np.array([text != "" for text in stripped])[self.text_ids]
+        self.pieces = pa.array(stripped).take(self.text_ids[self.has_piece])
+
+        written, self.markup_ids = _distinct(parts[1::2])
+        self.markup = [_read_markup(text) for text in written]
+        _, tag_ids = _distinct([markup.tag for markup in self.markup])
+        self.parents, ends = _match_tags((self._per_token("nesting") * (tag_ids[self.markup_ids] + 1)).tolist())
+        self.is_element = self._per_token("is_element")
+        self.starts = np.flatnonzero(self.is_element)
+        self.ends = ends[self.starts]
+
+    def columns(self, element: pa.StructType) -> list[pa.Array]:
+        """`elements` and `pieces`, with one list per page."""
+        starts, ends = self.starts, self.ends
+        page = self.page_starts[np.searchsorted(self.page_starts, starts) - 1]
+        elements_so_far, pieces_so_far = np.cumsum(self.is_element), np.cumsum(self.has_piece)
+        compute = {
+            "tag": lambda: self._per_element("tag"),
+            "classes": lambda: self._per_element("classes"),
+            "attributes": lambda: self._per_element("attributes"),
+            "element_no": lambda: elements_so_far[starts] - elements_so_far[page],
+            "descendants": lambda: elements_so_far[ends] - elements_so_far[starts],
+            "parent_no": lambda: np.ma.masked_equal(elements_so_far[self.parents[starts]] - elements_so_far[page], 0),
+            "depth": lambda: np.arange(len(starts)) - np.searchsorted(np.sort(ends), starts),
+            "first_piece": lambda: pieces_so_far[starts] - pieces_so_far[page] + 1,
+            "piece_count": lambda: pieces_so_far[ends] - pieces_so_far[starts],
+            "own_text": self._own_texts,
+            "sole_text": self._sole_texts,
+        }
+        fields = [pa.array(compute[field.name](), field.type) for field in element]
+        bounds = np.append(self.page_starts, -1)
+        return [
+            pa.ListArray.from_arrays(elements_so_far[bounds], pa.StructArray.from_arrays(fields, type=element)),
+            pa.ListArray.from_arrays(pieces_so_far[bounds], self.pieces),
+        ]
+
+    def _per_token(self, name: str) -> np.ndarray:
+        return np.array([getattr(markup, name) for markup in self.markup])[self.markup_ids]
+
+    def _per_element(self, name: str) -> pa.Array:
+        values = pa.array([getattr(markup, name) for markup in self.markup], ELEMENT_FIELDS[name])
+        return values.take(self.markup_ids[self.starts])
+
+    def _own_texts(self) -> pa.Array:
+        owners = self.parents[self.has_piece]
+        bounds = np.append(0, np.cumsum(np.bincount(owners, minlength=len(self.parents))))
+        by_owner = pa.ListArray.from_arrays(bounds, self.pieces.take(np.argsort(owners, kind="stable")))
+        return pc.binary_join(by_owner.take(self.starts), "")
+
+    def _sole_texts(self) -> pa.Array:
+        """An element has one if it holds a text, and it and all elements inside it have exactly one child."""
+        new_children = self.has_text.astype(int) + self.is_element + self._per_token("is_comment")
+        children = np.bincount(self.parents, new_children, minlength=len(self.parents))
+        forks_so_far, texts_so_far = np.cumsum(self.is_element & (children != 1)), np.cumsum(self.has_text)
+        is_chain = forks_so_far[self.ends] == forks_so_far[self.starts - 1]
+        holds_text = texts_so_far[self.ends] > texts_so_far[self.starts]
+        next_text = pa.array(texts_so_far[self.starts], mask=~(is_chain & holds_text))
+        return pa.array(self.texts).take(pa.array(self.text_ids[self.has_text]).take(next_text))
