@@ -21,6 +21,19 @@ def first_where(items: Column | str, condition: Callable[[Column], Column]) -> C
     return F.get(F.filter(items, condition), 0)
 
 
+def count_up_to(ordered: Column, size: int, value: Column) -> Column:
+    """How many of the `size` items of a sorted array are at most `value`, by binary search."""
+    steps = F.lit([2**bit for bit in reversed(range(size.bit_length()))])
+
+    def search(items: Column, wanted: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(items, passed + step - 1) <= wanted, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return bind(ordered, lambda items: bind(value, lambda wanted: search(items, wanted)))
+
+
 def look_up_each(wanted: Column, keys: Column, values: Column) -> Column:
     """For each wanted key, the value beside its first occurrence in `keys`, else null. No key may be null."""
     arrays = F.struct(wanted.alias("wanted"), keys.alias("keys"), values.alias("values"))

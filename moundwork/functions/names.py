@@ -16,8 +16,8 @@ ID_RANGE = 1_000_000
 # Accented letters that sources deliver as the escape text of their UTF-8 bytes, such as \xc3\xa9.
 ESCAPED_LETTERS = "áéíóúñç"
 
-# Anything but printable ASCII words, without backslashes, separated by single spaces.
-_NEEDS_CLEANING = r"[^ -~]|\\|\A | \z|  "
+# Printable ASCII words without backslashes, separated by single spaces.
+_ALREADY_CLEAN = r"\A[!-\[\]-~]++(?: [!-\[\]-~]++)*+\z"
 _ASCII_RUN_OR_OTHER_CHARACTER = r"[\x00-\x7F]+|[^\x00-\x7F]"
 _ASCII_WHITE_SPACE = r"[\x09-\x0D\x1C-\x20]+"
 _FIRST_IDEOGRAPHIC_PLANE = 0x20000
@@ -61,7 +61,7 @@ def clean_name(name: Column | str) -> Column:
         escape = "".join(f"\\x{byte:02x}" for byte in letter.encode())
         unescaped = F.replace(unescaped, F.lit(escape), F.lit(_ascii_form(letter)))
     cleaned = F.trim(F.regexp_replace(to_ascii(unescaped), _ASCII_WHITE_SPACE, " "))
-    return F.when(text.rlike(_NEEDS_CLEANING), cleaned).otherwise(text)
+    return F.when(text.rlike(_ALREADY_CLEAN), text).otherwise(cleaned)
 
 
 def name_id(name: Column) -> Column:

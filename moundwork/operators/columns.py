@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
 
 from moundwork.errors import MissingColumnsError
 from moundwork.functions.numbers import nan_to_null, parse_figure
@@ -80,9 +79,3 @@ def present(frame: DataFrame, wanted: Iterable[str]) -> list[str]:
 def nans_to_null(frame: DataFrame) -> DataFrame:
     """Turn NaN into null in every double column, so that aggregates skip it."""
     return frame.withColumns({name: nan_to_null(F.col(name)) for name, kind in frame.dtypes if kind == "double"})
-
-
-def fill_with_zero(frame: DataFrame) -> DataFrame:
-    """Replace null by 0 in number columns and by '0' in text columns."""
-    fillable = [field for field in frame.schema if isinstance(field.dataType, (NumericType, StringType))]
-    return frame.withColumns({field.name: F.coalesce(field.name, F.lit(0).cast(field.dataType)) for field in fillable})

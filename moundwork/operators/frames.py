@@ -7,7 +7,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,14 +18,6 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def as_constant(frame: DataFrame, most_rows: int) -> tuple[Column, int]:
-    """Up to `most_rows` rows as a constant sorted array of structs, and their number."""
-    options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    texts = [row[0] for row in frame.limit(most_rows).select(F.to_json(F.struct("*"), options)).collect()]
-    rows = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(frame.schema), options)
-    return F.sort_array(rows), len(texts)
-
-
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than there are cores.
 

@@ -11,16 +11,16 @@ from moundwork.sources.scratch import materialise
 def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     """The `node`s of `starts` and all that follow from them along `links` (node, successor).
 
-    A node has at most one successor. Each pass follows the links once and then replaces every link by
-    one that jumps twice as far.
+    A node has at most one successor, and links form no cycles. Each pass follows the links once and then replaces
+    every link by one that jumps twice as far. Links end at the next start, so most of them soon drop out.
     """
-    found, found_count = starts, starts.count()
+    found = starts
+    links = materialise(links.join(starts.withColumnRenamed("node", "successor"), "successor", "left_anti"))
     while True:
-        successors = links.join(found, "node", "left_semi").select(F.col("successor").alias("node"))
-        found = materialise(found.union(successors).distinct())
-        previous_count, found_count = found_count, found.count()
-        if found_count == previous_count:
-            return found
+        reached = materialise(links.join(found, "node", "left_semi").select(F.col("successor").alias("node")))
+        if reached.isEmpty():
+            return found.distinct()
+        found = found.union(reached)
         onward = links.select(F.col("node").alias("successor"), F.col("successor").alias("beyond"))
         links = materialise(links.join(onward, "successor").select("node", F.col("beyond").alias("successor")))
 

@@ -2,34 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moundwork.operators.frames import as_constant, compute_once, shuffle_partitions, union_by_name
+from moundwork.operators.frames import shuffle_partitions, union_by_name
 
 ROWS_PER_SALT = 50_000
 BROADCAST_ROWS = 1_000_000
 
-# A key outside this many of the most frequent ones holds under 0.5% of the rows, and is left to
+# A key outside this many of the most frequent ones holds under 0.01% of the rows, and is left to
 # adaptive query execution.
-_MOST_HOT_KEYS = 200
+_MOST_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_SALT = 50
 
 
-def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join in which null keys match each other and columns on both sides come from the left.
+def left_join(left: DataFrame, *rights: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join with each of `rights` in turn. Null keys match, and of columns with one name the first stays.
 
-    A key with many rows on either side is split over several tasks. Finding such keys takes one extra pass
-    over both sides' keys.
+    A key with many rows in any of the frames is split over several tasks. Finding such keys takes one extra pass
+    over the key columns, and all the joins share one shuffle of `left`.
     """
-    return _salted_left_join({"left": left, "right": right}, keys, may_be_hot=["left", "right"])
+    sides = {"left": left} | {f"right{number}": right for number, right in enumerate(rights)}
+    return _salted_left_join(sides, on, may_be_hot=list(sides))
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`left_join` with a table that has one row per key, and so needs no extra pass."""
-    return _salted_left_join({"left": rows, "right": table}, keys, may_be_hot=["left"])
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`left_join` with a table that has one row per key, and so is left out of the extra pass."""
+    return _salted_left_join({"left": rows, "right": table}, on, may_be_hot=["left"])
 
 
 def broadcast_if_small(narrow: DataFrame, row_count: int) -> DataFrame:
@@ -37,53 +39,61 @@ def broadcast_if_small(narrow: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(narrow) if row_count <= BROADCAST_ROWS else narrow
 
 
-def _salted_left_join(sides: dict[str, DataFrame], keys: Sequence[str], may_be_hot: Sequence[str]) -> DataFrame:
-    """Each side's rows of a hot key are dealt out over some salts, and copied to every salt of the other side."""
-    left_schema = sides["left"].schema
-    added = [name for name in sides["right"].columns if name not in left_schema.names]
-    key = F.struct(*(F.col(name).cast(left_schema[name].dataType).alias(name) for name in keys))
-    hot, hot_count = _hot_keys({side: sides[side] for side in may_be_hot}, key)
-    salted = may_be_hot if hot_count else []
-    left, right = (_with_salts(rows, side, salted, hot, key) for side, rows in sides.items())
+def _salted_left_join(sides: Mapping[str, DataFrame], keys: Sequence[str], may_be_hot: Sequence[str]) -> DataFrame:
+    """Each side's rows of a hot key are dealt out over some salts, and copied to every salt of the other sides."""
+    typed_keys = {name: F.col(name).cast(sides["left"].schema[name].dataType) for name in keys}
+    sides = {side: rows.withColumns(typed_keys) for side, rows in sides.items()}
+    hot = _hot_keys({side: sides[side] for side in may_be_hot}, keys)
+    salted = [side for side in may_be_hot if any(salts > 1 for salts in hot[f"_{side}_salts"].to_pylist())]
+    if salted:
+        sides = {side: _with_salts(rows, side, salted, hot, keys) for side, rows in sides.items()}
 
-    join_keys = [*keys, *(f"_{side}_salt" for side in salted)]
-    partners = right.select(*(F.col(name).alias(f"_partner{name}") for name in join_keys), *added)
-    joined = left.join(partners, [F.col(name).eqNullSafe(F.col(f"_partner{name}")) for name in join_keys], "left")
-    if "right" in salted:
-        # A left row that was copied has partners for sure, so a copy that found none is surplus.
-        joined = joined.where((F.col("_right_salts") == 1) | F.col("_partner_right_salt").isNotNull())
-    return joined.select(*left_schema.names, *added)
+    salts = [f"_{side}_salt" for side in salted]
+    salt_counts = [f"_{side}_salts" for side in may_be_hot]
+    joined = sides.pop("left")
+    for side, right in sides.items():
+        joined = _null_safe_left_join(joined, right.withColumn("_found", F.lit(True)), [*keys, *salts])
+        if side in salted:
+            # A row that was copied for this side has partners in it for sure, so a copy that found none is surplus.
+            joined = joined.where((F.col(f"_{side}_salts") == 1) | F.col("_found"))
+        joined = joined.drop("_found")
+    return joined.drop(*salts, *salt_counts)
 
 
-def _hot_keys(sides: dict[str, DataFrame], key: Column) -> tuple[Column, int]:
-    """The most frequent keys with their number of salts on each side, as a constant array, and its size.
+def _null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = {name: f"_partner_{name}" for name in keys}
+    partners = right.withColumnsRenamed(renamed).drop(*left.columns)
+    matches = [F.col(name).eqNullSafe(F.col(partner)) for name, partner in renamed.items()]
+    return left.join(partners, matches, "left").drop(*renamed.values())
+
+
+def _hot_keys(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> pa.Table:
+    """The most frequent keys with their number of salts on each side.
 
     The counts are estimated from a sample. They decide how work is divided and never affect a result.
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
+    # Unlike `sample`, this filter is applied before the keys are computed.
     sampled = union_by_name(
-        rows.sample(fraction).select(key.alias("key"), F.lit(side).alias("side")) for side, rows in sides.items()
+        rows.where(F.rand() < fraction).select(*keys, F.lit(side).alias("_side")) for side, rows in sides.items()
     )
-
-    def salts(side: str) -> Column:
-        wanted = F.ceil(F.count_if(F.col("side") == side) / fraction / ROWS_PER_SALT)
-        return F.greatest(F.lit(1), F.least(wanted, F.lit(4 * shuffle_partitions(sampled)))).cast("int").alias(side)
-
-    counts = sampled.groupBy("key").agg(F.count("*").alias("sampled"), *map(salts, sides))
-    hot = counts.where(F.array_max(F.array(*sides)) > 1)
-    return as_constant(hot.orderBy(F.desc("sampled")), most_rows=_MOST_HOT_KEYS)
+    most_salts = F.lit(4 * shuffle_partitions(sampled))
+    wanted = {f"_{side}_salts": F.count_if(F.col("_side") == side) / fraction / ROWS_PER_SALT for side in sides}
+    counts = sampled.groupBy(*keys).agg(*(salts.alias(name) for name, salts in wanted.items()))
+    heat = F.array_max(F.array(*wanted))
+    hottest = counts.where(heat > 1).orderBy(heat.desc()).limit(_MOST_HOT_KEYS)
+    whole = {name: F.least(F.greatest(F.ceil(name), F.lit(1)), most_salts).cast("int") for name in wanted}
+    return hottest.withColumns(whole).toArrow()
 
 
-def _with_salts(rows: DataFrame, own_side: str, salted: Sequence[str], hot: Column, key: Column) -> DataFrame:
-    if not salted:
-        return rows
+def _with_salts(rows: DataFrame, own_side: str, salted: Sequence[str], hot: pa.Table, keys: Sequence[str]) -> DataFrame:
     # Unlike a random number, this is the same when a lost task runs again. The partition number tells exact
     # copies of a row apart.
     scatter = F.hash(*(name for name, kind in rows.dtypes if "map<" not in kind), F.spark_partition_id())
-    entry = F.get(hot, F.array_position(hot["key"], key).cast("int") - 1)
-    rows = compute_once(rows, **{f"_{side}_salts": F.coalesce(entry[side], F.lit(1)) for side in salted})
+    # `hot` has at most _MOST_HOT_KEYS rows.
+    rows = _null_safe_left_join(rows, F.broadcast(rows.sparkSession.createDataFrame(hot)), keys)
     for side in salted:
-        salts = F.col(f"_{side}_salts")
+        salts = F.coalesce(f"_{side}_salts", F.lit(1))
         salt = F.pmod(scatter, salts) if side == own_side else F.explode(F.sequence(F.lit(0), salts - 1))
-        rows = rows.withColumn(f"_{side}_salt", salt)
+        rows = rows.withColumns({f"_{side}_salts": salts, f"_{side}_salt": salt})
     return rows

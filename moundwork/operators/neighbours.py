@@ -34,7 +34,7 @@ def nearest_neighbours(points: DataFrame, key: str, coordinates: Sequence[str],
     peers = materialise(top_rows(located, ["position"], ["id"], count + 1))
     closest = _closest_to_sites(peers, len(coordinates), count + 1)
     others = F.slice(F.filter("closest", lambda peer: peer["neighbour"] != F.col("id")), 1, count)
-    listed = look_up(located, closest, ["position"]).select("id", F.posexplode(others).alias("index", "peer"))
+    listed = look_up(located, closest, on=["position"]).select("id", F.posexplode(others).alias("index", "peer"))
     return listed.select(F.col("id").alias(key), (F.col("index") + 1).alias("place"), "peer.neighbour", "peer.distance")
 
 

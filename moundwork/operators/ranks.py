@@ -1,15 +1,17 @@
-"""Exact order statistics and top rows, without gathering a column or a group in one task."""
+"""Exact medians and top rows, without gathering a column or a group in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundwork.operators.frames import long_form
+from moundwork.operators.frames import long_form, named
 from moundwork.sources.scratch import materialise
 
+FEW_VALUES = 200_000
+
 
 def top_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """Each key's first `count` rows, numbered from 1 in `place`.
@@ -20,36 +22,36 @@ def top_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return numbered.where(F.col("place") <= count)
 
 
-def values_at_ranks(
-    frame: DataFrame, columns: Sequence[str], ranks: Callable[[Column], Sequence[Column]]
-) -> dict[str, list]:
-    """For each column, its values at `ranks(n)`, counted from 1 among its n non-null values, ascending.
+def exact_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """Each column's median, the mean of the middle two for an even count; None without values.
 
-    Spark's exact percentile keeps every distinct value in one task. Here the distinct values are cut into
-    ranges, the ranges are counted, and only the range that holds a wanted rank is searched.
+    Spark's exact percentile keeps every distinct value in one task, so it is used only if they prove to be few.
     """
     tallies = long_form(frame, columns).where(F.col("value").isNotNull()).groupBy("variable", "value").count()
-    ranged = materialise(tallies.repartitionByRange("variable", "value").withColumn("range", F.spark_partition_id()))
+    measures = named(median=F.percentile("value", 0.5, F.col("count")), distinct=F.count("*"))
+    found = tallies.limit(FEW_VALUES + 1).groupBy("variable").agg(*measures).collect()
+    if sum(row.distinct for row in found) > FEW_VALUES:
+        found = _medians_by_range(tallies).collect()
+    return dict.fromkeys(columns) | {row.variable: row.median for row in found}
 
+
+def _medians_by_range(tallies: DataFrame) -> DataFrame:
+    """The values are cut into ranges, the ranges are counted, and only those that hold a middle rank are searched."""
+    ranged = materialise(tallies.repartitionByRange("variable", "value").withColumn("range", F.spark_partition_id()))
     variable = Window.partitionBy("variable")
-    ranges = ranged.groupBy("variable", "range").agg(F.sum("count").alias("size"))
-    placed = ranges.withColumns(
-        {"below": F.sum("size").over(variable.orderBy("range")) - F.col("size"), "n": F.sum("size").over(variable)}
-    )
-    offsets = F.array(*(rank - F.col("below") for rank in ranks(F.col("n"))))
-    wanted = placed.withColumn("offset", F.explode(offsets)).where(F.col("offset").between(1, F.col("size")))
-
-    # `wanted` has one row per column and rank.
-    searched = ranged.join(F.broadcast(wanted.select("variable", "range", "offset").distinct()), ["variable", "range"])
-    reached = F.sum("count").over(Window.partitionBy("variable", "range", "offset").orderBy("value"))
-    hits = searched.withColumn("reached", reached).where(
-        (F.col("reached") >= F.col("offset")) & (F.col("reached") - F.col("count") < F.col("offset"))
-    )
-    found = hits.select("variable", "value").collect()
-    return {name: sorted(row.value for row in found if row.variable == name) for name in columns}
+    size, count, n = F.col("size"), F.col("count"), F.col("n")
 
+    def holds_middle(before: Column, ranks: Column) -> Column:
+        return (before <= F.floor(n / 2)) & (before + ranks >= F.ceil(n / 2))
 
-def exact_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Each column's median, the mean of the middle two for an even count; None without values."""
-    middles = values_at_ranks(frame, columns, lambda n: [F.floor((n + 1) / 2), F.floor(n / 2) + 1])
-    return {name: values[0] / 2 + values[-1] / 2 if values else None for name, values in middles.items()}
+    ranges = (
+        ranged.groupBy("variable", "range")
+        .agg(F.sum(count).alias("size"))
+        .withColumns({"below": F.sum(size).over(variable.orderBy("range")) - size, "n": F.sum(size).over(variable)})
+        .where(holds_middle(F.col("below"), size))
+    )
+    before = F.col("below") + F.sum(count).over(Window.partitionBy("variable", "range").orderBy("value")) - count
+    # `ranges` has at most two rows per column.
+    searched = ranged.join(F.broadcast(ranges), ["variable", "range"]).withColumn("before", before)
+    middles = searched.where(holds_middle(F.col("before"), count))
+    return middles.groupBy("variable").agg((F.min("value") / 2 + F.max("value") / 2).alias("median"))

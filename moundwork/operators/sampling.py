@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.operators.frames import shuffle_partitions
-from moundwork.operators.ranks import values_at_ranks
 
+_BITS_PER_PASS = 12
 _COPIES_PER_CHUNK = 1_000
 _ROWS_PER_PARTITION = 250_000
 _FEWEST_ROWS_PER_PARTITION = 4_000
@@ -38,14 +38,30 @@ def share_of(row_count: int, share: float) -> int:
 
 def mark_lowest_lots(frame: DataFrame, count: int, name: str) -> DataFrame:
     """Add the flag `name`, true for exactly the `count` rows with the lowest lots."""
-    cutoff = values_at_ranks(frame, ["lot"], lambda _: [F.lit(count)])["lot"]
-    return frame.withColumn(name, F.col("lot") <= cutoff[0] if cutoff else F.lit(False))
+    return frame.withColumn(name, _is_among_lowest(frame, count))
 
 
 def with_folds(frame: DataFrame, folds: int) -> DataFrame:
     """Add `fold`, from 0, which divides a frame with lots into parts whose sizes differ by at most one."""
-    cutoffs = values_at_ranks(frame, ["lot"], lambda n: [F.ceil(n * fold / folds) for fold in range(1, folds)])
-    return frame.withColumn("fold", sum(((F.col("lot") > cutoff).cast("int") for cutoff in cutoffs["lot"]), F.lit(0)))
+    row_count = frame.count()
+    passed = (~_is_among_lowest(frame, math.ceil(Fraction(row_count * fold, folds))) for fold in range(1, folds))
+    return frame.withColumn("fold", sum((flag.cast("int") for flag in passed), F.lit(0)))
+
+
+def _is_among_lowest(frame: DataFrame, count: int) -> Column:
+    return F.col("lot") <= _lot_at_rank(frame, count) if count else F.lit(False)
+
+
+def _lot_at_rank(frame: DataFrame, rank: int, shift: int = 64 - _BITS_PER_PASS) -> int:
+    """Needs no sort: each pass counts the lots by a few more leading bits, and narrows the search to one group."""
+    prefix = F.shiftright("lot", shift)
+    for value, size, highest in sorted(frame.groupBy(prefix).agg(F.count("*"), F.max("lot")).collect()):
+        if rank < size and shift > 0:
+            return _lot_at_rank(frame.where(prefix == value), rank, max(0, shift - _BITS_PER_PASS))
+        if rank <= size:
+            return highest
+        rank -= size
+    raise ValueError("More rows were asked for than there are.")
 
 
 def draw(frame: DataFrame, count: int, seed: int) -> DataFrame:

@@ -13,48 +13,47 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from moundwork.functions.arrays import bind
-from moundwork.operators.frames import as_constant, shuffle_partitions, union_by_name
+from moundwork.functions.arrays import count_up_to
+from moundwork.operators.frames import compute_once, shuffle_partitions, union_by_name
 
 FEWEST_ROWS_PER_SLICE = 5_000
 SLICES_PER_PARTITION = 4
+UNCUT = -1
 
 _SAMPLED_ROWS_PER_SLICE = 8
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class Slices:
-    """Where the busy keys of a frame are cut. The frame is read twice, so it should be materialised.
-
-    `number` never falls along a key's `order`, which should tell the key's rows apart.
-    """
+    """Where the busy keys of a frame are cut. The frame is read twice, so it should be materialised."""
 
     def __init__(self, frame: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        most_cuts = SLICES_PER_PARTITION * shuffle_partitions(frame)
-        rows_per_slice = max(FEWEST_ROWS_PER_SLICE, frame.count() / most_cuts)
-        self._point = F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("order"))
+        self._frame = frame
+        self._key = F.xxhash64(*keys)
+        self._point = F.struct(self._key.alias("_key"), *order)
+        row_count, most_cuts = frame.count(), SLICES_PER_PARTITION * shuffle_partitions(frame)
+        rows_per_slice = max(FEWEST_ROWS_PER_SLICE, row_count / most_cuts)
         sampled = frame.select(self._point.alias("point")).sample(min(1.0, _SAMPLED_ROWS_PER_SLICE / rows_per_slice))
-        place = F.row_number().over(Window.partitionBy("point.key").orderBy("point.order"))
+        self._point_type = sampled.schema["point"].dataType
+        place = F.row_number().over(Window.partitionBy("point._key").orderBy("point"))
         cuts = sampled.withColumn("place", place).where(F.col("place") % _SAMPLED_ROWS_PER_SLICE == 0)
-        self._cuts, self.cut_count = as_constant(cuts.select("point.*"), most_rows=2 * most_cuts)
-
-    @property
-    def number(self) -> Column:
-        """How many cuts lie at or before a row, found by binary search."""
-
-        def search(cuts: Column) -> Column:
-            def advance(passed: Column, step: Column) -> Column:
-                return F.when(F.get(cuts, passed + step - 1) <= self._point, passed + step).otherwise(passed)
-
-            steps = [2**bit for bit in reversed(range(self.cut_count.bit_length()))]
-            return F.aggregate(F.lit(steps), F.lit(0), advance)
+        # The size of the sample leaves about `most_cuts` cuts at most.
+        listed = cuts.select("point._key", F.to_json("point", _EXACT_TIMES))
+        self._cuts = listed.collect() if row_count > rows_per_slice else []
 
-        return bind(self._cuts, search) if self.cut_count else F.lit(0)
+    def __bool__(self) -> bool:
+        return bool(self._cuts)
 
-    def key_is_cut(self, number: Column) -> Column:
-        """Whether the key of a row in slice `number` may have other slices."""
-        cut_keys, key = self._cuts["key"], self._point["key"]
-        return F.get(cut_keys, number - 1).eqNullSafe(key) | F.get(cut_keys, number).eqNullSafe(key)
+    def assign(self, name: str) -> DataFrame:
+        """The frame with a slice number that never falls along a key's order, and is UNCUT for a key without cuts."""
+        if not self:
+            return self._frame.withColumn(name, F.lit(UNCUT))
+        cut_keys, points = zip(*self._cuts)
+        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(self._point_type), _EXACT_TIMES))
+        number = F.when(self._key.isin(*set(cut_keys)), count_up_to(cuts, len(points), self._point)).otherwise(UNCUT)
+        return compute_once(self._frame, **{name: number})
 
 
 class Running(NamedTuple):
@@ -69,7 +68,7 @@ def over_earlier_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str
 
     `frame` is read several times, so it should be materialised.
     """
-    values = frame.withColumns({name: measure.value for name, measure in measures.items()})
+    values = {name: measure.value for name, measure in measures.items()}
     aggregates = {name: measure.aggregate(name) for name, measure in measures.items()}
 
     def accumulate(rows: DataFrame, partition: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -77,11 +76,11 @@ def over_earlier_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str
         return rows.withColumns({name: aggregate.over(earlier) for name, aggregate in aggregates.items()})
 
     slices = Slices(frame, keys, order)
-    if not slices.cut_count:
-        return accumulate(values, keys, order)
-    sliced = values.withColumn("_slice", slices.number)
+    if not slices:
+        return accumulate(frame.withColumns(values), keys, order)
+    sliced = slices.assign("_slice").withColumns(values)
     summaries = (
-        sliced.where(slices.key_is_cut(F.col("_slice")))
+        sliced.where(F.col("_slice") != UNCUT)
         .groupBy(*keys, "_slice")
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     )

@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moundwork.operators.frames import spread
+from moundwork.operators.joins import broadcast_if_small
+from moundwork.sources.scratch import materialise
+
 # A text's deletion variants grow with the square of its length, so longer texts are matched another way.
 _SHORT_TEXT = 32
 _LETTER_GROUPS = 10
@@ -17,8 +21,8 @@ _CHUNK = 32
 def near_matches(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
     """All (left_text, right_text, distance) with a Levenshtein distance of at most `max_edits`.
 
-    Both frames hold distinct values in a `text` column, and are read several times. Texts that are this
-    close always share a signature, so only texts with a common signature are compared.
+    Both frames hold distinct values in a `text` column, and are read several times; `left` should be the smaller.
+    Texts that are this close always share a signature, so only texts with a common signature are compared.
     """
     if not 0 <= 2 * max_edits < _LETTER_GROUPS:
         raise ValueError(f"max_edits must be between 0 and {(_LETTER_GROUPS - 1) // 2}, not {max_edits}.")
@@ -26,20 +30,18 @@ def near_matches(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame
     def keyed(texts: DataFrame, side: str) -> DataFrame:
         return texts.select(F.xxhash64("text").alias(f"{side}_key"), F.col("text").alias(f"{side}_text"))
 
-    candidates = (
-        _signatures(left, max_edits)
-        .toDF("left_key", "signature")
-        .join(_signatures(right, max_edits).toDF("right_key", "signature").hint("merge"), "signature")
-        .select("left_key", "right_key")
-        .distinct()
-    )
+    wanted = materialise(_signatures(left, max_edits).toDF("left_key", "signature"))
+    # There are far more signatures than texts, so Spark's estimate of their size must not decide the join.
+    offered = _signatures(spread(right), max_edits).toDF("right_key", "signature").hint("merge")
+    shared = offered.join(broadcast_if_small(wanted, wanted.count()), "signature")
+    candidates = shared.select("left_key", "right_key").distinct()
     pairs = candidates.join(keyed(left, "left"), "left_key").join(keyed(right, "right"), "right_key")
     measured = pairs.withColumn("distance", F.levenshtein("left_text", "right_text", max_edits))
     return measured.where(F.col("distance") >= 0).select("left_text", "right_text", "distance")
 
 
 def _signatures(texts: DataFrame, max_edits: int) -> DataFrame:
-    """(key, signature) rows, far more of them than texts: Spark's size estimate must not broadcast them.
+    """(key, signature) rows, some hundred per text.
 
     Texts just above the short limit get both kinds of signature, since their partners may be of either kind.
     """
@@ -86,13 +88,16 @@ def one_edit_links(texts: DataFrame, within: Sequence[str]) -> DataFrame:
     )
     width = F.col("filled") + (_CHUNK - 1)
     before, after = F.left("text", "start"), F.substr("text", F.col("start") + width + 1)
+    # A pattern is known by two independent hashes, 128 bits in all.
+    hashes = {"hash_1": 1, "hash_2": 2}
     cut = chunks.select(
         "node",
         "filled",
-        F.unhex(F.md5(F.to_json(F.struct(*within, before.alias("_before"), after.alias("_after"))))).alias("context"),
+        *(F.xxhash64(F.lit(seed), *within, before, after).alias(name) for name, seed in hashes.items()),
         F.substr("text", F.col("start") + 1, width).alias("chunk"),
     ).where(F.length("chunk") >= F.col("filled"))
     gaps = cut.withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("chunk") - F.col("filled") + 1)))
-    patterns = gaps.groupBy("context", "gap", F.overlay("chunk", F.lit(""), "gap", "filled"))
-    shared = patterns.agg(F.collect_list("node").alias("nodes")).where(F.size("nodes") > 1)
-    return shared.select(F.explode("nodes").alias("node"), F.array_min("nodes").alias("hub"))
+    rest = F.overlay("chunk", F.lit(""), "gap", "filled")
+    patterns = gaps.select("node", *(F.xxhash64(name, "gap", rest).alias(name) for name in hashes))
+    linked = patterns.select("node", F.min("node").over(Window.partitionBy(*hashes)).alias("hub"))
+    return linked.where(F.col("node") != F.col("hub"))

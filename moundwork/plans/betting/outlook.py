@@ -28,7 +28,7 @@ def with_past_seasons(lines: DataFrame, totals: DataFrame, *figures: str) -> Dat
     """Add `past_seasons`: `season` and the `figures` of the pitcher's season totals before the line's year."""
     careers = totals.groupBy("name").agg(F.collect_list(F.struct("season", *figures)).alias("past_seasons"))
     finished = F.filter("past_seasons", lambda past: past["season"] < F.year("line_date"))
-    return look_up(lines, careers, ["name"]).withColumn("past_seasons", finished)
+    return look_up(lines, careers, on=["name"]).withColumn("past_seasons", finished)
 
 
 def beside_last_season(lines: DataFrame, totals: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def model_edges(lines: DataFrame, samples: DataFrame, model: StrikeoutModel) ->
     """Each line with the prediction from the pitcher's busiest stint of the year before, and the gap to it."""
     stints = samples.select(clean_name("name").alias("name"), "season", "games", *model.features)
     busiest = top_rows(stints.where(F.col("name") != ""), ["name", "season"], [F.desc("games"), *model.features], 1)
-    joined = look_up(lines.withColumn("season", F.year("line_date") - 1), model.predict(busiest), ["name", "season"])
+    joined = look_up(lines.withColumn("season", F.year("line_date") - 1), model.predict(busiest), on=["name", "season"])
     pick = compare(F.col("predicted"), F.col("closing_line"), "over", "under", "none")
     return joined.select(
         *lines.columns,

@@ -28,7 +28,7 @@ def settle(lines: DataFrame, register: DataFrame, games: DataFrame) -> DataFrame
     )
     # Joining by name rather than id keeps all the lines without an id from meeting in one task.
     games_by_name = first_games.join(ids, "pitcher_id").drop("pitcher_id")
-    joined = look_up(lines, ids, ["name"]).join(games_by_name, ["name", "line_date"], "left")
+    joined = look_up(lines, ids, on=["name"]).join(games_by_name, ["name", "line_date"], "left")
     result = (
         F.when(F.col("pitcher_id").isNull(), "unknown_pitcher")
         .when(F.col("game_id").isNull(), "no_game")
@@ -54,8 +54,9 @@ def match_board_names(snapshots: DataFrame, register: DataFrame, max_edits: int
     # Nothing beats an exact match, so only the other names are searched for.
     wanted = board_names.select("text").distinct()
     exact = wanted.join(known, "text").withColumn("distance", F.lit(0))
+    misspelt = materialise(wanted.join(known, "text", "left_anti"))
     near = (
-        near_matches(wanted.join(known, "text", "left_anti"), known.select("text"), max_edits)
+        near_matches(misspelt, known.select("text"), max_edits)
         .join(known, F.col("right_text") == F.col("text"))
         .groupBy(F.col("left_text").alias("text"), "distance")
         .agg(*named(rows=F.sum("rows"), lowest=F.min("lowest")))

@@ -61,7 +61,9 @@ def _runs(seen: DataFrame, period: Column) -> DataFrame:
     in_stretch = Window.partitionBy(*_STRETCH).orderBy(*SNAPSHOT_ORDER)
     is_change = ~F.col("line").eqNullSafe(F.lag("line").over(in_stretch))
     return (
-        seen.withColumns({"period": period, "slice": Slices(seen, KEYS, SNAPSHOT_ORDER).number})
+        Slices(seen, KEYS, SNAPSHOT_ORDER)
+        .assign("slice")
+        .withColumn("period", period)
         .withColumn("run_no", F.count_if(is_change).over(in_stretch))
         .groupBy(*_STRETCH, "run_no", "line")
         .agg(*named(valid_from=F.min("snapshot_time"), sightings=F.count("*")))

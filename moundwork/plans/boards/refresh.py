@@ -28,7 +28,8 @@ def page_snapshots(pages: DataFrame) -> DataFrame:
         over = first_where(options, lambda option: (option["label"] == layout.OVER) & (option["line"] != ""))
         return F.struct(*named(pitcher=layout.NAME.read(row), line=over["line"]))
 
-    rows = layout.page_records(pages, ["page_id", "board_id", "fetched_at"], layout.ROW_SELECTORS, record)
+    keep = ["page_id", "board_id", "fetched_at"]
+    rows = layout.page_records(pages, keep, layout.ROW_SELECTORS, record, reads_attributes=False)
     latest_first = F.reverse(F.filter("records", lambda row: (row["pitcher"] != "") & row["line"].isNotNull()))
     pitchers = F.array_distinct(F.reverse("offers.pitcher"))
     lines = look_up_each(pitchers, F.col("offers.pitcher"), F.col("offers.line"))
@@ -80,7 +81,7 @@ class BoardCaches:
 
         files = snapshots.select("board_id", "page_id", *envelope_columns())
         self.archive.append(files)
-        self.current.merge(files, newest)
+        self.current.merge(newest(files), newest)
 
     def as_snapshot_files(self) -> DataFrame:
         """The current caches with the columns of the snapshot table."""

@@ -35,7 +35,7 @@ def with_register_names(games: DataFrame, register: DataFrame) -> DataFrame:
     name = F.when(F.col("name") != "", F.col("name")).otherwise(placeholder_name(F.col("pitcher")))
     leading = ["pitcher", "game_id", "game_date"]
     measures = [column for column in games.columns if column not in leading]
-    return look_up(materialise(games), names, ["pitcher"]).select(*leading, name.alias("name"), *measures)
+    return look_up(materialise(games), names, on=["pitcher"]).select(*leading, name.alias("name"), *measures)
 
 
 def recent_form(games: DataFrame, span: int = 5) -> DataFrame:
@@ -48,7 +48,7 @@ def recent_form(games: DataFrame, span: int = 5) -> DataFrame:
     order, stretch = ["game_date", "game_id"], ["pitcher", "season", "slice"]
     in_stretch = Window.partitionBy(*stretch).orderBy(*order)
     game = F.struct("game_date", "strikeouts", "batters_faced")
-    sliced = games.withColumns({"season": F.year("game_date"), "slice": Slices(games, ["pitcher"], order).number})
+    sliced = Slices(games, ["pitcher"], order).assign("slice").withColumn("season", F.year("game_date"))
     ordered = sliced.withColumns(
         {
             "own_recent": F.collect_list(game).over(in_stretch.rowsBetween(-span, -1)),

@@ -1,7 +1,7 @@
 """One profile per pitcher from the feed's rows, repeats and corrections included.
 
-The feed is first reduced to tallies: one row per pitcher and game date with sums, and one per pitcher and
-value of each label column with a count. Tallies of different loads can be added up, and they are all that
+The feed is first reduced to tallies. A pitcher has one per game date with sums, one per value of each label column
+with a count, and one with the first known hand. Tallies of different loads can be added up, and they are all that
 a profile needs, so the one-off roll-up and the incremental one are the same code.
 """
 
@@ -16,7 +16,7 @@ from moundwork.functions.names import placeholder_name
 from moundwork.functions.numbers import total
 from moundwork.operators.columns import nans_to_null, present, require_columns
 from moundwork.operators.frames import named, union_by_name
-from moundwork.sources.scratch import materialise, temporary_tables
+from moundwork.operators.ranks import top_rows
 from moundwork.sources.stored import DEFAULT_BUCKETS, Layout, Load, StoredTable
 
 # The columns whose most frequent value is reported, with the value reported when they have none.
@@ -38,11 +38,9 @@ class RollupStore:
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.table = StoredTable(spark, path, Layout.by_hash("pitcher", buckets=buckets))
 
-    @temporary_tables()
     def merge(self, feed: DataFrame, load: Load) -> None:
         """Add one load without reading the earlier ones. A load that was applied before is skipped."""
-        if not self.table.has_applied(load):
-            self.table.merge(materialise(_tallies(feed)), _add_up, load)
+        self.table.merge(_tallies(feed), _add_up, load)
 
     def profiles(self) -> DataFrame:
         return _profiles(self.table.read())
@@ -51,21 +49,34 @@ class RollupStore:
 def _tallies(feed: DataFrame) -> DataFrame:
     require_columns(feed, ["pitcher", "pitch_type", "game_date"], "pitch feed")
     rows = nans_to_null(feed).where(F.col("pitcher").isNotNull() & F.col("pitch_type").isNotNull())
-    speed, spin, hand = F.col("release_speed"), F.col("release_spin_rate"), F.col("p_throws")
+    sums = _sums(rows)
+    return union_by_name([sums, _first_hands(rows)]) if "p_throws" in rows.columns else sums
+
+
+def _sums(rows: DataFrame) -> DataFrame:
+    """The tallies by date and by each label, in one pass."""
+    speed, spin = "release_speed", "release_spin_rate"
     optional = {
-        "release_speed": named(speed_sum=speed, speed_count=speed.isNotNull().cast("int"), max_speed=speed),
-        "release_spin_rate": named(spin_sum=spin, spin_count=spin.isNotNull().cast("int")),
-        "p_throws": named(first_hand=F.when(hand.isNotNull(), F.struct(*present(feed, DELIVERY_ORDER), hand))),
-        "balls": [F.col("balls")],
-        "strikes": [F.col("strikes")],
+        speed: {"speed_sum": F.sum(speed), "speed_count": F.count(speed), "max_speed": F.max(speed)},
+        spin: {"spin_sum": F.sum(spin), "spin_count": F.count(spin)},
+        "balls": {"balls": F.sum("balls")},
+        "strikes": {"strikes": F.sum("strikes")},
     }
-    measures = [measure for name in present(feed, optional) for measure in optional[name]]
-    by_date = rows.select("pitcher", "game_date", F.lit(1).alias("pitches"), *measures)
-    by_label = [
-        rows.where(F.col(label).isNotNull()).select("pitcher", label, F.lit(1).alias("uses"))
-        for label in present(feed, LABEL_DEFAULTS)
-    ]
-    return union_by_name(_add_up(tallies) for tallies in [by_date, *by_label])
+    by_date = {"pitches": F.count("*")}
+    for name in present(rows, optional):
+        by_date |= optional[name]
+    is_by_date = F.grouping("game_date") == 0
+    keys = present(rows, ["game_date", *LABEL_DEFAULTS])
+    return rows.groupingSets([["pitcher", key] for key in keys], "pitcher", *keys).agg(
+        F.count("*").alias("uses"), *(F.when(is_by_date, measure).alias(name) for name, measure in by_date.items())
+    )
+
+
+def _first_hands(rows: DataFrame) -> DataFrame:
+    """Kept apart from the sums, which Spark could otherwise compute only by sorting all their columns too."""
+    order = present(rows, DELIVERY_ORDER)
+    first = top_rows(rows.where(F.col("p_throws").isNotNull()), ["pitcher"], [*order, "p_throws"], 1)
+    return first.select("pitcher", F.struct(*order, "p_throws").alias("first_hand"))
 
 
 def _add_up(tallies: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundwork.functions.names import clean_name
-from moundwork.operators.frames import named, union_by_name
+from moundwork.operators.frames import named, spread, union_by_name
 from moundwork.operators.graphs import connected_components
 from moundwork.operators.joins import look_up
 from moundwork.operators.spellings import one_edit_links
@@ -43,11 +43,11 @@ def identity_groups(*sources: DataFrame) -> DataFrame:
     counted = stints.groupBy("spelling").agg(F.sum("count").alias("row_count"))
     spellings = materialise(counted.withColumn("node", F.monotonically_increasing_id()))
 
-    on_teams = stints.where(F.col("team").isNotNull()).join(spellings, "spelling")
+    on_teams = spread(stints.where(F.col("team").isNotNull())).join(spellings, "spelling")
     links = one_edit_links(on_teams.select("node", "team", F.col("spelling").alias("text")), ["team"])
     members = spellings.join(connected_components(links), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
     most_frequent = F.min_by("spelling", F.struct(-F.col("row_count"), "spelling"))
     groups = members.groupBy("component").agg(*named(canonical=most_frequent, group_size=F.count("*")))
-    return look_up(members, groups, ["component"]).select("spelling", "canonical", "row_count", "group_size")
+    return look_up(members, groups, on=["component"]).select("spelling", "canonical", "row_count", "group_size")

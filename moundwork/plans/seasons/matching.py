@@ -13,53 +13,63 @@ from pyspark.sql import functions as F
 from moundwork.functions.numbers import total
 from moundwork.operators.columns import present
 from moundwork.operators.frames import named, union_by_name
-from moundwork.operators.joins import left_join, look_up
+from moundwork.operators.joins import left_join
 
 
-def with_advanced(basic: DataFrame, advanced: DataFrame) -> DataFrame:
-    """Add the figures that only the advanced source has, matching on name, season and team.
+def with_partners(basic: DataFrame, advanced: DataFrame, seasons: Collection[int]) -> DataFrame:
+    """The basic rows of `seasons` with the figures that only the advanced source has, and those of the season before.
 
-    The team doesn't count if either source lacks that column, or on advanced rows whose `has_team` is false.
+    Rows match on name, season and team. The team doesn't count where a source lacks that column, or on advanced
+    rows whose `has_team` is false.
     """
-    keys = ["name", "season"]
-    if "team" not in basic.columns or "team" not in advanced.columns:
-        return left_join(basic, advanced.drop("team", "has_team"), keys)
-    if "has_team" in advanced.columns:
-        is_teamless = F.col("has_team").eqNullSafe(False)
-        on_every_team = advanced.where(is_teamless).drop("team").join(basic.select(*keys, "team").distinct(), keys)
-        advanced = advanced.where(~is_teamless).unionByName(on_every_team).drop("has_team")
-    return left_join(basic, advanced, [*keys, "team"])
+    keys = present(basic, ["name", "season", "team"])
+    requested = F.col("season").isin(list(seasons))
+    rows = basic.where(requested)
+    return left_join(rows, _keyed_like(advanced.where(requested), rows), _seasons_before(basic, seasons), on=keys)
 
 
-def with_previous_season(rows: DataFrame, basic: DataFrame, seasons: Collection[int]) -> DataFrame:
-    """Add `prev_era`, `prev_whip` and `has_previous` from the basic rows of exactly the season before.
+def _keyed_like(advanced: DataFrame, basic: DataFrame) -> DataFrame:
+    """The advanced rows, with those that know no team repeated for each of the pitcher's teams in `basic`."""
+    if "team" not in basic.columns:
+        return advanced.drop("team", "has_team")
 
-    That season need not be among `seasons`, but the lowest of them is taken to have no past.
-    """
-    keys = present(basic, ["name", "team"])
-    previous = basic.where(F.col("season").isin(previous_seasons(seasons))).select(
-        *keys,
-        *named(season=F.col("season") + 1, has_previous=F.lit(True), prev_era=F.col("era"), prev_whip=F.col("whip")),
-    )
-    return left_join(rows, previous, [*keys, "season"]).fillna({"has_previous": False})
+    def on_every_team(rows: DataFrame) -> DataFrame:
+        return rows.drop("team").join(basic.select("name", "season", "team").distinct(), ["name", "season"])
+
+    if "team" not in advanced.columns:
+        return on_every_team(advanced).drop("has_team")
+    if "has_team" not in advanced.columns:
+        return advanced
+    is_teamless = F.col("has_team").eqNullSafe(False)
+    return advanced.where(~is_teamless).unionByName(on_every_team(advanced.where(is_teamless))).drop("has_team")
+
+
+def _seasons_before(basic: DataFrame, seasons: Collection[int]) -> DataFrame:
+    """`prev_era` and `prev_whip`, under the season that follows theirs."""
+    figures = named(season=F.col("season") + 1, prev_era=F.col("era"), prev_whip=F.col("whip"))
+    earlier = basic.where(F.col("season").isin(previous_seasons(seasons)))
+    return earlier.select(*present(basic, ["name", "team"]), *figures)
 
 
 def previous_seasons(seasons: Collection[int]) -> list[int]:
+    """The season before each one, whether or not that is among them. The lowest is taken to have no past."""
     return [season - 1 for season in seasons if season > min(seasons)]
 
 
 def beside_previous_season(basic: DataFrame, seasons: Collection[int]) -> DataFrame:
-    """ERA and WHIP of the given seasons beside those of the season before."""
+    """ERA and WHIP of the given seasons beside those of exactly the season before."""
     rows = basic.where(F.col("season").isin(list(seasons))).select("season", "name", "team", "era", "whip")
-    return with_previous_season(rows, basic, seasons)
+    previous = _seasons_before(basic, seasons).select(F.lit(True).alias("has_previous"), "*")
+    return left_join(rows, previous, on=["name", "season", "team"]).fillna({"has_previous": False})
 
 
 def matched_by_name(basic: DataFrame, advanced: DataFrame) -> DataFrame:
     """Basic rows with the advanced rows of that name and season on any team, and how many those are."""
-    figures = advanced.select("name", "season", "fip", "xfip", "k_percent", "bb_percent")
-    counts = figures.groupBy("name", "season").agg(F.count("*").alias("match_count"))
-    counted = look_up(figures, counts, ["name", "season"])
-    return with_advanced(basic.select("season", "name", "team", "era", "whip"), counted).fillna({"match_count": 0})
+    keys = ["name", "season"]
+    figures = advanced.select(*keys, "fip", "xfip", "k_percent", "bb_percent")
+    counts = figures.groupBy(*keys).agg(F.count("*").alias("match_count"))
+    rows = basic.select("season", "name", "team", "era", "whip")
+    return left_join(rows, figures, counts, on=keys).fillna({"match_count": 0})
 
 
 def audit_join(basic: DataFrame, advanced: DataFrame) -> DataFrame:

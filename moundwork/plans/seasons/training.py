@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from moundwork.functions.numbers import format_figure, guarded_ratio, is_infinite, per_nine_innings
-from moundwork.operators.columns import fill_with_zero, present, require_columns
-from moundwork.plans.seasons.matching import previous_seasons, with_advanced, with_previous_season
+from moundwork.operators.columns import present, require_columns
+from moundwork.operators.frames import union_by_name
+from moundwork.plans.seasons.matching import previous_seasons, with_partners
 from moundwork.plans.seasons.sources import standard_advanced, standard_basic
 from moundwork.sources.scratch import materialise, temporary_tables
 from moundwork.sources.stored import FileFormat, Layout, Load, StoredTable
@@ -43,16 +44,13 @@ def training_rows(
     require_columns(basic, ["age", "era", "whip"], "basic source")
     no_source = basic.select("name", "season").limit(0)
     advanced = no_source if advanced_source is None else standard_advanced(advanced_source)
-    season = F.col("season")
-    requested = season.isin(list(seasons))
+    rows = with_partners(basic, advanced, seasons)
+    filled = _with_derived_columns(rows).fillna(0).fillna("0")
 
-    joined = with_advanced(basic.where(requested), advanced.where(requested))
-    rows = with_previous_season(joined, basic, seasons).drop("has_previous")
-    filled = fill_with_zero(_with_derived_columns(rows))
-
-    has_advanced = season.isin(_seasons_with_rows(advanced, seasons))
-    has_previous = (season - 1).isin(_seasons_with_rows(basic, previous_seasons(seasons)))
-    known_if = {name: has_advanced for name in joined.columns if name not in basic.columns}
+    basic_seasons, advanced_seasons = _seasons_with_rows(basic, advanced)
+    has_advanced = F.col("season").isin(advanced_seasons)
+    has_previous = (F.col("season") - 1).isin(list(set(basic_seasons) & set(previous_seasons(seasons))))
+    known_if = {name: has_advanced for name in rows.drop(*basic.columns).columns}
     known_if |= {"prev_era": has_previous, "prev_whip": has_previous}
     return filled.withColumns({name: F.when(condition, F.col(name)) for name, condition in known_if.items()})
 
@@ -61,8 +59,9 @@ def rows_per_season(rows: DataFrame) -> DataFrame:
     return rows.groupBy("season").agg(F.count("*").alias("row_count"))
 
 
-def _seasons_with_rows(source: DataFrame, among: Collection[int]) -> list[int]:
-    return source.where(F.col("season").isin(list(among))).agg(F.collect_set("season")).first()[0]
+def _seasons_with_rows(*sources: DataFrame) -> list[list[int]]:
+    seasons = union_by_name(source.select(F.col("season").alias(f"in_{n}")) for n, source in enumerate(sources))
+    return list(seasons.agg(*map(F.collect_set, seasons.columns)).first())
 
 
 def _with_derived_columns(rows: DataFrame) -> DataFrame:
@@ -100,7 +99,6 @@ class TrainingFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, Layout.by_number("season"), file_format=_CSV)
 
-    @temporary_tables()
     def build(
         self,
         basic_source: DataFrame,
@@ -114,18 +112,30 @@ class TrainingFolder:
         by one, and when started again after a stop it skips those that it finished. A run without a name
         replaces them all in one step, or none.
         """
-        rows = materialise(training_rows(basic_source, advanced_source, seasons).sortWithinPartitions("season"))
-        counts = dict(sorted(rows_per_season(rows).collect()))
+        rows = training_rows(basic_source, advanced_source, seasons)
+        counts = self._write_one_by_one(rows, run_name) if run_name else self._write_at_once(rows, seasons)
         for season in sorted(set(seasons) - set(counts)):
             log.warning("Season %d has no basic rows and is left as it is.", season)
-        if run_name and counts:
-            for season in counts:
-                self.table.replace(rows.where(F.col("season") == season), Load(f"{run_name}/{season}"))
-        else:
-            self.table.replace(rows)
         log.info("Rows per season: %s", counts)
         return counts
 
+    def _write_at_once(self, rows: DataFrame, seasons: Collection[int]) -> dict[int, int]:
+        written = Observation()
+        counters = (F.count_if(F.col("season") == season).alias(str(season)) for season in sorted(set(seasons)))
+        self.table.replace(rows.observe(written, *counters))
+        return {int(season): count for season, count in written.get.items() if count}
+
+    @temporary_tables()
+    def _write_one_by_one(self, rows: DataFrame, run_name: str) -> dict[int, int]:
+        rows = materialise(rows.sortWithinPartitions("season"))
+        counts = dict(sorted(rows_per_season(rows).collect()))
+        for season in counts:
+            self.table.replace(rows.where(F.col("season") == season), Load(f"{run_name}/{season}"))
+        if not counts:
+            # This records the columns, so that the folder can be read.
+            self.table.append(rows)
+        return counts
+
     def season_paths(self) -> dict[int, str]:
         """Where each season's current CSV files are."""
         return {int(season): folders[0] for season, folders in sorted(self.table.folders().items())}

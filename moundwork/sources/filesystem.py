@@ -73,12 +73,25 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, f"{path}/_commits")
+        self._version, self._note = 0, None
 
     def latest(self) -> dict | None:
-        names = [name for name in self._folder.names() if name.endswith(".json")]
-        return json.loads(self._folder.read_text(names[-1])) if names else None
+        """Notes are numbered without gaps, so a few probes find the last of however many a stream has written."""
+        version, step = self._version, 1
+        while step:
+            if self._folder.has(self._name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version != self._version:
+            self._version, self._note = version, json.loads(self._folder.read_text(self._name(version)))
+        return self._note
 
     def publish(self, note: dict, after: dict | None) -> None:
         """Add `note` as the successor of `after`; fails if that one has a successor already."""
         version = after["version"] + 1 if after else 1
-        self._folder.create_text(f"{version:010d}.json", json.dumps({**note, "version": version}, indent=1))
+        self._folder.create_text(self._name(version), json.dumps({**note, "version": version}, indent=1))
+
+    @staticmethod
+    def _name(version: int) -> str:
+        return f"{version:010d}.json"

@@ -17,9 +17,10 @@ from moundwork.operators.frames import compute_once, named
 VALID = "valid"
 DATA_SCHEMA = "struct<strikeout_props: map<string, string>, all_pitchers: array<string>>"
 
-# Reading values as variants keeps their JSON types. As strings, 4.5 and "4.5" would look the same.
-_ENVELOPE_SCHEMA = "struct<timestamp: variant, data: variant>"
-_UNTYPED_DATA_SCHEMA = "struct<strikeout_props: map<string, variant>, all_pitchers: array<variant>>"
+# Any JSON value can be cast to a string, so 4.5 and "4.5" would look the same. Only strings can be cast to binary.
+_STRICT_SCHEMA = """
+    struct<timestamp: string, data: struct<strikeout_props: map<string, binary>, all_pitchers: array<binary>>>
+"""
 
 
 def parse_snapshots(files: DataFrame) -> DataFrame:
@@ -31,38 +32,38 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     """
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     kept = [name for name in files.columns if name != "json_text"]
-    # The JSON parser ignores whatever follows the first value. A checksum placed after the text is the
-    # second item of the list only if the text is exactly one value.
-    checksum = F.xxhash64("json_text")
-    listed = F.try_parse_json(F.concat(F.lit("["), "json_text", F.lit(","), checksum.cast("string"), F.lit("]")))
-    is_one_value = F.try_variant_get("_listed", "$[1]", "bigint") == checksum
-    read = compute_once(
-        compute_once(files, _listed=listed),
-        _envelope=F.when(is_one_value, F.try_variant_get("_listed", "$[0]", _ENVELOPE_SCHEMA)),
-        _data=F.try_variant_get("_listed", "$[0].data", DATA_SCHEMA),
-        _untyped=F.try_variant_get("_listed", "$[0].data", _UNTYPED_DATA_SCHEMA),
-    )
-
-    stamp = F.col("_envelope.timestamp")
-    time = parse_iso_time(stamp.try_cast("string"))
-    values = F.concat(F.map_values("_untyped.strikeout_props"), "_untyped.all_pitchers")
+    read = _with_envelope(files)
+    time = parse_iso_time(F.col("_envelope.timestamp"))
+    props, pitchers = F.col("_envelope.data.strikeout_props"), F.col("_envelope.data.all_pitchers")
     status = (
         F.when(F.col("_envelope").isNull(), "bad_json")
-        .when(stamp.isNull() | F.is_variant_null(stamp), "no_timestamp")
+        .when(F.col("_envelope.timestamp").isNull(), "no_timestamp")
         .when(time.isNull(), "bad_timestamp")
-        .when(F.forall(values, lambda value: F.schema_of_variant(value) == "STRING"), VALID)
+        .when(F.forall(F.concat(F.map_values(props), pitchers), lambda text: text.isNotNull()), VALID)
         .otherwise("bad_data")
     )
     content = {
         "snapshot_time": time,
-        "all_pitchers": F.col("_data.all_pitchers"),
-        "props": F.map_entries("_data.strikeout_props").cast("array<struct<pitcher: string, line: string>>"),
+        "all_pitchers": pitchers.cast("array<string>"),
+        "props": F.map_entries(props).cast("array<struct<pitcher: string, line: string>>"),
     }
     return compute_once(read, status=status).select(
         *kept, "status", *(F.when(F.col("status") == VALID, value).alias(name) for name, value in content.items())
     )
 
 
+def _with_envelope(files: DataFrame) -> DataFrame:
+    """Add `_envelope`, null unless `json_text` is exactly one object. Parts of a wrong type are null in it.
+
+    Spark's JSON parser ignores whatever follows the first value. So the text is read as the start of a list that
+    ends with its checksum, which comes second only if the text is exactly one value.
+    """
+    checksum = F.xxhash64("json_text").cast("string")
+    listed = F.try_parse_json(F.concat(F.lit("["), "json_text", F.lit(',{"timestamp":'), checksum, F.lit("}]")))
+    read = compute_once(files, _items=F.try_variant_get(listed, "$", f"array<{_STRICT_SCHEMA}>"))
+    return read.withColumn("_envelope", F.when(F.get("_items", 1)["timestamp"] == checksum, F.get("_items", 0)))
+
+
 def distinct_snapshots(files: DataFrame) -> DataFrame:
     """Every snapshot once, parsed. Rows with the same `snapshot_id` are copies."""
     return parse_snapshots(files).dropDuplicates(["snapshot_id"])

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from moundwork.errors import NoDataError, SetupError
 from moundwork.operators.frames import union_by_name
 from moundwork.sources.filesystem import CommitLog, Folder, WorkFolder
+from moundwork.sources.scratch import materialise, temporary_tables
 
 DEFAULT_BUCKETS = 16
 
@@ -40,11 +41,15 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are divided into parts, the units in which a table is rewritten, and sorted in them."""
+    """How rows are divided into parts, the units in which a table is rewritten, and sorted in them.
+
+    With `few_parts`, each task writes a file for every part, which spares the shuffle that gathers a part's rows.
+    """
 
     name: str
     part: Column
     order: tuple[str, ...] = ()
+    few_parts: bool = False
 
     @classmethod
     def whole(cls) -> Layout:
@@ -52,7 +57,7 @@ class Layout:
 
     @classmethod
     def by_number(cls, column: str) -> Layout:
-        return cls(column, F.col(column).cast("string"))
+        return cls(column, F.col(column).cast("string"), few_parts=True)
 
     @classmethod
     def by_period(cls, column: str, period: str) -> Layout:
@@ -158,16 +163,20 @@ class StoredTable:
         """Make `rows` the whole content of the parts they fall in, and of `parts`, which may end up empty."""
         self._write(rows, load, keep_old_rows=False, cleared=parts)
 
+    @temporary_tables()
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
         """Rewrite the parts that `changes` touch as `combine` of their stored rows and the changes.
 
-        `changes` is evaluated twice, so it should be cheap or materialised.
+        Among themselves the changes must be combined already.
         """
         if self.has_applied(load):
             return
-        touched = self.layout.parts_of(changes) if self.folders() else set()
-        rows = union_by_name([self.read(touched), changes]) if touched else changes
-        self.replace(combine(rows), load, touched)
+        rows, touched = changes, set()
+        if self.folders():
+            changes = materialise(changes)
+            touched = self.layout.parts_of(changes)
+            rows = combine(union_by_name([self.read(touched), changes]))
+        self.replace(rows, load, touched)
 
     def _write(self, rows: DataFrame, load: Load | None, keep_old_rows: bool, cleared: Iterable[str] = ()) -> None:
         if self.has_applied(load):
@@ -203,12 +212,11 @@ class StoredTable:
                 del self._own_writes[folder]
 
     def _write_files(self, rows: DataFrame, folder: Folder) -> set[str]:
-        # Rebalancing gathers a small part in one file and splits a large one over many tasks.
-        arranged = (
-            rows.withColumn("part", self.layout.part)
-            .hint("rebalance", "part")
-            .sortWithinPartitions("part", *self.layout.order)
-        )
+        arranged = rows.withColumn("part", self.layout.part)
+        if not self.layout.few_parts:
+            # Rebalancing gathers a small part in one file and splits a large one over many tasks.
+            arranged = arranged.hint("rebalance", "part")
+        arranged = arranged.sortWithinPartitions("part", *self.layout.order)
         if self._format.encode:
             arranged = self._format.encode(arranged)
         arranged.write.save(folder.path, self._format.name, partitionBy="part", **self._format.options)

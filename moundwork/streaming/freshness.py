@@ -53,7 +53,7 @@ class FreshPeriods(MergingJob):
             *named(period_start=F.min(time), period_end=F.max(time) + F.lit(HOUR), snapshots=F.count("*"))
         )
         # Periods go first: once the snapshots count as seen, the same batch would add nothing.
-        self.periods.merge(spans.drop("hour"), self._join_touching, load)
+        self.periods.merge(self._join_touching(spans), self._join_touching, load)
         self.seen.append(new, load)
 
     @staticmethod

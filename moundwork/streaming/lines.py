@@ -31,7 +31,7 @@ class LatestLines(MergingJob):
         return sightings(parse_snapshots(snapshot_files)).withColumn("first_seen", F.col("snapshot_time"))
 
     def merge(self, batch: DataFrame, load: Load) -> None:
-        self.lines.merge(materialise(self._latest(batch)), self._latest, load)
+        self.lines.merge(self._latest(batch), self._latest, load)
 
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ class NewestPageCache(MergingJob):
                 "last_filled_at": F.when(is_filled, F.col("snapshot_time")),
             }
         )
-        self.caches.merge(materialise(self._newest(snapshots)), self._newest, load)
+        self.caches.merge(self._newest(snapshots), self._newest, load)
 
     @staticmethod
     def _newest(rows: DataFrame) -> DataFrame:
@@ -72,7 +72,9 @@ class ScrapeHealth(MergingJob):
     def merge(self, batch: DataFrame, load: Load) -> None:
         keep = ["page_id", "url", "fetched_at", "html"]
         readable = batch.withColumn("html", F.when(layout.is_fetched(), F.col("html")))
-        checked = layout.page_records(readable, keep, layout.ROW_SELECTORS, lambda row: row["element_no"])
+        checked = layout.page_records(
+            readable, keep, layout.ROW_SELECTORS, lambda row: row["element_no"], reads_attributes=False
+        )
         rank = F.col("selector_rank")
         kind = (
             F.when(F.col("html").isNull(), "failed")

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from moundwork.operators import joins, sequences
+from moundwork.operators import joins, ranks, sequences
 from moundwork.session import build_session
 from moundwork.sources import csv_files
 from tests.support import session_settings
@@ -54,6 +54,7 @@ def as_if_large(spark, monkeypatch):
     """Make small inputs take the paths of large ones: salted, sliced, shuffled and never broadcast."""
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(ranks, "FEW_VALUES", 0)
     monkeypatch.setattr(sequences, "FEWEST_ROWS_PER_SLICE", 1)
     monkeypatch.setattr(sequences, "SLICES_PER_PARTITION", 100)
     monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2000)

@@ -72,7 +72,7 @@ def test_left_join_matches_nulls_and_multiplies_repeats(spark, monkeypatch, rows
     joined = joins.left_join(
         spark.createDataFrame(left, "team string, season int, note string"),
         spark.createDataFrame(right, "team string, season bigint, note string, extra int"),
-        ["team", "season"],
+        on=["team", "season"],
     )
     assert_rows(
         joined, [(*row, extra) for row in left for extra in [r[3] for r in right if r[:2] == row[:2]] or [None]]
@@ -86,8 +86,8 @@ def largest_task(frame) -> int:
 def test_left_join_spreads_a_hot_key_of_either_side_over_tasks(spark):
     skewed = spark.range(9000).select(F.when(F.col("id") < 6000, 0).otherwise(F.col("id")).alias("key"), "id")
     even = spark.range(9000).select(F.col("id").alias("key"), F.lit(1).alias("extra"))
-    assert largest_task(joins.left_join(skewed, even, ["key"])) < 3000
-    assert largest_task(joins.left_join(even, skewed, ["key"])) < 3000
+    assert largest_task(joins.left_join(skewed, even, on=["key"])) < 3000
+    assert largest_task(joins.left_join(even, skewed, on=["key"])) < 3000
 
 
 def test_one_key_at_one_instant_is_spread_over_tasks(spark):
