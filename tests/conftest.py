@@ -3,10 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from moundwork.operators import joins, ranks, sequences
 from moundwork.session import build_session
-from moundwork.sources import csv_files
-from tests.support import session_settings
+from tests.support import large_input_paths
 
 
 @pytest.fixture(scope="session")
@@ -50,14 +48,12 @@ def data_dir(request, data_root) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: salted, sliced, shuffled and never broadcast."""
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(ranks, "FEW_VALUES", 0)
-    monkeypatch.setattr(sequences, "FEWEST_ROWS_PER_SLICE", 1)
-    monkeypatch.setattr(sequences, "SLICES_PER_PARTITION", 100)
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2000)
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+def as_if_large(spark):
+    with large_input_paths(spark):
         yield
+
+
+@pytest.fixture(scope="class")
+def selected_names(request) -> list[str]:
+    """The `name` parameters of those of the class's tests that are to be run."""
+    return sorted({item.callspec.params["name"] for item in request.session.items if item.cls is request.cls})

@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -15,6 +16,8 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from moundwork.operators import joins, ranks, sequences
+from moundwork.sources import csv_files
 from moundwork.sources.filesystem import CommitLog
 
 
@@ -79,6 +82,26 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
             spark.conf.set(name, value)
 
 
+def side_by_side(check: Callable[[str], None], names: Iterable[str]) -> dict[str, Future]:
+    """The finished outcome of each name's check. One query on small tables would leave most cores idle."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+@contextmanager
+def large_input_paths(spark: SparkSession):
+    """Make small inputs take the paths of large ones: salted, sliced, shuffled and never broadcast."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with (
+        patch.multiple(joins, ROWS_PER_SALT=2, BROADCAST_ROWS=0),
+        patch.multiple(ranks, FEW_VALUES=0),
+        patch.multiple(sequences, FEWEST_ROWS_PER_SLICE=1, SLICES_PER_PARTITION=100),
+        patch.multiple(csv_files, LARGE_FILE_BYTES=2000),
+        session_settings(spark, settings),
+    ):
+        yield
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

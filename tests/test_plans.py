@@ -3,6 +3,7 @@
 import re
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from moundwork.catalog import QUERIES
 from moundwork.errors import NoDataError
 from moundwork.plans.pitches.rollup import roll_up
 from moundwork.sources.tables import read_table
+from tests.support import side_by_side
 
 # These fit a forest, or need training files, and say so when there is nothing to work on.
 NEED_DATA = {
@@ -39,45 +41,53 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    plans = []
+def check_plan(frame):
+    plan = plan_of(frame)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
-    def recording(write):
-        def record_and_write(writer, *args, **options):
-            plans.append(plan_of(writer._df))
-            return write(writer, *args, **options)
 
-        return record_and_write
+def checking_plan(write):
+    def check_and_write(writer, *args, **options):
+        check_plan(writer._df)
+        return write(writer, *args, **options)
 
-    for method in ("save", "parquet", "json"):
-        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
-    return plans
+    return check_and_write
 
 
-@pytest.fixture(scope="module")
-def empty_data(small_data, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for path in Path(small_data).glob("*.parquet"):
-        pq.write_table(pq.read_table(path).schema.empty_table(), folder / path.name)
-    return str(folder)
+class TestPlans:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, spark, small_data, selected_names):
+        writes = {method: checking_plan(getattr(DataFrameWriter, method)) for method in ("save", "parquet", "json")}
+        with patch.multiple(DataFrameWriter, **writes):
+            return side_by_side(lambda name: check_plan(QUERIES[name](spark, small_data)), selected_names)
 
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_DATA])
+    def test_no_plan_pairs_all_rows_or_runs_python_row_by_row(self, outcomes, name):
+        outcomes[name].result()
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_DATA])
-def test_no_plan_pairs_all_rows_or_runs_python_row_by_row(spark, small_data, written_plans, name):
-    result = QUERIES[name](spark, small_data)
-    for plan in [*written_plans, plan_of(result)]:
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-        assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, spark, small_data, tmp_path_factory, selected_names):
+        folder = tmp_path_factory.mktemp("empty")
+        for path in Path(small_data).glob("*.parquet"):
+            pq.write_table(pq.read_table(path).schema.empty_table(), folder / path.name)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result_or_a_clear_error(spark, empty_data, name):
-    if name in NEED_DATA:
-        with pytest.raises(NoDataError):
-            QUERIES[name](spark, empty_data)
-    else:
-        assert len(QUERIES[name](spark, empty_data).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+        def check(name):
+            if name in NEED_DATA:
+                with pytest.raises(NoDataError):
+                    QUERIES[name](spark, str(folder))
+            else:
+                assert len(QUERIES[name](spark, str(folder)).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+
+        return side_by_side(check, selected_names)
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_the_result_is_empty_or_a_clear_error(self, outcomes, name):
+        outcomes[name].result()
 
 
 def test_the_rollup_pushes_its_range_down_and_reads_only_what_it_needs(spark, small_data):
