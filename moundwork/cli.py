@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moundwork.catalog import QUERIES
 from moundwork.errors import MoundworkError
 from moundwork.functions.markup import Field
+from moundwork.functions.times import PERIOD_WIDTHS
 from moundwork.plans.boards.display import serve_boards
 from moundwork.plans.boards.history import LineHistory
 from moundwork.plans.boards.refresh import BoardCaches
@@ -27,7 +28,7 @@ from moundwork.session import build_session
 from moundwork.sources.csv_files import CsvFolder
 from moundwork.sources.saved_files import read_page_files, read_snapshot_files
 from moundwork.sources.scratch import materialise
-from moundwork.sources.stored import PERIOD_WIDTHS, Load
+from moundwork.sources.stored import Load
 from moundwork.sources.tables import read_optional_table, read_table, stream_table
 from moundwork.streaming.freshness import FreshPeriods, RequestFreshness
 from moundwork.streaming.lines import LatestLines, LineAlerts
@@ -75,6 +76,7 @@ OPTIONS = {
     "--selectors": dict(nargs="+", required=True, help="row selectors, best first"),
     "--fields": dict(nargs="+", required=True, metavar="NAME=[SELECTOR][@ATTRIBUTE]"),
     "--every": dict(help="keep running at this interval, such as '1 minute'; default: catch up and end"),
+    "--files-per-batch": dict(type=int, help="work off a backlog in batches of this many files; default: all at once"),
 }
 
 _commands: list[tuple[Command, Sequence[str]]] = []
@@ -165,10 +167,10 @@ def merge_pitches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store.read()
 
 
-@_command("--data", "--folder", "--load-name")
+@_command("--data", "--folder", "--load-name", "--period")
 def merge_rollup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add a load of the pitch feed to the stored roll-up."""
-    store = RollupStore(spark, args.folder)
+    store = RollupStore(spark, args.folder, args.period)
     store.merge(read_table(spark, args.data, "pitch_events"), Load(args.load_name))
     return store.profiles()
 
@@ -231,20 +233,22 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report.custom_records(read_table(spark, args.data, args.table), args.selectors, fields)
 
 
-@_command("job", "--data", "--folder", "--every")
+@_command("job", "--data", "--folder", "--every", "--files-per-batch")
 def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job, going on from where it stopped."""
     job_class, tables = STREAM_JOBS[args.job]
     job = job_class(spark, args.folder)
-    job.start(*(stream_table(spark, args.data, table) for table in tables), every=args.every).awaitTermination()
+    streams = [stream_table(spark, args.data, table, args.files_per_batch) for table in tables]
+    job.start(*streams, every=args.every).awaitTermination()
     return job.result()
 
 
-@_command("--data", "--folder", "--model", "--every")
+@_command("--data", "--folder", "--model", "--every", "--files-per-batch")
 def stream_scores(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer typed-in requests as they arrive, going on from where the job stopped."""
     job = RequestScoring(spark, args.folder, args.model)
-    job.start(stream_table(spark, args.data, "score_requests"), every=args.every).awaitTermination()
+    requests = stream_table(spark, args.data, "score_requests", args.files_per_batch)
+    job.start(requests, every=args.every).awaitTermination()
     return job.result()
 
 

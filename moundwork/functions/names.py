@@ -13,8 +13,16 @@ from moundwork.functions.arrays import bind
 
 ID_RANGE = 1_000_000
 
-# Accented letters that sources deliver as the escape text of their UTF-8 bytes, such as \xc3\xa9.
-ESCAPED_LETTERS = "áéíóúñç"
+# Accented letters that sources deliver as the escape text of their UTF-8 bytes, each with its plain letter.
+ESCAPED_LETTERS = {
+    r"\xc3\xa1": "a",
+    r"\xc3\xa9": "e",
+    r"\xc3\xad": "i",
+    r"\xc3\xb3": "o",
+    r"\xc3\xba": "u",
+    r"\xc3\xb1": "n",
+    r"\xc3\xa7": "c",
+}
 
 # Printable ASCII words without backslashes, separated by single spaces.
 _ALREADY_CLEAN = r"\A[!-\[\]-~]++(?: [!-\[\]-~]++)*+\z"
@@ -57,9 +65,8 @@ def clean_name(name: Column | str) -> Column:
     """A name without escape text, accents, other non-ASCII characters or odd spacing; '' for null."""
     text = F.coalesce((F.col(name) if isinstance(name, str) else name).cast("string"), F.lit(""))
     unescaped = text
-    for letter in ESCAPED_LETTERS:
-        escape = "".join(f"\\x{byte:02x}" for byte in letter.encode())
-        unescaped = F.replace(unescaped, F.lit(escape), F.lit(_ascii_form(letter)))
+    for escape, letter in ESCAPED_LETTERS.items():
+        unescaped = F.replace(unescaped, F.lit(escape), F.lit(letter))
     cleaned = F.trim(F.regexp_replace(to_ascii(unescaped), _ASCII_WHITE_SPACE, " "))
     return F.when(text.rlike(_ALREADY_CLEAN), text).otherwise(cleaned)
 

@@ -36,10 +36,13 @@ def parse_number(text: Column) -> Column:
 
 def parse_figure(text: Column, figure_type: str) -> Column:
     """A figure from a statistics file as 'double', where inf and -inf count, or 'int', where 5.0 is 5."""
-    number = parse_number(text)
-    if figure_type == "int":
-        return F.when(number % 1 == 0, text.try_cast("double").try_cast("int"))
-    return F.when(text == "inf", math.inf).when(text == "-inf", -math.inf).otherwise(number)
+    figure = F.when(text == "inf", math.inf).when(text == "-inf", -math.inf).otherwise(parse_number(text))
+    return whole_number(figure) if figure_type == "int" else figure
+
+
+def whole_number(value: Column) -> Column:
+    """A double as an int; null if it has a fraction or doesn't fit."""
+    return F.when(value % 1 == 0, value).try_cast("int")
 
 
 def format_figure(value: Column) -> Column:

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SMALL_SPLIT_BYTES = 2 * 1024**2
+
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
@@ -19,14 +21,14 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores.
+    """Give every core a share of an input that is too small for Spark to split that finely.
 
     Well-compressed text can hide much parsing work in one small file. Larger inputs are left alone.
     """
-    if frame.isStreaming:
-        return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+    # Asking for the number of partitions instead would run the frame's shuffles.
+    estimated_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return frame.repartition(cores) if estimated_bytes < cores * _SMALL_SPLIT_BYTES else frame
 
 
 def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:

@@ -49,15 +49,17 @@ def _salted_left_join(sides: Mapping[str, DataFrame], keys: Sequence[str], may_b
         sides = {side: _with_salts(rows, side, salted, hot, keys) for side, rows in sides.items()}
 
     salts = [f"_{side}_salt" for side in salted]
-    salt_counts = [f"_{side}_salts" for side in may_be_hot]
+    salted_keys = [*keys, *salts]
     joined = sides.pop("left")
     for side, right in sides.items():
-        joined = _null_safe_left_join(joined, right.withColumn("_found", F.lit(True)), [*keys, *salts])
         if side in salted:
+            # Copies compress so well that Spark may take this side for small, and a broadcast would undo the split.
+            joined = _null_safe_left_join(joined, right.withColumn("_found", F.lit(True)).hint("merge"), salted_keys)
             # A row that was copied for this side has partners in it for sure, so a copy that found none is surplus.
-            joined = joined.where((F.col(f"_{side}_salts") == 1) | F.col("_found"))
-        joined = joined.drop("_found")
-    return joined.drop(*salts, *salt_counts)
+            joined = joined.where((F.col(f"_{side}_salts") == 1) | F.col("_found")).drop("_found")
+        else:
+            joined = _null_safe_left_join(joined, right, salted_keys)
+    return joined.drop(*salts, *(f"_{side}_salts" for side in may_be_hot))
 
 
 def _null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

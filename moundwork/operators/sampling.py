@@ -12,9 +12,8 @@ from moundwork.operators.frames import shuffle_partitions
 
 _BITS_PER_PASS = 12
 _COPIES_PER_CHUNK = 1_000
-_ROWS_PER_PARTITION = 250_000
-_FEWEST_ROWS_PER_PARTITION = 4_000
-_SMALL_INPUT_PARTITIONS = 8
+_ROWS_FOR_ONE_PARTITION = 1_500
+_MOST_ROWS_PER_PARTITION = 250_000
 
 
 def with_lots(frame: DataFrame, seed: int) -> DataFrame:
@@ -72,11 +71,8 @@ def draw(frame: DataFrame, count: int, seed: int) -> DataFrame:
 def in_fixed_order(frame: DataFrame, key: str, row_count: int) -> DataFrame:
     """Arrange rows by a unique key in a way that is the same on every cluster.
 
-    Spark ML seeds its sampling per partition, so a fit is repeatable only if the partitions are.
+    Spark ML seeds its sampling per partition, so a fit is repeatable only if the partitions are. Every partition
+    also sends a full set of statistics per pass, so their number grows slowly until they are of full size.
     """
-    partitions = max(
-        math.ceil(row_count / _ROWS_PER_PARTITION),
-        min(_SMALL_INPUT_PARTITIONS, math.ceil(row_count / _FEWEST_ROWS_PER_PARTITION)),
-        1,
-    )
+    partitions = math.ceil(max(row_count / _MOST_ROWS_PER_PARTITION, math.sqrt(row_count / _ROWS_FOR_ONE_PARTITION), 1))
     return frame.repartition(partitions, key).sortWithinPartitions(key)

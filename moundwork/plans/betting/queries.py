@@ -7,14 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moundwork.functions.names import clean_name
 from moundwork.plans.betting import outlook, over_model, review, settlement
+from moundwork.plans.boards.lines import daily_movement
 from moundwork.plans.model.training import train
 from moundwork.plans.pages.quotes import closing_quotes, main_quotes
 from moundwork.plans.pitches.games import game_lines
 from moundwork.plans.seasons.queries import pitcher_season_totals
 from moundwork.plans.seasons.sources import basic_figures
 from moundwork.sources.scratch import materialise
-from moundwork.sources.snapshots import parse_snapshots
+from moundwork.sources.snapshots import parse_snapshots, valid_snapshots
 from moundwork.sources.tables import read_table, read_tables
 
 
@@ -51,6 +53,13 @@ def model_pick_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.pick_results(_settled(spark, data_dir, picks))
 
 
+def line_move_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the lines that moved during the day came closer to the strikeouts thrown."""
+    movements = daily_movement(valid_snapshots(read_table(spark, data_dir, "prop_snapshots")))
+    lines = materialise(movements.withColumn("name", clean_name("pitcher")))
+    return review.move_results(_settled(spark, data_dir, lines))
+
+
 def closing_odds_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probabilities in the boards' closing odds against how often the over came."""
     quotes = closing_quotes(main_quotes(read_table(spark, data_dir, "prop_pages")))

@@ -1,10 +1,11 @@
-"""Looking back on settled lines: whether the model's picks won, and whether the bookmakers' odds were right."""
+"""Looking back on settled lines: whether the model's picks won, and whether the bookmakers' moves and odds were right."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moundwork.functions.numbers import compare
 from moundwork.functions.odds import implied_probability
 from moundwork.operators.frames import named
 
@@ -36,6 +37,21 @@ def pick_results(settled_picks: DataFrame) -> DataFrame:
     )
 
 
+def move_results(settled_movements: DataFrame) -> DataFrame:
+    """Whether lines that went 'up' or 'down' during the day, or ended 'level', closed nearer to what was thrown.
+
+    The input is the output of `lines.daily_movement` after `settlement.settle`. The over rates leave out pushes.
+    """
+    thrown = F.col("strikeouts")
+    direction = compare(F.col("closing_line"), F.col("opening_line"), "up", "down", "level")
+    measures = {"lines": F.count("*")}
+    for moment in ("opening", "closing"):
+        line = F.col(f"{moment}_line")
+        measures[f"{moment}_mae"] = F.avg(F.abs(thrown - line))
+        measures[f"{moment}_over_rate"] = F.try_divide(F.count_if(thrown > line), F.count_if(thrown != line))
+    return settled_movements.where(thrown.isNotNull()).groupBy(direction.alias("direction")).agg(*named(**measures))
+
+
 def odds_calibration(settled_quotes: DataFrame) -> DataFrame:
     """Per band of fair over probability: how often the over came, and the mean profit on a unit bet on each side.
 

@@ -115,5 +115,7 @@ def _newest_pages(pages: DataFrame, except_boards: DataFrame) -> DataFrame:
     """The pages are chosen by their keys alone, so that the HTML of all the others is never sorted."""
     keys = pages.select("board_id", "fetched_at", "page_id")
     newest = top_rows(keys, ["board_id"], [F.desc("fetched_at"), F.desc("page_id")], 1)
-    wanted = materialise(newest.join(except_boards, "board_id", "left_anti").select("page_id"))
-    return pages.join(broadcast_if_small(wanted, wanted.count()), "page_id", "left_semi")
+    wanted = materialise(newest.join(except_boards, "board_id", "left_anti").select("page_id", "fetched_at"))
+    count, earliest = wanted.agg(F.count("*"), F.min("fetched_at")).first()
+    recent = pages.where(F.col("fetched_at") >= local_time(earliest or datetime.max))
+    return recent.join(broadcast_if_small(wanted.select("page_id"), count), "page_id", "left_semi")

@@ -96,6 +96,11 @@ def score_inputs_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.resolve_inputs(read_table(spark, data_dir, "score_requests").drop("submitted_at"), means)
 
 
+def score_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the typed-in figures that are unusable or beyond what the model has seen."""
+    return scoring.input_drift(read_table(spark, data_dir, "score_requests"), model_samples(spark, data_dir))
+
+
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction for every typed-in request, from a model trained and saved beforehand."""
     model = training.train(_season_rows(spark, data_dir), model_path=scratch_path(spark, "model")).model

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from moundwork.functions.numbers import finite_or_null, parse_number
 from moundwork.functions.text import strip
+from moundwork.functions.times import period_of
+from moundwork.operators.frames import named
 from moundwork.plans.model.forest import StrikeoutModel
 from moundwork.plans.model.samples import available_features
 
@@ -36,6 +38,36 @@ def resolve_inputs(requests: DataFrame, means: Mapping[str, float | None]) -> Da
     return requests.withColumns({**values, **sources})
 
 
+def input_drift(requests: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per month and feature, how many requests had no usable figure, or one outside the range of the samples.
+
+    A forest gives such a figure the prediction of the range's end, so these are the answers not to be trusted.
+    """
+    features = available_features(samples)
+    summaries = (F.struct(*named(mean=F.avg(name), low=F.min(name), high=F.max(name))) for name in features)
+    known = dict(zip(features, samples.agg(*summaries).first()))
+    inputs = resolve_inputs(requests, {name: known[name].mean for name in features})
+
+    def described(name: str) -> Column:
+        given = F.when(F.col(f"{name}_source") == GIVEN, F.col(name))
+        outside = named(is_below=given < known[name].low, is_above=given > known[name].high)
+        return F.struct(*named(feature=F.lit(name), is_defaulted=given.isNull()), *outside)
+
+    period = period_of(F.col("submitted_at"), "month").alias("period")
+    return (
+        inputs.select(period, F.inline(F.array(*map(described, features))))
+        .groupBy("period", "feature")
+        .agg(
+            *named(
+                requests=F.count("*"),
+                defaulted=F.count_if("is_defaulted"),
+                below_range=F.count_if("is_below"),
+                above_range=F.count_if("is_above"),
+            )
+        )
+    )
+
+
 def score(requests: DataFrame, model: StrikeoutModel) -> DataFrame:
     """The requests, batch or stream, with resolved inputs, the number of `defaulted_fields` and the prediction."""
     defaulted = sum((F.col(f"{feature}_source") != GIVEN).cast("int") for feature in model.features)

@@ -7,8 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moundwork.functions.times import PERIOD_WIDTHS
 from moundwork.operators.columns import nans_to_null
-from moundwork.sources.stored import PERIOD_WIDTHS, Layout, Load, StoredTable
+from moundwork.operators.frames import named
+from moundwork.sources.stored import Layout, Load, StoredTable
 
 PITCH_KEY = ("game_id", "at_bat_number", "pitch_number")
 
@@ -19,15 +21,9 @@ def current_pitches(feed: DataFrame) -> DataFrame:
     Spark drops the aggregates of columns that aren't used later, and needs no sort if those that remain
     are numbers or flags; see `with_flags`.
     """
-    return _latest_versions(nans_to_null(feed).withColumn("first_loaded_at", F.col("loaded_at")))
-
-
-def _latest_versions(rows: DataFrame) -> DataFrame:
     # Rows of one pitch that were loaded at the same time are copies, so every column picks the same row.
-    values = [name for name in rows.columns if name not in (*PITCH_KEY, "first_loaded_at")]
-    return rows.groupBy(*PITCH_KEY).agg(
-        *(F.max_by(name, "loaded_at").alias(name) for name in values), F.min("first_loaded_at").alias("first_loaded_at")
-    )
+    latest = (F.max_by(name, "loaded_at").alias(name) for name in feed.drop(*PITCH_KEY).columns)
+    return nans_to_null(feed).groupBy(*PITCH_KEY).agg(*latest, F.min("loaded_at").alias("first_loaded_at"))
 
 
 def with_flags(feed: DataFrame) -> DataFrame:
@@ -60,7 +56,10 @@ class PitchStore:
         touched = self._periods_touched_by(feed)
         if touched:
             rows = self.table.read(touched).unionByName(rows, allowMissingColumns=True)
-        self.table.replace(_latest_versions(rows), load, touched)
+        # All columns are kept, so here it is cheaper to pick the row as a whole.
+        latest = F.max_by(F.struct(*rows.drop(*PITCH_KEY, "first_loaded_at").columns), "loaded_at")
+        merged = rows.groupBy(*PITCH_KEY).agg(*named(latest=latest, first_loaded_at=F.min("first_loaded_at")))
+        self.table.replace(merged.select(*PITCH_KEY, "latest.*", "first_loaded_at"), load, touched)
 
     def _periods_touched_by(self, feed: DataFrame) -> set[str]:
         """The load's own periods, and those that hold its games now, since a correction may change a date."""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.functions.numbers import is_finite, total
+from moundwork.functions.times import period_of
 from moundwork.operators.frames import named
-from moundwork.sources.stored import period_of
+from moundwork.plans.pitches.feed import PITCH_KEY
 
 SPEED_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
@@ -46,6 +47,32 @@ def distinct_counts(feed: DataFrame) -> DataFrame:
     return periods.select(period.alias("period"), "row_count", *named(**estimates))
 
 
+def delivery_health(feed: DataFrame, late_days: int = 2) -> DataFrame:
+    """Per month of the pitches' current game date, how reliably the feed delivered them.
+
+    A pitch is late if it first came more than `late_days` after the game, and corrected if it was loaded at several
+    times. `days_to_settle` is the longest wait for a pitch's final version: how far back a load may change totals.
+    """
+    first, last = F.col("first_loaded_at"), F.col("loaded_at")
+    pitches = feed.groupBy(*PITCH_KEY).agg(
+        *named(
+            game_date=F.max_by("game_date", "loaded_at"),
+            deliveries=F.count("*"),
+            first_loaded_at=F.min("loaded_at"),
+            loaded_at=F.max("loaded_at"),
+        )
+    )
+    return pitches.groupBy(period_of(F.col("game_date"), "month").alias("period")).agg(
+        *named(
+            pitches=F.count("*"),
+            surplus_rows=F.sum("deliveries") - F.count("*"),
+            corrected_pitches=F.count_if(last > first),
+            late_pitches=F.count_if(F.datediff(first.cast("date"), "game_date") > late_days),
+            days_to_settle=F.max(F.datediff(last.cast("date"), "game_date")),
+        )
+    )
+
+
 def dominant_pitchers(feed: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The ids with more than `min_share` of a month's rows.
 

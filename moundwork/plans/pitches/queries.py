@@ -24,7 +24,7 @@ def pitcher_pitch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pitch_rollup_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per pitcher, kept up to date over three loads of the feed."""
-    store = rollup.RollupStore(spark, scratch_path(spark, "rollup"))
+    store = rollup.RollupStore(spark, scratch_path(spark, "rollup"), period="year")
     for load, rows in loads_between(_feed(spark, data_dir), "loaded_at", datetime(2025, 1, 1), datetime(2025, 7, 3)):
         store.merge(rows, load)
     return store.profiles()
@@ -75,6 +75,11 @@ def heavy_pitchers(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.dominant_pitchers(_feed(spark, data_dir))
 
 
+def feed_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many pitches came late, came again or were corrected."""
+    return monitoring.delivery_health(_feed(spark, data_dir))
+
+
 def similar_pitchers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pitcher's five closest peers by speed and spin."""
     return styles.closest_peers(pitcher_pitch_rollup(spark, data_dir))

@@ -33,10 +33,15 @@ def roll_up(feed: DataFrame, start: date, end: date) -> DataFrame:
 
 
 class RollupStore:
-    """The tallies of all loads so far, divided into buckets of pitchers."""
+    """The tallies of all loads so far.
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.table = StoredTable(spark, path, Layout.by_hash("pitcher", buckets=buckets))
+    A load rewrites the tallies by date of its own days, months or years only. The other tallies don't grow with
+    time, and are divided into buckets of pitchers.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, period: str = "day", buckets: int = DEFAULT_BUCKETS):
+        layout = Layout.by_period("game_date", period).otherwise(Layout.by_hash("pitcher", buckets=buckets))
+        self.table = StoredTable(spark, path, layout)
 
     def merge(self, feed: DataFrame, load: Load) -> None:
         """Add one load without reading the earlier ones. A load that was applied before is skipped."""

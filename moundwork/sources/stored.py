@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moundwork.errors import NoDataError, SetupError
+from moundwork.functions.times import period_of
 from moundwork.operators.frames import union_by_name
 from moundwork.sources.filesystem import CommitLog, Folder, WorkFolder
 from moundwork.sources.scratch import materialise, temporary_tables
@@ -28,9 +29,6 @@ DEFAULT_BUCKETS = 16
 # How long files stay after they were replaced, for readers that started before.
 GRACE_SECONDS = 6 * 3600
 
-# How much of 'YYYY-MM-DD' names a period.
-PERIOD_WIDTHS = {"year": 4, "month": 7, "day": 10}
-
 
 class Load(NamedTuple):
     """One delivery of input: a name, and a rising number where several deliveries share the name."""
@@ -68,16 +66,15 @@ class Layout:
         part = F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("string")
         return cls(f"{buckets} buckets of {', '.join(columns)}", part, columns)
 
+    def otherwise(self, other: Layout) -> Layout:
+        """This layout, with the rows whose column is null divided by the other."""
+        return Layout(f"{self.name}, else {other.name}", F.coalesce(self.part, other.part), self.order + other.order)
+
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that `rows` fall in; there are no more of them than buckets or calendar periods."""
         return {row.part for row in rows.select(self.part.alias("part")).distinct().collect()}
 
 
-def period_of(time: Column, period: str) -> Column:
-    """The year, month or day of a date or time, as the start of 'YYYY-MM-DD'."""
-    return F.substring(time.cast("date").cast("string"), 1, PERIOD_WIDTHS[period])
-
-
 @dataclass(frozen=True)
 class FileFormat:
     """A Spark file format, its options, and a step that prepares rows for it."""

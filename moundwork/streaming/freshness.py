@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moundwork.functions.times import HOUR, hour_start
@@ -10,7 +10,7 @@ from moundwork.operators.frames import named, union_by_name
 from moundwork.plans.boards.traffic import REQUEST_COLUMNS, board_views, fresh_snapshot_counts
 from moundwork.sources.scratch import materialise
 from moundwork.sources.snapshots import VALID, parse_snapshots
-from moundwork.sources.stored import DEFAULT_BUCKETS, Layout, Load, StoredTable
+from moundwork.sources.stored import Layout, Load, StoredTable
 from moundwork.streaming.job import MergingJob
 
 _TIME_COLUMNS = ("snapshot_id", "board_id", "snapshot_time")
@@ -33,14 +33,18 @@ class _SeenSnapshots(StoredTable):
 
 
 class FreshPeriods(MergingJob):
-    """Each board's unbroken periods of fresh data. A late snapshot may join two periods into one."""
+    """Each board's unbroken periods of fresh data. A late snapshot may join two periods into one.
+
+    Snapshots of one clock hour always share a period. So the job keeps one span per board and hour, of which a
+    batch rewrites only those of its own days, and the periods are the spans that touch.
+    """
 
     SCHEMA = "board_id bigint, period_start timestamp_ntz, period_end timestamp_ntz, snapshots bigint"
 
-    def __init__(self, spark: SparkSession, folder: str, period: str = "day", buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
         super().__init__(spark, folder)
         self.seen = _SeenSnapshots(spark, f"{folder}/snapshots", period)
-        self.periods = StoredTable(spark, f"{folder}/periods", Layout.by_hash("board_id", buckets=buckets), self.SCHEMA)
+        self.spans = StoredTable(spark, f"{folder}/spans", Layout.by_period("period_start", period), self.SCHEMA)
 
     def prepare(self, snapshot_files: DataFrame) -> DataFrame:
         return _snapshot_times(snapshot_files)
@@ -48,31 +52,24 @@ class FreshPeriods(MergingJob):
     def merge(self, batch: DataFrame, load: Load) -> None:
         new = self.seen.unseen(materialise(batch.distinct()))
         time = F.col("snapshot_time")
-        # Snapshots of one clock hour always share a period, so a board never has more spans than hours.
-        spans = new.groupBy("board_id", hour_start(time).alias("hour")).agg(
-            *named(period_start=F.min(time), period_end=F.max(time) + F.lit(HOUR), snapshots=F.count("*"))
-        )
-        # Periods go first: once the snapshots count as seen, the same batch would add nothing.
-        self.periods.merge(self._join_touching(spans), self._join_touching, load)
+        span = named(period_start=time, period_end=time + F.lit(HOUR), snapshots=F.lit(1))
+        # Spans go first: once the snapshots count as seen, the same batch would add nothing.
+        self.spans.merge(self._by_hour(new.select("board_id", *span)), self._by_hour, load)
         self.seen.append(new, load)
 
-    @staticmethod
-    def _join_touching(spans: DataFrame) -> DataFrame:
+    def result(self) -> DataFrame:
         in_order = Window.partitionBy("board_id").orderBy("period_start")
-        reach = F.max("period_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            spans.withColumn("period_no", F.count_if(F.col("period_start") > reach).over(in_order))
-            .groupBy("board_id", "period_no")
-            .agg(
-                F.min("period_start").alias("period_start"),
-                F.max("period_end").alias("period_end"),
-                F.sum("snapshots").alias("snapshots"),
-            )
-            .drop("period_no")
-        )
+        follows_gap = F.col("period_start") > F.lag("period_end").over(in_order)
+        return self._join_spans(self.spans.read(), F.count_if(follows_gap).over(in_order))
 
-    def result(self) -> DataFrame:
-        return self.periods.read()
+    @classmethod
+    def _by_hour(cls, spans: DataFrame) -> DataFrame:
+        return cls._join_spans(spans, hour_start(F.col("period_start")))
+
+    @staticmethod
+    def _join_spans(spans: DataFrame, group: Column) -> DataFrame:
+        joined = named(period_start=F.min("period_start"), period_end=F.max("period_end"), snapshots=F.sum("snapshots"))
+        return spans.withColumn("group", group).groupBy("board_id", "group").agg(*joined).drop("group")
 
 
 class RequestFreshness(MergingJob):

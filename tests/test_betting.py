@@ -87,6 +87,15 @@ def test_pick_results_cover_only_settled_lines(spark, medium_data):
         assert sum(row.wins for row in rows if row.pick == side) <= settled[side]
 
 
+def test_a_move_is_judged_by_both_its_lines(spark):
+    rows = [(4.5, 5.0, 5), (4.5, 6.5, 7), (5.5, 5.5, 2), (6.0, 5.0, 5), (3.5, 2.5, None)]
+    settled = spark.createDataFrame(rows, "opening_line double, closing_line double, strikeouts bigint")
+    assert_rows(
+        review.move_results(settled),
+        [("up", 2, 1.5, 1.0, 0.25, 1.0), ("level", 1, 3.5, 0.0, 3.5, 0.0), ("down", 1, 1.0, 0.0, 0.0, None)],
+    )
+
+
 def test_closing_odds_calibration(spark, medium_data):
     sql = f"""SELECT name, game_date, arg_min(strikeouts, game_id) FROM ({statement('pitcher_game_log')})
         WHERE name IN (SELECT name FROM ({statement('register_names')}) GROUP BY name HAVING count(*) = 1)

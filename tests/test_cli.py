@@ -33,7 +33,7 @@ def run(spark, small_data, tmp_path_factory):
         ("scrape-report --data {data} --folder {out}", "betting_options"),
         ("profile-pages --data {data} --folder {out} --names Ulv Drath", "name_elements"),
         ("extract --data {data} --selectors 'nav li' p --fields text= link=a@href", "link"),
-        ("stream request-freshness --data {data} --folder {out}", "fresh_snapshots"),
+        ("stream request-freshness --data {data} --folder {out} --files-per-batch 1", "fresh_snapshots"),
     ],
 )
 def test_command(run, tmp_path, line, column):

@@ -13,7 +13,7 @@ from moundwork.sources.csv_files import CsvFolder
 from moundwork.sources.tables import read_table
 from moundwork.statements import statement
 from moundwork.streaming.queries import stream_score_requests
-from tests.builders import basic
+from tests.builders import NOON, basic
 from tests.support import assert_rows, plain_name, run_sql, session_settings
 
 SMALL_FOREST = Settings(trees=10, max_depth=5)
@@ -196,6 +196,13 @@ def test_a_saved_model_keeps_its_features_and_means(spark, tmp_path):
     assert_rows(answers.where("whip <> 1.5").select("whip", "predicted"), [(2.0, 5.0), (0.0, 0.0)])
 
 
+def test_only_given_figures_can_lie_outside_the_training_range(spark):
+    known = spark.createDataFrame([(20.0,), (40.0,)], "age double")
+    typed = [(NOON, age) for age in ("20", "40", "19.5", "41", "4e9", None, "", "old")]
+    requests = spark.createDataFrame(typed, "submitted_at timestamp_ntz, age string")
+    assert_rows(scoring.input_drift(requests, known), [("2025-07", "age", 8, 3, 1, 2)])
+
+
 def test_seasons_to_predictions(spark, medium_data):
     sql = f"""SELECT season, name, team, age, if(isinf(era), median(era) FILTER (isfinite(era)) OVER (), era),
             if(isinf(whip), median(whip) FILTER (isfinite(whip)) OVER (), whip), strikeouts / games

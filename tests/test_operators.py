@@ -10,7 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from moundwork.errors import MissingColumnsError
-from moundwork.operators import columns, effects, graphs, joins, neighbours, ranks, sampling, sequences, spellings
+from moundwork.operators import (
+    columns,
+    effects,
+    frames,
+    graphs,
+    joins,
+    neighbours,
+    ranks,
+    sampling,
+    sequences,
+    spellings,
+)
 from moundwork.operators.columns import SourceColumn
 from tests.builders import at
 from tests.support import assert_rows
@@ -79,6 +90,27 @@ def test_left_join_matches_nulls_and_multiplies_repeats(spark, monkeypatch, rows
     )
 
 
+def test_left_join_with_two_frames_that_are_hot_in_different_keys_and_in_one(spark):
+    rng = random.Random(11)
+    left = [(key, n) for n, key in enumerate(rng.choices([1, 1, 1, 2, 3, 4, None], k=60))]
+    first = [(key, n) for n, key in enumerate([1] * 9 + [2] * 7 + [3, 5])]
+    second = [(key, n) for n, key in enumerate([1] * 6 + [None] * 8 + [2])]
+    sides = (spark.createDataFrame(rows, f"key int, {name} int") for name, rows in zip("abc", (left, first, second)))
+
+    def partners(rows, key):
+        return [value for other, value in rows if other == key] or [None]
+
+    expected = [(key, a, b, c) for key, a in left for b in partners(first, key) for c in partners(second, key)]
+    assert_rows(joins.left_join(*sides, on=["key"]), expected)
+
+
+def test_only_small_inputs_are_spread_and_deciding_runs_nothing(spark):
+    large = spark.range(10**12).groupBy(F.raise_error(F.lit("evaluated")).cast("long"), "id").count()
+    assert frames.spread(large) is large
+    cores = spark.sparkContext.defaultParallelism
+    assert largest_task(frames.spread(spark.range(10 * cores, numPartitions=1))) == 10
+
+
 def largest_task(frame) -> int:
     return max(Counter(row.task for row in frame.withColumn("task", F.spark_partition_id()).collect()).values())
 
@@ -97,6 +129,14 @@ def test_one_key_at_one_instant_is_spread_over_tasks(spark):
     assert largest_task(counted) < 3000
 
 
+def test_keys_with_equal_hashes_keep_their_own_running_totals(spark):
+    is_even = F.col("id") % 2 == 0
+    rows = spark.range(600).withColumns({"a": F.when(is_even, 1), "b": F.when(~is_even, 1)})
+    assert rows.select(F.xxhash64("a", "b")).distinct().count() == 1
+    counted = sequences.over_earlier_rows(rows, ["a", "b"], ["id"], before=sequences.Running(F.sum, F.lit(1)))
+    assert_rows(counted.select("id", "before"), [(n, n // 2 or None) for n in range(600)])
+
+
 def test_over_earlier_rows(spark):
     rng = random.Random(2)
     rows = [
@@ -158,7 +198,9 @@ def test_connected_components_of_a_chain_a_hub_and_scattered_links(spark):
     )
 
 
-def test_exact_medians(spark):
+@pytest.mark.parametrize("few_values", [0, 1500, ranks.FEW_VALUES])
+def test_exact_medians(spark, monkeypatch, few_values):
+    monkeypatch.setattr(ranks, "FEW_VALUES", few_values)
     rng = random.Random(6)
     rows = [
         (rng.random(), rng.choice([1.0, 1.0, rng.random() * 3]), rng.random() if n else None, None) for n in range(1000)

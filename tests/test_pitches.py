@@ -1,6 +1,6 @@
 import math
 from bisect import bisect_left, bisect_right
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -68,6 +68,21 @@ def test_incremental_rollup_goes_on_after_a_stop(spark, small_data, tmp_path):
     assert_rows(rollup.RollupStore(spark, str(tmp_path)).profiles(), rollup.roll_up(feed, date.min, date.max))
 
 
+def test_a_load_leaves_the_tallies_of_other_days_alone(spark, tmp_path):
+    store = rollup.RollupStore(spark, str(tmp_path))
+    store.merge(pitches(spark, {"game_date": JUNE_2, "zone": 4, "p_throws": "R"}), Load("on time"))
+    before = store.table.folders()["2025-06-02"]
+    store.merge(pitches(spark, {"zone": 9, "p_throws": "L"}, {"zone": 9}), Load("late"))
+    assert store.table.folders()["2025-06-02"] == before
+    assert_rows(store.profiles().select("total_pitches", "games_pitched", "top_zone", "p_throws"), [(3, 2, 9, "L")])
+
+
+def test_delivery_health_tells_repeats_corrections_and_late_games_apart(spark):
+    on_time, next_day = {"loaded_at": datetime(2025, 6, 3, 23)}, {"loaded_at": datetime(2025, 6, 4)}
+    feed = pitches(spark, on_time, on_time, next_day).union(pitches(spark, on_time, {"loaded_at": NOON}))
+    assert_rows(monitoring.delivery_health(feed), [("2025-06", 3, 2, 1, 1, 30)])
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
 def test_a_correction_replaces_the_whole_row_even_on_another_day(spark, tmp_path, order):
     first = pitches(spark, {"release_speed": 99.0}, {"game_id": 2, "game_date": JUNE_2})

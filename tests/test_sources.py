@@ -101,6 +101,15 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     assert log.latest()["writer"] == "first"
 
 
+def test_old_and_new_readers_find_the_latest_of_many_commits(spark, tmp_path):
+    writer, reader = CommitLog(spark, str(tmp_path)), CommitLog(spark, str(tmp_path))
+    for number in range(1, 41):
+        writer.publish({"number": number}, after=writer.latest())
+        assert CommitLog(spark, str(tmp_path)).latest()["number"] == number
+        if number % 13 == 0:
+            assert reader.latest()["number"] == number
+
+
 def test_fields_are_split_as_the_csv_module_wrote_them(spark):
     rng = random.Random(1)
     records = [
