@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from moundwork.catalog import QUERIES
@@ -271,11 +272,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("moundwork").setLevel(logging.INFO)
     try:
         result = args.run(build_session(), args)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(truncate=False)
     except MoundworkError as error:
         print(f"moundwork: {error}", file=sys.stderr)
         return 1
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        path = error.getMessageParameters()["outputPath"]
+        print(f"moundwork: {path} exists already; name a new folder.", file=sys.stderr)
+        return 1
     return 0

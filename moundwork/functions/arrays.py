@@ -49,7 +49,11 @@ def look_up_each(wanted: Column, keys: Column, values: Column) -> Column:
 
 
 def _positions_by_sorting(wanted: Column, keys: Column) -> Column:
-    """Each wanted key's first position, from 0, in `keys` followed by `wanted`, in O(n log n)."""
+    """Each wanted key's first position, from 0, in `keys` followed by `wanted`, in O(n log n).
+
+    All keys are numbered and sorted, so that equal ones form a run with the lowest number first. Every member of a
+    run is paired with that number, and sorting the pairs brings them back into the original order.
+    """
     numbered = F.transform(F.concat(keys, wanted), lambda key, at: F.struct(key.alias("key"), at.alias("at")))
 
     def first_positions(ordered: Column) -> Column:

@@ -20,7 +20,8 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def props_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pitchers and lines of every page, after storing them as the boards' caches."""
-    return BoardCaches(spark, scratch_path(spark, "caches")).refresh(read_table(spark, data_dir, "prop_pages"))
+    caches = BoardCaches(spark, scratch_path(spark, "caches"), period="year")
+    return caches.refresh(read_table(spark, data_dir, "prop_pages"))
 
 
 def pitcher_board(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,9 +62,9 @@ def refresh_summary(snapshots: DataFrame) -> DataFrame:
 class BoardCaches:
     """Snapshots as lines of JSON: all of them in `archive`, and each board's newest in `current`."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        by_board = Layout.by_hash("board_id", buckets=buckets)
-        self.archive = StoredTable(spark, f"{path}/archive", Layout.whole(), _FILE_SCHEMA, FileFormat("json"))
+    def __init__(self, spark: SparkSession, path: str, period: str = "day", buckets: int = DEFAULT_BUCKETS):
+        by_time, by_board = Layout.by_period("timestamp", period), Layout.by_hash("board_id", buckets=buckets)
+        self.archive = StoredTable(spark, f"{path}/archive", by_time, _FILE_SCHEMA, FileFormat("json"))
         self.current = StoredTable(spark, f"{path}/current", by_board, _FILE_SCHEMA, FileFormat("json"))
 
     def refresh(self, pages: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.functions.names import clean_name
-from moundwork.operators.frames import named
+from moundwork.operators.frames import compute_once, named
 
 
 def register_names(register: DataFrame) -> DataFrame:
     """(pitcher, name) with clean names, leaving out those of which nothing remains."""
-    return register.select("pitcher", clean_name("name").alias("name")).where(F.col("name") != "")
+    cleaned = compute_once(register.select("pitcher", F.col("name").alias("raw_name")), name=clean_name("raw_name"))
+    return cleaned.where(F.col("name") != "").drop("raw_name")
 
 
 def ids_by_name(register: DataFrame) -> DataFrame:

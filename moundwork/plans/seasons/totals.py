@@ -50,9 +50,10 @@ def season_totals(basic: DataFrame) -> DataFrame:
         basic.withColumn("outs", innings_to_outs(F.when(innings.between(0, MOST_INNINGS), innings)))
         .fillna(0, figures)
         .groupBy("name", "season", "team")
-        .agg(F.max(F.struct(*figures)).alias("fullest"))
+        # A filter on the name itself would be pushed to the scan, and clean every name a second time.
+        .agg(F.max(F.when(F.col("name") != "", F.struct(*figures))).alias("fullest"))
+        .where(F.col("fullest").isNotNull())
         .select("name", "season", "fullest.*")
-        .where(F.col("name") != "")
     )
     outs = F.sum("outs")
     seasons = stints.groupBy("name", "season").agg(

@@ -26,6 +26,9 @@ from moundwork.sources.scratch import materialise, temporary_tables
 
 DEFAULT_BUCKETS = 16
 
+# A part that has been appended to this often is rewritten as one, so that a stream doesn't pile up small files.
+MOST_WRITES_PER_PART = 50
+
 # How long files stay after they were replaced, for readers that started before.
 GRACE_SECONDS = 6 * 3600
 
@@ -49,10 +52,6 @@ class Layout:
     order: tuple[str, ...] = ()
     few_parts: bool = False
 
-    @classmethod
-    def whole(cls) -> Layout:
-        return cls("whole", F.lit("all"))
-
     @classmethod
     def by_number(cls, column: str) -> Layout:
         return cls(column, F.col(column).cast("string"), few_parts=True)
@@ -111,9 +110,10 @@ class StoredTable:
         self._own_writes: dict[WorkFolder, float | None] = {}
 
     def _state(self) -> dict:
+        """The latest note. Its `parts` give each part's writes, and for each write the index of its schema."""
         state = self._log.latest()
         if state is None:
-            return {"version": 0, "layout": self.layout.name, "parts": {}, "schemas": {}, "loads": {}, "changed": []}
+            return {"version": 0, "layout": self.layout.name, "parts": {}, "schemas": [], "loads": {}, "changed": []}
         if state["layout"] != self.layout.name:
             raise SetupError(f"{self.path} is divided by {state['layout']}, not by {self.layout.name}.")
         return state
@@ -143,8 +143,8 @@ class StoredTable:
         state = self._state()
         folders_by_schema = defaultdict(list)
         for part in sorted(state["parts"] if parts is None else parts):
-            for write in state["parts"].get(part, []):
-                folders_by_schema[state["schemas"][write]].append(self._folder(write, part))
+            for write, schema_no in state["parts"].get(part, {}).items():
+                folders_by_schema[state["schemas"][schema_no]].append(self._folder(write, part))
         if not folders_by_schema:
             return self._empty(state)
         return union_by_name(
@@ -154,11 +154,14 @@ class StoredTable:
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add `rows`, unless `load` was applied before."""
-        self._write(rows, load, keep_old_rows=True)
+        crowded = {part for part, folders in self.folders().items() if len(folders) >= MOST_WRITES_PER_PART}
+        if crowded:
+            rows = union_by_name([rows, self.read(crowded)])
+        self._write(rows, load, keep_old_rows=True, cleared=crowded)
 
     def replace(self, rows: DataFrame, load: Load | None = None, parts: Iterable[str] = ()) -> None:
         """Make `rows` the whole content of the parts they fall in, and of `parts`, which may end up empty."""
-        self._write(rows, load, keep_old_rows=False, cleared=parts)
+        self._write(rows, load, keep_old_rows=False, cleared=set(parts))
 
     @temporary_tables()
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
@@ -175,28 +178,27 @@ class StoredTable:
             rows = combine(union_by_name([self.read(touched), changes]))
         self.replace(rows, load, touched)
 
-    def _write(self, rows: DataFrame, load: Load | None, keep_old_rows: bool, cleared: Iterable[str] = ()) -> None:
+    def _write(self, rows: DataFrame, load: Load | None, keep_old_rows: bool, cleared: set[str]) -> None:
         if self.has_applied(load):
             return
         state = self._state()
         folder = WorkFolder(self.spark, self.path, f"write-{state['version'] + 1:06d}")
         written = self._write_files(rows, folder)
-        changed = written | set(cleared)
-        parts = {part: writes for part, writes in state["parts"].items() if keep_old_rows or part not in changed}
+        schemas = list(dict.fromkeys([*state["schemas"], rows.schema.json()]))
+        dropped = cleared if keep_old_rows else cleared | written
+        parts = {part: writes for part, writes in state["parts"].items() if part not in dropped}
         for part in written:
-            parts[part] = [*parts.get(part, []), folder.name]
-        in_use = {name for writes in parts.values() for name in writes}
-        schemas = {name: schema for name, schema in state["schemas"].items() if name in in_use}
+            parts[part] = {**parts.get(part, {}), folder.name: schemas.index(rows.schema.json())}
         note = {
             "layout": self.layout.name,
             "parts": parts,
-            "schemas": {**schemas, folder.name: rows.schema.json()},
+            "schemas": schemas,
             "loads": {**state["loads"], load.name: load.number} if load else state["loads"],
-            "changed": sorted(changed),
+            "changed": sorted(cleared | written),
         }
         self._log.publish(note, after=state)
         self._own_writes[folder] = None
-        self._retire_own_writes(in_use)
+        self._retire_own_writes(in_use={write for writes in parts.values() for write in writes})
 
     def _retire_own_writes(self, in_use: set[str]) -> None:
         """Note when each write went out of use, and remove it once the grace period has passed."""
@@ -223,7 +225,7 @@ class StoredTable:
         return f"{self.path}/{write}/part={part}"
 
     def _empty(self, state: dict) -> DataFrame:
-        written = list(state["schemas"].values())
+        written = state["schemas"]
         if not written and not self._schema:
             raise NoDataError(f"Nothing has been written to {self.path}.")
         return self.spark.createDataFrame([], _parse_schema(written[-1]) if written else self._schema).limit(0)

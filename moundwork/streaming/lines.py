@@ -60,7 +60,7 @@ class LineAlerts(MergingJob):
         super().__init__(spark, folder)
         by_date = Layout.by_period("line_date", period)
         self.accepted = StoredTable(spark, f"{folder}/accepted", by_date, self.ACCEPTED_SCHEMA)
-        self.alerts = StoredTable(spark, f"{folder}/alerts", Layout.whole(), self.SCHEMA)
+        self.alerts = StoredTable(spark, f"{folder}/alerts", Layout.by_period("moved_at", period), self.SCHEMA)
 
     def prepare(self, snapshot_files: DataFrame) -> DataFrame:
         seen = numeric_sightings(parse_snapshots(snapshot_files))

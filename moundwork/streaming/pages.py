@@ -64,10 +64,11 @@ class ScrapeHealth(MergingJob):
     QUARANTINE_SCHEMA = "page_id bigint, url string, fetched_at timestamp_ntz, html string"
     KINDS = ("failed", "primary", "fallback", "rowless")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
         super().__init__(spark, folder)
+        by_fetch = Layout.by_period("fetched_at", period)
         self.hours = StoredTable(spark, f"{folder}/hours", Layout.by_period("hour_start", "year"), self.SCHEMA)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", Layout.whole(), self.QUARANTINE_SCHEMA)
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", by_fetch, self.QUARANTINE_SCHEMA)
 
     def merge(self, batch: DataFrame, load: Load) -> None:
         keep = ["page_id", "url", "fetched_at", "html"]

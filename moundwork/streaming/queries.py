@@ -50,7 +50,7 @@ def stream_board_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed, fallback and rowless pages per hour of the crawl."""
-    job = ScrapeHealth(spark, scratch_path(spark, "scrape-health"))
+    job = ScrapeHealth(spark, scratch_path(spark, "scrape-health"), period="month")
     return job.catch_up(stream_table(spark, data_dir, "prop_pages"))
 
 

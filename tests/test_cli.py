@@ -75,6 +75,13 @@ def test_from_saved_files_to_the_board(spark, run, tmp_path):
         assert_rows(board.select("board_id", "source", "pitcher", "label"), [card])
 
 
+def test_an_existing_output_is_left_alone(spark, small_data, tmp_path, capsys):
+    (tmp_path / "kept.txt").write_text("kept")
+    assert main(["query", "heavy_pitchers", "--data", small_data, "--output", str(tmp_path)]) == 1
+    assert f"{tmp_path} exists already" in capsys.readouterr().err
+    assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]
+
+
 def test_a_user_error_is_one_line_and_a_failure(spark, small_data, tmp_path, capsys):
     assert main(["score", "--data", small_data, "--model", str(tmp_path)]) == 1
     assert "no trained model" in capsys.readouterr().err

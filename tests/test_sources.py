@@ -87,6 +87,21 @@ class TestStoredTable:
             folders += table.folders()["1"]
         assert [Path(folder).exists() for folder in folders] == [True, False, True, True]
 
+    def test_many_appends_to_a_part_are_folded_into_one_even_across_a_stop(self, table, rows, monkeypatch):
+        monkeypatch.setattr(stored, "MOST_WRITES_PER_PART", 2)
+        table.append(rows((1, 1), (2, 1)))
+        table.append(rows((1, 1)))
+        with stop_at_commit(1), pytest.raises(Stop):
+            table.append(rows((1, 3), (2, 3)))
+        table.append(rows((1, 3), (2, 3)))
+        assert {part: len(folders) for part, folders in table.folders().items()} == {"1": 1, "2": 2}
+        assert_rows(table.read(), [(1, 1), (1, 1), (1, 3), (2, 1), (2, 3)])
+
+    def test_a_column_that_an_earlier_write_lacked_is_null(self, table, rows):
+        table.append(rows((1, 1)).drop("amount"))
+        table.append(rows((1, 2)))
+        assert_rows(table.read(), [(1, None), (1, 2)])
+
     def test_refuses_another_layout(self, spark, table, rows):
         table.append(rows((1, 1)))
         with pytest.raises(SetupError, match="divided by year"):
