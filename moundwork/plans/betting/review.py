@@ -1,4 +1,4 @@
-"""Looking back on settled lines: whether the model's picks won, and whether the bookmakers' moves and odds were right."""
+"""Looking back on settled lines: whether the model's picks won, and whether the moves and odds were right."""
 
 from __future__ import annotations
 

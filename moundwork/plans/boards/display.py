@@ -58,12 +58,12 @@ def games(snapshots: DataFrame) -> DataFrame:
 
 
 def headlines(snapshots: DataFrame) -> DataFrame:
-    """The counts and the date at the top of the board, for each valid snapshot."""
+    """The counts and the date at the top of the board, once for each valid one of the parsed snapshots."""
 
     def on_side(side: str) -> Column:
         return F.size(F.filter("cards", lambda card: card["side"] == side))
 
-    return compute_once(snapshots, cards=cards()).select(
+    counts = compute_once(snapshots.where(F.col("snapshot_time").isNotNull()), cards=cards()).select(
         "snapshot_id",
         "board_id",
         *named(
@@ -75,6 +75,7 @@ def headlines(snapshots: DataFrame) -> DataFrame:
             date_label=date_label(F.col("snapshot_time")),
         ),
     )
+    return counts.distinct()
 
 
 def serve_boards(

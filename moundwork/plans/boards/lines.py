@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.functions.odds import line_value
@@ -11,7 +11,7 @@ from moundwork.operators.sequences import Running, over_earlier_rows
 from moundwork.plans.boards.refresh import lines_of
 from moundwork.plans.pages.layout import is_real_name
 from moundwork.sources.scratch import materialise
-from moundwork.sources.snapshots import distinct_snapshots
+from moundwork.sources.snapshots import parse_snapshots
 
 SNAPSHOT_ORDER = ("snapshot_time", "snapshot_id")
 DAILY_KEYS = ("board_id", "line_date", "pitcher")
@@ -19,7 +19,7 @@ DAILY_KEYS = ("board_id", "line_date", "pitcher")
 
 def validation_report(snapshot_files: DataFrame) -> DataFrame:
     """Each snapshot's status and, if it is valid, its time and what it holds."""
-    return distinct_snapshots(snapshot_files).select(
+    report = parse_snapshots(snapshot_files).select(
         "snapshot_id",
         "board_id",
         "status",
@@ -28,6 +28,8 @@ def validation_report(snapshot_files: DataFrame) -> DataFrame:
         F.array_size("props").alias("props_count"),
         F.array_size(F.array_except("props.pitcher", "all_pitchers")).alias("unlisted_count"),
     )
+    # Copies of a snapshot give equal rows, so only these counts are shuffled to drop them.
+    return report.distinct()
 
 
 def sightings(snapshots: DataFrame) -> DataFrame:

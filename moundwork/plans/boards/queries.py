@@ -10,7 +10,7 @@ from moundwork.plans.boards import display, lines, traffic
 from moundwork.plans.boards.history import LineHistory
 from moundwork.plans.boards.refresh import BoardCaches
 from moundwork.sources.scratch import scratch_path
-from moundwork.sources.snapshots import valid_snapshots
+from moundwork.sources.snapshots import parse_snapshots, valid_snapshots
 from moundwork.sources.tables import loads_between, read_table, read_tables
 
 
@@ -38,7 +38,7 @@ def board_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def board_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board's headline for every snapshot."""
-    return display.headlines(_snapshots(spark, data_dir))
+    return display.headlines(parse_snapshots(read_table(spark, data_dir, "prop_snapshots")))
 
 
 def snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:

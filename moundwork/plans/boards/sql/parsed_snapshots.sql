@@ -9,7 +9,7 @@ parts AS (
         json_extract(document, '$.data.all_pitchers') AS listed
     FROM documents
 ),
-judged AS (
+classified AS (
     SELECT *,
         CASE
             WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
@@ -26,4 +26,4 @@ SELECT snapshot_id, board_id, received_at, status,
     CASE WHEN status = 'valid' THEN try_cast(stamp AS TIMESTAMP) END AS snapshot_time,
     CASE WHEN status = 'valid' THEN json_extract_string(listed, '$[*]') END AS listed,
     CASE WHEN status = 'valid' THEN props END AS props
-FROM judged
+FROM classified

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from moundwork.operators.columns import SourceColumn, present
 from moundwork.plans.model import evaluation

@@ -2,7 +2,8 @@
 
 A redesign changes the markup, but the same pitchers, lines and odds keep appearing. So the values that
 were extracted from good pages serve as examples: on the other pages, the kind of element that holds most
-of a field's examples, and little else, is the best guess for that field's selector.
+of a field's examples, and little else, is the best guess for that field's selector. A row is then the kind
+of element that encloses one name together with its lines.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from moundwork.functions import markup
 from moundwork.functions.arrays import first_where
 from moundwork.operators.frames import compute_once, named
+from moundwork.operators.joins import look_up
 from moundwork.operators.ranks import top_rows
 from moundwork.plans.pages import layout
 from moundwork.sources.html import parse_pages
@@ -25,50 +27,83 @@ _STABLE_CLASS = r"\A[A-Za-z_-]+\z"
 
 
 def propose_selectors(pages: DataFrame, proposals: int = 3) -> DataFrame:
-    """The best selectors for the fields 'name', 'line' and 'odds' on each site's unparsed pages.
+    """The best selectors for 'name', 'line', 'odds' and the 'row' around them, on each site's unparsed pages.
 
-    A page is unparsed if the scrape report misses one of these fields in all its rows. `precision` is the
+    A page is unparsed if the scrape report misses one of the first three in all its rows. `precision` is the
     share of the selector's elements that hold an example of the field, `coverage` the share of the field's
     examples whose value they show, and `score`, which ranks the proposals, the harmonic mean of the two.
+    For rows, the examples are the names that the best name selector finds.
     """
-    read = materialise(_examples_and_candidates(pages))
-    examples = read.where("parses").select(F.inline("examples"))
+    read = materialise(_examples_and_nodes(pages))
+    unparsed = read.where(~F.col("parses")).select("site", "nodes")
+    fields = materialise(_ranked(_field_hits(read.where("parses").select(F.inline("examples")), unparsed), proposals))
+    return fields.unionByName(_ranked(_row_hits(fields, unparsed), proposals))
+
+
+def _field_hits(examples: DataFrame, unparsed: DataFrame) -> DataFrame:
     known = examples.groupBy("field", "text").agg(F.count("*").alias("times_extracted"))
     totals = known.groupBy("field").agg(F.sum("times_extracted").alias("examples"))
-    candidates = read.where(~F.col("parses")).select("site", F.inline("candidates"))
-    texts = candidates.groupBy("site", "selector", "text").count()
+    nodes = unparsed.select("site", F.inline("nodes")).where(F.col("text").isNotNull())
+    texts = nodes.groupBy("site", "selector", "text").count()
     sizes = texts.groupBy("site", "selector").agg(F.sum("count").alias("elements"))
-
     commonest = F.min_by("text", F.struct(-F.col("count"), "text"))
     hits = (
         texts.join(known, "text")
         .groupBy("site", "field", "selector")
         .agg(*named(hits=F.sum("count"), covered=F.sum("times_extracted"), example=commonest))
     )
+    # `totals` has one row per field.
+    return hits.join(sizes, ["site", "selector"]).join(F.broadcast(totals), "field")
+
+
+def _row_hits(fields: DataFrame, unparsed: DataFrame) -> DataFrame:
+    def of_best(field: str, column: str) -> Column:
+        return F.max(F.when((F.col("field") == field) & (F.col("place") == 1), F.col(column)))
+
+    def checked(node: Column) -> Column:
+        inside = F.slice("selectors", node["element_no"] + 1, node["descendants"])
+        has_one_name = F.size(F.filter(inside, lambda selector: selector == F.col("name"))) == 1
+        is_row = has_one_name & F.array_contains(inside, F.col("line"))
+        return F.struct(*named(selector=node["selector"], is_row=is_row))
+
+    best = fields.groupBy("site").agg(
+        *named(name=of_best("name", "selector"), line=of_best("line", "selector"), examples=of_best("name", "elements"))
+    )
+    pages = compute_once(look_up(unparsed, best, on=["site"]), selectors=F.col("nodes.selector"))
+    return (
+        pages.select("site", "examples", F.inline(F.transform("nodes", checked)))
+        .groupBy("site", "examples", "selector")
+        .agg(*named(elements=F.count("*"), hits=F.count_if("is_row")))
+        .where(F.col("hits") > 0)
+        .withColumns({"field": F.lit("row"), "covered": F.least("hits", "examples"), "example": F.lit(None)})
+    )
+
+
+def _ranked(hits: DataFrame, proposals: int) -> DataFrame:
     precision, coverage = F.col("hits") / F.col("elements"), F.col("covered") / F.col("examples")
     measures = {"precision": precision, "coverage": coverage, "score": 2 / (1 / precision + 1 / coverage)}
-    # `totals` has one row per field.
-    scored = hits.join(sizes, ["site", "selector"]).join(F.broadcast(totals), "field").withColumns(measures)
-    best = top_rows(scored, ["site", "field"], [F.desc("score"), "selector"], proposals)
+    best = top_rows(hits.withColumns(measures), ["site", "field"], [F.desc("score"), "selector"], proposals)
     return best.select("site", "field", "place", "selector", "elements", *measures, "example")
 
 
-def _examples_and_candidates(pages: DataFrame) -> DataFrame:
-    """Per fetched page: the `examples` extracted, whether it `parses`, and if not its `candidates`."""
+def _examples_and_nodes(pages: DataFrame) -> DataFrame:
+    """Per fetched page: the `examples` extracted, whether it `parses`, and if not its elements as `nodes`."""
+
+    def node(element: Column) -> Column:
+        place = {name: element[name] for name in ("element_no", "descendants")}
+        text = F.when(element["own_text"] != "", markup.text(element))
+        return F.struct(*named(selector=_selector(element), text=text, **place))
+
     fields = [*markup.SEARCH_FIELDS, "parent_no", "own_text"]
     parsed = parse_pages(pages.where(layout.is_fetched()), ["url"], fields)
     rows = markup.first_that_yields(layout.REPORT_SELECTORS)["rows"]
     examples = F.filter(F.flatten(F.transform(rows, _row_values)), lambda example: example["text"] != "")
     parses = F.size(F.array_except(F.lit(["name", *OPTION_FIELDS]), "examples.field")) == 0
-    with_text = F.filter("elements", lambda element: element["own_text"] != "")
-    candidates = F.transform(
-        with_text, lambda element: F.struct(*named(selector=_selector(element), text=markup.text(element)))
-    )
     return compute_once(parsed, examples=examples).select(
         F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")).alias("site"),
         "examples",
         parses.alias("parses"),
-        F.when(~parses, candidates).alias("candidates"),
+        F.when(~parses, F.transform("elements", node)).alias("nodes"),
     )
 
 

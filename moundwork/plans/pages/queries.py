@@ -64,7 +64,7 @@ def html_element_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def selector_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proposed selectors for names, lines and odds on the pages that no longer parse."""
+    """Proposed selectors for rows, names, lines and odds on the pages that no longer parse."""
     return discovery.propose_selectors(_pages(spark, data_dir))
 
 

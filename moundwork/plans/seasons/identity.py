@@ -39,7 +39,8 @@ def identity_groups(*sources: DataFrame) -> DataFrame:
     that is connected by links, and its most frequent spelling is the canonical one.
     """
     rows = union_by_name(source.select(F.lower("name").alias("spelling"), "team") for source in sources)
-    stints = materialise(rows.where(F.col("spelling") != "").groupBy("spelling", "team").count())
+    named_rows = F.count_if(F.col("spelling") != "").alias("count")
+    stints = materialise(rows.groupBy("spelling", "team").agg(named_rows).where(F.col("count") > 0))
     counted = stints.groupBy("spelling").agg(F.sum("count").alias("row_count"))
     spellings = materialise(counted.withColumn("node", F.monotonically_increasing_id()))
 

@@ -1,5 +1,5 @@
 -- uses: standard_basic, standard_advanced
-WITH judged AS (
+WITH classified AS (
     SELECT season, name, true AS is_basic,
         (SELECT count(*) FROM standard_advanced a
          WHERE a.season = b.season AND a.name = b.name AND a.team IS NOT DISTINCT FROM b.team) AS partners,
@@ -21,5 +21,5 @@ SELECT season,
     coalesce(sum(partners - 1) FILTER (is_basic AND partners > 0), 0)::BIGINT AS added_rows,
     count(*) FILTER (NOT is_basic AND partners = 0) AS unused_advanced_rows,
     count(*) FILTER (is_basic AND name = '') AS blank_name_rows
-FROM judged
+FROM classified
 GROUP BY season

@@ -64,7 +64,8 @@ def pitches(spark: SparkSession, *rows: dict) -> DataFrame:
 def cell(label: str, line: str, odds: str = "+100") -> str:
     return (
         f'<td><div class="sportsbook-outcome-cell"><span class="sportsbook-outcome-cell__label">{label}</span>'
-        f'<span class="sportsbook-outcome-cell__line">{line}</span><span class="sportsbook-odds">{odds}</span></div></td>'
+        f'<span class="sportsbook-outcome-cell__line">{line}</span>'
+        f'<span class="sportsbook-odds">{odds}</span></div></td>'
     )
 
 

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets two attempts, as it would get several on a cluster.
+    session = build_session("local[*,2]", settings)
     yield session
     session.stop()
 

@@ -14,6 +14,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from moundwork.operators import joins, ranks, sequences
@@ -102,6 +103,17 @@ def large_input_paths(spark: SparkSession):
         yield
 
 
+def failing_once(frame: DataFrame) -> DataFrame:
+    """The same rows, from tasks that each fail at the very end of their first attempt."""
+
+    def pass_on_and_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("A failure made up for the test.")
+
+    return frame.mapInArrow(pass_on_and_fail, frame.schema)
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

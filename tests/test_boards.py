@@ -42,7 +42,8 @@ def test_pitcher_board(spark, data_dir):
     for crawled in sorted(plain_pages.pages(data_dir), key=lambda p: (p["fetched_at"], p["page_id"])):
         if crawled["fetched_at"] <= now:
             boards[crawled["board_id"]] = ("page", *plain_pages.snapshot(crawled, ROW_SELECTORS))
-    sql = f"""SELECT DISTINCT ON (board_id) board_id, snapshot_time, listed, props FROM ({statement('parsed_snapshots')})
+    sql = f"""SELECT DISTINCT ON (board_id) board_id, snapshot_time, listed, props
+        FROM ({statement('parsed_snapshots')})
         WHERE received_at <= '{now}' ORDER BY received_at DESC, snapshot_id DESC"""
     for board, time, names, props in run_sql(data_dir, sql).fetchall():
         if time and now - time < timedelta(hours=1):

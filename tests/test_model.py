@@ -2,7 +2,6 @@ import math
 from statistics import fmean, pstdev
 
 import pytest
-from pyspark.sql import functions as F
 
 from moundwork.errors import MissingColumnsError, ModelNotTrainedError, NoDataError
 from moundwork.plans.betting.queries import model_line_edges

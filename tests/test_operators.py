@@ -226,9 +226,8 @@ def test_lots_split_exactly_and_do_not_depend_on_partitioning(spark):
 
 
 def test_share_of_is_not_fooled_by_floating_point():
-    assert [
-        sampling.share_of(count, share) for count, share in [(15, 0.2), (16, 0.2), (100, 0.07), (0, 0.2)]
-    ] == [3, 4, 7, 0]
+    cases = [(15, 0.2), (16, 0.2), (100, 0.07), (0, 0.2)]
+    assert [sampling.share_of(count, share) for count, share in cases] == [3, 4, 7, 0]
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])

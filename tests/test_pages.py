@@ -116,7 +116,8 @@ def test_the_report_job_stops_at_a_sample_without_a_row(spark, tmp_path):
 
 
 def test_the_profile_counts_wrappers_and_saves_the_html(spark, tmp_path):
-    html = "<div><span class='PlayerTag'>Ann OVER 4.5 K</span></div><a>Ann</a><div>Ann <b>x</b></div><div><!--Ann--></div>"
+    html = "<div><span class='PlayerTag'>Ann OVER 4.5 K</span></div><a>Ann</a>"
+    html += "<div>Ann <b>x</b></div><div><!--Ann--></div>"
     profile = structure.profile_pages(
         pages(spark, {"html": html}, {"html": html, "http_status": 404}), ["Ann"], str(tmp_path / "html")
     )
@@ -153,6 +154,8 @@ def test_proposed_selectors_read_a_redesigned_site(spark):
         ("new.example", "name", "h3.who", 1.0),
         ("new.example", "line", "p.total b", 1.0),
         ("new.example", "odds", "i.price", 1.0),
+        ("new.example", "row", "ul li", 1.0),
     }
-    records = report.custom_records(crawl, ["li"], {proposal.field: Field(proposal.selector) for proposal in best})
+    fields = {proposal.field: Field(proposal.selector) for proposal in best}
+    records = report.custom_records(crawl, [fields.pop("row").selector], fields)
     assert_rows(records.select("name", "line", "odds"), offers)

@@ -5,12 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from moundwork.errors import MissingColumnsError, NoDataError
+from moundwork.operators import joins
 from moundwork.plans.seasons import files, identity, matching, totals
 from moundwork.plans.seasons.sources import standard_advanced, standard_basic
 from moundwork.plans.seasons.training import TrainingFolder, training_rows
 from moundwork.sources.csv_files import CsvTexts
 from tests.builders import advanced, basic
-from tests.support import Stop, assert_rows, stop_at_commit
+from tests.support import Stop, assert_rows, failing_once, stop_at_commit
 
 
 def csv_files(spark, texts):
@@ -77,6 +78,14 @@ def test_the_folder_gives_back_exactly_what_was_built(spark, tmp_path):
     assert header.startswith("name,team,age,era,") and ",-inf," in line
 
 
+def test_tasks_that_run_again_neither_write_nor_count_a_row_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    stats, extras = basic(spark, {"season": 2023}, *[{}] * 30), advanced(spark, {})
+    folder = TrainingFolder(spark, str(tmp_path))
+    assert folder.build(failing_once(stats), failing_once(extras)) == {2023: 1, 2024: 30}
+    assert_rows(folder.read(), training_rows(stats, extras))
+
+
 @pytest.mark.parametrize("commit", [1, 2])
 def test_a_stopped_rerun_keeps_finished_seasons_and_completes_the_rest(spark, tmp_path, commit):
     def source(strikeouts, seasons):

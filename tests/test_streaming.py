@@ -1,5 +1,6 @@
 """Each job gives the same result when its input comes in pieces, with repeats, and it is stopped on the way."""
 
+import math
 import random
 from collections import defaultdict
 from datetime import date
@@ -33,15 +34,13 @@ def run_in_pieces(spark, make_job, data_dir, tables, inbox, stop_commit=None, or
     for piece in range(PIECES):
         for name in tables:
             table = pq.read_table(f"{data_dir}/{name}.parquet")
-            table = table.sort_by(order) if order else table.take(
-                random.Random(1).sample(range(len(table)), len(table))
-            )
-            size = -(-len(table) // PIECES)
+            shuffled = random.Random(1).sample(range(len(table)), len(table))
+            table = table.sort_by(order) if order else table.take(shuffled)
+            size = math.ceil(len(table) / PIECES)
             repeats = 0 if name in ("prop_pages", "score_requests") else min(piece * size, 20)
-            (inbox / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-            pq.write_table(
-                table.slice(piece * size - repeats, size + repeats), inbox / f"{name}.parquet" / f"{piece}.parquet"
-            )
+            folder = inbox / f"{name}.parquet"
+            folder.mkdir(parents=True, exist_ok=True)
+            pq.write_table(table.slice(piece * size - repeats, size + repeats), folder / f"{piece}.parquet")
         streams = [stream_table(spark, str(inbox), name) for name in tables]
         if piece == 1 and stop_commit:
             with stop_at_commit(stop_commit), pytest.raises(StreamingQueryException, match="Stop"):
