@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moundwork.sources.scratch import materialise
+from moundwork.operators import joins
+from moundwork.sources.scratch import materialise, supersede, temporary_tables
 
 
 def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -14,15 +15,17 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     A node has at most one successor, and links form no cycles. Each pass follows the links once and then replaces
     every link by one that jumps twice as far. Links end at the next start, so most of them soon drop out.
     """
-    found = starts
-    links = materialise(links.join(starts.withColumnRenamed("node", "successor"), "successor", "left_anti"))
-    while True:
-        reached = materialise(links.join(found, "node", "left_semi").select(F.col("successor").alias("node")))
-        if reached.isEmpty():
-            return found.distinct()
-        found = found.union(reached)
-        onward = links.select(F.col("node").alias("successor"), F.col("successor").alias("beyond"))
-        links = materialise(links.join(onward, "successor").select("node", F.col("beyond").alias("successor")))
+    with temporary_tables() as keep:
+        found = starts
+        links = materialise(links.join(starts.withColumnRenamed("node", "successor"), "successor", "left_anti"))
+        while True:
+            reached = materialise(links.join(found, "node", "left_semi").select(F.col("successor").alias("node")))
+            if reached.isEmpty():
+                return keep(found.distinct())
+            found = found.union(reached)
+            onward = links.select(F.col("node").alias("successor"), F.col("successor").alias("beyond"))
+            doubled = links.join(onward, "successor").select("node", F.col("beyond").alias("successor"))
+            links = supersede(links, doubled)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,30 +38,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     ordered = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component"))
     links = materialise(ordered.where(F.col("node") != F.col("component")).distinct())
-    while not _forms_stars(links):
-        links = materialise(_small_star(_large_star(links)))
-    return links
-
-
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("node").alias("hub")).agg(F.min("component").alias("lowest"))
+    while True:
+        forms_stars, most_links = _shape(links)
+        if forms_stars:
+            return links
+        links = supersede(links, _star_steps(links, has_busy_node=most_links > joins.ROWS_PER_SALT))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Attach each node's larger neighbours to its lowest neighbour."""
-    joined = links.join(_lowest_neighbours(links), F.col("component").eqNullSafe(F.col("hub")), "left")
-    return joined.select("node", F.coalesce("lowest", "component").alias("component"))
+def _star_steps(links: DataFrame, has_busy_node: bool) -> DataFrame:
+    """Attach each node's larger neighbours to its lowest neighbour, and then the node and its smaller ones."""
 
+    def with_lowest_neighbour(rows: DataFrame, end: str) -> DataFrame:
+        lowest = rows.groupBy(F.col("node").alias(end)).agg(F.min("component").alias("lowest"))
+        return joins.look_up(rows, lowest, [end], keys_from=links) if has_busy_node else rows.join(lowest, end, "left")
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Attach each node and its smaller neighbours to the lowest of them."""
-    joined = links.join(_lowest_neighbours(links), F.col("node").eqNullSafe(F.col("hub")))
+    large = with_lowest_neighbour(links, "component")
+    small = with_lowest_neighbour(large.select("node", F.coalesce("lowest", "component").alias("component")), "node")
     moved = F.when(F.col("component") == F.col("lowest"), F.col("node")).otherwise(F.col("component"))
-    return joined.select(moved.alias("node"), F.col("lowest").alias("component")).distinct()
+    return small.select(moved.alias("node"), F.col("lowest").alias("component")).distinct()
 
 
-def _forms_stars(links: DataFrame) -> bool:
-    """Whether every node that points to a lower one takes part in no other link."""
+def _shape(links: DataFrame) -> tuple[bool, int | None]:
+    """Whether every node that points to a lower one takes part in no other link, and the most links of a node."""
     ends = links.unpivot([], ["node", "component"], "role", "end")
     uses = ends.groupBy("end").agg(F.count("*").alias("links"), F.bool_or(F.col("role") == "node").alias("points"))
-    return uses.where(F.col("points") & (F.col("links") > 1)).isEmpty()
+    return uses.agg(F.count_if(F.col("points") & (F.col("links") > 1)) == 0, F.max("links")).first()

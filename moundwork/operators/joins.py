@@ -26,12 +26,16 @@ def left_join(left: DataFrame, *rights: DataFrame, on: Sequence[str]) -> DataFra
     over the key columns, and all the joins share one shuffle of `left`.
     """
     sides = {"left": left} | {f"right{number}": right for number, right in enumerate(rights)}
-    return _salted_left_join(sides, on, may_be_hot=list(sides))
+    return _salted_left_join(sides, on, may_be_hot=sides)
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """`left_join` with a table that has one row per key, and so is left out of the extra pass."""
-    return _salted_left_join({"left": rows, "right": table}, on, may_be_hot=["left"])
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], keys_from: DataFrame | None = None) -> DataFrame:
+    """`left_join` with a table that has one row per key, and so is left out of the extra pass.
+
+    Where `rows` is costly to compute, that pass can read `keys_from` instead: a frame with the same busy keys.
+    """
+    counted = rows if keys_from is None else keys_from
+    return _salted_left_join({"left": rows, "right": table}, on, may_be_hot={"left": counted})
 
 
 def broadcast_if_small(narrow: DataFrame, row_count: int) -> DataFrame:
@@ -39,11 +43,13 @@ def broadcast_if_small(narrow: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(narrow) if row_count <= BROADCAST_ROWS else narrow
 
 
-def _salted_left_join(sides: Mapping[str, DataFrame], keys: Sequence[str], may_be_hot: Sequence[str]) -> DataFrame:
+def _salted_left_join(
+    sides: Mapping[str, DataFrame], keys: Sequence[str], may_be_hot: Mapping[str, DataFrame]
+) -> DataFrame:
     """Each side's rows of a hot key are dealt out over some salts, and copied to every salt of the other sides."""
     typed_keys = {name: F.col(name).cast(sides["left"].schema[name].dataType) for name in keys}
     sides = {side: rows.withColumns(typed_keys) for side, rows in sides.items()}
-    hot = _hot_keys({side: sides[side] for side in may_be_hot}, keys)
+    hot = _hot_keys({side: rows.withColumns(typed_keys) for side, rows in may_be_hot.items()}, keys)
     salted = [side for side in may_be_hot if any(salts > 1 for salts in hot[f"_{side}_salts"].to_pylist())]
     if salted:
         sides = {side: _with_salts(rows, side, salted, hot, keys) for side, rows in sides.items()}

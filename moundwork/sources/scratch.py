@@ -5,9 +5,10 @@ from __future__ import annotations
 import atexit
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from moundwork.sources.filesystem import WorkFolder
 _process_folders: dict[str, WorkFolder] = {}
 _process_folders_lock = threading.Lock()
 _temporary: ContextVar[list[WorkFolder]] = ContextVar("temporary_tables")
+_table_folders: WeakKeyDictionary[DataFrame, WorkFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,16 +48,48 @@ def materialise(frame: DataFrame) -> DataFrame:
     folder = _new_folder(spark, "table")
     _temporary.get([]).append(folder)
     frame.write.parquet(folder.path)
-    return spark.read.schema(frame.schema).parquet(folder.path)
+    table = spark.read.schema(frame.schema).parquet(folder.path)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialise` returned and that nothing reads any more. Other frames are left alone."""
+    for table in tables:
+        if table in _table_folders:
+            _table_folders.pop(table).discard()
+
+
+def supersede(table: DataFrame, successor: DataFrame) -> DataFrame:
+    """Materialise the next state of an iteration and release the state it was computed from."""
+    stored = materialise(successor)
+    release(table)
+    return stored
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of finished steps now, which it otherwise does every half hour."""
+    spark._jvm.System.gc()
 
 
 @contextmanager
-def temporary_tables() -> Iterator[None]:
-    """Remove the tables that were materialised in this block when it ends, rather than at exit."""
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that were materialised in this block when it ends, rather than at exit.
+
+    The block is given a function that materialises its result as a table that outlives it.
+    """
     folders: list[WorkFolder] = []
+    enclosing = _temporary.get([])
+
+    def keep(result: DataFrame) -> DataFrame:
+        table = result if _table_folders.get(result) in folders else materialise(result)
+        folders.remove(_table_folders[table])
+        enclosing.append(_table_folders[table])
+        return table
+
     token = _temporary.set(folders)
     try:
-        yield
+        yield keep
     finally:
         _temporary.reset(token)
         for folder in folders:
