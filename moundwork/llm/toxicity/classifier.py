@@ -19,24 +19,29 @@ from moundwork.llm.words import WHITE_SPACE, Words
 from moundwork.operators.frames import spread, union_by_name
 from moundwork.sources.scratch import materialise, temporary_tables
 
-_SWEEPS = 25
-_LASSO = 0.05
-_RIDGE = 0.05
+_SWEEPS = 30
+_LASSO = 0.3
+_RIDGE = 0.1
+# A term's density is its uses per 200 words, as if each text had 100 words more, and is cut off at 3.
+_DENSITY_WORDS, _ADDED_WORDS, _HIGHEST_DENSITY = 200, 100, 3
+# The weights that the terms of the given lexicons are drawn towards, so that they count even if the sample lacks them.
+_LEXICON_PRIOR = (2.0, 0.0)
 _FAMILY_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weight of each term, beside the voters and the label model that they were learnt from."""
+    """Each term's weights for its density and its count, and the voters and label model that they came from."""
 
-    weights: dict[str, float]
+    weights: dict[str, tuple[float, float]]
     intercept: float
     voters: Voters
     label_model: LabelModel
 
     def probability(self, texts: pa.Array) -> np.ndarray:
-        text, term, count = Terms(texts).occurrences(list(self.weights))
-        evidence = np.fromiter(self.weights.values(), float)[term] * _damped(count)
+        terms, weights = Terms(texts), np.reshape(list(self.weights.values()), (-1, 2))
+        text, term, count = terms.occurrences(list(self.weights))
+        evidence = (weights[term].T * _features(count, terms.word_counts[text])).sum(axis=0)
         return sigmoid(self.intercept + np.bincount(text, evidence, len(texts)))
 
     def score(self, text: Column | str = "text") -> Column:
@@ -57,7 +62,8 @@ def train_toxicity_model(
 
     1. Lexicons are mined from the labelled documents, and join the given lexicons and patterns as voters.
     2. The voters vote on every document, and the label model is fitted to the counts of their ballots.
-    3. Logistic regression on the `most_terms` most telling terms is fitted to the posterior labels.
+    3. Logistic regression on the `most_terms` most telling terms is fitted to the posterior labels, which are
+       certain where a label is given.
 
     Steps 1 and 3 use a sample: at most `sample_size` labelled documents, and for step 3 as many again from the whole
     corpus. Rows without an id take part only in step 2. Null labels and labels of absent documents are ignored, and a
@@ -75,9 +81,10 @@ def train_toxicity_model(
         label_model = fit_label_model(*columns_of(tally, "ballot", "count", "label"), len(voters.names))
 
         posterior = text_function(lambda chunk: pa.array(label_model.posterior(voters.ballots(chunk))), "double")
-        table = telling_terms(sample.withColumn("label", posterior("text")), most_terms)
-    weights, intercept = _fit_logistic(table)
-    used = {term: weight for term, weight in zip(table.terms, weights.tolist()) if weight}
+        given = sorted({term for lexicon in lexicons.values() for term in lexicon})
+        table = telling_terms(sample.withColumn("label", F.coalesce("label", posterior("text"))), most_terms, given)
+    weights, intercept = _fit_logistic(table, np.outer(np.isin(table.terms, given), _LEXICON_PRIOR))
+    used = {term: tuple(pair) for term, pair in zip(table.terms, weights.tolist()) if any(pair)}
     return ToxicityModel(used, intercept, voters, label_model)
 
 
@@ -98,27 +105,33 @@ def _lowest_shingle(texts: pa.Array) -> pa.Array:
     return pa.array(lowest)
 
 
-def _damped(counts: np.ndarray) -> np.ndarray:
-    return np.log2(1 + counts)
+def _features(counts: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+    """A term's density suits words that are harmless now and then, and its damped count those that never are."""
+    density = np.minimum(_DENSITY_WORDS * counts / (word_counts + _ADDED_WORDS), _HIGHEST_DENSITY)
+    return np.stack([density, np.log10(1 + counts)])
 
 
-def _fit_logistic(table: TermTable) -> tuple[np.ndarray, float]:
-    """Elastic-net logistic regression on soft labels by coordinate descent. No term can make a text less toxic."""
-    weights, intercept, margins = np.zeros(len(table.terms)), 0.0, np.zeros(len(table.labels))
-    features = [_damped(counts) for counts in table.counts]
+def _fit_logistic(table: TermTable, priors: np.ndarray) -> tuple[np.ndarray, float]:
+    """Logistic regression on soft labels by coordinate descent. No term can make a text less toxic.
 
-    def newton_step(rows: np.ndarray | slice, values: np.ndarray | float, penalty: float) -> float:
-        predicted = sigmoid(margins[rows])
+    A ridge penalty draws the weights towards their `priors`, and a lasso penalty keeps most of the others at zero.
+    """
+    weights, intercept, margins = np.zeros_like(priors), 0.0, np.zeros(len(table.labels))
+    features = [_features(counts, table.word_counts[rows]) for rows, counts in zip(table.rows, table.counts)]
+
+    def newton_step(rows: np.ndarray | slice, values: np.ndarray | float, weight: float, prior: float) -> float:
+        predicted, penalty = sigmoid(margins[rows]), _RIDGE * (weight - prior) + (0 if prior else _LASSO)
         slope = np.sum(values * (predicted - table.labels[rows])) + penalty
         curvature = np.sum(values * values * predicted * (1 - predicted)) + _RIDGE
         return min(max(-slope / curvature, -1.0), 1.0)
 
     for _ in range(_SWEEPS):
-        step = newton_step(slice(None), 1.0, _LASSO + _RIDGE * intercept)
+        step = newton_step(slice(None), 1.0, intercept, 0.0)
         intercept += step
         margins += step
-        for term, (rows, values) in enumerate(zip(table.rows, features)):
-            step = max(newton_step(rows, values, _LASSO + _RIDGE * weights[term]), -weights[term])
-            weights[term] += step
+        for (term, kind), weight in np.ndenumerate(weights):
+            rows, values = table.rows[term], features[term][kind]
+            step = max(newton_step(rows, values, weight, priors[term, kind]), -weight)
+            weights[term, kind] += step
             margins[rows] += step * values
     return weights, float(intercept)

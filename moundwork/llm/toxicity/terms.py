@@ -11,47 +11,53 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moundwork.llm.arrays import columns_of, lists_of
+from moundwork.llm.arrays import bounds_of, columns_of, enumerate_runs, lists_of
 from moundwork.llm.frames import text_function
 from moundwork.llm.words import NON_ALPHANUMERIC, Words, text_chunks
 
-STEM_LENGTHS = (3, 4, 5, 6)
-STEM_MARK = "*"
-# A telling term is found mostly in toxic documents. One clean document is always added to its count.
+STEM_LENGTHS = range(3, 11)
+STEM_MARK = "+"
+# A term is telling if more than one toxic document has it, and toxic documents hold this share of its uses.
 LEAST_PRECISION = 0.6
 
+# Beyond this, further uses in one document say nothing new about a term.
+_MOST_USES = 8
 _TYPOGRAPHIC_MARKS = "“”„‘’«»…–—¡¿ "
-_COUNTING_BYTES = 2**21
+_COUNTING_BYTES = 2**20
 
 
-def stem_length(term: str) -> int | None:
-    return len(term) - 1 if term.endswith(STEM_MARK) else None
+def stem_length(term: str) -> int:
+    """0 for a whole word."""
+    return len(term) - 1 if term.endswith(STEM_MARK) else 0
 
 
 class Terms:
-    """The terms of some texts. The word 'Idiots' gives 'idiots', 'idi*', 'idio*', 'idiot*' and 'idiots*'."""
+    """The terms of some texts. The word 'Idiots' gives 'idiots' and the stems 'idi+', 'idio+' and 'idiot+'."""
 
     def __init__(self, texts: pa.Array):
         words = Words(texts, NON_ALPHANUMERIC)
         encoded = words.strings().dictionary_encode()
         self.word_counts, self._texts, self._codes = words.counts, words.texts(), encoded.indices.to_numpy()
         whole = pc.utf8_trim(pc.utf8_lower(encoded.dictionary), _TYPOGRAPHIC_MARKS)
-        self._forms = [whole]
+        lengths, terms, codes = pc.utf8_length(whole).to_numpy(), [whole], [np.arange(len(whole))]
         for length in STEM_LENGTHS:
-            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, length), STEM_MARK, "")
-            self._forms.append(pc.if_else(pc.greater_equal(pc.utf8_length(whole), length), stems, None))
+            codes.append(np.flatnonzero(lengths > length))
+            stems = pc.utf8_slice_codeunits(whole.take(codes[-1]), 0, length)
+            terms.append(pc.binary_join_element_wise(stems, STEM_MARK, ""))
+        self._terms, self._term_codes = pa.concat_arrays(terms), np.concatenate(codes)
 
     def distinct(self) -> pa.Array:
-        return pa.concat_arrays(self._forms).unique().drop_null()
+        return self._terms.unique()
 
     def occurrences(self, vocabulary: pa.Array | Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, term, count), sorted, for the terms of a vocabulary without repeats."""
-        vocabulary, pairs = pa.array(vocabulary, pa.string()), []
-        for forms in self._forms:
-            term = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy()[self._codes]
-            known = np.flatnonzero(term >= 0)
-            pairs.append(self._texts[known] << 32 | term[known])
-        pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+        numbers = pc.index_in(self._terms, pa.array(vocabulary, pa.string())).fill_null(-1).to_numpy()
+        known = np.flatnonzero(numbers >= 0)
+        by_code = numbers[known[np.argsort(self._term_codes[known], kind="stable")]]
+        per_code = np.bincount(self._term_codes[known], minlength=len(self._terms))
+        word, place = enumerate_runs(per_code[self._codes])
+        term = by_code[bounds_of(per_code)[self._codes[word]] + place]
+        pairs, counts = np.unique(self._texts[word] << 32 | term, return_counts=True)
         return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
@@ -60,39 +66,45 @@ class TermTable:
     """The most telling terms of a sample, best first, each with the rows that hold it and how often they do."""
 
     labels: np.ndarray
+    word_counts: np.ndarray
     terms: list[str]
     rows: list[np.ndarray]
     counts: list[np.ndarray]
 
 
-def telling_terms(sample: DataFrame, most_terms: int) -> TermTable:
-    """Rank the terms of a bounded sample of (doc_id, text, label), where a label is a probability of being toxic."""
-    counted = sample.mapInArrow(_count_terms, "term string, toxic double, documents long, share double")
+def telling_terms(sample: DataFrame, most_terms: int, given: Iterable[str] = ()) -> TermTable:
+    """The best terms of a bounded sample of (doc_id, text, label), and the `given` ones. Labels are probabilities."""
+    counted = sample.mapInArrow(_count_terms, "term string, documents double, surplus double, share double")
     totals = counted.groupBy("term").agg(*(F.round(F.sum(name), 6).alias(name) for name in counted.columns[1:]))
-    telling = totals.where(F.col("toxic") >= LEAST_PRECISION * (F.col("documents") + 1))
-    terms = [row.term for row in telling.orderBy(F.desc("share"), "term").limit(most_terms).collect()]
+    telling = totals.where((F.col("documents") > 1.5) & (F.col("surplus") > 0))
+    best = telling.orderBy(F.desc("share"), "term").limit(most_terms).collect()
+    terms = list(dict.fromkeys([*(row.term for row in best), *given]))
 
     def find_terms(texts: pa.Array) -> pa.Array:
-        text, term, count = Terms(texts).occurrences(terms)
+        found = Terms(texts)
+        text, term, count = found.occurrences(terms)
         hits = pa.StructArray.from_arrays([term, count], ["term", "count"])
-        return lists_of(hits, np.bincount(text, minlength=len(texts)))
+        by_text = lists_of(hits, np.bincount(text, minlength=len(texts)))
+        return pa.StructArray.from_arrays([by_text, found.word_counts], ["hits", "n_words"])
 
-    hits = text_function(find_terms, "array<struct<term: long, count: long>>")("text")
-    table = sample.select("doc_id", "label", hits.alias("hits")).toArrow().sort_by("doc_id")
+    content = text_function(find_terms, "struct<hits: array<struct<term: long, count: long>>, n_words: long>")("text")
+    table = sample.withColumn("content", content).select("doc_id", "label", "content.*").toArrow().sort_by("doc_id")
     found = table["hits"].combine_chunks()
     term, count = (found.flatten().field(name).to_numpy() for name in ("term", "count"))
     order = np.argsort(term, kind="stable")
     cuts = np.searchsorted(term[order], np.arange(1, len(terms)))
     rows, counts = np.split(found.value_parent_indices().to_numpy()[order], cuts), np.split(count[order], cuts)
-    return TermTable(table["label"].to_numpy(), terms, rows[: len(terms)], counts[: len(terms)])
+    return TermTable(*columns_of(table, "label", "n_words"), terms, rows[: len(terms)], counts[: len(terms)])
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per term: its documents, the toxic ones, and its summed share of their words, which chance keeps low."""
+    """Per term: its toxic documents, its toxic uses beyond those needed, and its summed share of their words."""
     for chunk in text_chunks(batches, _COUNTING_BYTES):
-        terms, (labels,) = Terms(chunk["text"]), columns_of(chunk, "label")
+        terms = Terms(chunk["text"])
         vocabulary = terms.distinct()
         text, term, count = terms.occurrences(vocabulary)
-        weights = {"toxic": labels[text], "documents": None, "share": labels[text] * count / terms.word_counts[text]}
+        toxic, uses = chunk["label"].to_numpy()[text], np.minimum(count, _MOST_USES)
+        share = toxic * uses / terms.word_counts[text]
+        weights = {"documents": toxic, "surplus": (toxic - LEAST_PRECISION) * uses, "share": share}
         if len(vocabulary):
             yield pa.record_batch({"term": vocabulary} | {name: np.bincount(term, of) for name, of in weights.items()})

@@ -11,11 +11,11 @@ import pyarrow.compute as pc
 
 from moundwork.llm.toxicity.terms import STEM_LENGTHS, Terms, TermTable, stem_length
 
-# Everyday English terms of abuse. A final * makes a term a stem.
+# Everyday English terms of abuse. A final + makes a term a stem, which matches longer words.
 LEXICONS = {
-    "name_calling": ["idiot*", "moron*", "imbecile", "cretin*", "loser*", "jerk", "fool", "dumbass", "scum*", "clown"],
-    "contempt": ["stupid*", "dumb", "pathetic", "worthless", "disgusting", "vile", "ugly", "trash", "garbage", "filth"],
-    "profanity": ["fuck*", "shit*", "bitch*", "asshole", "bastard", "bullshit", "crap", "damn"],
+    "name_calling": "idiot idiot+ moron moron+ imbecile cretin loser losers jerk fool dumbass scum scumbag".split(),
+    "contempt": "stupid stupid+ dumb pathetic worthless disgusting vile ugly trash garbage filth".split(),
+    "profanity": "fuck fuck+ shit shitty bitch bitch+ asshole bastard bullshit crap damn".split(),
 }
 # Shapes of hostile writing, in RE2 syntax.
 PATTERNS = {
@@ -27,8 +27,11 @@ PATTERNS = {
 # A lexicon's strict voter asks for this many hits, and for this many per word.
 _STRICT_HITS = 2
 _STRICT_DENSITY = 0.005
-# A term joins a mined lexicon if it adds this many toxic documents more than it hits clean ones.
-_LEAST_GAIN = 2
+# The mined lexicons, by the lengths of the stems that they may hold; 0 stands for whole words.
+_MINED = {"words": [0], "short_stems": range(3, 6), "long_stems": range(6, 11), "terms": [0, *STEM_LENGTHS]}
+# Mining looks for this many hits in each toxic document, and for this many per word.
+_WANTED_HITS = 2
+_WANTED_DENSITY = 0.02
 _MOST_VOTERS = 20
 
 
@@ -65,22 +68,25 @@ class Voters:
 
 
 def mine_lexicons(labelled: TermTable) -> dict[str, list[str]]:
-    """Lexicons for the abuse in a labelled sample, in whatever language: one of words and one per stem length."""
-    return {
-        f"mined_stems_{length}" if length else "mined_words": _cover_toxic_rows(labelled, length)
-        for length in (None, *STEM_LENGTHS)
-    }
+    """Lexicons for the abuse in a labelled sample, in whatever language it is."""
+    return {f"mined_{name}": _cover_toxic_rows(labelled, lengths) for name, lengths in _MINED.items()}
 
 
-def _cover_toxic_rows(table: TermTable, length: int | None) -> list[str]:
+def _cover_toxic_rows(table: TermTable, lengths: Sequence[int]) -> list[str]:
     """Greedy set cover. It passes over harmless terms that merely keep company with abusive ones."""
-    candidates = {term: rows for term, rows in zip(table.terms, table.rows) if stem_length(term) == length}
-    worth, lexicon = np.where(table.labels > 0.5, 1, -1), []
-    while True:
-        gains = {term: gain for term, rows in candidates.items() if (gain := worth[rows].sum()) >= _LEAST_GAIN}
-        if not gains:
-            return lexicon
-        candidates = {term: candidates[term] for term in gains}
-        lexicon.append(max(gains, key=gains.get))
-        rows = candidates[lexicon[-1]]
-        worth[rows] = np.minimum(worth[rows], 0)
+    is_clean, wanted = table.labels < 0.5, np.maximum(_WANTED_HITS, _WANTED_DENSITY * table.word_counts)
+    uncovered, lexicon = np.ones(len(wanted)), []
+
+    def coverage(term: int) -> np.ndarray:
+        """The share of each row that the term would newly cover, negative for clean rows."""
+        rows = table.rows[term]
+        return np.minimum(uncovered[rows], table.counts[term] / wanted[rows]) * np.where(is_clean[rows], -1, 1)
+
+    candidates = [term for term, text in enumerate(table.terms) if stem_length(text) in lengths]
+    # A term must bring more than any one document can give.
+    while gains := {term: gain for term in candidates if (gain := coverage(term).sum()) > 1}:
+        best = max(gains, key=gains.get)
+        uncovered[table.rows[best]] -= np.maximum(coverage(best), 0)
+        lexicon.append(table.terms[best])
+        candidates = [term for term in gains if term != best]
+    return lexicon
