@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwork.llm.decontamination import find_contamination
-from moundwork.llm.frames import one_row_per_id, without_documents
+from moundwork.llm.frames import for_python, one_row_per_id, without_documents
 from moundwork.llm.line_dedup import deduplicate_lines
 from moundwork.llm.mixing import mix_sources, mixed_text
 from moundwork.llm.near_dedup import Likeness, find_near_duplicates
 from moundwork.llm.queries import TOXIC_FROM, rotating_weights, training_labels
 from moundwork.llm.toxicity.classifier import train_toxicity_model
-from moundwork.operators.frames import spread
 from moundwork.sources.scratch import release, release_shuffles, temporary_tables
 from moundwork.sources.tables import read_table
 
@@ -25,7 +24,7 @@ from moundwork.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that score as clean. Each row is judged on its own, repeated or without an id."""
     model = train_toxicity_model(docs, training_labels(spark, sf_dir, "toxic"))
-    return spread(docs).where(model.score() < TOXIC_FROM)
+    return for_python(docs).where(model.score() < TOXIC_FROM)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.llm.arrays import as_matrix, columns_of, lists_of, slabs
-from moundwork.llm.frames import bounded_sample, into_tiles, one_row_per_id
-from moundwork.operators.frames import named, spread
+from moundwork.llm.frames import bounded_sample, for_python, into_tiles, one_row_per_id
+from moundwork.operators.frames import named
 from moundwork.operators.graphs import connected_components
 from moundwork.operators.joins import look_up
 from moundwork.sources.scratch import materialise, temporary_tables
@@ -55,7 +55,7 @@ def deduplicate_embeddings(
         merged = named(vec_id=F.min("vec_id"), copies=F.count("*"), embedding=F.first("embedding"))
         distinct = materialise(usable.groupBy(*_DIGEST).agg(*merged))
         cells = _cell_function(distinct, threshold, deviations, sample_size, seed)
-        placed = materialise(spread(distinct.drop(*_DIGEST)).withColumn("cells", cells("embedding")))
+        placed = materialise(for_python(distinct.drop(*_DIGEST)).withColumn("cells", cells("embedding")))
         tallies = materialise(_compare_in_cells(placed, threshold, tile_side))
 
         components = connected_components(tallies.select("vec_id", "lowest")).withColumnRenamed("node", "vec_id")

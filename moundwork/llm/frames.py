@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -10,10 +11,15 @@ from pyspark.sql import functions as F
 
 from moundwork.llm.arrays import slabs
 from moundwork.llm.words import CHUNK_BYTES, byte_sizes
-from moundwork.operators.frames import compute_once
+from moundwork.operators.frames import compute_once, spread
 from moundwork.operators.joins import broadcast_if_small
 from moundwork.sources.scratch import materialise
 
+log = logging.getLogger(__name__)
+
+ARROW_BATCH_BYTES = 2**22
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SAMPLE_RESOLUTION = 2**52
 
 
@@ -42,6 +48,20 @@ def binary_labels(labels: DataFrame) -> DataFrame:
     return known.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """The rows, shared among all cores and handed to Python a few megabytes at a time.
+
+    Both the JVM and Python hold several copies of an Arrow batch outside the heap. By default a batch of texts is tens
+    of megabytes, so the session's limit is lowered if it is higher.
+    """
+    spark = rows.sparkSession
+    limit = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_ARROW_BATCH_SETTING))
+    if limit > ARROW_BATCH_BYTES:
+        log.warning("Lowering %s to %d to bound the memory of text steps.", _ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return spread(rows)
+
+
 def text_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column | str], Column]:
     """A column function from one that maps an Arrow array of texts to as many values, a chunk at a time."""
 

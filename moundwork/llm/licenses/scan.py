@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.llm.arrays import scramble
-from moundwork.llm.frames import text_function
+from moundwork.llm.frames import for_python, text_function
 from moundwork.llm.licenses.alignment import align
 from moundwork.llm.licenses.templates import TEMPLATES, Template
 from moundwork.llm.words import NON_ALPHANUMERIC, Words, is_among
-from moundwork.operators.frames import spread
 
 # A notice may be this much longer than its template, for names, years and list numbers.
 _STRETCH = 1.3
@@ -39,7 +38,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, co
     Null and empty texts give empty arrays. Every input row gets a row, repeated ones and those without an id too.
     """
     notices = text_function(_Scanner(templates, coverage).notices, _NOTICES)("text")
-    scanned = spread(docs.select("doc_id", "text")).select("doc_id", notices.alias("notices"))
+    scanned = for_python(docs.select("doc_id", "text")).select("doc_id", notices.alias("notices"))
     return scanned.withColumn("licenses", F.sort_array(F.array_distinct(F.col("notices.license"))))
 
 

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from moundwork.errors import SetupError
 from moundwork.llm.arrays import columns_of
-from moundwork.llm.frames import document_texts, join_notes, one_row_per_id, text_function
+from moundwork.llm.frames import document_texts, for_python, join_notes, one_row_per_id, text_function
 from moundwork.llm.splitting_tree import SplittingTree
 from moundwork.llm.words import WHITE_SPACE, Words, text_chunks
-from moundwork.operators.frames import named, shuffle_partitions, spread
+from moundwork.operators.frames import named, shuffle_partitions
 from moundwork.operators.sequences import Running, over_earlier_rows
 from moundwork.sources.scratch import materialise, temporary_tables
 
@@ -67,7 +67,7 @@ def mix_sources(
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text", F.col("source").cast("string")))
     size = text_function(lambda texts: pa.array(Words(texts, WHITE_SPACE).counts), "long")("text")
     with temporary_tables() as keep:
-        sized = materialise(spread(docs).select("doc_id", "source", size.alias("size")))
+        sized = materialise(for_python(docs).select("doc_id", "source", size.alias("size")))
         sources = _source_table(sized, weights, share, most_repeats)
         # There are at most MOST_SOURCES rows.
         known = F.broadcast(docs.sparkSession.createDataFrame(sources))

@@ -32,9 +32,9 @@ from moundwork.llm.arrays import (
     slabs,
     whole_groups,
 )
-from moundwork.llm.frames import document_texts, into_tiles, join_notes, text_function
+from moundwork.llm.frames import document_texts, for_python, into_tiles, join_notes, text_function
 from moundwork.llm.words import CHUNK_BYTES, WHITE_SPACE, Words, byte_sizes, text_chunks
-from moundwork.operators.frames import named, spread
+from moundwork.operators.frames import named
 from moundwork.operators.graphs import connected_components
 from moundwork.operators.joins import look_up
 from moundwork.sources.scratch import materialise, release, release_shuffles, supersede, temporary_tables
@@ -75,7 +75,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """
     texts = document_texts(docs)
     with temporary_tables() as keep:
-        sketches = materialise(spread(texts).mapInArrow(partial(_sketch, likeness=likeness), _SKETCHES))
+        sketches = materialise(for_python(texts).mapInArrow(partial(_sketch, likeness=likeness), _SKETCHES))
         equal_sets = sketches.where(F.col("n_shingles") > 0).groupBy(*_DIGEST, "halves")
         distinct = materialise(equal_sets.agg(F.min("doc_id").alias("doc_id")))
         groups = _link(_buckets(distinct), texts, likeness)

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.llm.arrays import bounds_of, columns_of, enumerate_runs, lists_of, slabs
-from moundwork.llm.frames import document_texts, text_function
+from moundwork.llm.frames import document_texts, for_python, text_function
 from moundwork.llm.words import NON_ALPHANUMERIC, Words, text_chunks
-from moundwork.operators.frames import named, spread
+from moundwork.operators.frames import named
 from moundwork.operators.joins import broadcast_if_small, left_join, look_up
 from moundwork.sources.scratch import materialise
 
@@ -39,7 +39,7 @@ def terms_of(text: Column | str) -> Column:
     return text_function(split, "array<string>")(text)
 
 
-def build_index(docs: DataFrame, shard_bytes: int = 2**22) -> DataFrame:
+def build_index(docs: DataFrame, shard_bytes: int = 2**23) -> DataFrame:
     """The index of all documents, to be stored as a table and then searched.
 
     A row holds the `frequency` and `positions` of a `term` in a `shard`, whose words are numbered through all its
@@ -47,7 +47,7 @@ def build_index(docs: DataFrame, shard_bytes: int = 2**22) -> DataFrame:
     Null texts have no words. Of rows that share an id the one with the greatest text counts; rows without an id are
     left out.
     """
-    return spread(document_texts(docs)).mapInArrow(partial(_index_shards, shard_bytes=shard_bytes), _INDEX)
+    return for_python(document_texts(docs)).mapInArrow(partial(_index_shards, shard_bytes=shard_bytes), _INDEX)
 
 
 def document_lengths(index: DataFrame) -> DataFrame:

@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.llm.arrays import as_matrix, changes, columns_of, matrix_rows, run_lengths, sigmoid
-from moundwork.llm.frames import binary_labels, one_row_per_id, text_function
+from moundwork.llm.frames import binary_labels, for_python, one_row_per_id, text_function
 from moundwork.llm.words import WHITE_SPACE, Words, is_among
-from moundwork.operators.frames import spread
 
 STATISTICS = (
     "words",
@@ -81,7 +80,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     Counts and lengths are logarithms, and shares are square roots. All are finite, for null and empty texts too.
     """
     statistics = text_function(lambda texts: matrix_rows(_measure(texts)), "array<double>")("text")
-    return spread(docs.select("doc_id", "text")).select("doc_id", statistics.alias("statistics"))
+    return for_python(docs.select("doc_id", "text")).select("doc_id", statistics.alias("statistics"))
 
 
 def train_quality_model(

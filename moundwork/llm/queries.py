@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moundwork.llm.decontamination import find_contamination
 from moundwork.llm.embedding_dedup import deduplicate_embeddings
+from moundwork.llm.frames import for_python
 from moundwork.llm.licenses.scan import scan_licenses
 from moundwork.llm.line_dedup import deduplicate_lines
 from moundwork.llm.mixing import Source, mix_sources
@@ -17,7 +18,7 @@ from moundwork.llm.quality import document_statistics, train_quality_model
 from moundwork.llm.secret_scan import BASE_RULES, KINDS, scan_secrets
 from moundwork.llm.substring_dedup import remove_repeated_substrings
 from moundwork.llm.toxicity.classifier import train_toxicity_model
-from moundwork.operators.frames import named, spread
+from moundwork.operators.frames import named
 from moundwork.sources.scratch import materialise
 from moundwork.sources.tables import read_table, read_tables
 
@@ -45,7 +46,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, and whether it is rejected."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = train_toxicity_model(docs, training_labels(spark, data_dir, "toxic"))
-    return _decisions(spread(docs), model.score(), TOXIC_FROM)
+    return _decisions(for_python(docs), model.score(), TOXIC_FROM)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         **{f"n_{kind}": F.size(having("kind", kind)).cast("long") for kind in base_kinds},
         base_sha256=F.sha2(listed(having("kind", *base_kinds)), 256),
         spans=listed(found),
-        **{f"n_{verdict}": F.size(having("verdict", verdict)).cast("long") for verdict in ("live", "shared", "example")},
+        **{f"n_{name}": F.size(having("verdict", name)).cast("long") for name in ("live", "shared", "example")},
     )
     return docs.select("doc_id").dropna().distinct().join(gathered, "doc_id", "left").select("doc_id", *columns)
 

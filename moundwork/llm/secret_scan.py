@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moundwork.llm.frames import one_row_per_id, text_function
-from moundwork.operators.frames import named, spread
+from moundwork.llm.frames import for_python, one_row_per_id, text_function
+from moundwork.operators.frames import named
 from moundwork.operators.joins import look_up
 from moundwork.sources.scratch import materialise
 
@@ -80,7 +80,7 @@ def scan_secrets(
     """
     held = one_row_per_id(docs.select("doc_id", "text", *named(repository=F.col(repository), owner=F.col(owner))))
     found = text_function(_find_candidates, _CANDIDATES)(F.make_valid_utf8("text"))
-    candidates = materialise(spread(held).select("doc_id", "repository", "owner", F.inline(found)))
+    candidates = materialise(for_python(held).select("doc_id", "repository", "owner", F.inline(found)))
 
     # Each step aggregates before its shuffle, so a value that is everywhere reaches no task more than a few times.
     holdings = candidates.select("value_sha256", "owner", "repository").distinct()

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.llm.arrays import changes, columns_of, run_lengths, slabs, whole_groups
-from moundwork.llm.frames import covered, document_texts, join_notes, merge_spans
+from moundwork.llm.frames import covered, document_texts, for_python, join_notes, merge_spans
 from moundwork.llm.suffix_buckets import GRAM_BYTES, repeated_windows
 from moundwork.llm.words import joined_bytes, text_chunks
-from moundwork.operators.frames import named, spread
+from moundwork.operators.frames import named
 from moundwork.operators.joins import look_up
 from moundwork.sources.scratch import materialise, release_shuffles, supersede, temporary_tables
 
@@ -69,7 +69,7 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 400, bucket_pieces
 
 def _repeats(texts: DataFrame, length: int, choices: int, bucket_pieces: int) -> DataFrame:
     """(doc_id, start, end) rows that cover the repeated windows of `texts`, each anchored on one of `choices` grams."""
-    pieces = materialise(spread(texts).mapInArrow(partial(_cut_pieces, length=length, choices=choices), _PIECES))
+    pieces = materialise(for_python(texts).mapInArrow(partial(_cut_pieces, length=length, choices=choices), _PIECES))
     shared = pieces.groupBy("bucket").count().where(F.col("count") > 1)
     pieces = supersede(pieces, look_up(pieces, shared, ["bucket"]).where(F.col("count").isNotNull()).drop("count"))
     release_shuffles(texts.sparkSession)

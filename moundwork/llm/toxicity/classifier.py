@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.llm.arrays import columns_of, sigmoid
-from moundwork.llm.frames import binary_labels, bounded_sample, text_function
+from moundwork.llm.frames import binary_labels, bounded_sample, for_python, text_function
 from moundwork.llm.toxicity.label_model import LabelModel, fit_label_model
 from moundwork.llm.toxicity.terms import Terms, TermTable, telling_terms
 from moundwork.llm.toxicity.voters import LEXICONS, PATTERNS, Voters, mine_lexicons
 from moundwork.llm.words import WHITE_SPACE, Words
-from moundwork.operators.frames import spread, union_by_name
+from moundwork.operators.frames import union_by_name
 from moundwork.sources.scratch import materialise, temporary_tables
 
 _SWEEPS = 30
@@ -71,18 +71,19 @@ def train_toxicity_model(
     """
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     with temporary_tables():
-        sample = spread(materialise(_training_sample(texts, binary_labels(labels), sample_size, seed)))
+        sample = for_python(materialise(_training_sample(texts, binary_labels(labels), sample_size, seed)))
         labelled = sample.where(F.col("label").isNotNull())
         voters = Voters({**lexicons, **mine_lexicons(telling_terms(labelled, most_terms))}, patterns)
 
         ballot = text_function(lambda chunk: pa.array(voters.ballots(chunk)), "long")("text")
-        voted = union_by_name([spread(texts), labelled]).select(ballot.alias("ballot"), "label")
+        voted = union_by_name([for_python(texts), labelled]).select(ballot.alias("ballot"), "label")
         tally = voted.groupBy("ballot", "label").count().toArrow().sort_by("label").sort_by("ballot")
         label_model = fit_label_model(*columns_of(tally, "ballot", "count", "label"), len(voters.names))
 
         posterior = text_function(lambda chunk: pa.array(label_model.posterior(voters.ballots(chunk))), "double")
         given = sorted({term for lexicon in lexicons.values() for term in lexicon})
-        table = telling_terms(sample.withColumn("label", F.coalesce("label", posterior("text"))), most_terms, given)
+        relabelled = materialise(sample.withColumn("label", F.coalesce("label", posterior("text"))))
+        table = telling_terms(relabelled, most_terms, given)
     weights, intercept = _fit_logistic(table, np.outer(np.isin(table.terms, given), _LEXICON_PRIOR))
     used = {term: tuple(pair) for term, pair in zip(table.terms, weights.tolist()) if any(pair)}
     return ToxicityModel(used, intercept, voters, label_model)

@@ -37,7 +37,8 @@ def test_exact_setting_counts_every_link_once_across_cells_and_tiles(spark, as_i
 
 def test_default_setting_recalls_links_near_the_threshold(spark):
     vectors = dict(enumerate(clustered(dimension=64, centres=300, noise=0.22).tolist()))
-    found = np.array([row.n_links for row in sorted(deduplicate_embeddings(vector_table(spark, vectors.items())).collect())])
+    rows = deduplicate_embeddings(vector_table(spark, vectors.items())).collect()
+    found = np.array([row.n_links for row in sorted(rows)])
     true = np.array([links for _, links, *_ in compare_all_pairs(vectors)])
     in_small_group = np.arange(len(true)) % 3 > 0
     assert (found <= true).all() and true[in_small_group].sum() > 1_000
@@ -47,7 +48,8 @@ def test_default_setting_recalls_links_near_the_threshold(spark):
 def test_odd_rows_and_an_empty_table(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None, 0.0], [math.nan, 1.0], [math.inf, 0.0]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e298]), (22, [1.0, 0.0, 0.0]), (23, [2.0, 0.0, 0.0])]
-    rows = [*enumerate(unusable), *usable, (24, [-1.0, 0.0]), (25, [-1.0, 0.0]), (25, [1e-300, 0.0]), (None, [1.0, 0.0])]
+    usable += [(24, [-1.0, 0.0]), (25, [-1.0, 0.0]), (25, [1e-300, 0.0]), (None, [1.0, 0.0])]
+    rows = [*enumerate(unusable), *usable]
     expected = [(20, 2, 20, True), (21, 2, 20, False), (22, 1, 22, True), (23, 1, 22, False), (24, 0, 24, True)]
     expected += [(25, 2, 20, False), *((number, 0, number, True) for number in range(len(unusable)))]
     assert_rows(deduplicate_embeddings(vector_table(spark, rows)), expected)

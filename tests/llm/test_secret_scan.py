@@ -64,7 +64,8 @@ def test_base_spans_stay_and_live_candidates_are_added(spark, tmp_path):
     documents(spark, texts).withColumn("source", F.lit("one")).write.parquet(str(tmp_path / "documents.parquet"))
     rows = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
     assert_rows([row[:5] for row in rows], [plain_base_columns(*row) for row in enumerate(texts)])
-    assert [row.spans for row in rows] == ["assign:3:47,hex:15:47,prefixed:49:73,url_password:76:91", "", "access:16:32", ""]
+    expected = ["assign:3:47,hex:15:47,prefixed:49:73,url_password:76:91", "", "access:16:32", ""]
+    assert [row.spans for row in rows] == expected
 
 
 def test_odd_rows_and_an_empty_table(spark):

@@ -7,8 +7,16 @@ import pytest
 from moundwork.llm import queries
 from moundwork.llm.substring_dedup import remove_repeated_substrings
 from moundwork.llm.suffix_buckets import repeated_windows
-from tests.llm.corpora import ODD_TEXTS, documents, edited, odd_documents, plain_substring_dedup, prose, sha256
-from tests.llm.corpora import stored_texts
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    odd_documents,
+    plain_substring_dedup,
+    prose,
+    sha256,
+    stored_texts,
+)
 from tests.support import assert_rows
 
 
@@ -43,7 +51,7 @@ def test_a_repeat_needs_the_full_length_within_single_documents(spark):
 
 def test_crowded_buckets_are_dealt_out_again_without_loss(spark, as_if_large):
     passage = prose(4, 150).replace("1", "é")
-    texts = {number: f"{prose(number, 20)} {edited(passage, number, 2)} {prose(-number, 20)}" for number in range(5, 45)}
+    texts = {seed: f"{prose(seed, 20)} {edited(passage, seed, 2)} {prose(-seed, 20)}" for seed in range(5, 45)}
     texts |= {50: "tick tock " * 90, 51: "è" + passage, 52: "¨" + passage}
     result = remove_repeated_substrings(documents(spark, texts), bucket_pieces=3)
     assert_rows(result, plain_substring_dedup(texts, 400))
