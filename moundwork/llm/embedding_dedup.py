@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.llm.arrays import as_matrix, columns_of, lists_of, slabs
-from moundwork.llm.frames import bounded_sample, for_python, into_tiles, one_row_per_id
+from moundwork.llm.frames import bounded_sample, for_python, one_row_per_id
+from moundwork.llm.tiles import into_tiles, lowest_reachable
 from moundwork.operators.frames import named
 from moundwork.operators.graphs import connected_components
 from moundwork.operators.joins import look_up
@@ -154,20 +155,5 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     n_links = np.zeros(len(ids), np.int64)
     n_links[probes] += is_counted @ copies[members]
     n_links[members] += copies[probes] @ is_counted * (homes != cell[0])
-    lowest = ids[_lowest_reachable(is_linked, probes, members, len(ids))]
+    lowest = ids[lowest_reachable(is_linked, probes, members, len(ids))]
     return pa.table({"vec_id": ids, "n_links": n_links, "lowest": lowest}).filter((n_links > 0) | (lowest != ids))
-
-
-def _lowest_reachable(is_linked: np.ndarray, rows: np.ndarray, columns: np.ndarray, nodes: int) -> np.ndarray:
-    """Connected components of a block of an adjacency matrix, by passing the lowest label along links and labels."""
-    in_rows, in_columns = is_linked.any(axis=1), is_linked.any(axis=0)
-    is_linked, rows, columns = is_linked[in_rows][:, in_columns], rows[in_rows], columns[in_columns]
-    labels = np.arange(nodes)
-    while True:
-        lower = labels.copy()
-        for own, others, links in ((rows, columns, is_linked), (columns, rows, is_linked.T)):
-            offered = np.where(links, labels[others], nodes).min(axis=1, initial=nodes)
-            np.minimum.at(lower, np.concatenate([own, labels[own]]), np.tile(offered, 2))
-        if np.array_equal(lower[lower], labels):
-            return labels
-        labels = lower[lower]

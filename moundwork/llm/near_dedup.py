@@ -5,8 +5,9 @@ of 6 minhashes from 60 minhashes instead of 1,140. Two documents at a similarity
 times, and at 0.85 once in 4 million.
 
 Sharing a bucket only makes candidates; every link is confirmed on the whole shingle sets. No bucket is expanded into
-its pairs. Each member is first tried against its bucket's lowest document, which settles groups of copies of any size.
-Buckets that still hold several groups are then searched in tiles, until no pair in them is left that could be a link.
+its pairs. The buckets that have the same lowest document are merged into that hub's star, so a document is sent to a
+few stars rather than to 190 buckets. Each member is first compared with its hub, which settles groups of copies of any
+size in linear time. Where a star still holds several groups, those outside its largest are compared with all members.
 """
 
 from __future__ import annotations
@@ -17,34 +18,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundwork.llm.arrays import (
-    bounds_of,
-    changes,
-    columns_of,
-    enumerate_runs,
-    lists_of,
-    matrix_rows,
-    run_lengths,
-    scramble,
-    slabs,
-    whole_groups,
-)
-from moundwork.llm.frames import document_texts, for_python, into_tiles, join_notes, text_function
-from moundwork.llm.words import CHUNK_BYTES, WHITE_SPACE, Words, byte_sizes, text_chunks
+from moundwork.llm.arrays import bounds_of, changes, columns_of, matrix_rows, scramble, whole_groups
+from moundwork.llm.frames import document_texts, for_python, join_notes
+from moundwork.llm.tiles import into_tiles, lowest_reachable, overlaps
+from moundwork.llm.words import WHITE_SPACE, Words, text_chunks
 from moundwork.operators.frames import named
 from moundwork.operators.graphs import connected_components
 from moundwork.operators.joins import look_up
-from moundwork.sources.scratch import materialise, release, release_shuffles, supersede, temporary_tables
+from moundwork.sources.scratch import materialise, release_shuffles, temporary_tables
 
-TILE_SIDE = 1_000
+# A tile holds about this many bytes of text on either side, with short documents counted as if they were longer.
+TILE_BYTES = 2**20
+_LEAST_WEIGHT = 2**11
 
-_FIRST_PARTNERS = 2
-_MORE_PARTNERS = 8
-_BITS_PER_SHINGLE = 2
-_WORDS_AT_ONCE = 2**19
 _DIGEST = ["high", "low"]
 _SKETCHES = "doc_id long, n_shingles long, high long, low long, halves array<long>"
 
@@ -61,9 +50,8 @@ class Likeness:
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return Words(texts, WHITE_SPACE).shingle_sets(self.shingle_words)
 
-    def allows(self, differing: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Whether two sets are alike, given how many members only one of them has and the sum of their sizes."""
-        return 100 * (sizes - differing) >= self.percent * (sizes + differing)
+    def is_reached(self, shared: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
+        return 100 * shared >= self.percent * (summed_sizes - shared)
 
 
 def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -78,7 +66,18 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
         sketches = materialise(for_python(texts).mapInArrow(partial(_sketch, likeness=likeness), _SKETCHES))
         equal_sets = sketches.where(F.col("n_shingles") > 0).groupBy(*_DIGEST, "halves")
         distinct = materialise(equal_sets.agg(F.min("doc_id").alias("doc_id")))
-        groups = _link(_buckets(distinct), texts, likeness)
+        stars = _stars(distinct)
+        release_shuffles(docs.sparkSession)
+        weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT))
+        candidates = materialise(join_notes(texts, stars, "inner").withColumn("weight", weight))
+        release_shuffles(docs.sparkSession)
+
+        members = candidates.select("doc_id", "weight", F.explode("hubs").alias("hub"))
+        near_hubs = connected_components(_links(_with_hubs_as_probes(members), candidates, likeness))
+        strays = _with_strays_as_probes(_with_component(members, near_hubs))
+        between_groups = connected_components(_links(strays, candidates, likeness))
+        moved = look_up(near_hubs, between_groups.toDF("component", "merged"), ["component"])
+        groups = between_groups.union(moved.select("node", F.coalesce("merged", "component")))
 
         of_set = _with_component(distinct, groups).select(*_DIGEST, "component")
         labelled = look_up(sketches.drop("halves"), of_set, _DIGEST)
@@ -87,8 +86,8 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
         return keep(labelled.select("doc_id", "n_shingles", *columns))
 
 
-def _buckets(distinct: DataFrame) -> DataFrame:
-    """(bucket, doc_id, lowest) for the buckets with several documents. Of those with the same members, one is kept."""
+def _stars(distinct: DataFrame) -> DataFrame:
+    """For each document that shares a bucket with another, its `hubs`: the lowest documents of those buckets."""
     with temporary_tables() as keep:
         halves = distinct.select("doc_id", F.explode("halves").alias("half"))
         # A half key that no other document has is part of no shared key, which spares most documents their tables.
@@ -99,34 +98,9 @@ def _buckets(distinct: DataFrame) -> DataFrame:
         pairs = firsts.select("doc_id", "first", F.explode(later).alias("second"))
         keys = materialise(pairs.select(F.xxhash64("first", "second").alias("bucket"), "doc_id"))
 
-        summary = named(lowest=F.min("doc_id"), size=F.count("*"), members=F.bit_xor(F.xxhash64("doc_id")))
-        filled = keys.groupBy("bucket").agg(*summary).where(F.col("size") > 1)
-        different = filled.groupBy("lowest", "members").agg(F.min("bucket").alias("bucket")).drop("members")
-        return keep(look_up(keys, different, ["bucket"]).where(F.col("lowest").isNotNull()))
-
-
-def _link(buckets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """(node, component) for the documents that confirmed links join to a lower one."""
-    release_shuffles(texts.sparkSession)
-    bitmap = text_function(partial(_parity_bitmaps, likeness=likeness), "struct<size: long, bits: array<long>>")
-    candidates = join_notes(texts, buckets.select("doc_id").distinct(), "left_semi")
-    candidates = materialise(candidates.select("*", bitmap("text").alias("bitmap")).select("doc_id", "text", "bitmap.*"))
-    release_shuffles(texts.sparkSession)
-
-    to_lowest = buckets.select("doc_id", F.col("lowest").alias("partner")).where(F.col("doc_id") != F.col("partner"))
-    groups = connected_components(_confirmed(to_lowest.distinct(), candidates, likeness))
-    partners = _FIRST_PARTNERS
-    while True:
-        buckets = supersede(buckets, _unsettled(_with_component(buckets.select("bucket", "doc_id"), groups)))
-        proposals = materialise(_proposals(buckets, candidates, likeness, partners))
-        proposed, has_more = proposals.agg(F.count("*"), F.bool_or("has_more")).first()
-        if proposed:
-            earlier, confirmed = groups, _confirmed(proposals.drop("has_more"), candidates, likeness)
-            groups = connected_components(earlier.union(confirmed))
-            release(earlier, proposals)
-        if not has_more:
-            return groups
-        partners *= _MORE_PARTNERS
+        buckets = keys.groupBy("bucket").agg(*named(hub=F.min("doc_id"), size=F.count("*"))).where(F.col("size") > 1)
+        placed = look_up(keys, buckets.drop("size"), ["bucket"]).where(F.col("hub").isNotNull())
+        return keep(placed.groupBy("doc_id").agg(F.collect_set("hub").alias("hubs")))
 
 
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -134,32 +108,31 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _unsettled(buckets: DataFrame) -> DataFrame:
-    """The members of the buckets that hold several groups. A stray is one outside its bucket's largest group."""
-    groups = buckets.groupBy("bucket", "component").count()
-    summary = named(members=F.sum("count"), largest=F.max(F.struct("count", "component")))
-    mixed = groups.groupBy("bucket").agg(*summary).where(F.col("members") > F.col("largest.count"))
-    columns = named(
-        strays=F.col("members") - F.col("largest.count"), is_stray=F.col("component") != F.col("largest.component")
-    )
-    return look_up(buckets, mixed, ["bucket"]).where(F.col("members").isNotNull()).select("*", *columns).drop("largest")
+def _tiles(members: DataFrame, sizes: DataFrame, is_probe: Column) -> DataFrame:
+    sized = look_up(members, sizes.where(F.col("probes") > 0), ["hub"]).where(F.col("probes").isNotNull())
+    return into_tiles(sized, "doc_id", is_probe, F.col("probes"), F.col("members"), TILE_BYTES)
 
 
-def _proposals(unsettled: DataFrame, candidates: DataFrame, likeness: Likeness, partners: int) -> DataFrame:
-    """For each stray and tile, the best `partners` in other groups that it might link with, and whether it has more."""
-    members = unsettled.join(candidates.select("doc_id", "size", "bits"), "doc_id")
-    tiles = into_tiles(members, "doc_id", F.col("is_stray"), F.col("strays"), F.col("members"), TILE_SIDE)
-    tiles = tiles.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "doc_id")
-    propose = partial(_propose, likeness=likeness, partners=partners)
-    proposals = tiles.mapInArrow(propose, "doc_id long, partner long, has_more boolean")
-    return proposals.groupBy("doc_id", "partner").agg(F.bool_or("has_more").alias("has_more"))
+def _with_hubs_as_probes(members: DataFrame) -> DataFrame:
+    sizes = members.groupBy("hub").agg(*named(probes=F.lit(1), members=F.sum("weight")))
+    return _tiles(members.withColumn("component", F.col("doc_id")), sizes, F.col("doc_id") == F.col("hub"))
 
 
-def _confirmed(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """Those (doc_id, partner) whose whole shingle sets are alike. One partner may be in a large share of the pairs."""
-    texts = candidates.select("doc_id", "text")
-    both = look_up(pairs.join(texts, "doc_id"), texts.toDF("partner", "partner_text"), ["partner"], keys_from=pairs)
-    return both.mapInArrow(partial(_confirm, likeness=likeness), "doc_id long, partner long")
+def _with_strays_as_probes(members: DataFrame) -> DataFrame:
+    """A stray is a member outside its star's largest group. Stars without any are settled, and left out."""
+    members = materialise(members)
+    groups = members.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
+    largest = F.max(F.struct("weight", "component"))
+    sizes = named(probes=F.sum("weight") - largest["weight"], members=F.sum("weight"), largest=largest["component"])
+    return _tiles(members, groups.groupBy("hub").agg(*sizes), F.col("component") != F.col("largest"))
+
+
+def _links(tiles: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """Edges that join the components of all probes and members that are alike: at most one per row of a tile."""
+    roles = tiles.select("hub", "tile", "doc_id", "component", "as_probe", "as_member")
+    filled = join_notes(candidates.select("doc_id", "text"), roles, "inner").repartition("hub", "tile")
+    verify = partial(_verify_tiles, likeness=likeness)
+    return filled.sortWithinPartitions("hub", "tile", "component").mapInArrow(verify, "node long, lower long")
 
 
 def _sketch(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
@@ -183,62 +156,17 @@ def _sketch(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[p
         yield pa.record_batch({"doc_id": chunk["doc_id"], "n_shingles": sizes, **columns})
 
 
-def _parity_bitmaps(texts: pa.Array, likeness: Likeness) -> pa.Array:
-    """Each set's size, and a bitmap in which each shingle flips one bit. Its length is a power of two.
-
-    Two such bitmaps differ in no more bits than the sets differ in members, so they rule out pairs without ever losing
-    a link (Sandes et al., "Bitmap Filter", 2017).
-    """
-    shingles, sizes = likeness.shingle_sets(texts)
-    widths = 1 << np.ceil(np.log2(np.maximum(_BITS_PER_SHINGLE * sizes / 64, 1))).astype(np.int64)
-    starts = bounds_of(widths)
-    word = np.repeat(starts[:-1], sizes) + ((shingles >> 6).view(np.int64) & np.repeat(widths - 1, sizes))
-    bits = np.zeros(starts[-1], np.uint64)
-    np.bitwise_xor.at(bits, word, np.uint64(1) << (shingles & 63))
-    return pa.StructArray.from_arrays([sizes, lists_of(bits.view(np.int64), widths)], ["size", "bits"])
-
-
-def _differing_bits(bitmaps: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For pairs of bitmaps of which one is at most twice as long as the other, and is then folded in half."""
-    words, widths = bitmaps.flatten().to_numpy().view(np.uint64), bitmaps.value_lengths().to_numpy()
-    common, starts = np.minimum(widths[left], widths[right]), bounds_of(widths)
-    pair, place = enumerate_runs(common)
-    difference = np.zeros(len(pair), np.uint64)
-    for side in (left, right):
-        at, is_longer = starts[side][pair] + place, (widths[side] > common)[pair]
-        difference ^= words[at]
-        difference[is_longer] ^= words[at[is_longer] + common[pair[is_longer]]]
-    return np.bincount(pair, np.bitwise_count(difference), len(common))
-
-
-def _propose(batches: Iterable[pa.RecordBatch], likeness: Likeness, partners: int) -> Iterator[pa.RecordBatch]:
-    for rows in whole_groups(batches, "bucket", "tile"):
-        ids, components, sizes = columns_of(rows, "doc_id", "component", "size")
-        probes, members = map(np.flatnonzero, columns_of(rows, "as_probe", "as_member"))
-        tile, widths = np.cumsum(changes(*columns_of(rows, "bucket", "tile"))), rows["bits"].value_lengths().to_numpy()
-        first, after = (np.searchsorted(tile[members], tile[probes], side) for side in ("left", "right"))
-        for part in slabs((after - first) * widths[probes], _WORDS_AT_ONCE):
-            run, place = enumerate_runs((after - first)[part])
-            probe, member = probes[part][run], members[first[part][run] + place]
-            differing, total = np.abs(sizes[probe] - sizes[member]), sizes[probe] + sizes[member]
-            is_open = (components[probe] != components[member]) & likeness.allows(differing, total)
-            can_fold = is_open & (widths[probe] <= 2 * widths[member]) & (widths[member] <= 2 * widths[probe])
-            differing[can_fold] = _differing_bits(rows["bits"], probe[can_fold], member[can_fold])
-            best = np.flatnonzero(is_open & likeness.allows(differing, total))
-            best = best[np.lexsort((differing[best], probe[best]))]
-            offers = run_lengths(changes(probe[best]))
-            run, rank = enumerate_runs(offers)
-            columns = {"doc_id": ids[probe[best]], "partner": ids[member[best]], "has_more": offers[run] > partners}
-            yield pa.record_batch(columns).filter(rank < partners)
-
-
-def _confirm(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slabs(byte_sizes(batch["text"]) + byte_sizes(batch["partner_text"]), CHUNK_BYTES):
-            pairs = batch[part]
-            texts = pa.concat_arrays([pairs["text"], pairs["partner_text"]]).dictionary_encode()
-            shingles, sizes = likeness.shingle_sets(texts.dictionary)
-            sets, (left, right) = np.split(shingles, np.cumsum(sizes)), np.split(texts.indices.to_numpy(), 2)
-            differing = [len(np.setxor1d(sets[one], sets[other], True)) for one, other in zip(left, right)]
-            is_alike = likeness.allows(np.array(differing), sizes[left] + sizes[right])
-            yield pairs.select(["doc_id", "partner"]).filter(is_alike)
+def _verify_tiles(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
+    for rows in whole_groups(text_chunks(batches), "hub", "tile"):
+        shingles, sizes = likeness.shingle_sets(rows["text"])
+        sets = np.split(shingles, np.cumsum(sizes))
+        components, as_probe, as_member = columns_of(rows, "component", "as_probe", "as_member")
+        lower = components.copy()
+        for tile in np.split(np.arange(len(rows)), np.flatnonzero(changes(*columns_of(rows, "hub", "tile")))[1:]):
+            probes, members = tile[as_probe[tile]], tile[as_member[tile]]
+            if probes.size and members.size:
+                shared = overlaps([sets[row] for row in probes], [sets[row] for row in members])
+                is_linked = likeness.is_reached(shared, sizes[probes, None] + sizes[members])
+                reached = lowest_reachable(is_linked, probes - tile[0], members - tile[0], len(tile))
+                lower[tile] = components[tile[reached]]
+        yield pa.record_batch({"node": components, "lower": lower}).filter(components != lower)

@@ -19,7 +19,7 @@ def test_no_link_is_lost_in_crowded_buckets_whose_lowest_documents_link_with_not
     outsiders = [edited(base, seed, 7) for seed in range(40)]
     borderline = [edited(base, seed, 2 + seed % 2) for seed in range(40, 140)]
     texts = dict(enumerate([*outsiders, *borderline, *[outsiders[5]] * 60]))
-    with patch.object(near_dedup, "TILE_SIDE", 25):
+    with patch.object(near_dedup, "TILE_BYTES", 50_000):
         found = find_near_duplicates(documents(spark, texts), Likeness(half_keys=12, hashes_per_half=1))
     expected = plain_near_dedup(texts, 5)
     assert 40 <= sum(kept for *_, kept in expected) < 100

@@ -5,7 +5,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from moundwork.llm.arrays import slabs, whole_groups
-from moundwork.llm.frames import bounded_sample, into_tiles, merge_spans, one_row_per_id
+from moundwork.llm.frames import bounded_sample, merge_spans, one_row_per_id
+from moundwork.llm.tiles import into_tiles, overlaps
 from moundwork.llm.words import NON_ALPHANUMERIC, WHITE_SPACE, Words
 from tests.llm.corpora import plain_terms
 from tests.support import assert_rows
@@ -66,3 +67,10 @@ def test_every_probe_meets_every_member_once_in_small_tiles(spark):
     ]
     assert len(met) == len(set(met)) == 100 * 300
     assert np.bincount([row.tile for row in tiles]).max() < 90
+
+
+def test_overlaps_count_common_and_rare_values_alike():
+    random = np.random.default_rng(0)
+    sets = [np.unique(random.zipf(1.2, random.integers(1, 200)) % 5_000) for _ in range(130)]
+    expected = [[len(np.intersect1d(one, other)) for other in sets[50:]] for one in sets[:60]]
+    assert overlaps(sets[:60], sets[50:]).tolist() == expected
