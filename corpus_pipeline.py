@@ -7,6 +7,8 @@ texts pass every filter and add nothing to the mix. An empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from moundwork.llm.mixing import mix_sources, mixed_text
 from moundwork.llm.near_dedup import Likeness, find_near_duplicates
 from moundwork.llm.queries import TOXIC_FROM, rotating_weights, training_labels
 from moundwork.llm.toxicity.classifier import train_toxicity_model
+from moundwork.session import build_session
 from moundwork.sources.scratch import release, release_shuffles, temporary_tables
 from moundwork.sources.tables import read_table
 
@@ -79,3 +82,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(given)
         release_shuffles(spark)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="new folder for the mix, with one subfolder per shard")
+    args = parser.parse_args()
+    pieces = run(build_session(), args.data).repartition("shard").sortWithinPartitions("shard", "position", "offset")
+    pieces.write.partitionBy("shard").parquet(args.output)

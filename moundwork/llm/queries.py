@@ -132,6 +132,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+QUERIES = (
+    toxicity_scores,
+    secret_spans,
+    deduplicated_lines,
+    quality_scores,
+    repeated_substrings,
+    benchmark_contamination,
+    license_notices,
+    embedding_duplicates,
+    near_duplicate_documents,
+    source_mix,
+)
+
+
 def _decisions(rows: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = rows.select("doc_id", *named(held_out=is_held_out(), score=score))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from moundwork.llm import queries
+from moundwork.llm.__main__ import main
 from moundwork.llm.licenses.alignment import align, longest_increasing
 from moundwork.llm.licenses.scan import scan_licenses
 from moundwork.llm.licenses.templates import TEMPLATES
@@ -70,3 +71,8 @@ def test_query_finds_the_notices_that_a_text_search_finds(spark, data_dir):
     found = {(row.doc_id, name) for row in rows for name in row.licenses.split(",") if name}
     verbatim = {(key, name) for key in texts for name, notice in STORED_NOTICES.items() if notice in (texts[key] or "")}
     assert len(rows) == len(texts) and verbatim <= found and len(found) <= 1.25 * len(verbatim)
+
+
+def test_the_command_line_writes_a_query(spark, small_data, tmp_path):
+    main(["license_notices", "--data", small_data, "--output", str(tmp_path / "notices")])
+    assert spark.read.parquet(str(tmp_path / "notices")).count() == len(stored_texts(small_data))
