@@ -5,6 +5,9 @@ Matching end tags to start tags needs a stack, so this one step runs in Python,
 Elements nest as written and nothing is implied. An end tag closes the nearest open element of its name and
 all inside it, or else nothing; the end of the text closes the rest. Comments and the content of script and
 style are neither elements nor text.
+
+No page can stop a job or affect another. Bytes that aren't UTF-8 and references to no character become U+FFFD, and
+a page that still cannot be read has no elements, so that the jobs set it aside like any page without rows.
 """
 
 from __future__ import annotations
@@ -56,6 +59,7 @@ _MARKUP = re.compile(
 _START_TAG = re.compile(rf"<([a-zA-Z][^\s/>]*+)({_REST_OF_TAG})>")
 _END_TAG = re.compile(r"</([a-zA-Z][^\s/>]*+)[^>]*+>")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_DECIMAL_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 # These act as the tags of a nameless element around each page. Real markup always starts with '<'.
 _PAGE_START, _PAGE_END = "(", ")"
@@ -77,12 +81,30 @@ def parse_pages(pages: DataFrame, keep: Sequence[str], fields: Sequence[str] = t
         for batch in batches:
             for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
                 part = batch.slice(start, _PAGES_PER_BATCH)
-                arrays = _Pages(part.column("html").to_pylist()).columns(element)
+                encoded = part.column("html").cast(pa.large_binary()).fill_null(b"").to_pylist()
+                arrays = _read_pages([html.decode(errors="replace") for html in encoded], element)
                 yield pa.record_batch([*part.select(keep).columns, *arrays], names=schema.names)
 
     return spread(pages.select(*dict.fromkeys([*keep, "html"]))).mapInArrow(parse, schema)
 
 
+def _read_pages(pages: Sequence[str], element: pa.StructType) -> list[pa.Array]:
+    """Pages are read together, and one by one only if that fails."""
+    try:
+        return _Pages(pages).columns(element)
+    except (ValueError, OverflowError, IndexError):
+        if len(pages) == 1:
+            return _Pages([""]).columns(element)
+        return [pa.concat_arrays(column) for column in zip(*(_read_pages([html], element) for html in pages))]
+
+
+def _decode_references(text: str) -> str:
+    """Python refuses to read numbers of thousands of digits, but any eight are already too high for a character."""
+    if "&" not in text:
+        return text
+    return unescape(_LONG_DECIMAL_REFERENCE.sub(lambda match: f"&#0{match[1].lstrip('0')[:8]}", text))
+
+
 class _Markup(NamedTuple):
     """What a tag or comment does. `nesting` is 1 if it opens an element and -1 if it closes one."""
 
@@ -99,7 +121,7 @@ def _read_markup(text: str) -> _Markup:
         return _Markup(-1, closing[1].lower())
     if opening := _START_TAG.match(text):
         tag, rest = opening[1].lower(), opening[2]
-        attributes = {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(rest)}
+        attributes = {name.lower(): _decode_references("".join(value)) for name, *value in _ATTRIBUTE.findall(rest)}
         is_empty = tag in VOID_TAGS or _ATTRIBUTE.sub("_", rest).endswith("/")
         return _Markup(0 if is_empty else 1, tag, attributes, attributes.pop("class", "").split(), is_element=True)
     return _Markup({_PAGE_START: 1, _PAGE_END: -1}.get(text, 0), is_comment=text.startswith(("<!", "<?")))
@@ -135,15 +157,15 @@ def _distinct(texts: list[str]) -> tuple[list[str], np.ndarray]:
 class _Pages:
     """A batch of pages as one run of tokens. A token is a tag or comment together with the text before it."""
 
-    def __init__(self, pages: Sequence[str | None]):
+    def __init__(self, pages: Sequence[str]):
         parts, page_starts = [], []
         for html in pages:
             page_starts.append(len(parts) // 2)
-            parts += ["", _PAGE_START, *_MARKUP.split(html or ""), _PAGE_END]
+            parts += ["", _PAGE_START, *_MARKUP.split(html), _PAGE_END]
         self.page_starts = np.array(page_starts)
 
         texts, self.text_ids = _distinct(parts[::2])
-        self.texts = [unescape(text) for text in texts]
+        self.texts = [_decode_references(text) for text in texts]
         stripped = [text.strip() for text in self.texts]
         self.has_text = np.array([text != "" for text in texts])[self.text_ids]
         self.has_piece = np.array([text != "" for text in stripped])[self.text_ids]
