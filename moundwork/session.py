@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.kryoserializer.buffer.max": "512m",
     # Merges and iterations repeat the same steps, whose compiled code should still be at hand.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Of a repeated key in a board's cache file the last counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,15 +8,20 @@ In DataFrames a snapshot is three columns: `snapshot_time`, `all_pitchers` (away
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.functions.times import iso_text, parse_iso_time
 from moundwork.operators.frames import compute_once, named
 
+log = logging.getLogger(__name__)
+
 VALID = "valid"
 DATA_SCHEMA = "struct<strikeout_props: map<string, string>, all_pitchers: array<string>>"
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 # Any JSON value can be cast to a string, so 4.5 and "4.5" would look the same. Only strings can be cast to binary.
 _STRICT_SCHEMA = """
     struct<timestamp: string, data: struct<strikeout_props: map<string, binary>, all_pitchers: array<binary>>>
@@ -28,9 +33,11 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
 
     The other statuses, of which the first that applies counts, are 'bad_json', 'no_timestamp',
     'bad_timestamp' and 'bad_data'. Of a repeated JSON key the last counts, for which the session's
-    spark.sql.variant.allowDuplicateKeys is switched on.
+    spark.sql.variant.allowDuplicateKeys is switched on if it is off.
     """
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if files.sparkSession.conf.get(_REPEATED_KEYS) != "true":
+        log.warning("Switching on %s, which reading snapshots needs.", _REPEATED_KEYS)
+        files.sparkSession.conf.set(_REPEATED_KEYS, "true")
     kept = [name for name in files.columns if name != "json_text"]
     read = _with_envelope(files)
     time = parse_iso_time(F.col("_envelope.timestamp"))
