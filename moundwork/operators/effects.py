@@ -6,12 +6,14 @@ normal equations are solved by joins, so the number of levels can grow with the
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.errors import MoundworkError
-from moundwork.operators.joins import broadcast_if_small
-from moundwork.sources.scratch import materialise
+from moundwork.operators.joins import RepeatedLookUp
+from moundwork.sources.scratch import materialise, supersede
 
 MAX_PASSES = 500
 
@@ -26,18 +28,26 @@ def subject_effects(meetings: DataFrame, penalty: float, tolerance: float = 1e-9
     The opponents' effects are eliminated, and the remaining equations are solved by conjugate gradients in
     the form of Chronopoulos and Gear (1989), which needs one reduction per pass.
     """
-    system = _Equations(meetings, penalty)
-    zero = F.lit(0.0)
-    state = system.subjects().withColumns({"effect": zero, "step": zero, "step_image": zero})
+    subjects, opponents = meetings.agg(F.count_distinct("subject"), F.count_distinct("opponent")).first()
+    with (
+        RepeatedLookUp(meetings, "subject", subjects) as by_subject,
+        RepeatedLookUp(meetings, "opponent", opponents) as by_opponent,
+    ):
+        return _solve(_Equations(meetings, penalty, by_subject, by_opponent), tolerance)
+
+
+def _solve(system: _Equations, tolerance: float) -> DataFrame:
+    zero, stored = F.lit(0.0), system.subjects()
+    state = stored.withColumns({"effect": zero, "step": zero, "step_image": zero})
     guess = F.col("residual") / F.col("diagonal")
     last_energy = last_length = None
     for _ in range(MAX_PASSES):
-        state = materialise(system.with_image(state.withColumn("guess", guess)))
+        state = stored = supersede(stored, system.with_image(state.withColumn("guess", guess)))
         worst, energy, curvature = state.agg(
             F.max(F.abs("residual")), F.sum(F.col("residual") * guess), F.sum(F.col("image") * guess)
         ).first()
         # Each equation's diagonal exceeds its other terms by at least the penalty, which bounds the error.
-        if worst is None or worst / penalty <= tolerance:
+        if worst is None or worst / system.penalty <= tolerance:
             return state.select("subject", "effect")
         carry = energy / last_energy if last_energy else 0.0
         length = energy / (curvature - carry * energy / last_length) if last_length else energy / curvature
@@ -55,38 +65,34 @@ def subject_effects(meetings: DataFrame, penalty: float, tolerance: float = 1e-9
     raise MoundworkError(f"The effects did not reach a tolerance of {tolerance} in {MAX_PASSES} passes.")
 
 
+@dataclass(frozen=True)
 class _Equations:
     """The normal equations for the subjects' effects, with those of the opponents substituted."""
 
-    def __init__(self, meetings: DataFrame, penalty: float):
-        self._penalty = penalty
-        self._meetings = meetings
-        self._subject_count, self._opponent_count = meetings.agg(
-            F.count_distinct("subject"), F.count_distinct("opponent")
-        ).first()
+    meetings: DataFrame
+    penalty: float
+    by_subject: RepeatedLookUp
+    by_opponent: RepeatedLookUp
 
     def _with_opponent_share(self, amounts: DataFrame) -> DataFrame:
         """The meetings, each with its opponent's penalised mean `share` of the column `amount`."""
-        share = F.sum("amount") / (F.sum("weight") + self._penalty)
-        shares = amounts.groupBy(F.col("opponent").alias("met")).agg(share.alias("share"))
-        return self._meetings.join(
-            broadcast_if_small(shares, self._opponent_count), F.col("opponent").eqNullSafe(F.col("met"))
-        )
+        share = F.sum("amount") / (F.sum("weight") + self.penalty)
+        return self.by_opponent.join(amounts.groupBy("opponent").agg(share.alias("share")))
 
     def subjects(self) -> DataFrame:
         """(subject, diagonal, residual) while all effects are zero."""
-        met = self._with_opponent_share(self._meetings.withColumn("amount", F.col("excess")))
+        met = self._with_opponent_share(self.meetings.withColumn("amount", F.col("excess")))
         return materialise(
             met.groupBy("subject").agg(
-                (F.sum("weight") + self._penalty).alias("diagonal"),
+                (F.sum("weight") + self.penalty).alias("diagonal"),
                 F.sum(F.col("excess") - F.col("weight") * F.col("share")).alias("residual"),
             )
         )
 
     def with_image(self, state: DataFrame) -> DataFrame:
         """Add `image`, the left-hand side of each subject's equation for the effects in `guess`."""
-        guesses = broadcast_if_small(state.select("subject", "guess"), self._subject_count)
-        amounts = self._meetings.join(guesses, "subject").withColumn("amount", F.col("weight") * F.col("guess"))
+        guessed = self.by_subject.join(state.select("subject", "guess"))
+        amounts = guessed.withColumn("amount", F.col("weight") * F.col("guess"))
         echo = F.sum(F.col("weight") * F.col("share")).alias("echo")
         echoes = self._with_opponent_share(amounts).groupBy("subject").agg(echo)
         image = F.col("diagonal") * F.col("guess") - F.col("echo")

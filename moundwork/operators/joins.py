@@ -43,6 +43,37 @@ def broadcast_if_small(narrow: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(narrow) if row_count <= BROADCAST_ROWS else narrow
 
 
+class RepeatedLookUp:
+    """Joins the same materialised rows with one narrow table after another, each with one row per value of `key`.
+
+    If there are too many keys for a broadcast, the rows are salted, shuffled and sorted once and then kept on the
+    executors, so that each join moves only the table. Null keys match. Use it in a `with` block.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, key_count: int):
+        self._key, self._rows, self._hot = key, rows.withColumn("_key", F.struct(key)), None
+        if key_count > BROADCAST_ROWS:
+            self._hot = _hot_keys({"left": rows}, [key])
+            self._rows = self._salted(rows, "left").repartition("_key").sortWithinPartitions("_key").persist()
+
+    def join(self, table: DataFrame) -> DataFrame:
+        if self._hot is None:
+            keyed = F.broadcast(table.withColumn("_key", F.struct(self._key)))
+        else:
+            keyed = self._salted(table, "right").hint("merge")
+        return self._rows.join(keyed.drop(self._key), "_key").drop("_key")
+
+    def _salted(self, rows: DataFrame, side: str) -> DataFrame:
+        salted = _with_salts(rows, side, ["left"], self._hot, [self._key])
+        return salted.withColumn("_key", F.struct(self._key, "_left_salt")).drop("_left_salt", "_left_salts")
+
+    def __enter__(self) -> RepeatedLookUp:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._rows.unpersist()
+
+
 def _salted_left_join(
     sides: Mapping[str, DataFrame], keys: Sequence[str], may_be_hot: Mapping[str, DataFrame]
 ) -> DataFrame:

@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundwork.operators.frames import named
-from moundwork.operators.joins import look_up
+from moundwork.operators.joins import left_join, look_up
 from moundwork.operators.ranks import top_rows
 from moundwork.sources.scratch import materialise
 
 _POINTS_PER_CURVE_STRETCH = 200_000
 _CURVE_REACH_PER_NEIGHBOUR = 4
 _GRID_LEVELS = 48
+# A level on which sites search at most this many cells gets only the points in those cells.
+_FEW_CELLS = 10_000
 
 
 def nearest_neighbours(points: DataFrame, key: str, coordinates: Sequence[str], count: int) -> DataFrame:
@@ -52,7 +54,7 @@ def _closest_to_sites(peers: DataFrame, dimensions: int, count: int) -> DataFram
     bounded = _with_curve_bound(peers, dimensions, count, size, low, extent).where(F.col("place") == 1)
     scope = named(site=F.col("id"), radius=radius, level=F.ceil(F.log2(radius)))
     sites = materialise(bounded.select("position", *scope))
-    levels = [row.level for row in sites.select("level").distinct().collect()]
+    levels = dict(sites.groupBy("level").count().collect())
 
     def cell(coordinate: Column) -> Column:
         return F.floor((coordinate - low) / F.pow(F.lit(2.0), "level"))
@@ -61,7 +63,7 @@ def _closest_to_sites(peers: DataFrame, dimensions: int, count: int) -> DataFram
     grid = peers.select(
         F.col("id").alias("neighbour"),
         F.col("position").alias("other"),
-        F.explode(F.lit(levels).cast("array<bigint>")).alias("level"),
+        F.explode(F.lit(list(levels)).cast("array<bigint>")).alias("level"),
     )
     cells = [f"cell_{axis}" for axis in range(dimensions)]
     for axis, name in enumerate(cells):
@@ -70,8 +72,12 @@ def _closest_to_sites(peers: DataFrame, dimensions: int, count: int) -> DataFram
         searches = searches.withColumn(name, F.explode(reach))
         grid = grid.withColumn(name, cell(F.col("other")[axis]))
 
+    is_sparse = F.col("level").isin([level for level, asked in levels.items() if asked * 3**dimensions <= _FEW_CELLS])
+    searched = F.broadcast(searches.where(is_sparse).select("level", *cells))
+    grid = grid.where(~is_sparse).unionByName(grid.join(searched, ["level", *cells], "left_semi"))
+    # An outlier's cell may hold most of the points. The join salts it, and each task passes on only its nearest.
     distance = euclidean(F.col("position"), F.col("other"), dimensions)
-    candidates = searches.join(grid.hint("merge"), ["level", *cells]).withColumn("distance", distance)
+    candidates = left_join(searches, grid, on=["level", *cells]).withColumn("distance", distance)
     within_radius = candidates.where(F.col("distance") <= F.col("radius"))
     nearest = top_rows(within_radius, ["site"], ["distance", "neighbour"], count)
     closest = F.sort_array(F.collect_list(F.struct("distance", "neighbour")))

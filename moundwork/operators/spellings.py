@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moundwork.functions.arrays import bind
+from moundwork.operators import joins
 from moundwork.operators.frames import spread
-from moundwork.operators.joins import broadcast_if_small
 from moundwork.sources.scratch import materialise
 
 # A text's deletion variants grow with the square of its length, so longer texts are matched another way.
@@ -31,9 +32,12 @@ def near_matches(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame
         return texts.select(F.xxhash64("text").alias(f"{side}_key"), F.col("text").alias(f"{side}_text"))
 
     wanted = materialise(_signatures(left, max_edits).toDF("left_key", "signature"))
-    # There are far more signatures than texts, so Spark's estimate of their size must not decide the join.
-    offered = _signatures(spread(right), max_edits).toDF("right_key", "signature").hint("merge")
-    shared = offered.join(broadcast_if_small(wanted, wanted.count()), "signature")
+    offered = _signatures(spread(right), max_edits).toDF("right_key", "signature")
+    if wanted.count() <= joins.BROADCAST_ROWS:
+        shared = offered.join(F.broadcast(wanted), "signature")
+    else:
+        # Short texts share their remainders of a letter or two, and the join salts such signatures.
+        shared = joins.left_join(wanted, materialise(offered), on=["signature"]).dropna()
     candidates = shared.select("left_key", "right_key").distinct()
     pairs = candidates.join(keyed(left, "left"), "left_key").join(keyed(right, "right"), "right_key")
     measured = pairs.withColumn("distance", F.levenshtein("left_text", "right_text", max_edits))
@@ -69,9 +73,12 @@ def _letter_signatures(texts: DataFrame, max_edits: int) -> DataFrame:
         "[^" + "".join(f"\\x{code:02x}" for code in range(0x20, 0x7F) if code % _LETTER_GROUPS not in groups) + "]+"
         for groups in combinations(range(_LETTER_GROUPS), 2 * max_edits)
     ]
-    choices = texts.withColumn("left_out", F.explode(F.split(F.lit(" ".join(left_out)), " ")))
-    remainder = F.regexp_replace("text", F.col("left_out"), F.lit(""))
-    return choices.select("key", F.xxhash64("left_out", remainder).alias("signature"))
+
+    # Each pattern is a literal, which Spark compiles once. Inside `bind` they stay out of the generated code.
+    def signatures(text: Column) -> Column:
+        return F.array(*(F.xxhash64(F.lit(pattern), F.regexp_replace(text, pattern, "")) for pattern in left_out))
+
+    return texts.select("key", F.explode(bind(F.col("text"), signatures)).alias("signature"))
 
 
 def one_edit_links(texts: DataFrame, within: Sequence[str]) -> DataFrame:

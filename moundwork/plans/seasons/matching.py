@@ -34,7 +34,8 @@ def _keyed_like(advanced: DataFrame, basic: DataFrame) -> DataFrame:
         return advanced.drop("team", "has_team")
 
     def on_every_team(rows: DataFrame) -> DataFrame:
-        return rows.drop("team").join(basic.select("name", "season", "team").distinct(), ["name", "season"])
+        teams = basic.select("name", "season", "team", F.lit(True).alias("has_played")).distinct()
+        return left_join(rows.drop("team"), teams, on=["name", "season"]).where("has_played").drop("has_played")
 
     if "team" not in advanced.columns:
         return on_every_team(advanced).drop("has_team")
