@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -10,27 +11,32 @@ from datetime import date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moundwork.catalog import QUERIES
 from moundwork.errors import MoundworkError
 from moundwork.functions.markup import Field
-from moundwork.functions.times import PERIOD_WIDTHS
+from moundwork.functions.times import PERIOD_WIDTHS, local_time
+from moundwork.operators.frames import named
+from moundwork.plans.betting.forecast import forecast_strikeouts
 from moundwork.plans.boards.display import serve_boards
 from moundwork.plans.boards.history import LineHistory
-from moundwork.plans.boards.refresh import BoardCaches
+from moundwork.plans.boards.refresh import BoardCaches, export_caches, exported_caches
 from moundwork.plans.model import scoring, training
 from moundwork.plans.model.forest import DEFAULT_SETTINGS, Settings, StrikeoutModel
-from moundwork.plans.pages import report, structure
+from moundwork.plans.pages import discovery, report, structure, triage
 from moundwork.plans.pitches.feed import PitchStore
 from moundwork.plans.pitches.rollup import RollupStore, roll_up
 from moundwork.plans.seasons import files
-from moundwork.plans.seasons.training import DEFAULT_SEASONS, TrainingFolder
+from moundwork.plans.seasons.folder import TrainingFolder
+from moundwork.plans.seasons.queries import pitcher_season_totals
+from moundwork.plans.seasons.training import DEFAULT_SEASONS
 from moundwork.session import build_session
 from moundwork.sources.csv_files import CsvFolder
 from moundwork.sources.saved_files import read_page_files, read_snapshot_files
 from moundwork.sources.scratch import materialise
-from moundwork.sources.stored import Load
-from moundwork.sources.tables import read_optional_table, read_table, stream_table
+from moundwork.sources.stored import DEFAULT_BUCKETS, Load, superseded_folders
+from moundwork.sources.tables import read_optional_table, read_table, read_tables, stream_table
 from moundwork.streaming.freshness import FreshPeriods, RequestFreshness
 from moundwork.streaming.lines import LatestLines, LineAlerts
 from moundwork.streaming.pages import NewestPageCache, ScrapeHealth
@@ -55,7 +61,7 @@ OPTIONS = {
     "job": dict(choices=STREAM_JOBS),
     "--data": dict(required=True, help="folder of the input tables"),
     "--files": dict(required=True, help="folder of files"),
-    "--board": dict(type=int, default=1, help="id of the board that the files belong to"),
+    "--board": dict(type=int, default=1, help="id of the board"),
     "--csv": dict(action="store_true", help="--data holds raw basic_*.csv and advanced_*.csv files instead of tables"),
     "--folder": dict(required=True, help="folder in which the job keeps its output"),
     "--model": dict(required=True, help="folder of the saved model"),
@@ -70,6 +76,10 @@ OPTIONS = {
     "--start": dict(type=date.fromisoformat, required=True, help="first day, YYYY-MM-DD"),
     "--end": dict(type=date.fromisoformat, required=True, help="last day, YYYY-MM-DD"),
     "--period": dict(choices=PERIOD_WIDTHS, default="day", help="how the stored table is divided"),
+    "--buckets": dict(type=int, default=DEFAULT_BUCKETS, help="parts of a table kept by key; fixed by its first write"),
+    "--single-files": dict(action="store_true", help="write each season as one file, however large it is"),
+    "--stored-selectors": dict(action="store_true", help="extract with the selectors in --folder instead of learning"),
+    "--tables": dict(nargs="+", default=["prop_pages"], help="tables of pages"),
     "--now": dict(type=datetime.fromisoformat, help="local time; default: the present"),
     "--max-age-hours": dict(type=float, default=1.0),
     "--names": dict(nargs="+", required=True, help="parts of pitcher names to look for"),
@@ -114,10 +124,10 @@ def check_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return files.validate_files(CsvFolder(spark, args.files))
 
 
-@_command("--data", "--csv", "--folder", "--seasons", "--run-name")
+@_command("--data", "--csv", "--folder", "--seasons", "--run-name", "--single-files")
 def build_training(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write one training CSV output per season, and report its rows and path."""
-    folder = TrainingFolder(spark, args.folder)
+    folder = TrainingFolder(spark, args.folder, args.single_files)
     counts = folder.build(*_season_sources(spark, args), args.seasons, args.run_name)
     paths = folder.season_paths()
     written = [(season, count, paths[season]) for season, count in counts.items()]
@@ -126,18 +136,15 @@ def build_training(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 @_command("--folder", "--model", "--test-share", "--seed")
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Train on the output of build-training, or on a folder of pitcher_training_data_*.csv files."""
-    folder = TrainingFolder(spark, args.folder)
-    if folder.season_paths():
-        return training.train_from_folder(folder, _settings(args), args.model).quality
-    return training.train_from_files(CsvFolder(spark, args.folder), _settings(args), args.model).quality
+    """Train on all pitcher_training_data_*.csv files of a folder, such as the output of build-training."""
+    return training.train_from_files(CsvFolder(spark, args.folder), args.model, _settings(args)).quality
 
 
 @_command("--data", "--csv", "--folder", "--model", "--seasons", "--test-share", "--seed")
 def build_and_train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the training tables, train on them, and give a prediction for each row."""
     folder = TrainingFolder(spark, args.folder)
-    run = training.build_and_train(*_season_sources(spark, args), folder, args.seasons, _settings(args), args.model)
+    run = training.build_and_train(*_season_sources(spark, args), folder, args.model, args.seasons, _settings(args))
     return run.predictions()
 
 
@@ -168,18 +175,18 @@ def merge_pitches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store.read()
 
 
-@_command("--data", "--folder", "--load-name", "--period")
+@_command("--data", "--folder", "--load-name", "--period", "--buckets")
 def merge_rollup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add a load of the pitch feed to the stored roll-up."""
-    store = RollupStore(spark, args.folder, args.period)
+    store = RollupStore(spark, args.folder, args.period, args.buckets)
     store.merge(read_table(spark, args.data, "pitch_events"), Load(args.load_name))
     return store.profiles()
 
 
-@_command("--data", "--folder", "--period")
+@_command("--data", "--folder", "--period", "--buckets")
 def merge_history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a load of snapshots into the stored line history."""
-    history = LineHistory(spark, args.folder, args.period)
+    history = LineHistory(spark, args.folder, args.period, args.buckets)
     history.merge(read_table(spark, args.data, "prop_snapshots"))
     return history.read()
 
@@ -196,18 +203,37 @@ def import_snapshots(spark: SparkSession, args: argparse.Namespace) -> DataFrame
     return read_snapshot_files(spark, args.files, args.board)
 
 
-@_command("--data", "--folder")
+@_command("--data", "--folder", "--buckets")
 def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Turn the pages into snapshots, replace the boards' caches, and report the counts."""
-    return BoardCaches(spark, args.folder).refresh(read_table(spark, args.data, "prop_pages"))
+    """Turn the new pages into snapshots, replace the boards' caches and their files, and report the counts."""
+    caches = BoardCaches(spark, args.folder, buckets=args.buckets)
+    summary = caches.refresh(read_table(spark, args.data, "prop_pages"))
+    caches.export()
+    return summary
+
+
+@_command("--data", "--folder", "--board", "--now", "--buckets")
+def refresh_board(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Refresh one board from its newest page, replace its cache file, and report the counts."""
+    content = named(board_id=F.lit(args.board).cast("bigint"), requested_at=local_time(args.now or datetime.now()))
+    request = spark.range(1).select(F.col("id").alias("request_id"), *content)
+    caches = BoardCaches(spark, args.folder, buckets=args.buckets)
+    return caches.answer(request, read_table(spark, args.data, "prop_pages"))
+
+
+@_command("--data", "--folder")
+def restore_caches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write each board's last valid snapshot to BOARD_ID/strikeout_props.json."""
+    export_caches(read_table(spark, args.data, "prop_snapshots"), args.folder)
+    return exported_caches(spark, args.folder)
 
 
-@_command("--data", "--folder", "--now", "--max-age-hours")
+@_command("--data", "--folder", "--now", "--max-age-hours", "--buckets")
 def board(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Give every board's pitcher cards, from its cache if that is fresh and else from its newest page."""
     snapshot_files = read_optional_table(spark, args.data, "prop_snapshots")
     pages = read_table(spark, args.data, "prop_pages")
-    caches = BoardCaches(spark, args.folder)
+    caches = BoardCaches(spark, args.folder, buckets=args.buckets)
     return serve_boards(snapshot_files, pages, caches, args.now or datetime.now(), timedelta(hours=args.max_age_hours))
 
 
@@ -217,6 +243,33 @@ def scrape_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report.report_rows(report.write_reports(read_table(spark, args.data, "prop_pages"), args.folder))
 
 
+@_command("--data", "--folder", "--tables")
+def triage_pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Say what went wrong with each page, and keep the bad ones in a quarantine folder."""
+    crawls = {name: read_table(spark, args.data, name) for name in args.tables}
+    return triage.triage(crawls, triage.Quarantine(spark, args.folder))
+
+
+@_command("--data", "--folder", "--stored-selectors")
+def recover_pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Learn and keep selectors for each redesigned layout, and extract the rows of its pages."""
+    pages = read_tables(spark, args.data, "redesigned_pages", "prop_pages")
+    return discovery.Recovery(spark, args.folder).recover(*pages, learn=not args.stored_selectors)
+
+
+@_command("--data", "--folder", "--start")
+def forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Forecast the strikeouts in each game from a day on, and keep the model in a new folder."""
+    feed, register = read_tables(spark, args.data, "pitch_events", "player_register")
+    return forecast_strikeouts(feed, register, pitcher_season_totals(spark, args.data), args.start, args.folder)
+
+
+@_command("--folder")
+def superseded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the folders that a job's stored tables no longer use, for your retention policy. Nothing is removed."""
+    return spark.createDataFrame([(folder,) for folder in superseded_folders(spark, args.folder)], "folder string")
+
+
 @_command("--data", "--folder", "--names")
 def profile_pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Profile the markup of every page, and save its HTML for inspection."""
@@ -234,11 +287,12 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report.custom_records(read_table(spark, args.data, args.table), args.selectors, fields)
 
 
-@_command("job", "--data", "--folder", "--every", "--files-per-batch")
+@_command("job", "--data", "--folder", "--every", "--files-per-batch", "--period", "--buckets")
 def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job, going on from where it stopped."""
     job_class, tables = STREAM_JOBS[args.job]
-    job = job_class(spark, args.folder)
+    division = {"period", "buckets"} & set(inspect.signature(job_class).parameters)
+    job = job_class(spark, args.folder, **{name: getattr(args, name) for name in division})
     streams = [stream_table(spark, args.data, table, args.files_per_batch) for table in tables]
     job.start(*streams, every=args.every).awaitTermination()
     return job.result()

@@ -13,6 +13,10 @@ class NoDataError(MoundworkError, ValueError):
     """There are no files, rows or stored table to work on."""
 
 
+class NoSamplesError(NoDataError):
+    """No row is usable as a sample for the model."""
+
+
 class ModelNotTrainedError(MoundworkError, ValueError):
     """Predictions were asked of a model folder that holds no model."""
 

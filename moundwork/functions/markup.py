@@ -39,11 +39,15 @@ def descendants(element: Column) -> Column:
     return F.slice("elements", element["element_no"] + 1, element["descendants"])
 
 
-def _matching_inside_any(ancestors: Column, step: str) -> Column:
-    numbers = F.transform(ancestors, lambda ancestor: _matching(descendants(ancestor), step)["element_no"])
+def _inside_any(ancestors: Column, choose: Callable[[Column], Column]) -> Column:
+    numbers = F.transform(ancestors, lambda ancestor: choose(descendants(ancestor))["element_no"])
     return F.transform(F.array_distinct(F.flatten(numbers)), lambda number: F.get("elements", number - 1))
 
 
+def _matching_inside_any(ancestors: Column, step: str) -> Column:
+    return _inside_any(ancestors, lambda elements: _matching(elements, step))
+
+
 def select(selector: str, within: Column | None = None) -> Column:
     """The elements that match, each once and in document order, in the page or wholly inside an element."""
     steps = selector.split()
@@ -53,6 +57,28 @@ def select(selector: str, within: Column | None = None) -> Column:
     return reduce(_matching_inside_any, steps[1:], _matching(scope, steps[0]))
 
 
+def select_by(selector: Column, within: Column | None = None) -> Column:
+    """Like `select`, for a selector that differs from page to page. A null selector matches nothing.
+
+    The matches lie inside `within`, but the selector's first step may match that element itself.
+    """
+
+    def matching(elements: Column, step: Column) -> Column:
+        def matches(element: Column, parts: Column) -> Column:
+            lacking = F.array_except(F.slice(parts, 2, F.size(parts)), element["classes"])
+            return ((parts[0] == "") | (element["tag"] == F.lower(parts[0]))) & (F.size(lacking) == 0)
+
+        return bind(F.split(step, r"\."), lambda parts: F.filter(elements, lambda element: matches(element, parts)))
+
+    def inside_any(ancestors: Column, step: Column) -> Column:
+        return _inside_any(ancestors, lambda elements: matching(elements, step))
+
+    scope = F.col("elements") if within is None else F.array_prepend(descendants(within), within)
+    steps = F.coalesce(F.split(selector, " "), F.array())
+    found = F.aggregate(F.slice(steps, 2, F.size(steps)), matching(scope, F.get(steps, 0)), inside_any)
+    return found if within is None else F.filter(found, lambda element: element["element_no"] > within["element_no"])
+
+
 def first_that_yields(selectors: Sequence[str]) -> Column:
     """struct(rank, selector, rows) of the first selector with matches; without one, nulls and no rows."""
 

@@ -12,6 +12,7 @@ from moundwork.operators.joins import look_up
 from moundwork.operators.ranks import top_rows
 from moundwork.plans.boards.lines import closing_lines
 from moundwork.plans.model.forest import StrikeoutModel
+from moundwork.plans.model.samples import FEATURES
 from moundwork.sources.scratch import materialise
 from moundwork.sources.snapshots import parse_snapshots
 
@@ -54,3 +55,9 @@ def model_edges(lines: DataFrame, samples: DataFrame, model: StrikeoutModel) ->
         "predicted",
         *named(edge=F.col("predicted") - F.col("closing_line"), pick=F.coalesce(pick, F.lit("none"))),
     )
+
+
+def without_edges(lines: DataFrame) -> DataFrame:
+    """What `model_edges` gives when there are no samples, and so no model."""
+    unknown = {name: F.lit(None).cast("double") for name in (*FEATURES, "predicted", "edge")}
+    return lines.withColumns({**unknown, "pick": F.lit("none")})

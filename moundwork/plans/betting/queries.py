@@ -7,15 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moundwork.errors import NoSamplesError
 from moundwork.functions.names import clean_name
-from moundwork.plans.betting import outlook, over_model, review, settlement
+from moundwork.plans.betting import forecast, outlook, over_model, pairing, review, settlement
 from moundwork.plans.boards.lines import daily_movement
+from moundwork.plans.model.forest import DEFAULT_SETTINGS, Settings
 from moundwork.plans.model.training import train
 from moundwork.plans.pages.quotes import closing_quotes, main_quotes
 from moundwork.plans.pitches.games import game_lines
 from moundwork.plans.seasons.queries import pitcher_season_totals
 from moundwork.plans.seasons.sources import basic_figures
-from moundwork.sources.scratch import materialise
+from moundwork.sources.scratch import materialise, scratch_path
 from moundwork.sources.snapshots import parse_snapshots, valid_snapshots
 from moundwork.sources.tables import read_table, read_tables
 
@@ -29,6 +31,14 @@ def _settled(spark: SparkSession, data_dir: str, lines: DataFrame) -> DataFrame:
     return settlement.settle(lines, register, game_lines(feed))
 
 
+def _edges(lines: DataFrame, season_rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    try:
+        run = train(basic_figures(season_rows), settings)
+    except NoSamplesError:
+        return outlook.without_edges(lines)
+    return outlook.model_edges(lines, run.samples, run.model)
+
+
 def board_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every closing line beside the pitcher's latest finished season."""
     return outlook.beside_last_season(_lines(spark, data_dir), pitcher_season_totals(spark, data_dir))
@@ -36,8 +46,7 @@ def board_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_line_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every closing line beside the model's prediction, with the side it favours."""
-    run = train(basic_figures(read_table(spark, data_dir, "season_basic")))
-    return outlook.model_edges(_lines(spark, data_dir), run.samples, run.model).drop("name")
+    return _edges(_lines(spark, data_dir), read_table(spark, data_dir, "season_basic")).drop("name")
 
 
 def line_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +55,10 @@ def line_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_pick_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the picks of a model of the seasons before 2025 fared on the lines from 2025 on."""
-    run = train(basic_figures(read_table(spark, data_dir, "season_basic")).where(F.col("season") < 2025))
+    """How the picks of a model of all samples before 2025 fared on the lines from 2025 on."""
+    earlier = read_table(spark, data_dir, "season_basic").where(F.col("season") < 2025)
     lines = _lines(spark, data_dir).where(F.year("line_date") >= 2025)
-    picks = materialise(outlook.model_edges(lines, run.samples, run.model))
+    picks = materialise(_edges(lines, earlier, Settings(test_share=0)))
     return review.pick_results(_settled(spark, data_dir, picks))
 
 
@@ -79,3 +88,16 @@ def over_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     games = materialise(game_lines(feed).select("pitcher", "game_id", "game_date", "strikeouts"))
     settled = settlement.settle(_lines(spark, data_dir), register, games)
     return over_model.over_probabilities(settled, games, pitcher_season_totals(spark, data_dir), date(2025, 7, 1))
+
+
+def game_strikeout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pitcher's strikeouts in each game from July 2025 on, forecast from what was known before that day."""
+    feed, register = read_tables(spark, data_dir, "pitch_events", "player_register")
+    totals, folder = pitcher_season_totals(spark, data_dir), scratch_path(spark, "forecast")
+    return forecast.forecast_strikeouts(feed, register, totals, date(2025, 7, 1), folder)
+
+
+def board_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the two pitchers of each of the boards' games really met that day."""
+    snapshot_files, register, feed = read_tables(spark, data_dir, "prop_snapshots", "player_register", "pitch_events")
+    return pairing.audit_pairs(valid_snapshots(snapshot_files), register, game_lines(feed))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from moundwork.functions.times import HOUR, date_label, is_fresh, local_time
 from moundwork.operators.frames import compute_once, named, union_by_name
-from moundwork.operators.joins import broadcast_if_small
 from moundwork.operators.ranks import top_rows
+from moundwork.operators.selection import rows_with_keys
 from moundwork.plans.boards.refresh import BoardCaches, lines_of, page_snapshots
 from moundwork.plans.pages.layout import UNDECIDED
 from moundwork.sources.scratch import materialise
@@ -41,7 +41,7 @@ def _game_count() -> Column:
     return F.ceil(F.size("all_pitchers") / 2).cast("int")
 
 
-def games(snapshots: DataFrame) -> DataFrame:
+def games(snapshots: DataFrame, *keep: Column) -> DataFrame:
     """One row per game of each valid snapshot, with both lines. The list has no teams or times to show."""
     unpaired = F.size("all_pitchers") % 2
     padded = snapshots.withColumn("pitchers", F.concat("all_pitchers", F.array_repeat(F.lit(UNDECIDED), unpaired)))
@@ -53,7 +53,7 @@ def games(snapshots: DataFrame) -> DataFrame:
         return F.struct((index + 1).alias("game_no"), "board_id", *named(**pitchers, **lines))
 
     with_lines = compute_once(padded, lines=lines_of(F.col("pitchers"), F.col("props")))
-    rows = with_lines.select("snapshot_id", F.inline(F.transform(F.slice("pitchers", 1, _game_count()), game)))
+    rows = with_lines.select("snapshot_id", F.inline(F.transform(F.slice("pitchers", 1, _game_count()), game)), *keep)
     return rows.withColumns({name: F.lit(UNDECIDED) for name in ("away_team", "home_team", "game_time")})
 
 
@@ -87,12 +87,13 @@ def serve_boards(
     one is stale. A board served from a page gets a new snapshot in `caches`, stamped `now`.
     """
     moment = local_time(now)
-    known = union_by_name(files for files in (snapshot_files, caches.as_snapshot_files()) if files is not None)
-    received = known.where(F.col("received_at") <= moment)
-    last_files = top_rows(received, ["board_id"], [F.desc("received_at"), F.desc("snapshot_id")], 1)
-    cached = materialise(parse_snapshots(last_files).where(is_fresh(F.col("snapshot_time"), moment, max_age)))
+    candidates = caches.as_snapshot_files().where(F.col("received_at") <= moment)
+    if snapshot_files is not None:
+        candidates = candidates.unionByName(_newest(snapshot_files, "snapshot_id", "received_at", moment))
+    last_files = top_rows(parse_snapshots(candidates), ["board_id"], [F.desc("received_at"), F.desc("snapshot_id")], 1)
+    cached = materialise(last_files.where(is_fresh(F.col("snapshot_time"), moment, max_age)))
 
-    scraped = page_snapshots(_newest_pages(pages.where(F.col("fetched_at") <= moment), except_boards=cached))
+    scraped = page_snapshots(_newest(pages, "page_id", "fetched_at", moment, except_boards=cached))
     scraped = materialise(scraped.withColumn("snapshot_time", moment))
     caches.save(scraped)
 
@@ -112,11 +113,10 @@ def serve_boards(
     )
 
 
-def _newest_pages(pages: DataFrame, except_boards: DataFrame) -> DataFrame:
-    """The pages are chosen by their keys alone, so that the HTML of all the others is never sorted."""
-    keys = pages.select("board_id", "fetched_at", "page_id")
-    newest = top_rows(keys, ["board_id"], [F.desc("fetched_at"), F.desc("page_id")], 1)
-    wanted = materialise(newest.join(except_boards, "board_id", "left_anti").select("page_id", "fetched_at"))
-    count, earliest = wanted.agg(F.count("*"), F.min("fetched_at")).first()
-    recent = pages.where(F.col("fetched_at") >= local_time(earliest or datetime.max))
-    return recent.join(broadcast_if_small(wanted.select("page_id"), count), "page_id", "left_semi")
+def _newest(table: DataFrame, row_id: str, time: str, now: Column, except_boards: DataFrame | None = None) -> DataFrame:
+    """Each board's last row up to `now`. It is chosen by its keys alone, so the text of all others is never moved."""
+    keys = table.select("board_id", time, row_id).where(F.col(time) <= now)
+    newest = top_rows(keys, ["board_id"], [F.desc(time), F.desc(row_id)], 1)
+    if except_boards is not None:
+        newest = newest.join(except_boards, "board_id", "left_anti")
+    return rows_with_keys(table, materialise(newest), row_id, time)

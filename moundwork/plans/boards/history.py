@@ -5,15 +5,16 @@ A version is a longest run of sightings with the same line text, and is valid un
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moundwork.operators.frames import named
+from moundwork.operators.joins import look_up
 from moundwork.operators.sequences import Slices
 from moundwork.plans.boards.lines import SNAPSHOT_ORDER, sightings
 from moundwork.sources.scratch import materialise, temporary_tables
 from moundwork.sources.snapshots import valid_snapshots
-from moundwork.sources.stored import DEFAULT_BUCKETS, Layout, StoredTable
+from moundwork.sources.stored import DEFAULT_BUCKETS, Layout, StoredTable, latest_by, matching
 
 KEYS = ["board_id", "pitcher"]
 SNAPSHOT_SCHEMA = """
@@ -21,58 +22,77 @@ SNAPSHOT_SCHEMA = """
 """
 VERSION_SCHEMA = """
     board_id bigint, pitcher string, version_no int, line string,
-    valid_from timestamp_ntz, valid_to timestamp_ntz, sightings bigint
+    valid_from timestamp_ntz, valid_to timestamp_ntz, sightings bigint, opened_by bigint, revision int
 """
 
 # A stretch of one line's sightings that is short enough for one task.
-_STRETCH = [*KEYS, "period", "slice"]
+_STRETCH = [*KEYS, "slice"]
 
 
 class LineHistory:
     """The stored history, with what is needed to revise it when a late snapshot splits a version.
 
-    `snapshots` and `runs` are divided by day, month or year, and a load reads the snapshots of its own
-    periods only. The versions are then put together from the runs, which are about as few as they are.
+    A load works out again only the lines that it has sightings of, and each of them only from the version that was
+    in force before its first new sighting. New sightings never make versions fewer, so writing these versions under
+    their numbers replaces all that changed.
     """
 
     def __init__(self, spark: SparkSession, path: str, period: str = "day", buckets: int = DEFAULT_BUCKETS):
-        by_line = Layout.by_hash(*KEYS, buckets=buckets)
+        by_line, newest = Layout.by_hash(*KEYS, buckets=buckets), latest_by([*KEYS, "version_no"], "revision")
         by_time = Layout.by_period("snapshot_time", period)
         self.snapshots = StoredTable(spark, f"{path}/snapshots", by_time, SNAPSHOT_SCHEMA)
-        self.runs = StoredTable(spark, f"{path}/runs", Layout.by_period("valid_from", period))
-        self.versions = StoredTable(spark, f"{path}/versions", by_line, VERSION_SCHEMA)
+        self.versions = StoredTable(spark, f"{path}/versions", by_line, VERSION_SCHEMA, combine=newest)
 
     @temporary_tables()
     def merge(self, snapshot_files: DataFrame) -> None:
         """Add a load of snapshots. Known ones change nothing, so a stopped merge is simply run again."""
         arrived = materialise(valid_snapshots(snapshot_files).drop("received_at", "all_pitchers"))
-        periods = self.snapshots.layout.parts_of(arrived)
-        self.snapshots.append(arrived.join(self.snapshots.read(periods), "snapshot_id", "left_anti"))
-        self.runs.replace(_runs(sightings(self.snapshots.read(periods)), self.snapshots.layout.part))
-        buckets = self.versions.layout.parts_of(sightings(arrived))
-        self.versions.replace(_versions(self.runs.read().where(self.versions.layout.part.isin(buckets))))
+        known = self.snapshots.read(self.snapshots.layout.parts_of(arrived))
+        self.snapshots.append(arrived.join(known, "snapshot_id", "left_anti"))
+        revised = _versions(_runs(materialise(self._sightings_since(materialise(self._restarts(arrived))))))
+        self.versions.append(revised.withColumn("revision", F.lit(self.versions.version)))
+
+    def _restarts(self, arrived: DataFrame) -> DataFrame:
+        """Per line that the load touches, the sighting to start from and the number of versions before it."""
+        firsts = sightings(arrived).groupBy(*KEYS).agg(F.min("snapshot_time").alias("first_new"))
+        stored = self.versions.read(only=matching(firsts.select(*KEYS)))
+        earlier = look_up(stored, firsts, KEYS).where(F.col("valid_from") < F.col("first_new"))
+        in_force = earlier.groupBy(*KEYS).agg(F.max(F.struct("version_no", "valid_from", "opened_by")).alias("last"))
+        start = named(
+            snapshot_time=F.coalesce("last.valid_from", "first_new"),
+            snapshot_id=F.col("last.opened_by"),
+            versions_before=F.coalesce(F.col("last.version_no") - 1, F.lit(0)),
+        )
+        return firsts.join(in_force, KEYS, "left").select(*KEYS, *start)
+
+    def _sightings_since(self, restarts: DataFrame) -> DataFrame:
+        first_period = min(self.snapshots.layout.parts_of(restarts), default=None)
+        periods = [period for period in self.snapshots.folders() if first_period and period >= first_period]
+        seen = sightings(self.snapshots.read(periods, only=matching(restarts.select("board_id").distinct())))
+        starts = restarts.select(*KEYS, "versions_before", F.struct(*SNAPSHOT_ORDER).alias("start"))
+        wanted = look_up(seen, starts, KEYS).where(F.struct(*SNAPSHOT_ORDER) >= F.col("start"))
+        return wanted.select(*KEYS, *SNAPSHOT_ORDER, "line", "versions_before")
 
     def read(self) -> DataFrame:
-        return self.versions.read()
+        return self.versions.read().drop("opened_by", "revision")
 
 
-def _runs(seen: DataFrame, period: Column) -> DataFrame:
+def _runs(seen: DataFrame) -> DataFrame:
     """The runs of equal lines within each stretch, numbered from 1."""
     in_stretch = Window.partitionBy(*_STRETCH).orderBy(*SNAPSHOT_ORDER)
     is_change = ~F.col("line").eqNullSafe(F.lag("line").over(in_stretch))
     return (
         Slices(seen, KEYS, SNAPSHOT_ORDER)
         .assign("slice")
-        .withColumn("period", period)
         .withColumn("run_no", F.count_if(is_change).over(in_stretch))
-        .groupBy(*_STRETCH, "run_no", "line")
-        .agg(*named(valid_from=F.min("snapshot_time"), sightings=F.count("*")))
+        .groupBy(*_STRETCH, "run_no", "line", "versions_before")
+        .agg(*named(opening=F.min(F.struct(*SNAPSHOT_ORDER)), sightings=F.count("*")))
     )
 
 
 def _versions(runs: DataFrame) -> DataFrame:
-    """Number the runs along each line's whole history, joining those that go on from one stretch to the next."""
-    by_stretch = Window.partitionBy(*KEYS).orderBy("period", "slice")
+    """Number the runs along each line, joining those that go on from one stretch to the next."""
+    by_stretch = Window.partitionBy(*KEYS).orderBy("slice")
     goes_on = F.col("first_line").eqNullSafe(F.lag("last_line").over(by_stretch)).cast("int")
     offsets = (
         runs.groupBy(*_STRETCH)
@@ -80,17 +100,19 @@ def _versions(runs: DataFrame) -> DataFrame:
         .select(*_STRETCH, (F.sum(F.col("runs") - goes_on).over(by_stretch) - F.col("runs")).alias("offset"))
     )
     # Each run counts towards its own version and tells the version before when that one ends.
-    is_own = F.col("back") == 0
+    is_own, number = F.col("back") == 0, F.col("versions_before") + F.col("offset") + F.col("run_no") - F.col("back")
+    opening = F.min(F.when(is_own, F.col("opening")))
     return (
         runs.join(offsets, _STRETCH)
         .withColumn("back", F.explode(F.lit([0, 1])))
-        .groupBy(*KEYS, (F.col("offset") + F.col("run_no") - F.col("back")).cast("int").alias("version_no"))
+        .groupBy(*KEYS, number.cast("int").alias("version_no"))
         .agg(
             *named(
                 line=F.min(F.when(is_own, F.col("line"))),
-                valid_from=F.min(F.when(is_own, F.col("valid_from"))),
-                valid_to=F.min(F.when(~is_own, F.col("valid_from"))),
+                valid_from=opening["snapshot_time"],
+                valid_to=F.min(F.when(~is_own, F.col("opening.snapshot_time"))),
                 sightings=F.sum(F.when(is_own, F.col("sightings"))),
+                opened_by=opening["snapshot_id"],
             )
         )
         .where(F.col("version_no") > 0)

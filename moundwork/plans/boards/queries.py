@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from moundwork.functions.times import local_time
 from moundwork.plans.boards import display, lines, traffic
 from moundwork.plans.boards.history import LineHistory
-from moundwork.plans.boards.refresh import BoardCaches
+from moundwork.plans.boards.refresh import BoardCaches, export_caches, exported_caches
 from moundwork.sources.scratch import scratch_path
 from moundwork.sources.snapshots import parse_snapshots, valid_snapshots
 from moundwork.sources.tables import loads_between, read_table, read_tables
@@ -24,6 +26,21 @@ def props_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return caches.refresh(read_table(spark, data_dir, "prop_pages"))
 
 
+def board_manual_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply to every manual refresh request, after replacing that board's cache file."""
+    requests, pages = read_tables(spark, data_dir, "board_requests", "prop_pages")
+    caches = BoardCaches(spark, scratch_path(spark, "caches"), period="year")
+    return caches.answer(requests.where(F.col("route") == traffic.REFRESH_ROUTE), pages)
+
+
+def board_cache_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every board's cache file, exported as of 3 July 2025, then from all snapshots, and read back."""
+    snapshot_files, folder = read_table(spark, data_dir, "prop_snapshots"), scratch_path(spark, "cache-files")
+    export_caches(snapshot_files.where(F.col("received_at") < local_time(datetime(2025, 7, 3))), folder)
+    export_caches(snapshot_files, folder)
+    return exported_caches(spark, folder)
+
+
 def pitcher_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every board's pitcher cards at 18:00 on 1 July 2025."""
     snapshot_files, pages = read_tables(spark, data_dir, "prop_snapshots", "prop_pages")

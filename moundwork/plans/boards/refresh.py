@@ -6,18 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwork.functions.arrays import first_where, look_up_each
-from moundwork.functions.times import parse_iso_time
-from moundwork.operators.frames import compute_once, named
-from moundwork.operators.ranks import top_rows
+from moundwork.functions.times import iso_text, parse_iso_time
+from moundwork.operators.frames import compute_once, named, union_by_name
+from moundwork.operators.joins import look_up
+from moundwork.operators.selection import rows_with_keys
+from moundwork.operators.sequences import as_of_join
 from moundwork.plans.pages import layout
+from moundwork.sources.saved_files import CACHE_FILE, read_snapshot_files, write_cache_files
 from moundwork.sources.scratch import materialise
-from moundwork.sources.snapshots import DATA_SCHEMA, envelope_columns
-from moundwork.sources.stored import DEFAULT_BUCKETS, FileFormat, Layout, StoredTable
+from moundwork.sources.snapshots import DATA_SCHEMA, VALID, envelope_columns, parse_snapshots
+from moundwork.sources.stored import DEFAULT_BUCKETS, Layout, StoredTable, latest_by, matching
 
 _FILE_SCHEMA = f"board_id bigint, page_id bigint, timestamp string, data {DATA_SCHEMA}"
+_PAGE_KEYS = ["page_id", "board_id", "fetched_at"]
+_REPLY = "Data refreshed successfully. Found %d pitchers and %d strikeout props."
 
 
-def page_snapshots(pages: DataFrame) -> DataFrame:
+def page_snapshots(pages: DataFrame, *keep: str) -> DataFrame:
     """One snapshot per page, stamped with its fetch time. A page without rows gives an empty one.
 
     Names stay as written, repeats included. A name's line is the first over of its last row that has one.
@@ -28,8 +33,7 @@ def page_snapshots(pages: DataFrame) -> DataFrame:
         over = first_where(options, lambda option: (option["label"] == layout.OVER) & (option["line"] != ""))
         return F.struct(*named(pitcher=layout.NAME.read(row), line=over["line"]))
 
-    keep = ["page_id", "board_id", "fetched_at"]
-    rows = layout.page_records(pages, keep, layout.ROW_SELECTORS, record, reads_attributes=False)
+    rows = layout.page_records(pages, [*_PAGE_KEYS, *keep], layout.ROW_SELECTORS, record, reads_attributes=False)
     latest_first = F.reverse(F.filter("records", lambda row: (row["pitcher"] != "") & row["line"].isNotNull()))
     pitchers = F.array_distinct(F.reverse("offers.pitcher"))
     lines = look_up_each(pitchers, F.col("offers.pitcher"), F.col("offers.line"))
@@ -38,6 +42,8 @@ def page_snapshots(pages: DataFrame) -> DataFrame:
         "page_id",
         "board_id",
         *named(snapshot_time=F.col("fetched_at"), all_pitchers=F.array_compact("records.pitcher"), props=props),
+        "selector_used",
+        *keep,
     )
 
 
@@ -46,7 +52,7 @@ def lines_of(pitchers: Column, props: Column) -> Column:
     return look_up_each(pitchers, props["pitcher"], props["line"])
 
 
-def refresh_summary(snapshots: DataFrame) -> DataFrame:
+def refresh_summary(snapshots: DataFrame, *keep: str) -> DataFrame:
     """What each of the `page_snapshots` found: the listed pitchers, their lines and the counts of both."""
     return snapshots.select(
         "page_id",
@@ -56,32 +62,79 @@ def refresh_summary(snapshots: DataFrame) -> DataFrame:
         lines_of(F.col("all_pitchers"), F.col("props")).alias("lines"),
         F.size("all_pitchers").alias("pitchers_count"),
         F.size("props").alias("strikeout_props_count"),
+        *keep,
     )
 
 
 class BoardCaches:
-    """Snapshots as lines of JSON: all of them in `archive`, and each board's newest in `current`."""
+    """Snapshots as lines of JSON: all of them in `archive`, and each board's newest in `current`.
+
+    `export` puts the current ones into `files`, a folder with one plain file per board.
+    """
 
     def __init__(self, spark: SparkSession, path: str, period: str = "day", buckets: int = DEFAULT_BUCKETS):
         by_time, by_board = Layout.by_period("timestamp", period), Layout.by_hash("board_id", buckets=buckets)
-        self.archive = StoredTable(spark, f"{path}/archive", by_time, _FILE_SCHEMA, FileFormat("json"))
-        self.current = StoredTable(spark, f"{path}/current", by_board, _FILE_SCHEMA, FileFormat("json"))
+        self._newest = latest_by(["board_id"], "timestamp", "page_id")
+        self.archive = StoredTable(spark, f"{path}/archive", by_time, _FILE_SCHEMA, file_format="json")
+        self.current = StoredTable(spark, f"{path}/current", by_board, _FILE_SCHEMA, self._newest, "json")
+        self.files = f"{path}/files"
 
     def refresh(self, pages: DataFrame) -> DataFrame:
-        """Store a snapshot of every page and return the `refresh_summary`."""
-        snapshots = materialise(page_snapshots(pages))
-        self.save(snapshots)
-        return refresh_summary(snapshots)
+        """Store a snapshot of every page that has none yet, and return the `refresh_summary` of all the pages."""
+        archived, parsed = self._snapshots_of(pages)
+        self.save(parsed)
+        return refresh_summary(union_by_name([archived, parsed]))
+
+    def answer(self, requests: DataFrame, pages: DataFrame) -> DataFrame:
+        """Refresh one board for each distinct request (request_id, board_id, requested_at), and reply with the counts.
+
+        The board's last page up to that moment counts, even if it failed; without one the snapshot is empty. Only those
+        pages are read. The snapshot is stamped with the request's time, and that of a board's last request, which has
+        `is_cache`, becomes its file.
+        """
+        asked = materialise(requests.select("request_id", "board_id", "requested_at").distinct())
+        order = ["requested_at", "request_id"]
+        met = as_of_join(asked, pages.select(*_PAGE_KEYS), ["board_id"], order, ["fetched_at", "page_id"])
+        last = asked.groupBy("board_id").agg(F.max(F.struct(*order))["request_id"].alias("last_request"))
+        met = materialise(look_up(met, last, ["board_id"], keys_from=asked))
+        archived, parsed = self._snapshots_of(rows_with_keys(pages, met, "page_id", "fetched_at"))
+        found = look_up(met, union_by_name([archived, parsed]).select("page_id", "all_pitchers", "props"), ["page_id"])
+        content = {name: F.coalesce(name, F.array()) for name in ("all_pitchers", "props")}
+        snapshots = materialise(found.withColumns(content).withColumnRenamed("requested_at", "snapshot_time"))
+        self.save(snapshots.dropDuplicates(["board_id", "snapshot_time"]))
+        self.export(last.select("board_id"))
+
+        summary = refresh_summary(snapshots, "request_id", "last_request")
+        message = F.format_string(_REPLY, "pitchers_count", "strikeout_props_count")
+        replies = summary.withColumns({"message": message, "is_cache": F.col("request_id") == F.col("last_request")})
+        leading = ["request_id", "board_id", "page_id"]
+        return replies.select(*leading, *replies.drop(*leading, "last_request").columns)
 
     def save(self, snapshots: DataFrame) -> None:
-        """Store materialised `page_snapshots`. An older one never replaces a board's newer cache."""
-
-        def newest(files: DataFrame) -> DataFrame:
-            return top_rows(files, ["board_id"], [F.desc("timestamp"), F.desc("page_id")], 1).drop("place")
-
+        """Store materialised snapshots, unless they are stored already. An older one never replaces a newer cache."""
         files = snapshots.select("board_id", "page_id", *envelope_columns())
+        if self.archive.version:
+            identity = F.struct("board_id", "page_id", "timestamp").alias("identity")
+            known = self.archive.read(self.archive.layout.parts_of(files)).select(identity)
+            files = materialise(files.select("*", identity).join(known, "identity", "left_anti").drop("identity"))
+            if files.isEmpty():
+                return
+        # The caches go first: once the snapshots are archived, running this again would change nothing.
+        self.current.append(self._newest(files))
         self.archive.append(files)
-        self.current.merge(newest(files), newest)
+
+    def export(self, boards: DataFrame | None = None) -> None:
+        """Write the current caches, of all boards or of the given `board_id`s, into `files`."""
+        write_cache_files(_as_snapshots(self.current.read(only=boards and matching(boards))), self.files)
+
+    def _snapshots_of(self, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The `page_snapshots` that the archive has, and the others, materialised. Only their pages are parsed."""
+        if not self.archive.version:
+            return _as_snapshots(self.archive.read()), materialise(page_snapshots(pages))
+        keys = pages.select("page_id", "fetched_at", iso_text(F.col("fetched_at")).alias("timestamp"))
+        archived = self.archive.read(self.archive.layout.parts_of(keys), only=matching(keys.drop("fetched_at")))
+        new = materialise(keys.join(archived.select("page_id"), "page_id", "left_anti"))
+        return _as_snapshots(archived), materialise(page_snapshots(rows_with_keys(pages, new, "page_id", "fetched_at")))
 
     def as_snapshot_files(self) -> DataFrame:
         """The current caches with the columns of the snapshot table."""
@@ -91,3 +144,29 @@ class BoardCaches:
             parse_iso_time(F.col("timestamp")).alias("received_at"),
             F.to_json(F.struct("timestamp", "data")).alias("json_text"),
         )
+
+
+def export_caches(snapshot_files: DataFrame, folder: str) -> None:
+    """Restore each board's cache file from the valid snapshot that it received last, however old or empty that is."""
+    valid = parse_snapshots(snapshot_files).where(F.col("status") == VALID)
+    keys = valid.select("board_id", "received_at", "snapshot_id")
+    last = materialise(latest_by(["board_id"], "received_at", "snapshot_id")(keys))
+    chosen = rows_with_keys(snapshot_files, last, "snapshot_id", "received_at").distinct()
+    write_cache_files(parse_snapshots(chosen), folder)
+
+
+def exported_caches(spark: SparkSession, folder: str) -> DataFrame:
+    """What each board's file in `folder` holds, with its lines ordered by name."""
+    columns = named(
+        file_path=F.concat_ws("/", "board_id", F.lit(CACHE_FILE)),
+        snapshot_time=F.col("snapshot_time"),
+        all_pitchers=F.col("all_pitchers"),
+        strikeout_props=F.sort_array("props").cast("array<struct<name: string, line: string>>"),
+    )
+    return parse_snapshots(read_snapshot_files(spark, folder)).select("board_id", *columns)
+
+
+def _as_snapshots(files: DataFrame) -> DataFrame:
+    props = F.map_entries("data.strikeout_props").cast("array<struct<pitcher: string, line: string>>")
+    content = named(snapshot_time=parse_iso_time(F.col("timestamp")), all_pitchers=F.col("data.all_pitchers"))
+    return files.select("page_id", "board_id", *content, props.alias("props"))

@@ -11,7 +11,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundwork.errors import ModelNotTrainedError, NoDataError
+from moundwork.errors import ModelNotTrainedError, NoDataError, NoSamplesError
 from moundwork.functions.numbers import nan_to_null
 from moundwork.operators.sampling import in_fixed_order, mark_lowest_lots, share_of, with_lots
 from moundwork.sources.filesystem import CommitLog
@@ -56,9 +56,12 @@ class StrikeoutModel:
     @classmethod
     def fit(cls, samples: DataFrame, features: Sequence[str], settings: Settings = DEFAULT_SETTINGS) -> StrikeoutModel:
         """Learn `target` from the samples that aren't `held_out`; they need the columns that `hold_out` adds."""
-        train_count, *means = samples.agg(F.count_if(~F.col("held_out")), *map(F.avg, features)).first()
+        counts = (F.count("*"), F.count_if(~F.col("held_out")))
+        sample_count, train_count, *means = samples.agg(*counts, *map(F.avg, features)).first()
+        if not sample_count:
+            raise NoSamplesError("There are no samples to train on.")
         if not train_count:
-            raise NoDataError("There are no samples to train on.")
+            raise NoDataError("There are no samples to train on once the test share is held out.")
         target = F.round(F.col("target") / _TARGET_STEP) * _TARGET_STEP
         training = samples.where(~F.col("held_out")).select("lot", *features, target.alias("target"))
         learner = RandomForestRegressor(
@@ -87,12 +90,13 @@ class StrikeoutModel:
         shares = zip(self.features, self.forest.featureImportances.toArray().tolist())
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Make this the model in `path`. Readers get the one before until it is written completely."""
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Make this the model in `path` and return its own folder. Readers get the one before until it is complete."""
         log = CommitLog(spark, path)
         folder = f"forest-{uuid.uuid4().hex[:12]}"
         self.forest.save(f"{path}/{folder}")
         log.publish({"forest": folder, "features": self.features, "means": self.means}, after=log.latest())
+        return f"{path}/{folder}"
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> StrikeoutModel:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moundwork.errors import NoSamplesError
 from moundwork.plans.model import evaluation, samples, scoring, training
 from moundwork.plans.model.forest import DEFAULT_SETTINGS
+from moundwork.plans.seasons.folder import TrainingFolder
 from moundwork.plans.seasons.queries import pitcher_season_totals
 from moundwork.plans.seasons.sources import basic_figures
-from moundwork.plans.seasons.training import TrainingFolder, training_rows
+from moundwork.plans.seasons.training import training_rows
 from moundwork.sources.csv_files import CsvTexts
 from moundwork.sources.scratch import scratch_path
 from moundwork.sources.tables import read_table, read_tables
@@ -56,14 +58,18 @@ def carry_forward_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def strikeout_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out quality of a model trained on the training files and saved."""
     files = CsvTexts(read_table(spark, data_dir, "stat_files"))
-    return training.train_from_files(files, model_path=scratch_path(spark, "model")).quality
+    return training.train_from_files(files, scratch_path(spark, "model")).quality
 
 
 def seasons_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction for every training row, from the raw sources by way of the written training files."""
     basic, advanced = read_tables(spark, data_dir, "season_basic", "season_advanced")
     folder = TrainingFolder(spark, scratch_path(spark, "training"))
-    return training.build_and_train(basic, advanced, folder).predictions()
+    try:
+        return training.build_and_train(basic, advanced, folder, scratch_path(spark, "model")).predictions()
+    except NoSamplesError:
+        renamed = {"raw_name": "name", "target": "actual"}
+        return _no_samples(spark, "held_out boolean, predicted double").withColumnsRenamed(renamed)
 
 
 def model_holdout_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

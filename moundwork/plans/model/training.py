@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from moundwork.operators.columns import SourceColumn, present
@@ -14,8 +17,10 @@ from moundwork.plans.model import evaluation
 from moundwork.plans.model.forest import DEFAULT_SETTINGS, Settings, StrikeoutModel, hold_out
 from moundwork.plans.model.samples import FEATURES, available_features, feature_statistics, to_samples
 from moundwork.plans.seasons.files import load_training_files, training_headers
-from moundwork.plans.seasons.training import DEFAULT_SEASONS, TrainingFolder
+from moundwork.plans.seasons.folder import TrainingFolder
+from moundwork.plans.seasons.training import DEFAULT_SEASONS
 from moundwork.sources.csv_files import CsvFiles
+from moundwork.sources.filesystem import Folder
 from moundwork.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
@@ -49,12 +54,19 @@ class TrainingRun:
     def importances(self) -> DataFrame:
         return evaluation.importance_report(self.model, self.samples)
 
-    def log_report(self) -> None:
-        """Log the feature statistics, the importances and the held-out errors, if anyone is listening."""
-        if log.isEnabledFor(logging.INFO):
-            for report in (self.statistics(), self.importances(), self.quality):
-                for row in report.collect():
-                    log.info("%s", ", ".join(f"{name} {value}" for name, value in row.asDict().items()))
+    def publish(self, model_path: str) -> TrainingRun:
+        """Save the model, and beside it `report.json`: the feature statistics, importances and held-out errors."""
+        spark = self.rows.sparkSession
+        parts = {"statistics": self.statistics, "importances": self.importances, "quality": lambda: self.quality}
+        rows_of = inheritable_thread_target(spark)(lambda part: [row.asDict() for row in part().collect()])
+        with ThreadPoolExecutor(len(parts)) as pool:
+            computed = pool.map(rows_of, parts.values())
+            folder = self.model.save(spark, model_path)
+            report = dict(zip(parts, computed))
+        Folder(spark, folder).create_text("report.json", json.dumps(report, indent=2))
+        for row in sum(report.values(), []):
+            log.info("%s", ", ".join(f"{name} {value}" for name, value in row.items()))
+        return self
 
 
 def train(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS, model_path: str | None = None) -> TrainingRun:
@@ -64,34 +76,30 @@ def train(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS, model_path: st
     run = TrainingRun(StrikeoutModel.fit(samples, available_features(rows), settings), rows, samples)
     if model_path:
         run.model.save(rows.sparkSession, model_path)
-    run.log_report()
     return run
 
 
-def train_from_files(
-    files: CsvFiles, settings: Settings = DEFAULT_SETTINGS, model_path: str | None = None
-) -> TrainingRun:
-    """Train on all `pitcher_training_data_*.csv` files, with the features that any of them has."""
+def train_from_files(files: CsvFiles, model_path: str, settings: Settings = DEFAULT_SETTINGS) -> TrainingRun:
+    """Train on all `pitcher_training_data_*.csv` files, with the features that any of them has, and publish."""
     columns = [SourceColumn(name, "double") for name in training_headers(files, _MODEL_INPUTS)]
-    return train(materialise(load_training_files(files, columns)), settings, model_path)
+    return train(materialise(load_training_files(files, columns)), settings).publish(model_path)
 
 
-def train_from_folder(
-    folder: TrainingFolder, settings: Settings = DEFAULT_SETTINGS, model_path: str | None = None
-) -> TrainingRun:
-    """Train on a training folder as it is, without building anything."""
+def train_from_folder(folder: TrainingFolder, model_path: str, settings: Settings = DEFAULT_SETTINGS) -> TrainingRun:
+    """Train on a training folder as it is, without building anything, and publish."""
     rows = folder.read()
-    return train(materialise(rows.select(*present(rows, [*_SAMPLE_LABELS, *_MODEL_INPUTS]))), settings, model_path)
+    rows = materialise(rows.select(*present(rows, [*_SAMPLE_LABELS, *_MODEL_INPUTS])))
+    return train(rows, settings).publish(model_path)
 
 
 def build_and_train(
     basic_source: DataFrame,
     advanced_source: DataFrame | None,
     folder: TrainingFolder,
+    model_path: str,
     seasons: Collection[int] = DEFAULT_SEASONS,
     settings: Settings = DEFAULT_SETTINGS,
-    model_path: str | None = None,
 ) -> TrainingRun:
     """Both stages in one: write the training tables, then train on what was written."""
     folder.build(basic_source, advanced_source, seasons)
-    return train_from_folder(folder, settings, model_path)
+    return train_from_folder(folder, model_path, settings)

@@ -1,129 +1,203 @@
-"""Proposing selectors for layouts that no longer parse, from what the pages that still parse have shown.
+"""Learning selectors for layouts that no longer parse, from what the pages that still parse have shown.
 
-A redesign changes the markup, but the same pitchers, lines and odds keep appearing. So the values that
-were extracted from good pages serve as examples: on the other pages, the kind of element that holds most
-of a field's examples, and little else, is the best guess for that field's selector. A row is then the kind
-of element that encloses one name together with its lines.
+A redesign changes the markup, but the same pitchers, lines and odds keep appearing. So the values that were extracted
+from good pages serve as examples: in each new layout, the kind of element that holds many of a field's examples, and
+little else, is the best guess for that field's selector. A row is then the kind of element that encloses one name
+together with its bets. Every class of an element is tried, and one that was made up for a single page loses for
+covering so little of its layout.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moundwork.functions import markup
-from moundwork.functions.arrays import first_where
 from moundwork.operators.frames import compute_once, named
 from moundwork.operators.joins import look_up
 from moundwork.operators.ranks import top_rows
 from moundwork.plans.pages import layout
+from moundwork.plans.pages.triage import Quarantine
 from moundwork.sources.html import parse_pages
-from moundwork.sources.scratch import materialise
+from moundwork.sources.scratch import materialise, temporary_tables
+from moundwork.sources.stored import Layout, StoredTable, latest_by
 
+# The columns that tell which template a page comes from.
+LAYOUT = ["site", "site_version"]
 OPTION_FIELDS = ("line", "odds")
+FIELDS = ("name", *OPTION_FIELDS)
 
-# Classes with digits are mostly generated per build or per visitor, and make poor selectors.
-_STABLE_CLASS = r"\A[A-Za-z_-]+\z"
+# A selector is proposed for a field only if at least this share of its elements hold one of the field's examples.
+LEAST_PRECISION = 0.4
 
+_NODE_FIELDS = [*markup.SEARCH_FIELDS, "parent_no", "own_text"]
 
-def propose_selectors(pages: DataFrame, proposals: int = 3) -> DataFrame:
-    """The best selectors for 'name', 'line', 'odds' and the 'row' around them, on each site's unparsed pages.
 
-    A page is unparsed if the scrape report misses one of the first three in all its rows. `precision` is the
-    share of the selector's elements that hold an example of the field, `coverage` the share of the field's
-    examples whose value they show, and `score`, which ranks the proposals, the harmonic mean of the two.
-    For rows, the examples are the names that the best name selector finds.
-    """
-    read = materialise(_examples_and_nodes(pages))
-    unparsed = read.where(~F.col("parses")).select("site", "nodes")
-    fields = materialise(_ranked(_field_hits(read.where("parses").select(F.inline("examples")), unparsed), proposals))
-    return fields.unionByName(_ranked(_row_hits(fields, unparsed), proposals))
-
-
-def _field_hits(examples: DataFrame, unparsed: DataFrame) -> DataFrame:
-    known = examples.groupBy("field", "text").agg(F.count("*").alias("times_extracted"))
-    totals = known.groupBy("field").agg(F.sum("times_extracted").alias("examples"))
-    nodes = unparsed.select("site", F.inline("nodes")).where(F.col("text").isNotNull())
-    texts = nodes.groupBy("site", "selector", "text").count()
-    sizes = texts.groupBy("site", "selector").agg(F.sum("count").alias("elements"))
-    commonest = F.min_by("text", F.struct(-F.col("count"), "text"))
-    hits = (
-        texts.join(known, "text")
-        .groupBy("site", "field", "selector")
-        .agg(*named(hits=F.sum("count"), covered=F.sum("times_extracted"), example=commonest))
-    )
-    # `totals` has one row per field.
-    return hits.join(sizes, ["site", "selector"]).join(F.broadcast(totals), "field")
+def with_layout(pages: DataFrame) -> DataFrame:
+    """Pages that don't name their layout are taken to have one per host."""
+    defaults = {"site": F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")), "site_version": F.lit("")}
+    return pages.withColumns({name: value for name, value in defaults.items() if name not in pages.columns})
 
 
-def _row_hits(fields: DataFrame, unparsed: DataFrame) -> DataFrame:
-    def of_best(field: str, column: str) -> Column:
-        return F.max(F.when((F.col("field") == field) & (F.col("place") == 1), F.col(column)))
+def known_values(pages: DataFrame) -> DataFrame:
+    """(field, text, sightings) of the real names, the lines and the odds on fetched pages in the usual markup."""
 
-    def checked(node: Column) -> Column:
-        inside = F.slice("selectors", node["element_no"] + 1, node["descendants"])
-        has_one_name = F.size(F.filter(inside, lambda selector: selector == F.col("name"))) == 1
-        is_row = has_one_name & F.array_contains(inside, F.col("line"))
-        return F.struct(*named(selector=node["selector"], is_row=is_row))
+    def values(row: Column) -> Column:
+        def value(field: str, text: Column) -> Column:
+            return F.struct(*named(field=F.lit(field), text=text))
 
-    best = fields.groupBy("site").agg(
-        *named(name=of_best("name", "selector"), line=of_best("line", "selector"), examples=of_best("name", "elements"))
-    )
-    pages = compute_once(look_up(unparsed, best, on=["site"]), selectors=F.col("nodes.selector"))
-    return (
-        pages.select("site", "examples", F.inline(F.transform("nodes", checked)))
-        .groupBy("site", "examples", "selector")
-        .agg(*named(elements=F.count("*"), hits=F.count_if("is_row")))
-        .where(F.col("hits") > 0)
-        .withColumns({"field": F.lit("row"), "covered": F.least("hits", "examples"), "example": F.lit(None)})
-    )
+        options = layout.betting_options(row, OPTION_FIELDS)
+        offered = F.transform(options, lambda option: F.array(*(value(name, option[name]) for name in OPTION_FIELDS)))
+        return F.array_append(F.flatten(offered), value("name", layout.NAME.read(row)))
 
+    read = layout.page_records(pages.where(layout.is_fetched()), [], layout.ROW_SELECTORS, values, False)
+    shown = read.select(F.inline(F.flatten("records"))).where(layout.is_real_name(F.col("text")))
+    return shown.groupBy("field", "text").agg(F.count("*").alias("sightings"))
 
-def _ranked(hits: DataFrame, proposals: int) -> DataFrame:
-    precision, coverage = F.col("hits") / F.col("elements"), F.col("covered") / F.col("examples")
-    measures = {"precision": precision, "coverage": coverage, "score": 2 / (1 / precision + 1 / coverage)}
-    best = top_rows(hits.withColumns(measures), ["site", "field"], [F.desc("score"), "selector"], proposals)
-    return best.select("site", "field", "place", "selector", "elements", *measures, "example")
-
-
-def _examples_and_nodes(pages: DataFrame) -> DataFrame:
-    """Per fetched page: the `examples` extracted, whether it `parses`, and if not its elements as `nodes`."""
-
-    def node(element: Column) -> Column:
-        place = {name: element[name] for name in ("element_no", "descendants")}
-        text = F.when(element["own_text"] != "", markup.text(element))
-        return F.struct(*named(selector=_selector(element), text=text, **place))
-
-    fields = [*markup.SEARCH_FIELDS, "parent_no", "own_text"]
-    parsed = parse_pages(pages.where(layout.is_fetched()), ["url"], fields)
-    rows = markup.first_that_yields(layout.REPORT_SELECTORS)["rows"]
-    examples = F.filter(F.flatten(F.transform(rows, _row_values)), lambda example: example["text"] != "")
-    parses = F.size(F.array_except(F.lit(["name", *OPTION_FIELDS]), "examples.field")) == 0
-    return compute_once(parsed, examples=examples).select(
-        F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")).alias("site"),
-        "examples",
-        parses.alias("parses"),
-        F.when(~parses, F.transform("elements", node)).alias("nodes"),
-    )
 
+def unreported_pages(pages: DataFrame) -> DataFrame:
+    """The fetched pages on which the scrape report finds no name."""
+    fetched = pages.where(layout.is_fetched())
+    read = layout.page_records(fetched, pages.columns, layout.REPORT_SELECTORS, layout.NAME.read, False)
+    return read.where(F.size(F.array_compact("records")) == 0).select(*pages.columns)
+
+
+def propose_selectors(pages: DataFrame, examples: DataFrame, proposals: int = 3) -> DataFrame:
+    """For each layout of `pages`, the best selectors for 'name', 'line', 'odds' and the 'row' around them.
+
+    `examples` are `known_values`. Of a selector's `elements`, the `hits` hold an example of the field, or for rows,
+    one name with its bets; `precision` is their share. The `score`, which decides the `place` and is 1 for the best,
+    grows with the hits, with how common their values are among the examples, with the precision, and with the
+    precision of the selector's class under any tag.
+    """
+    with temporary_tables() as keep:
+        parsed = parse_pages(with_layout(pages).where(layout.is_fetched()), LAYOUT, _NODE_FIELDS)
+        nodes = materialise(parsed.select(*LAYOUT, F.transform("elements", _node).alias("nodes")))
+        fields = materialise(_ranked(_field_hits(nodes, examples), proposals))
+        return keep(fields.unionByName(_ranked(_row_hits(nodes, best_selectors(fields)), proposals)))
+
+
+def best_selectors(proposals: DataFrame) -> DataFrame:
+    """One row per layout with its first choice for `row`, `name`, `line` and `odds`, null where there is none."""
+    choices = {name: F.max(F.when(F.col("field") == name, F.col("selector"))) for name in ("row", *FIELDS)}
+    return proposals.where(F.col("place") == 1).groupBy(*LAYOUT).agg(*named(**choices))
+
+
+class Recovery:
+    """A folder with the `selectors` learnt for each layout, the `rows` recovered with them, and a `quarantine`."""
+
+    def __init__(self, spark: SparkSession, path: str, period: str = "day"):
+        by_layout, by_time = Layout.by_hash(*LAYOUT, buckets=1), Layout.by_period("fetched_at", period)
+        self.selectors = StoredTable(spark, f"{path}/selectors", by_layout, combine=latest_by(LAYOUT, "revision"))
+        self.rows = StoredTable(spark, f"{path}/rows", by_time, combine=latest_by(["page_id"], "revision"))
+        self.quarantine = Quarantine(spark, f"{path}/quarantine", period)
+
+    def recover(self, pages: DataFrame, parsing_pages: DataFrame, learn: bool = True) -> DataFrame:
+        """One row per recovered row of `pages`, and whether its name is one that `parsing_pages` show.
 
-def _row_values(row: Column) -> Column:
-    def value(field: str, text: Column) -> Column:
-        return F.struct(*named(field=F.lit(field), text=text))
+        Without `learn`, the stored selectors are used as they are. A page's rows replace those stored for it before.
+        """
+        examples = materialise(known_values(parsing_pages))
+        if learn:
+            learnt = best_selectors(propose_selectors(pages, examples, proposals=1))
+            self.selectors.append(learnt.withColumn("revision", F.lit(self.selectors.version)))
+        read = materialise(_extract(with_layout(pages).where(layout.is_fetched()), self.selectors.read()))
+        has_rows = F.size("records") > 0
+        self.rows.append(read.where(has_rows).drop("html").withColumn("revision", F.lit(self.rows.version)))
+        reason = {"source": F.lit("recovery"), "status": F.lit("no_rows")}
+        self.quarantine.add(read.where(~has_rows).withColumns(reason))
 
-    options = layout.betting_options(row, OPTION_FIELDS)
-    per_option = F.transform(options, lambda option: F.array(*(value(name, option[name]) for name in OPTION_FIELDS)))
-    return F.array_append(F.flatten(per_option), value("name", layout.NAME.read(row)))
+        names = examples.where(F.col("field") == "name").select(F.col("text").alias("player_name"), "sightings")
+        rows = look_up(layout.one_row_per_record(read.drop("html")), names, ["player_name"])
+        content = ["player_name", F.col("sightings").isNotNull().alias("known_name"), "lines", "odds"]
+        return rows.select("page_id", "row_index", "board_id", "fetched_at", *content)
 
 
-def _selector(element: Column) -> Column:
-    """The element's tag and first stable class, or without such a class, its tag inside its parent."""
+def _selectors_of(element: Column) -> Column:
+    """Its tag, its tag with each of its classes, and without any class, its tag inside each of its parent's classes."""
 
-    def step(node: Column) -> Column:
-        stable_class = first_where(node["classes"], lambda name: name.rlike(_STABLE_CLASS))
-        return F.concat_ws(".", node["tag"], stable_class)
+    def with_each_class(node: Column) -> Column:
+        return F.transform(F.array_distinct(node["classes"]), lambda name: F.concat_ws(".", node["tag"], name))
 
     parent = F.get("elements", element["parent_no"] - 1)
-    return F.when(step(element).contains(".") | parent.isNull(), step(element)).otherwise(
-        F.concat_ws(" ", step(parent), element["tag"])
+    nested = F.transform(with_each_class(parent), lambda outer: F.concat_ws(" ", outer, element["tag"]))
+    own = F.when(F.size(element["classes"]) > 0, with_each_class(element))
+    return F.array_append(F.coalesce(own, nested, F.array()), element["tag"])
+
+
+def _node(element: Column) -> Column:
+    is_leaf = (element["own_text"] != "") | (element["piece_count"] == 1)
+    content = named(
+        selectors=_selectors_of(element), text=F.when(is_leaf, markup.text(element)), wraps=element["own_text"] == ""
     )
+    return F.struct(*content, *(element[name].alias(name) for name in ("element_no", "descendants")))
+
+
+def _field_hits(nodes: DataFrame, examples: DataFrame) -> DataFrame:
+    elements = nodes.select(*LAYOUT, F.inline("nodes")).withColumn("selector", F.explode("selectors"))
+    texts = elements.groupBy(*LAYOUT, "selector", "text").agg(*named(count=F.count("*"), wrappers=F.count_if("wraps")))
+    by_text = examples.groupBy("text").pivot("field", list(FIELDS)).sum("sightings")
+    count = F.col("count")
+
+    def tally(field: str) -> Column:
+        hits = F.sum(F.when(F.col(field).isNotNull(), count).otherwise(0))
+        return F.struct(*named(field=F.lit(field), hits=hits, evidence=F.sum(count * F.col(field).cast("double"))))
+
+    totals = named(elements=F.sum(count), wrappers=F.sum("wrappers"), tallies=F.array(*map(tally, FIELDS)))
+    counted = look_up(materialise(texts), by_text, ["text"]).groupBy(*LAYOUT, "selector").agg(*totals)
+    by_field = counted.select("*", F.inline("tallies"))
+
+    # A class that all fields share means little, even where the tag beside it happens to single one of them out.
+    same_class = Window.partitionBy(*LAYOUT, "field", F.regexp_extract("selector", r"\.(.*)", 1))
+    shares = {
+        "precision": F.col("hits") / F.col("elements"),
+        "class_precision": F.sum("hits").over(same_class) / F.sum("elements").over(same_class),
+    }
+    return by_field.withColumns(shares).where(F.col("precision") >= LEAST_PRECISION)
+
+
+def _row_hits(nodes: DataFrame, fields: DataFrame) -> DataFrame:
+    """Only elements that hold a name count towards a row selector's precision, since no other would give a row."""
+
+    def marks(*names: str) -> Column:
+        wanted = F.array_compact(F.array(*names))
+        return F.transform("nodes", lambda node: F.arrays_overlap(node["selectors"], wanted))
+
+    def checked(node: Column) -> Column:
+        names, bets = (F.slice(marked, node["element_no"] + 1, node["descendants"]) for marked in ("names", "bets"))
+        names, has_bets = F.size(F.array_remove(names, False)), F.array_contains(bets, True)
+        is_row = (names == 1) & (has_bets | F.coalesce(*OPTION_FIELDS).isNull())
+        return F.struct(*named(selectors=node["selectors"], has_name=names > 0, is_row=is_row))
+
+    pages = look_up(nodes, fields, LAYOUT).where(F.col("name").isNotNull())
+    pages = compute_once(pages, names=marks("name"), bets=marks(*OPTION_FIELDS))
+    elements = pages.select(*LAYOUT, F.inline(F.transform("nodes", checked)))
+    hits = F.count_if("is_row")
+    precision = F.try_divide(hits, F.count_if("has_name"))
+    measures = named(elements=F.count("*"), hits=hits, evidence=hits, precision=precision, class_precision=precision)
+    counted = elements.withColumn("selector", F.explode("selectors")).groupBy(*LAYOUT, "selector").agg(*measures)
+    return counted.where(F.col("hits") > 0).withColumns({"field": F.lit("row"), "wrappers": F.lit(0)})
+
+
+def _ranked(hits: DataFrame, proposals: int) -> DataFrame:
+    """Ties go to the selector with the fewest elements, then to that nearest the text, then to the longest."""
+    keys = [*LAYOUT, "field"]
+    scored = hits.withColumn("score", F.col("evidence") * F.pow(F.col("precision") * F.col("class_precision"), 2))
+    order = [F.desc("score"), "elements", "wrappers", F.length("selector").desc(), "selector"]
+    best = top_rows(scored, keys, order, proposals)
+    score = (F.col("score") / F.max("score").over(Window.partitionBy(*keys))).alias("score")
+    return best.select(*keys, "place", "selector", "elements", "hits", "precision", score)
+
+
+def _extract(pages: DataFrame, selectors: DataFrame) -> DataFrame:
+    """Each page's `records` by its layout's selectors, and its `html` if there are none."""
+    page = ["page_id", "board_id", "fetched_at"]
+    parsed = parse_pages(look_up(pages, selectors, LAYOUT), [*page, "html", "row", *FIELDS], markup.SEARCH_FIELDS)
+
+    def record(row: Column) -> Column:
+        names, lines, odds = (F.transform(markup.select_by(F.col(name), row), markup.text) for name in FIELDS)
+        return F.struct(*named(player_name=F.get(names, 0), lines=lines, odds=odds))
+
+    records = F.filter(F.transform(markup.select_by(F.col("row")), record), lambda row: row["player_name"].isNotNull())
+    html = F.when(F.size("records") == 0, F.col("html")).alias("html")
+    return compute_once(parsed, records=records).select(*page, "records", html)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moundwork.functions.markup import Field
-from moundwork.plans.pages import discovery, quotes, report, structure
-from moundwork.sources.scratch import scratch_path
-from moundwork.sources.tables import read_table
+from moundwork.operators.frames import union_by_name
+from moundwork.plans.pages import discovery, quotes, report, structure, triage
+from moundwork.sources.scratch import materialise, scratch_path
+from moundwork.sources.tables import read_optional_table, read_table
 
 # Parts of surnames that should turn up on any page that lists pitchers.
 EXPECTED_NAMES = ("Quorv", "Zélm", "Drath", "Ulv")
@@ -64,8 +65,23 @@ def html_element_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def selector_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proposed selectors for rows, names, lines and odds on the pages that no longer parse."""
-    return discovery.propose_selectors(_pages(spark, data_dir))
+    """Proposed selectors for rows, names, lines and odds, on the pages without a report and any redesigned ones."""
+    pages = _pages(spark, data_dir)
+    unread = [materialise(discovery.unreported_pages(pages)), read_optional_table(spark, data_dir, "redesigned_pages")]
+    unread = union_by_name(discovery.with_layout(crawl) for crawl in unread if crawl is not None)
+    return discovery.propose_selectors(unread, discovery.known_values(pages))
+
+
+def redesigned_pages_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names, lines and odds of the redesigned pages, read with selectors that are learnt for each layout."""
+    recovery = discovery.Recovery(spark, scratch_path(spark, "recovery"), period="year")
+    return recovery.recover(read_table(spark, data_dir, "redesigned_pages"), _pages(spark, data_dir))
+
+
+def crawl_failure_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What, if anything, went wrong with each page of both crawls, after setting the bad ones aside."""
+    crawls = {name: read_table(spark, data_dir, name) for name in ("prop_pages", "redesigned_pages")}
+    return triage.triage(crawls, triage.Quarantine(spark, scratch_path(spark, "quarantine"), period="year"))
 
 
 def page_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:

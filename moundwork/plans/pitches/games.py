@@ -13,8 +13,8 @@ from moundwork.plans.pitches.feed import current_pitches, with_flags
 from moundwork.sources.scratch import materialise
 
 
-def game_lines(feed: DataFrame) -> DataFrame:
-    """One row per pitcher and game, from the current pitches."""
+def game_lines(feed: DataFrame, **further: Column) -> DataFrame:
+    """One row per pitcher and game, from the current pitches, with any `further` aggregates of them."""
     pitches = current_pitches(with_flags(feed)).where(F.col("pitcher").isNotNull())
     return pitches.groupBy("pitcher", "game_id").agg(
         *named(
@@ -25,6 +25,7 @@ def game_lines(feed: DataFrame) -> DataFrame:
             walks=F.count_if("is_walk"),
             mean_speed=F.avg("release_speed"),
             max_speed=F.max("release_speed"),
+            **further,
         )
     )
 

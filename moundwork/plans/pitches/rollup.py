@@ -1,27 +1,25 @@
 """One profile per pitcher from the feed's rows, repeats and corrections included.
 
-The feed is first reduced to tallies. A pitcher has one per game date with sums, one per value of each label column
-with a count, and one with the first known hand. Tallies of different loads can be added up, and they are all that
-a profile needs, so the one-off roll-up and the incremental one are the same code.
+The feed is first reduced to tallies, in one scan and without a sort. A pitcher has one tally per game date, with sums
+and the first known hand, and one per value of each label column, with a count. Tallies of different loads can be added
+up, and they are all that a profile needs, so the one-off roll-up and the incremental one are the same code.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwork.functions.names import placeholder_name
 from moundwork.functions.numbers import total
+from moundwork.functions.times import local_time
 from moundwork.operators.columns import nans_to_null, present, require_columns
-from moundwork.operators.frames import union_by_name
-from moundwork.operators.ranks import top_rows
 from moundwork.sources.stored import DEFAULT_BUCKETS, Layout, Load, StoredTable
 
 # The columns whose most frequent value is reported, with the value reported when they have none.
 LABEL_DEFAULTS = {"pitch_name": "Unknown", "zone": 0, "stand": "R"}
-DELIVERY_ORDER = ("game_date", "game_id", "at_bat_number", "pitch_number", "loaded_at")
 
 # How two tallies of a measure combine, unless by their sum.
 _COMBINED_BY = {"max_speed": F.max, "first_hand": F.min}
@@ -35,17 +33,17 @@ def roll_up(feed: DataFrame, start: date, end: date) -> DataFrame:
 class RollupStore:
     """The tallies of all loads so far.
 
-    A load rewrites the tallies by date of its own days, months or years only. The other tallies don't grow with
-    time, and are divided into buckets of pitchers.
+    A load writes only its own tallies. Those by date are divided into days, months or years. The others don't grow
+    with time, and are divided into buckets of pitchers.
     """
 
     def __init__(self, spark: SparkSession, path: str, period: str = "day", buckets: int = DEFAULT_BUCKETS):
         layout = Layout.by_period("game_date", period).otherwise(Layout.by_hash("pitcher", buckets=buckets))
-        self.table = StoredTable(spark, path, layout)
+        self.table = StoredTable(spark, path, layout, combine=_add_up)
 
     def merge(self, feed: DataFrame, load: Load) -> None:
         """Add one load without reading the earlier ones. A load that was applied before is skipped."""
-        self.table.merge(_tallies(feed), _add_up, load)
+        self.table.append(_tallies(feed), load)
 
     def profiles(self) -> DataFrame:
         return _profiles(self.table.read())
@@ -54,12 +52,6 @@ class RollupStore:
 def _tallies(feed: DataFrame) -> DataFrame:
     require_columns(feed, ["pitcher", "pitch_type", "game_date"], "pitch feed")
     rows = nans_to_null(feed).where(F.col("pitcher").isNotNull() & F.col("pitch_type").isNotNull())
-    sums = _sums(rows)
-    return union_by_name([sums, _first_hands(rows)]) if "p_throws" in rows.columns else sums
-
-
-def _sums(rows: DataFrame) -> DataFrame:
-    """The tallies by date and by each label, in one pass."""
     speed, spin = "release_speed", "release_spin_rate"
     optional = {
         speed: {"speed_sum": F.sum(speed), "speed_count": F.count(speed), "max_speed": F.max(speed)},
@@ -67,21 +59,32 @@ def _sums(rows: DataFrame) -> DataFrame:
         "balls": {"balls": F.sum("balls")},
         "strikes": {"strikes": F.sum("strikes")},
     }
-    by_date = {"pitches": F.count("*")}
+    by_date, game, labels = {"pitches": F.count("*")}, ["game_date"], present(rows, LABEL_DEFAULTS)
     for name in present(rows, optional):
         by_date |= optional[name]
+    if "p_throws" in rows.columns:
+        game, rows = present(rows, ["game_date", "game_id"]), rows.withColumn("place", _place_in_game(rows))
+        by_date["first_hand"] = F.struct(*game, F.min("place").alias("place"), "p_throws")
+        game = [*game, "p_throws"]
+
     is_by_date = F.grouping("game_date") == 0
-    keys = present(rows, ["game_date", *LABEL_DEFAULTS])
-    return rows.groupingSets([["pitcher", key] for key in keys], "pitcher", *keys).agg(
+    sets = [["pitcher", *game], *(["pitcher", label] for label in labels)]
+    sums = rows.groupingSets(sets, "pitcher", *game, *labels).agg(
         F.count("*").alias("uses"), *(F.when(is_by_date, measure).alias(name) for name, measure in by_date.items())
     )
-
-
-def _first_hands(rows: DataFrame) -> DataFrame:
-    """Kept apart from the sums, which Spark could otherwise compute only by sorting all their columns too."""
-    order = present(rows, DELIVERY_ORDER)
-    first = top_rows(rows.where(F.col("p_throws").isNotNull()), ["pitcher"], [*order, "p_throws"], 1)
-    return first.select("pitcher", F.struct(*order, "p_throws").alias("first_hand"))
+    if "p_throws" in rows.columns:
+        sums = sums.withColumn("first_hand", F.when(F.col("p_throws").isNotNull(), F.col("first_hand")))
+    return _add_up(sums.drop("game_id", "p_throws"))
+
+
+def _place_in_game(rows: DataFrame) -> Column:
+    """At-bat, pitch and arrival as one number in the same order. The minimum of a struct would need a sort."""
+    at_bat, pitch = (F.col(name) if name in rows.columns else F.lit(0) for name in ("at_bat_number", "pitch_number"))
+    place = at_bat.cast("long") * 2**32 + (pitch.cast("long") + 2**31)
+    if "loaded_at" not in rows.columns:
+        return place
+    seconds = (F.col("loaded_at") - local_time(datetime.min)).cast("decimal(18,6)")
+    return (place.cast("decimal(19,0)") * 10**12).cast("decimal(31,0)") + seconds
 
 
 def _add_up(tallies: DataFrame) -> DataFrame:

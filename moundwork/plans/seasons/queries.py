@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moundwork.plans.seasons import files, identity, matching, totals
+from moundwork.plans.seasons.folder import TrainingFolder, season_name
 from moundwork.plans.seasons.sources import standard_advanced, standard_basic
-from moundwork.plans.seasons.training import TrainingFolder, rows_per_season, training_rows
-from moundwork.sources.csv_files import CsvTexts
+from moundwork.plans.seasons.training import rows_per_season, training_rows
+from moundwork.sources.csv_files import CsvFolder, CsvTexts
 from moundwork.sources.scratch import materialise, scratch_path
 from moundwork.sources.tables import read_table, read_tables
 
@@ -40,6 +42,19 @@ def season_training_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder.summary()
 
 
+def training_files_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the model's loader finds in each training file, after publishing the build twice beside the older files."""
+    folder = TrainingFolder(spark, scratch_path(spark, "training"), single_files=True)
+    basic, advanced, stat_files = read_tables(spark, data_dir, "season_basic", "season_advanced", "stat_files")
+    folder.build(basic, advanced)
+    built = [season_name(season) for season in folder.build(basic, advanced)]
+    older = CsvTexts(stat_files.where(~F.col("file_name").isin(built)))
+    report = files.check_training_files(older)
+    if built:
+        report = report.union(files.check_training_files(CsvFolder(spark, folder.path)))
+    return report.select("file_name", F.col("file_name").isin(built).alias("built"), *report.columns[1:])
+
+
 def training_season_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a build of 2021 to 2025 would write for each season."""
     return rows_per_season(training_rows(*read_tables(spark, data_dir, "season_basic", "season_advanced")))

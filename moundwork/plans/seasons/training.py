@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moundwork.functions.numbers import format_figure, guarded_ratio, is_infinite, per_nine_innings
+from moundwork.functions.numbers import guarded_ratio, per_nine_innings
 from moundwork.operators.columns import present, require_columns
 from moundwork.operators.frames import union_by_name
 from moundwork.plans.seasons.matching import previous_seasons, with_partners
 from moundwork.plans.seasons.sources import standard_advanced, standard_basic
-from moundwork.sources.scratch import materialise, temporary_tables
-from moundwork.sources.stored import FileFormat, Layout, Load, StoredTable
-
-log = logging.getLogger(__name__)
 
 DEFAULT_SEASONS = (2021, 2022, 2023, 2024, 2025)
 EXPERIENCE_WITHOUT_AGE = 18.0
@@ -72,88 +67,3 @@ def _with_derived_columns(rows: DataFrame) -> DataFrame:
     }
     experience = F.coalesce(F.col("season") - F.col("age"), F.lit(EXPERIENCE_WITHOUT_AGE))
     return rows.withColumns({**rates, "season_year": F.col("season"), "years_experience": experience})
-
-
-def _figures_as_text(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: format_figure(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
-
-
-_CSV = FileFormat(
-    "csv",
-    {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "positiveInf": "inf",
-        "negativeInf": "-inf",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-    _figures_as_text,
-)
-
-
-class TrainingFolder:
-    """The training tables on disk: one CSV output with header per season."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, Layout.by_number("season"), file_format=_CSV)
-
-    def build(
-        self,
-        basic_source: DataFrame,
-        advanced_source: DataFrame | None,
-        seasons: Collection[int] = DEFAULT_SEASONS,
-        run_name: str | None = None,
-    ) -> dict[int, int]:
-        """Replace the output of each given season that has basic rows, and return the rows per season.
-
-        No other season is touched, and none ever holds rows of two runs. A named run replaces the seasons one
-        by one, and when started again after a stop it skips those that it finished. A run without a name
-        replaces them all in one step, or none.
-        """
-        rows = training_rows(basic_source, advanced_source, seasons)
-        counts = self._write_one_by_one(rows, run_name) if run_name else self._write_at_once(rows, seasons)
-        for season in sorted(set(seasons) - set(counts)):
-            log.warning("Season %d has no basic rows and is left as it is.", season)
-        log.info("Rows per season: %s", counts)
-        return counts
-
-    def _write_at_once(self, rows: DataFrame, seasons: Collection[int]) -> dict[int, int]:
-        written = Observation()
-        counters = (F.count_if(F.col("season") == season).alias(str(season)) for season in sorted(set(seasons)))
-        self.table.replace(rows.observe(written, *counters))
-        return {int(season): count for season, count in written.get.items() if count}
-
-    @temporary_tables()
-    def _write_one_by_one(self, rows: DataFrame, run_name: str) -> dict[int, int]:
-        rows = materialise(rows.sortWithinPartitions("season"))
-        counts = dict(sorted(rows_per_season(rows).collect()))
-        for season in counts:
-            self.table.replace(rows.where(F.col("season") == season), Load(f"{run_name}/{season}"))
-        if not counts:
-            # This records the columns, so that the folder can be read.
-            self.table.append(rows)
-        return counts
-
-    def season_paths(self) -> dict[int, str]:
-        """Where each season's current CSV files are."""
-        return {int(season): folders[0] for season, folders in sorted(self.table.folders().items())}
-
-    def read(self, seasons: Collection[int] | None = None) -> DataFrame:
-        """The rows as they were built, with null, 0 and infinity kept apart."""
-        # Text is never null in a training row, so an empty field is an empty text.
-        return self.table.read(None if seasons is None else {str(season) for season in seasons}).fillna("")
-
-    def summary(self) -> DataFrame:
-        """Control totals for each season in the folder."""
-        return (
-            self.read()
-            .groupBy("season")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(F.col("prev_era").isNull()).alias("null_prev_era_rows"),
-                F.count_if(is_infinite(F.col("era"))).alias("infinite_era_rows"),
-                F.sum("strikeouts").alias("strikeouts"),
-            )
-        )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from moundwork.errors import SetupError
@@ -15,6 +17,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,12 +31,34 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(path))
 
+    def find(self, pattern: str) -> list[str]:
+        """The full paths of the entries below the folder that match a pattern with wildcards."""
+        literal = re.sub(r"([][{}*?\\])", r"\\\1", self.path)
+        found = self._files.globStatus(self._hadoop_path(f"{literal}/{pattern}"))
+        return [status.getPath().toString() for status in found or ()]
+
+    def depth(self) -> int:
+        """The number of steps from the file system's root to this folder."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).depth()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
     def has_file(self, name: str) -> bool:
         return self._files.isFile(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def first_line(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
+        try:
+            io = self._jvm.java.io
+            return io.BufferedReader(io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+        finally:
+            stream.close()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -52,6 +77,18 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise SetupError(f"{self.path}/{name} exists already; is another job writing to this folder?")
 
+    def move_in(self, source: str, name: str) -> None:
+        """Give a finished file or folder its final name. A file takes the place of one of that name in one step."""
+        origin, target = self._hadoop_path(source), self._child(name)
+        # On a local disk, leaving the checksum file behind lets other programs edit the result.
+        files = self._files.getRawFileSystem() if self._files.getUri().getScheme() == "file" else self._files
+        files.mkdirs(target.getParent())
+        if not files.rename(origin, target):
+            hadoop = self._jvm.org.apache.hadoop.fs
+            options = SparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(origin, target, options)
+
 
 class WorkFolder(Folder):
     """A new, uniquely named folder. It is the only kind of folder that the library ever removes."""
@@ -63,6 +100,12 @@ class WorkFolder(Folder):
     def discard(self) -> None:
         self._files.delete(self._hadoop_path(self.path), True)
 
+    def __enter__(self) -> WorkFolder:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard()
+
 
 class CommitLog:
     """Numbered JSON notes in a folder, of which the latest says which data files are current.

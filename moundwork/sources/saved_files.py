@@ -1,4 +1,4 @@
-"""Pages and cache files that lie on disk as ordinary files, read into the form of the input tables.
+"""Pages and cache files that lie on disk as ordinary files, written from and read into the form of the input tables.
 
 A file's id is a hash of its path and modification time, and that time, in the session's zone, is when it
 was fetched or received.
@@ -6,10 +6,17 @@ was fetched or received.
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwork.operators.frames import named
+from moundwork.sources.filesystem import Folder, WorkFolder
+from moundwork.sources.snapshots import envelope_columns
+
+CACHE_FILE = "strikeout_props.json"
 
 
 def read_page_files(spark: SparkSession, folder: str, board_id: int) -> DataFrame:
@@ -19,18 +26,40 @@ def read_page_files(spark: SparkSession, folder: str, board_id: int) -> DataFram
     return renamed.select("page_id", "board_id", "url", "fetched_at", "http_status", "html")
 
 
-def read_snapshot_files(spark: SparkSession, folder: str, board_id: int) -> DataFrame:
-    """The *.json files in and below `folder` as one board's rows of `prop_snapshots`."""
+def read_snapshot_files(spark: SparkSession, folder: str, board_id: int | None = None) -> DataFrame:
+    """The *.json files in and below `folder` as rows of `prop_snapshots`.
+
+    Without `board_id`, each file belongs to the board that its own folder is named after; other files are left out.
+    """
     files = _read_texts(spark, folder, "*.json", board_id).drop("path")
     return files.withColumnsRenamed({"id": "snapshot_id", "time": "received_at", "text": "json_text"})
 
 
-def _read_texts(spark: SparkSession, folder: str, pattern: str, board_id: int) -> DataFrame:
+def write_cache_files(snapshots: DataFrame, folder: str) -> None:
+    """Make each row's snapshot the file `BOARD_ID/strikeout_props.json`, in the form that the web application reads.
+
+    There must be one row per board. Tasks write the files under hidden names, and each then takes its place in one
+    step. The files of other boards stay as they are.
+    """
+
+    def indented(texts):
+        return pa.array([json.dumps(json.loads(text), indent=2) for text in texts.to_pylist()], pa.string())
+
+    text = F.arrow_udf(indented, "string")(F.to_json(F.struct(*envelope_columns())))
+    spark, target = snapshots.sparkSession, Folder(snapshots.sparkSession, folder)
+    with WorkFolder(spark, target.path, "_draft") as draft:
+        snapshots.select("board_id", text.alias("text")).write.save(draft.path, "text", partitionBy="board_id")
+        for file in draft.find("board_id=*/part-*"):
+            target.move_in(file, f"{file.split('/')[-2].removeprefix('board_id=')}/{CACHE_FILE}")
+
+
+def _read_texts(spark: SparkSession, folder: str, pattern: str, board_id: int | None) -> DataFrame:
     files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(
+    board = F.split_part("path", F.lit("/"), F.lit(-2)) if board_id is None else F.lit(board_id)
+    return files.where(board.try_cast("bigint").isNotNull()).select(
         *named(
             id=F.xxhash64("path", "modificationTime"),
-            board_id=F.lit(board_id).cast("bigint"),
+            board_id=board.try_cast("bigint"),
             path=F.col("path"),
             time=F.col("modificationTime").cast("timestamp_ntz"),
             text=F.make_valid_utf8(F.col("content").cast("string")),

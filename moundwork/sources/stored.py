@@ -3,6 +3,9 @@
 Overwriting partitions in place loses rows when a job that reads and rewrites the same table stops
 halfway. Here every write goes to a new folder and then becomes current in one step, together with the
 name of the load it came from, so that a load offered twice is applied once.
+
+A table with a key is updated by appending the changed rows, so that a load costs what it brings and not what is stored.
+A key's rows are combined when they are read.
 """
 
 from __future__ import annotations
@@ -10,8 +13,8 @@ from __future__ import annotations
 import json
 import time
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,17 +24,21 @@ from pyspark.sql.types import StructType
 from moundwork.errors import NoDataError, SetupError
 from moundwork.functions.times import period_of
 from moundwork.operators.frames import union_by_name
+from moundwork.operators.ranks import top_rows
 from moundwork.sources.filesystem import CommitLog, Folder, WorkFolder
-from moundwork.sources.scratch import materialise, temporary_tables
 
 DEFAULT_BUCKETS = 16
 
-# A part that has been appended to this often is rewritten as one, so that a stream doesn't pile up small files.
+# Once a part has this many writes, its small ones are rewritten as one, so that a stream doesn't pile up files.
 MOST_WRITES_PER_PART = 50
 
 # How long files stay after they were replaced, for readers that started before.
 GRACE_SECONDS = 6 * 3600
 
+Step = Callable[[DataFrame], DataFrame]
+# The writes that hold a part's rows, each with the index of its schema.
+Writes = Mapping[str, int]
+
 
 class Load(NamedTuple):
     """One delivery of input: a name, and a rising number where several deliveries share the name."""
@@ -42,19 +49,11 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are divided into parts, the units in which a table is rewritten, and sorted in them.
-
-    With `few_parts`, each task writes a file for every part, which spares the shuffle that gathers a part's rows.
-    """
+    """How rows are divided into parts, the units in which a table is read and rewritten, and sorted in them."""
 
     name: str
     part: Column
     order: tuple[str, ...] = ()
-    few_parts: bool = False
-
-    @classmethod
-    def by_number(cls, column: str) -> Layout:
-        return cls(column, F.col(column).cast("string"), few_parts=True)
 
     @classmethod
     def by_period(cls, column: str, period: str) -> Layout:
@@ -74,23 +73,13 @@ class Layout:
         return {row.part for row in rows.select(self.part.alias("part")).distinct().collect()}
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark file format, its options, and a step that prepares rows for it."""
-
-    name: str
-    options: Mapping[str, str] = field(default_factory=dict)
-    encode: Callable[[DataFrame], DataFrame] | None = None
-
-
-PARQUET = FileFormat("parquet")
-
-
 class StoredTable:
     """A folder of data files, of which a commit log lists the current ones. One writer at a time.
 
-    `schema` lets the table be read, as empty, before anything was written to it. A long-running writer
-    removes those of its own writes that it has replaced since. Files of earlier runs are never removed.
+    `schema` lets the table be read, as empty, before anything was written to it. `combine` reduces rows to one per
+    key, and must give the same result however they are grouped and ordered; a key's rows must share a part.
+    A long-running writer removes those of its own writes that it has replaced since. Files of earlier runs are
+    never removed.
     """
 
     def __init__(
@@ -99,102 +88,101 @@ class StoredTable:
         path: str,
         layout: Layout,
         schema: str | None = None,
-        file_format: FileFormat = PARQUET,
+        combine: Step | None = None,
+        file_format: str = "parquet",
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.layout = layout
         self._schema = schema
+        self._combine = combine or (lambda rows: rows)
         self._format = file_format
         self._log = CommitLog(spark, self.path)
         self._own_writes: dict[WorkFolder, float | None] = {}
 
     def _state(self) -> dict:
-        """The latest note. Its `parts` give each part's writes, and for each write the index of its schema."""
+        """The latest note, whose `parts` give each part's writes."""
         state = self._log.latest()
         if state is None:
-            return {"version": 0, "layout": self.layout.name, "parts": {}, "schemas": [], "loads": {}, "changed": []}
+            return {"version": 0, "layout": self.layout.name, "parts": {}, "schemas": [], "loads": {}}
         if state["layout"] != self.layout.name:
             raise SetupError(f"{self.path} is divided by {state['layout']}, not by {self.layout.name}.")
         return state
 
+    @property
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._state()["version"]
+
     def has_applied(self, load: Load | None) -> bool:
         return load is not None and self._state()["loads"].get(load.name, -1) >= load.number
 
     def folders(self) -> dict[str, list[str]]:
         """The folders that hold each part's current files."""
-        return {
-            part: [self._folder(write, part) for write in writes] for part, writes in self._state()["parts"].items()
-        }
+        return _current_folders(self.path, self._state())
 
-    def last_changed(self) -> set[str]:
-        """The parts that the latest write replaced, extended or emptied."""
-        return set(self._state()["changed"])
+    def read(self, parts: Iterable[str] | None = None, only: Step | None = None) -> DataFrame:
+        """The current rows, of all parts or the given ones. Columns that a write lacked are null.
 
-    def superseded_folders(self) -> list[str]:
-        """Folders left by replaced parts and stopped writes, for the owner's retention policy."""
-        current = {folder for folders in self.folders().values() for folder in folders}
-        writes = [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name.startswith("write-")]
-        found = (f"{write}/{name}" for write in writes for name in Folder(self.spark, write).names())
-        return [folder for folder in found if folder not in current and not folder.endswith("/_SUCCESS")]
+        `only` picks the wanted keys, and is applied before their rows are combined.
+        """
+        stored = self._state()["parts"]
+        writes = stored if parts is None else {part: stored[part] for part in parts if part in stored}
+        rows = self._read_writes(writes)
+        rows = only(rows) if only else rows
+        return self._combine(rows) if any(len(own) > 1 for own in writes.values()) else rows
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of all parts or only the given ones. Columns that a write lacked are null."""
-        state = self._state()
-        folders_by_schema = defaultdict(list)
-        for part in sorted(state["parts"] if parts is None else parts):
-            for write, schema_no in state["parts"].get(part, {}).items():
-                folders_by_schema[state["schemas"][schema_no]].append(self._folder(write, part))
+    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Add `rows`, which have each key once, unless `load` was applied before."""
+        if self.has_applied(load):
+            return
+        stored = self._state()["parts"]
+        crowded = (part for part, writes in stored.items() if len(writes) >= MOST_WRITES_PER_PART)
+        folded = {part: self._small_writes(part, stored[part]) for part in crowded}
+        if folded:
+            rows = self._combine(union_by_name([rows, self._read_writes(folded)]))
+        self._write(rows, load, dropped=lambda _: folded)
+
+    def replace(self, rows: DataFrame, load: Load | None = None, parts: Iterable[str] = ()) -> None:
+        """Make `rows` the whole content of the parts they fall in, and of `parts`, which may end up empty."""
+        if not self.has_applied(load):
+            stored = self._state()["parts"]
+            self._write(rows, load, dropped=lambda written: {part: stored.get(part, {}) for part in {*written, *parts}})
+
+    def _small_writes(self, part: str, writes: Writes) -> Writes:
+        """A write that outweighs all smaller ones together is spared, so each row is rewritten only a few times."""
+        folder = Folder(self.spark, self.path)
+        sizes = sorted((folder.size(f"{write}/part={part}"), write) for write in writes)
+        while len(sizes) > 2 and sizes[-1][0] > sum(size for size, _ in sizes[:-1]):
+            sizes.pop()
+        return {write: writes[write] for _, write in sizes}
+
+    def _read_writes(self, writes: Mapping[str, Writes]) -> DataFrame:
+        state, folders_by_schema = self._state(), defaultdict(list)
+        for part in sorted(writes):
+            for write, schema_no in writes[part].items():
+                folders_by_schema[state["schemas"][schema_no]].append(f"{self.path}/{write}/part={part}")
         if not folders_by_schema:
             return self._empty(state)
         return union_by_name(
-            self.spark.read.load(folders, self._format.name, _parse_schema(schema), **self._format.options)
+            self.spark.read.load(folders, self._format, _parse_schema(schema))
             for schema, folders in folders_by_schema.items()
         )
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add `rows`, unless `load` was applied before."""
-        crowded = {part for part, folders in self.folders().items() if len(folders) >= MOST_WRITES_PER_PART}
-        if crowded:
-            rows = union_by_name([rows, self.read(crowded)])
-        self._write(rows, load, keep_old_rows=True, cleared=crowded)
-
-    def replace(self, rows: DataFrame, load: Load | None = None, parts: Iterable[str] = ()) -> None:
-        """Make `rows` the whole content of the parts they fall in, and of `parts`, which may end up empty."""
-        self._write(rows, load, keep_old_rows=False, cleared=set(parts))
-
-    @temporary_tables()
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
-        """Rewrite the parts that `changes` touch as `combine` of their stored rows and the changes.
-
-        Among themselves the changes must be combined already.
-        """
-        if self.has_applied(load):
-            return
-        rows, touched = changes, set()
-        if self.folders():
-            changes = materialise(changes)
-            touched = self.layout.parts_of(changes)
-            rows = combine(union_by_name([self.read(touched), changes]))
-        self.replace(rows, load, touched)
-
-    def _write(self, rows: DataFrame, load: Load | None, keep_old_rows: bool, cleared: set[str]) -> None:
-        if self.has_applied(load):
-            return
+    def _write(self, rows: DataFrame, load: Load | None, dropped: Callable[[set[str]], Mapping[str, Writes]]) -> None:
+        """Publish `rows` in place of the writes that `dropped` names, given the parts that the rows fall in."""
         state = self._state()
         folder = WorkFolder(self.spark, self.path, f"write-{state['version'] + 1:06d}")
         written = self._write_files(rows, folder)
-        schemas = list(dict.fromkeys([*state["schemas"], rows.schema.json()]))
-        dropped = cleared if keep_old_rows else cleared | written
-        parts = {part: writes for part, writes in state["parts"].items() if part not in dropped}
-        for part in written:
-            parts[part] = {**parts.get(part, {}), folder.name: schemas.index(rows.schema.json())}
+        schemas, gone = list(dict.fromkeys([*state["schemas"], rows.schema.json()])), dropped(written)
+        parts = defaultdict(dict, {part: {folder.name: schemas.index(rows.schema.json())} for part in written})
+        for part, writes in state["parts"].items():
+            parts[part] = {write: no for write, no in writes.items() if write not in gone.get(part, ())} | parts[part]
         note = {
             "layout": self.layout.name,
-            "parts": parts,
+            "parts": {part: writes for part, writes in parts.items() if writes},
             "schemas": schemas,
             "loads": {**state["loads"], load.name: load.number} if load else state["loads"],
-            "changed": sorted(cleared | written),
         }
         self._log.publish(note, after=state)
         self._own_writes[folder] = None
@@ -211,19 +199,12 @@ class StoredTable:
                 del self._own_writes[folder]
 
     def _write_files(self, rows: DataFrame, folder: Folder) -> set[str]:
-        arranged = rows.withColumn("part", self.layout.part)
-        if not self.layout.few_parts:
-            # Rebalancing gathers a small part in one file and splits a large one over many tasks.
-            arranged = arranged.hint("rebalance", "part")
+        # Rebalancing gathers a small part in one file and splits a large one over many tasks.
+        arranged = rows.withColumn("part", self.layout.part).hint("rebalance", "part")
         arranged = arranged.sortWithinPartitions("part", *self.layout.order)
-        if self._format.encode:
-            arranged = self._format.encode(arranged)
-        arranged.write.save(folder.path, self._format.name, partitionBy="part", **self._format.options)
+        arranged.write.save(folder.path, self._format, partitionBy="part")
         return {name.removeprefix("part=") for name in folder.names() if name.startswith("part=")}
 
-    def _folder(self, write: str, part: str) -> str:
-        return f"{self.path}/{write}/part={part}"
-
     def _empty(self, state: dict) -> DataFrame:
         written = state["schemas"]
         if not written and not self._schema:
@@ -231,5 +212,32 @@ class StoredTable:
         return self.spark.createDataFrame([], _parse_schema(written[-1]) if written else self._schema).limit(0)
 
 
+def latest_by(keys: Sequence[str], *order: str) -> Step:
+    """A `combine` that keeps each key's greatest row by the columns `order`."""
+    return lambda rows: top_rows(rows, keys, [F.desc(name) for name in order], 1).drop("place")
+
+
+def matching(keys: DataFrame, **derived: Column) -> Step:
+    """An `only` for the rows that agree with a row of `keys` in all its columns, some of which may be `derived`."""
+    return lambda rows: rows.withColumns(derived).join(keys, keys.columns, "left_semi").select(*rows.columns)
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders left by replaced parts and stopped writes, in a table or the tables of a job, for a retention policy."""
+    table = Folder(spark, path)
+    state = CommitLog(spark, table.path).latest()
+    if state is None:
+        inner = (name for name in table.names() if table.has(f"{name}/_commits"))
+        return [folder for name in inner for folder in superseded_folders(spark, f"{table.path}/{name}")]
+    current = {folder for folders in _current_folders(table.path, state).values() for folder in folders}
+    writes = [f"{table.path}/{name}" for name in table.names() if name.startswith("write-")]
+    found = (f"{write}/{name}" for write in writes for name in Folder(spark, write).names())
+    return [folder for folder in found if folder not in current and not folder.endswith("/_SUCCESS")]
+
+
+def _current_folders(path: str, state: dict) -> dict[str, list[str]]:
+    return {part: [f"{path}/{write}/part={part}" for write in writes] for part, writes in state["parts"].items()}
+
+
 def _parse_schema(text: str) -> StructType:
     return StructType.fromJson(json.loads(text))

@@ -10,7 +10,7 @@ from moundwork.operators.frames import named, union_by_name
 from moundwork.plans.boards.traffic import REQUEST_COLUMNS, board_views, fresh_snapshot_counts
 from moundwork.sources.scratch import materialise
 from moundwork.sources.snapshots import VALID, parse_snapshots
-from moundwork.sources.stored import Layout, Load, StoredTable
+from moundwork.sources.stored import Layout, Load, StoredTable, latest_by, matching
 from moundwork.streaming.job import MergingJob
 
 _TIME_COLUMNS = ("snapshot_id", "board_id", "snapshot_time")
@@ -35,8 +35,8 @@ class _SeenSnapshots(StoredTable):
 class FreshPeriods(MergingJob):
     """Each board's unbroken periods of fresh data. A late snapshot may join two periods into one.
 
-    Snapshots of one clock hour always share a period. So the job keeps one span per board and hour, of which a
-    batch rewrites only those of its own days, and the periods are the spans that touch.
+    Snapshots of one clock hour always share a period. So the job keeps one span per board and hour, and the
+    periods are the spans that touch.
     """
 
     SCHEMA = "board_id bigint, period_start timestamp_ntz, period_end timestamp_ntz, snapshots bigint"
@@ -44,7 +44,8 @@ class FreshPeriods(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
         super().__init__(spark, folder)
         self.seen = _SeenSnapshots(spark, f"{folder}/snapshots", period)
-        self.spans = StoredTable(spark, f"{folder}/spans", Layout.by_period("period_start", period), self.SCHEMA)
+        by_start = Layout.by_period("period_start", period)
+        self.spans = StoredTable(spark, f"{folder}/spans", by_start, self.SCHEMA, combine=self._by_hour)
 
     def prepare(self, snapshot_files: DataFrame) -> DataFrame:
         return _snapshot_times(snapshot_files)
@@ -54,7 +55,7 @@ class FreshPeriods(MergingJob):
         time = F.col("snapshot_time")
         span = named(period_start=time, period_end=time + F.lit(HOUR), snapshots=F.lit(1))
         # Spans go first: once the snapshots count as seen, the same batch would add nothing.
-        self.spans.merge(self._by_hour(new.select("board_id", *span)), self._by_hour, load)
+        self.spans.append(self._by_hour(new.select("board_id", *span)), load)
         self.seen.append(new, load)
 
     def result(self) -> DataFrame:
@@ -75,7 +76,8 @@ class FreshPeriods(MergingJob):
 class RequestFreshness(MergingJob):
     """Every board view with the number of snapshots under an hour old at that moment, and the newest of them.
 
-    A snapshot that arrives days late revises the answers of the periods in which it was fresh.
+    A snapshot that arrives days late revises its board's answers for the hours in which it was fresh. Counts only
+    grow, so of a view's answers the one with the most snapshots is the current one.
     """
 
     SCHEMA = """
@@ -86,7 +88,8 @@ class RequestFreshness(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
         super().__init__(spark, folder)
         self.seen = _SeenSnapshots(spark, f"{folder}/snapshots", period)
-        self.answers = StoredTable(spark, f"{folder}/answers", Layout.by_period("requested_at", period), self.SCHEMA)
+        by_time, fullest = Layout.by_period("requested_at", period), latest_by(["request_id"], "fresh_snapshots")
+        self.answers = StoredTable(spark, f"{folder}/answers", by_time, self.SCHEMA, combine=fullest)
 
     def prepare(self, requests: DataFrame, snapshot_files: DataFrame) -> DataFrame:
         return union_by_name([board_views(requests), _snapshot_times(snapshot_files)])
@@ -96,15 +99,19 @@ class RequestFreshness(MergingJob):
         times = arrived.where(F.col("snapshot_id").isNotNull()).select(*_TIME_COLUMNS)
         self.seen.append(self.seen.unseen(times), load)
 
-        hour, time = F.lit(HOUR), F.col("snapshot_time")
-        moments = F.explode(F.array_compact(F.array("requested_at", time, time + hour)))
-        revised = self.answers.layout.parts_of(arrived.select(moments.alias("requested_at")))
-        stored = self.answers.read(revised).select(*REQUEST_COLUMNS)
-        new = arrived.where(F.col("request_id").isNotNull()).select(*REQUEST_COLUMNS)
-        views = materialise(stored.union(new).distinct())
-        asked = F.col("requested_at")
-        looked_back = views.select(F.explode(F.array(asked, asked - hour)).alias("snapshot_time"))
-        self.answers.replace(fresh_snapshot_counts(views, self.seen.read(self.seen.layout.parts_of(looked_back))), load)
+        time, asked = F.col("snapshot_time"), F.col("requested_at")
+        revised = _in_board_hours(self.answers, "requested_at", times, time, time + F.lit(HOUR))
+        new = arrived.where(F.col("request_id").isNotNull())
+        views = materialise(revised.select(*REQUEST_COLUMNS).union(new.select(*REQUEST_COLUMNS)).distinct())
+        nearby = materialise(_in_board_hours(self.seen, "snapshot_time", views, asked, asked - F.lit(HOUR)))
+        self.answers.append(fresh_snapshot_counts(views, nearby), load)
 
     def result(self) -> DataFrame:
         return self.answers.read()
+
+
+def _in_board_hours(table: StoredTable, time: str, rows: DataFrame, *moments: Column) -> DataFrame:
+    """The table's rows whose `time` is in the same clock hour as one of the `moments` of a row of the same board."""
+    hours = rows.select("board_id", F.explode(F.array(*map(hour_start, moments))).alias(time))
+    wanted = matching(hours.withColumnRenamed(time, "hour").distinct(), hour=hour_start(F.col(time)))
+    return table.read(table.layout.parts_of(hours) if table.version else (), only=wanted)

@@ -10,7 +10,7 @@ from moundwork.operators.sequences import Running, over_earlier_rows
 from moundwork.plans.boards.lines import DAILY_KEYS, numeric_sightings, sightings
 from moundwork.sources.scratch import materialise
 from moundwork.sources.snapshots import parse_snapshots
-from moundwork.sources.stored import DEFAULT_BUCKETS, Layout, Load, StoredTable
+from moundwork.sources.stored import DEFAULT_BUCKETS, Layout, Load, StoredTable, latest_by, matching
 from moundwork.streaming.job import MergingJob
 
 
@@ -25,13 +25,13 @@ class LatestLines(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
         by_line = Layout.by_hash("board_id", "pitcher", buckets=buckets)
-        self.lines = StoredTable(spark, f"{folder}/lines", by_line, self.SCHEMA)
+        self.lines = StoredTable(spark, f"{folder}/lines", by_line, self.SCHEMA, combine=self._latest)
 
     def prepare(self, snapshot_files: DataFrame) -> DataFrame:
         return sightings(parse_snapshots(snapshot_files)).withColumn("first_seen", F.col("snapshot_time"))
 
     def merge(self, batch: DataFrame, load: Load) -> None:
-        self.lines.merge(self._latest(batch), self._latest, load)
+        self.lines.append(self._latest(batch), load)
 
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:
@@ -59,7 +59,8 @@ class LineAlerts(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
         super().__init__(spark, folder)
         by_date = Layout.by_period("line_date", period)
-        self.accepted = StoredTable(spark, f"{folder}/accepted", by_date, self.ACCEPTED_SCHEMA)
+        newest = latest_by(DAILY_KEYS, "snapshot_time")
+        self.accepted = StoredTable(spark, f"{folder}/accepted", by_date, self.ACCEPTED_SCHEMA, combine=newest)
         self.alerts = StoredTable(spark, f"{folder}/alerts", Layout.by_period("moved_at", period), self.SCHEMA)
 
     def prepare(self, snapshot_files: DataFrame) -> DataFrame:
@@ -68,7 +69,8 @@ class LineAlerts(MergingJob):
 
     def merge(self, batch: DataFrame, load: Load) -> None:
         arrived = materialise(batch.distinct())
-        remembered = self.accepted.read(self.accepted.layout.parts_of(arrived))
+        periods, keys = self.accepted.layout.parts_of(arrived), arrived.select(*DAILY_KEYS).distinct()
+        remembered = self.accepted.read(periods, only=matching(keys))
         seen = union_by_name([remembered, arrived])
         # The accepted sighting is the newest, and of equally new ones the first to arrive. A remembered one
         # has no arrival time, and so sorts before the batch.
@@ -85,7 +87,7 @@ class LineAlerts(MergingJob):
         accepted = seen.groupBy(*DAILY_KEYS).agg(F.min(ranked).alias("last"))
         # Alerts go first: once the lines are remembered, the same batch would raise none.
         self.alerts.append(moves, load)
-        self.accepted.replace(accepted.select(*DAILY_KEYS, "last.snapshot_time", "last.line"), load)
+        self.accepted.append(accepted.select(*DAILY_KEYS, "last.snapshot_time", "last.line"), load)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

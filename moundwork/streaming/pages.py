@@ -27,7 +27,8 @@ class NewestPageCache(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
-        self.caches = StoredTable(spark, f"{folder}/caches", Layout.by_hash("board_id", buckets=buckets), self.SCHEMA)
+        by_board = Layout.by_hash("board_id", buckets=buckets)
+        self.caches = StoredTable(spark, f"{folder}/caches", by_board, self.SCHEMA, combine=self._newest)
 
     def merge(self, batch: DataFrame, load: Load) -> None:
         is_filled = F.col("strikeout_props_count") > 0
@@ -37,7 +38,7 @@ class NewestPageCache(MergingJob):
                 "last_filled_at": F.when(is_filled, F.col("snapshot_time")),
             }
         )
-        self.caches.merge(self._newest(snapshots), self._newest, load)
+        self.caches.append(self._newest(snapshots), load)
 
     @staticmethod
     def _newest(rows: DataFrame) -> DataFrame:
@@ -66,8 +67,8 @@ class ScrapeHealth(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
         super().__init__(spark, folder)
-        by_fetch = Layout.by_period("fetched_at", period)
-        self.hours = StoredTable(spark, f"{folder}/hours", Layout.by_period("hour_start", "year"), self.SCHEMA)
+        by_fetch, by_year = Layout.by_period("fetched_at", period), Layout.by_period("hour_start", "year")
+        self.hours = StoredTable(spark, f"{folder}/hours", by_year, self.SCHEMA, combine=self._add_up)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", by_fetch, self.QUARANTINE_SCHEMA)
 
     def merge(self, batch: DataFrame, load: Load) -> None:
@@ -90,7 +91,7 @@ class ScrapeHealth(MergingJob):
         hours = pages.groupBy(hour_start(F.col("fetched_at")).alias("hour_start")).agg(
             *named(page_count=F.count("*"), **counts, rows_found=F.sum(F.size("records")))
         )
-        self.hours.merge(hours, self._add_up, load)
+        self.hours.append(hours, load)
 
     @staticmethod
     def _add_up(hours: DataFrame) -> DataFrame:

@@ -6,50 +6,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwork.operators.frames import named
-from moundwork.plans.pitches.feed import PITCH_KEY, PitchStore, with_flags
-from moundwork.sources.stored import Load, StoredTable
+from moundwork.plans.pitches.feed import PITCH_KEY, current_pitches, with_flags
+from moundwork.sources.scratch import materialise
+from moundwork.sources.stored import DEFAULT_BUCKETS, Layout, Load, StoredTable, latest_by, matching
 from moundwork.streaming.job import MergingJob
 
+_COUNTS = ("pitches", "typed_pitches", "strikeouts")
+
 
 class DailyPitchTotals(MergingJob):
     """Each pitcher's pitches, strikeouts and speed per day, counting every pitch in its latest version.
 
-    A correction can lower a maximum or give a pitch to another pitcher or day, which no running total can
-    follow. So the current pitches are kept, and the periods that a batch changed are summed again.
+    A correction can lower a maximum or give a pitch to another pitcher or day, which no running total can follow.
+    But a pitch never leaves its game. So the current pitches are kept, a batch sums up only its own games again,
+    and each game's totals take the place of its earlier ones.
     """
 
     SCHEMA = """
-        pitcher bigint, game_date date, pitches bigint, typed_pitches bigint, strikeouts bigint,
-        mean_speed double, max_speed double
+        game_id bigint, revision int, totals array<struct<
+            pitcher: bigint, game_date: date, pitches: bigint, typed_pitches: bigint, strikeouts: bigint,
+            speed_sum: double, speed_count: bigint, max_speed: double
+        >>
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
-        self.pitches = PitchStore(spark, f"{folder}/pitches", period)
-        self.totals = StoredTable(spark, f"{folder}/totals", self.pitches.table.layout, self.SCHEMA)
+        by_game, newest = Layout.by_hash("game_id", buckets=buckets), latest_by(["game_id"], "revision")
+        self.pitches = StoredTable(spark, f"{folder}/pitches", by_game, combine=self._current)
+        self.totals = StoredTable(spark, f"{folder}/totals", by_game, self.SCHEMA, combine=newest)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         needed = ["game_date", "pitcher", "is_typed", "is_strikeout", "release_speed", "loaded_at"]
         return with_flags(feed).select(*PITCH_KEY, *needed)
 
+    @staticmethod
+    def _current(pitches: DataFrame) -> DataFrame:
+        return current_pitches(pitches).drop("first_loaded_at")
+
     def merge(self, batch: DataFrame, load: Load) -> None:
-        self.pitches.merge(batch, load)
-        changed = self.pitches.table.last_changed()
-        totals = (
-            self.pitches.table.read(changed)
-            .where(F.col("pitcher").isNotNull())
-            .groupBy("pitcher", "game_date")
-            .agg(
-                *named(
-                    pitches=F.count("*"),
-                    typed_pitches=F.count_if("is_typed"),
-                    strikeouts=F.count_if("is_strikeout"),
-                    mean_speed=F.avg("release_speed"),
-                    max_speed=F.max("release_speed"),
-                )
-            )
+        self.pitches.append(self._current(batch), load)
+        games = materialise(batch.select("game_id").distinct())
+        extent = (F.collect_set(self.pitches.layout.part), F.min("game_id"), F.max("game_id"))
+        buckets, low, high = games.agg(*extent).first()
+        # Files are sorted by game, so the range of ids lets Parquet skip the games of other days.
+        pitches = self.pitches.read(buckets, only=matching(games)).where(F.col("game_id").between(low, high))
+        measures = named(
+            pitches=F.count("*"),
+            typed_pitches=F.count_if("is_typed"),
+            strikeouts=F.count_if("is_strikeout"),
+            speed_sum=F.sum("release_speed"),
+            speed_count=F.count("release_speed"),
+            max_speed=F.max("release_speed"),
         )
-        self.totals.replace(totals, load, changed)
+        sums = pitches.groupBy("game_id", "pitcher", "game_date").agg(*measures)
+        content = named(revision=F.lit(load.number), totals=F.collect_list(F.struct(*sums.columns[1:])))
+        self.totals.append(sums.groupBy("game_id").agg(*content), load)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        of_games = self.totals.read().select(F.inline("totals")).where(F.col("pitcher").isNotNull())
+        speeds = named(mean_speed=F.try_divide(F.sum("speed_sum"), F.sum("speed_count")), max_speed=F.max("max_speed"))
+        return of_games.groupBy("pitcher", "game_date").agg(*(F.sum(name).alias(name) for name in _COUNTS), *speeds)

@@ -56,7 +56,7 @@ def stream_scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_pitch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pitcher's daily pitches, strikeouts and speed, despite repeats and corrections."""
-    job = DailyPitchTotals(spark, scratch_path(spark, "daily-pitch-totals"), period="month")
+    job = DailyPitchTotals(spark, scratch_path(spark, "daily-pitch-totals"))
     return job.catch_up(stream_table(spark, data_dir, "pitch_events"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import re
 from functools import cache
 from html.parser import HTMLParser
@@ -11,6 +12,17 @@ from tests.support import table_rows
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 COMMENT = object()
 
+# The selectors for pitcher rows by rank, written out again so that a wrong one in the library shows up.
+ROW_SELECTORS = (
+    "table.sportsbook-table tbody tr",
+    ".sportsbook-table tbody tr",
+    "table tbody tr",
+    ".two-way-list-8 table tbody tr",
+    "tr.sportsbook-table__row",
+    "tr",
+)
+REPORT_SELECTORS = ROW_SELECTORS[:5]
+
 
 class Node:
     def __init__(self, tag, attributes=(), parent=None):
@@ -83,7 +95,7 @@ class _TreeBuilder(HTMLParser):
 
 def tree(html: str | None) -> Node:
     builder = _TreeBuilder()
-    builder.feed(html or "")
+    builder.feed(re.sub("&#0*[1-9][0-9]{7,}", "&#0", html or ""))
     builder.close()
     return builder.root
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moundwork.operators import joins, ranks, sequences
 from moundwork.sources import csv_files
-from moundwork.sources.filesystem import CommitLog
+from moundwork.sources.filesystem import CommitLog, Folder
 
 
 def table_rows(data_dir: str, table: str) -> list[dict]:
@@ -120,11 +120,26 @@ class Stop(Exception):
 
 def stop_at_commit(number: int):
     """Within this context, a job stops after writing the files of its `number`-th commit, before publishing them."""
-    publish, calls = CommitLog.publish, count(1)
+    return _stop_at_call(CommitLog, "publish", number)
 
-    def publish_or_stop(log, note, after):
+
+def stop_at_rename(number: int):
+    """Within this context, a job stops before giving its `number`-th plain file its final name."""
+    return _stop_at_call(Folder, "move_in", number)
+
+
+def _stop_at_call(owner: type, method: str, number: int):
+    original, calls = getattr(owner, method), count(1)
+
+    def call_or_stop(*args, **options):
         if next(calls) == number:
             raise Stop
-        publish(log, note, after)
+        return original(*args, **options)
+
+    return patch.object(owner, method, call_or_stop)
+
 
-    return patch.object(CommitLog, "publish", publish_or_stop)
+def folder_of_tables(path: Path, **tables: DataFrame) -> str:
+    for name, rows in tables.items():
+        pq.write_table(rows.toArrow(), path / f"{name}.parquet")
+    return str(path)

@@ -16,7 +16,7 @@ from moundwork.sources.snapshots import valid_snapshots
 from moundwork.sources.tables import read_tables
 from moundwork.statements import statement
 from tests.builders import NOON, basic, cache_file, pitches, snapshots
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, folder_of_tables, run_sql
 
 CUTOFF = date(2025, 7, 1)
 
@@ -87,6 +87,70 @@ def test_pick_results_cover_only_settled_lines(spark, medium_data):
         assert sum(row.wins for row in rows if row.pick == side) <= settled[side]
 
 
+def test_picks_learn_from_every_earlier_sample_and_from_no_later_one(spark, tmp_path):
+    data_dir = folder_of_tables(
+        tmp_path,
+        season_basic=basic(spark, {"season": 2024, "so": 70}, *[{"season": 2025, "so": 0}] * 20),
+        prop_snapshots=snapshots(spark, {"json_text": cache_file(NOON, {"Ann Arm": "6.5"})}),
+        player_register=spark.createDataFrame([(7, "Ann Arm")], "pitcher bigint, name string"),
+        pitch_events=pitches(spark, *[{"game_date": NOON.date(), "outcome": "strikeout"}] * 9),
+    )
+    assert_rows(queries.model_pick_results(spark, data_dir), [("over", 0.5, 1, 1, 0, 1.0, 2.0, 2.5)])
+
+
+def test_lines_stay_without_a_pick_when_there_are_no_samples(spark, tmp_path):
+    lines = snapshots(spark, {"json_text": cache_file(NOON, {"Ann Arm": "6.5"})})
+    data_dir = folder_of_tables(tmp_path, season_basic=basic(spark, {"g": 0}), prop_snapshots=lines)
+    assert_rows(queries.model_line_edges(spark, data_dir), [(1, NOON.date(), "Ann Arm", 6.5, *[None] * 5, "none")])
+
+
+def test_a_forecast_uses_only_earlier_days(spark, tmp_path):
+    def forecasts(folder, *games):
+        outcomes = (
+            {"game_id": number, "pitcher": pitcher, "game_date": date(2025, *day), "outcome": "strikeout"}
+            for number, (pitcher, day, strikeouts) in enumerate(games)
+            for _ in range(strikeouts)
+        )
+        (tmp_path / folder).mkdir()
+        register = spark.createDataFrame([(7, "Ann Arm")], "pitcher bigint, name string")
+        tables = {"pitch_events": pitches(spark, *outcomes), "player_register": register}
+        data_dir = folder_of_tables(tmp_path / folder, season_basic=basic(spark, {}), **tables)
+        return [row[4:] for row in sorted(queries.game_strikeout_forecast(spark, data_dir).collect())]
+
+    earlier = [(7, (6, 1), 2), (7, (6, 6), 5), (8, (6, 1), 8)]
+    first, second, newcomer = forecasts("one", *earlier, (7, (7, 1), 1), (7, (7, 1), 9), (9, (7, 1), 3))
+    assert first == second and first[:2] == (2, 3.5) and newcomer[:2] == (0, 5.0) and newcomer[2] >= 0
+    assert forecasts("other", *earlier, (7, (7, 1), 20)) == [first]
+    assert forecasts("untrained", (7, (7, 1), 4), (7, (7, 2), 1)) == [(0, 0.0, 0.0), (1, 4.0, 4.0)]
+
+
+def test_the_forecast_beats_the_pitchers_own_mean(spark, data_root):
+    rows = queries.game_strikeout_forecast(spark, str(data_root / "sf0.1")).collect()
+    errors = [fmean((row[column] - row.strikeouts) ** 2 for row in rows) for column in ("predicted", "baseline")]
+    assert errors[0] < 0.98 * errors[1]
+
+
+def test_pairs_are_checked_against_the_games_of_their_day(spark, tmp_path):
+    names = ["Ann", "Bo", "Cy", "Di", "Ed", "Twin", "Twin", "TBD"]
+    listed = ["Ánn", "Bo", "Ann", "Cy", "Ann", "Di", "Di", "Ed", "Bo", " Bo", "Ann", "Twin", "Cy"]
+    games = [(0, 5, NOON.date()), (1, 5, NOON.date()), (2, 6, NOON.date()), (3, 4, date(2025, 6, 30))]
+    data_dir = folder_of_tables(
+        tmp_path,
+        prop_snapshots=snapshots(spark, *[{"snapshot_id": 1, "json_text": cache_file(NOON, {}, listed)}] * 2),
+        player_register=spark.createDataFrame(list(enumerate(names)), "pitcher bigint, name string"),
+        pitch_events=pitches(spark, *(dict(zip(("pitcher", "game_id", "game_date"), game)) for game in games)),
+    )
+    assert [row[5:] for row in sorted(queries.board_pairing_audit(spark, data_dir).collect())] == [
+        (0, 1, "confirmed", 5),
+        (0, 2, "mispaired", None),
+        (0, 3, "one_sided", None),
+        (3, 4, "untracked", None),
+        (1, 1, "same_pitcher", None),
+        (0, None, "unknown_pitcher", None),
+        (2, None, "unknown_pitcher", None),
+    ]
+
+
 def test_a_move_is_judged_by_both_its_lines(spark):
     rows = [(4.5, 5.0, 5), (4.5, 6.5, 7), (5.5, 5.5, 2), (6.0, 5.0, 5), (3.5, 2.5, None)]
     settled = spark.createDataFrame(rows, "opening_line double, closing_line double, strikeouts bigint")

@@ -7,11 +7,11 @@ import pytest
 from moundwork.plans.boards import display, lines, queries, traffic
 from moundwork.plans.boards.history import LineHistory
 from moundwork.plans.boards.refresh import BoardCaches
-from moundwork.plans.pages.layout import ROW_SELECTORS
 from moundwork.sources.snapshots import valid_snapshots
 from moundwork.statements import statement
 from tests import plain_pages
 from tests.builders import NOON, at, cache_file, cell, page, pages, requests, row, snapshots
+from tests.plain_pages import ROW_SELECTORS
 from tests.support import Stop, assert_rows, run_sql, stop_at_commit, table_rows
 
 

@@ -30,6 +30,11 @@ def run(spark, small_data, tmp_path_factory):
         ("merge-history --data {data} --folder {out}", "valid_to"),
         ("refresh --data {data} --folder {out}", "strikeout_props_count"),
         ("board --data {data} --folder {out} --now 2025-07-01T18:00 --max-age-hours 0.5", "label"),
+        ("refresh-board --data {data} --folder {out} --board 1 --now 2025-09-01T12:00 --buckets 2", "page_id"),
+        ("restore-caches --data {data} --folder {out}", "file_path"),
+        ("triage-pages --data {data} --folder {out} --tables prop_pages redesigned_pages", "last_ok_page_id"),
+        ("forecast --data {data} --folder {out} --start 2025-07-01", "predicted"),
+        ("stream latest-lines --data {data} --folder {out} --buckets 3", "first_seen"),
         ("scrape-report --data {data} --folder {out}", "betting_options"),
         ("profile-pages --data {data} --folder {out} --names Ulv Drath", "name_elements"),
         ("extract --data {data} --selectors 'nav li' p --fields text= link=a@href", "link"),

@@ -1,3 +1,4 @@
+import json
 import math
 from statistics import fmean, pstdev
 
@@ -182,7 +183,11 @@ def test_a_saved_model_keeps_its_features_and_means(spark, tmp_path):
     lines = "".join(f"{n % 2 + 1},{n % 2 * 50},10,{20 + n % 3}\n" for n in range(60))
     (tmp_path / "data" / "pitcher_training_data_2024.csv").write_text("whip,strikeouts,games,age\n" + lines)
     (tmp_path / "data" / "pitcher_training_data_2025.csv").write_text("games,strikeouts\n1,99\n")
-    training.train_from_files(CsvFolder(spark, str(tmp_path / "data")), SMALL_FOREST, str(tmp_path / "model"))
+    training.train_from_files(CsvFolder(spark, str(tmp_path / "data")), str(tmp_path / "model"), SMALL_FOREST)
+
+    (report,) = (json.loads(path.read_text()) for path in tmp_path.glob("model/*/report.json"))
+    assert {row["variable"] for row in report["statistics"]} == {"age", "whip", "target"}
+    assert report["importances"][0]["feature"] == "whip" and report["quality"][0]["test_count"] == 12
 
     model = StrikeoutModel.load(spark, str(tmp_path / "model"))
     assert (model.features, model.means) == (("age", "whip"), {"age": 21.0, "whip": 1.5})

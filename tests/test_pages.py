@@ -5,7 +5,7 @@ import pytest
 
 from moundwork.errors import NoDataError
 from moundwork.functions.markup import Field, select
-from moundwork.plans.pages import discovery, quotes, report, structure
+from moundwork.plans.pages import quotes, report, structure
 from moundwork.sources.html import parse_pages
 from tests import plain_pages
 from tests.builders import cell, page, pages, row
@@ -137,25 +137,3 @@ def test_the_main_quote_is_the_last_row_s_first_over_with_its_under(spark):
     assert_rows(
         quotes.main_quotes(crawl).drop("page_id", "board_id", "fetched_at"), [("Ann", 5.5, 100, -150, 1.1, 0.5 / 1.1)]
     )
-
-
-def test_proposed_selectors_read_a_redesigned_site(spark):
-    offers = [(f"Arm {letter}", f"{n % 4 + 3}.5", f"-1{n}5") for n, letter in enumerate("ABCDEFGH")]
-    known = page(*(row(name, cell("O", line, odds)) for name, line, odds in offers))
-    cards = [
-        f"<li><h3 class='x91 who'>{name}</h3><p class=total><b>{line}</b></p><i class=price>{odds}</i></li>"
-        for name, line, odds in offers
-    ]
-    redesigned = f"<h1>Arm A</h1><span class=rating>4.5</span><ul>{''.join(cards)}</ul>"
-    crawl = pages(spark, {"html": known}, {"html": redesigned, "url": "https://new.example/"})
-
-    best = discovery.propose_selectors(crawl).where("place = 1").collect()
-    assert {(p.site, p.field, p.selector, p.score) for p in best} == {
-        ("new.example", "name", "h3.who", 1.0),
-        ("new.example", "line", "p.total b", 1.0),
-        ("new.example", "odds", "i.price", 1.0),
-        ("new.example", "row", "ul li", 1.0),
-    }
-    fields = {proposal.field: Field(proposal.selector) for proposal in best}
-    records = report.custom_records(crawl, [fields.pop("row").selector], fields)
-    assert_rows(records.select("name", "line", "odds"), offers)

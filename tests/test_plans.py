@@ -19,11 +19,8 @@ from tests.support import side_by_side
 NEED_DATA = {
     "model_cross_validation",
     "model_feature_importances",
-    "model_line_edges",
-    "model_pick_results",
     "model_wide_features",
     "score_requests_batch",
-    "seasons_to_predictions",
     "stream_score_requests",
     "strikeout_model_train",
     "training_files_union",
@@ -63,7 +60,7 @@ class TestPlans:
         with patch.multiple(DataFrameWriter, **writes):
             return side_by_side(lambda name: check_plan(QUERIES[name](spark, small_data)), selected_names)
 
-    @pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_DATA])
+    @pytest.mark.parametrize("name", QUERIES)
     def test_no_plan_pairs_all_rows_or_runs_python_row_by_row(self, outcomes, name):
         outcomes[name].result()
 
@@ -94,8 +91,24 @@ def test_the_rollup_pushes_its_range_down_and_reads_only_what_it_needs(spark, sm
     feed = read_table(spark, small_data, "pitch_events")
     plan = plan_of(roll_up(feed, date(2025, 4, 1), date(2025, 5, 1)))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
-    assert scans and all("GreaterThanOrEqual(game_date,2025-04-01)" in scan for scan in scans)
+    assert len(scans) == 1 and "GreaterThanOrEqual(game_date,2025-04-01)" in scans[0]
     assert not re.search("batter|outcome", plan)
+    before_first_shuffle = plan.rpartition("Exchange")[2]
+    assert "HashAggregate" in before_first_shuffle and "Sort" not in before_first_shuffle
+
+
+def test_the_board_reads_texts_only_for_the_chosen_rows_and_their_days(spark, medium_data):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        QUERIES["pitcher_board"](spark, medium_data)
+    for choosing, reading, text in zip(plans[::2], plans[1::2], ["json_text", "html"], strict=True):
+        assert all("Relation" in line for line in choosing.splitlines() if text in line)
+        assert re.search(rf"Join LeftSemi.*\n(.*Project.*\n)?.*Filter .*23:59:59.*\n.*Relation .*{text}", reading)
 
 
 def test_every_query_is_documented():

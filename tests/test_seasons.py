@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from moundwork.errors import MissingColumnsError, NoDataError
 from moundwork.operators import joins
 from moundwork.plans.seasons import files, identity, matching, totals
+from moundwork.plans.seasons.folder import TrainingFolder
 from moundwork.plans.seasons.sources import standard_advanced, standard_basic
-from moundwork.plans.seasons.training import TrainingFolder, training_rows
+from moundwork.plans.seasons.training import training_rows
 from moundwork.sources.csv_files import CsvTexts
 from tests.builders import advanced, basic
-from tests.support import Stop, assert_rows, failing_once, stop_at_commit
+from tests.support import Stop, assert_rows, failing_once, stop_at_rename
 
 
 def csv_files(spark, texts):
@@ -73,8 +74,7 @@ def test_the_folder_gives_back_exactly_what_was_built(spark, tmp_path):
     folder = TrainingFolder(spark, str(tmp_path))
     assert folder.build(stats, advanced(spark, {}), [2023, 2024, 2025]) == {2023: 1, 2024: 6}
     assert_rows(folder.read(), training_rows(stats, advanced(spark, {}), [2023, 2024, 2025]), tolerance=0)
-    (file,) = Path(folder.season_paths()[2023]).glob("*.csv")
-    header, line = file.read_text().splitlines()
+    header, line = (tmp_path / "pitcher_training_data_2023.csv").read_text().splitlines()
     assert header.startswith("name,team,age,era,") and ",-inf," in line
 
 
@@ -94,13 +94,13 @@ def test_a_stopped_rerun_keeps_finished_seasons_and_completes_the_rest(spark, tm
     folder = TrainingFolder(spark, str(tmp_path))
     folder.build(source(1, range(2021, 2025)), advanced(spark), range(2021, 2025))
     rerun = (source(2, range(2021, 2024)), advanced(spark), range(2022, 2025), "rerun")
-    with stop_at_commit(commit), pytest.raises(Stop):
+    with stop_at_rename(commit), pytest.raises(Stop):
         folder.build(*rerun)
     assert_rows(folder.read().select("season", "strikeouts"), [(2021, 1), (2022, commit), (2023, 1), (2024, 1)])
-    stopped = folder.season_paths()
+    stopped = Path(folder.season_paths()[2022]).stat().st_mtime_ns
 
-    folder.build(*rerun)
-    assert (folder.season_paths()[2022] == stopped[2022]) == (commit == 2)
+    assert folder.build(*rerun) == {2022: 1, 2023: 1}
+    assert (Path(folder.season_paths()[2022]).stat().st_mtime_ns == stopped) == (commit == 2)
     assert_rows(folder.summary(), [(2021, 1, 1, 0, 1), (2022, 1, 1, 0, 2), (2023, 1, 0, 0, 2), (2024, 1, 0, 0, 1)])
 
 

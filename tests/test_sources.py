@@ -45,7 +45,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 class TestStoredTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return StoredTable(spark, str(tmp_path), Layout.by_number("year"))
+        return StoredTable(spark, str(tmp_path), Layout("year", F.col("year").cast("string")))
 
     @pytest.fixture
     def rows(self, spark):
@@ -63,19 +63,19 @@ class TestStoredTable:
         assert_rows(table.read(), [(1, 10), (2, 21)])
         assert_rows(table.read(["2", "9"]), [(2, 21)])
         assert table.folders()["1"] == before["1"]
-        assert table.last_changed() == {"2", "3"}
-        assert table.superseded_folders() == before["2"] + before["3"]
+        assert stored.superseded_folders(table.spark, table.path) == before["2"] + before["3"]
 
     def test_a_load_counts_once_even_across_a_stop(self, table, rows):
         def add_up(frame):
             return frame.groupBy("year").agg(F.sum("amount").alias("amount"))
 
-        table.merge(rows((1, 1), (2, 1)), add_up, Load("feed", 0))
+        table = StoredTable(table.spark, table.path, table.layout, combine=add_up)
+        table.append(rows((1, 1), (2, 1)), Load("feed", 0))
         with stop_at_commit(1), pytest.raises(Stop):
-            table.merge(rows((1, 5)), add_up, Load("feed", 1))
+            table.append(rows((1, 5)), Load("feed", 1))
         assert_rows(table.read(), [(1, 1), (2, 1)])
         for number in (1, 1, 0):
-            table.merge(rows((1, 5)), add_up, Load("feed", number))
+            table.append(rows((1, 5)), Load("feed", number))
         assert_rows(table.read(), [(1, 6), (2, 1)])
 
     def test_removes_only_its_own_replaced_writes(self, spark, table, rows, monkeypatch):
@@ -97,6 +97,15 @@ class TestStoredTable:
         assert {part: len(folders) for part, folders in table.folders().items()} == {"1": 1, "2": 2}
         assert_rows(table.read(), [(1, 1), (1, 1), (1, 3), (2, 1), (2, 3)])
 
+    def test_folding_spares_a_write_that_outweighs_the_others(self, table, rows, monkeypatch):
+        monkeypatch.setattr(stored, "MOST_WRITES_PER_PART", 3)
+        table.append(rows(*((1, amount) for amount in range(5_000))))
+        (large,) = table.folders()["1"]
+        for _ in range(5):
+            table.append(rows((1, -1)))
+        assert large in table.folders()["1"] and len(table.folders()["1"]) <= 3
+        assert table.read().count() == 5_005
+
     def test_a_column_that_an_earlier_write_lacked_is_null(self, table, rows):
         table.append(rows((1, 1)).drop("amount"))
         table.append(rows((1, 2)))

@@ -12,7 +12,6 @@ from pyspark.errors import StreamingQueryException
 from moundwork.errors import ModelNotTrainedError
 from moundwork.plans.model import scoring, training
 from moundwork.plans.model.forest import Settings
-from moundwork.plans.pages.layout import ROW_SELECTORS
 from moundwork.plans.seasons.sources import basic_figures
 from moundwork.sources.tables import read_table, stream_table
 from moundwork.statements import statement
@@ -24,6 +23,7 @@ from moundwork.streaming.pitches import DailyPitchTotals
 from moundwork.streaming.scoring import RequestScoring
 from tests import builders, plain_pages
 from tests.builders import NOON, at, cache_file
+from tests.plain_pages import ROW_SELECTORS
 from tests.support import assert_rows, run_sql, stop_at_commit
 
 PIECES = 3
