@@ -141,7 +141,9 @@ def _cut_into_blocks(laid_out: DataFrame, block_words: int) -> DataFrame:
 def _deal(like: DataFrame, tree: SplittingTree) -> DataFrame:
     """The shard and position of every block of every source number."""
     shards = like.sparkSession.range(tree.shards, numPartitions=max(1, min(tree.shards, shuffle_partitions(like))))
-    return shards.mapInArrow(partial(_fill_shards, tree=tree), "shard long, position long, number long, block long")
+    dealt = shards.mapInArrow(partial(_fill_shards, tree=tree), "shard long, position long, number long, block long")
+    # Spark would estimate the size of the blocks from that of the shard numbers, and broadcast them.
+    return dealt.hint("shuffle_hash")
 
 
 def _fill_shards(batches: Iterable[pa.RecordBatch], tree: SplittingTree) -> Iterator[pa.RecordBatch]:
