@@ -38,8 +38,8 @@ class Mix(NamedTuple):
     """The outcome of `mix_sources`.
 
     `documents` has one row per document: doc_id, source, size, source_size, target (its source's) and taken (words,
-    repeats counted). `pieces` has one row per run of a document's words in a block: doc_id, first_word, n_words, repeat
-    (from 0), and its place in the output, which is the shard, the block's position there and the offset in the block.
+    repeats counted). `pieces` has one row per run of a document's words in a block: doc_id, source, first_word,
+    n_words, repeat (from 0), and its place in the output: the shard, the block's position there and the offset in it.
     """
 
     documents: DataFrame
@@ -79,7 +79,7 @@ def mix_sources(
         laid_out = over_earlier_rows(shuffled, ["source"], ["draw", "doc_id"], before=Running(F.sum, F.col("size")))
         tree = SplittingTree(-(-sources["quota"].to_numpy() // block_words), shard_blocks, seed)
         pieces = _cut_into_blocks(with_source(laid_out), block_words).join(_deal(sized, tree), ["number", "block"])
-        pieces = keep(pieces.select("doc_id", *_PIECE))
+        pieces = keep(pieces.select("doc_id", "source", *_PIECE))
 
         taken = pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
         documents = with_source(sized).join(taken, "doc_id", "left").fillna(0, "taken")
@@ -88,8 +88,8 @@ def mix_sources(
 
 def mixed_text(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """The pieces of a mix of `docs`, each with its text. A shard lies in one partition, in the order of its words."""
-    wanted = pieces.groupBy("doc_id").agg(F.collect_list(F.struct(*_PIECE)).alias("pieces"))
-    schema = ", ".join(f"{name} long" for name in ("doc_id", *_PIECE)) + ", text string"
+    wanted = pieces.groupBy("doc_id", "source").agg(F.collect_list(F.struct(*_PIECE)).alias("pieces"))
+    schema = ", ".join(["doc_id long", "source string", *(f"{name} long" for name in _PIECE), "text string"])
     cut = join_notes(document_texts(docs), wanted, "inner").mapInArrow(_cut_texts, schema)
     return cut.repartition("shard").sortWithinPartitions("shard", "position", "offset")
 
@@ -162,5 +162,5 @@ def _cut_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = words.bounds[owner] + first_word
         cuts = zip(words.starts[first].tolist(), words.ends[first + n_words - 1].tolist())
         texts = pa.array([words.data[start:end] for start, end in cuts], pa.binary()).view(pa.string())
-        columns = {name: pieces[name] for name in _PIECE}
-        yield pa.record_batch({"doc_id": chunk["doc_id"].take(owner), **columns, "text": texts})
+        origin = {name: chunk[name].take(owner) for name in ("doc_id", "source")}
+        yield pa.record_batch({**origin, **{name: pieces[name] for name in _PIECE}, "text": texts})

@@ -95,7 +95,7 @@ def _training_sample(texts: DataFrame, labels: DataFrame, size: int, seed: int)
     # There are at most twice `size` ids.
     chosen = texts.join(F.broadcast(ids.groupBy("doc_id").agg(F.max("label").alias("label"))), "doc_id")
     families = chosen.withColumn("family", text_function(_lowest_shingle, "long")("text")).groupBy("family")
-    member = F.struct(F.col("label").isNotNull().alias("is_labelled"), "doc_id", "text", "label")
+    member = F.struct(F.col("label").isNotNull().alias("is_labelled"), "text", "label", "doc_id")
     return families.agg(F.max(member).alias("member")).select("member.doc_id", "member.text", "member.label")
 
 
