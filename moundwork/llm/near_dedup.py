@@ -2,7 +2,7 @@
 
 A document gets 20 half keys of 3 minhashes each, and every pair of them is the key of one table. That makes 190 tables
 of 6 minhashes from 60 minhashes instead of 1,140. Two documents at a similarity of 0.8 share no key once in 70,000
-times, and at 0.85 once in 4 million.
+times, and at 0.85 once in 5 million.
 
 Sharing a bucket only makes candidates; every link is confirmed on the whole shingle sets. No bucket is expanded into
 its pairs. The buckets that have the same lowest document are merged into that hub's star, so a document is sent to a
@@ -30,7 +30,7 @@ from moundwork.operators.graphs import connected_components
 from moundwork.operators.joins import look_up
 from moundwork.sources.scratch import materialise, release_shuffles, temporary_tables
 
-# A tile holds about this many bytes of text on either side, with short documents counted as if they were longer.
+# Either side of a tile holds about this many bytes, or one longer text. Short texts count as if they were longer.
 TILE_BYTES = 2**20
 _LEAST_WEIGHT = 2**11
 
@@ -68,7 +68,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
         distinct = materialise(equal_sets.agg(F.min("doc_id").alias("doc_id")))
         stars = _stars(distinct)
         release_shuffles(docs.sparkSession)
-        weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT))
+        weight = F.least(F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT)), F.lit(TILE_BYTES))
         candidates = materialise(join_notes(texts, stars, "inner").withColumn("weight", weight))
         release_shuffles(docs.sparkSession)
 
