@@ -19,19 +19,18 @@ from moundwork.llm.arrays import as_matrix, changes, columns_of, matrix_rows, ru
 from moundwork.llm.frames import binary_labels, for_python, one_row_per_id, text_function
 from moundwork.llm.words import WHITE_SPACE, Words, is_among
 
-STATISTICS = (
-    "words",
-    "bytes_per_word",
-    "words_per_line",
-    "capitals",
-    "digits",
-    "punctuation",
-    "symbols",
-    "short_words",
-    "repeated_words",
-    "stuttered_words",
-    "commonest_word",
-)
+# The shares that are measured, of a text's bytes and then of its words, each with its rough value in plain prose.
+_PROSE_SHARES = {
+    "capitals": 0.02,
+    "digits": 0.01,
+    "punctuation": 0.03,
+    "symbols": 0.005,
+    "short_words": 0.35,
+    "repeated_words": 0.2,
+    "stuttered_words": 0.01,
+    "commonest_word": 0.06,
+}
+STATISTICS = ("words", "bytes_per_word", "words_per_line", *_PROSE_SHARES)
 
 _PUNCTUATION = b".,;:?'\"()-"
 _BYTE_CLASSES = {
@@ -40,7 +39,7 @@ _BYTE_CLASSES = {
     "punctuation": _PUNCTUATION,
     "symbols": string.punctuation.encode().translate(None, _PUNCTUATION),
 }
-# Shares are taken as if each text had this much more plain content, so that a few words give no extreme values.
+# Shares are taken as if each text had this much more plain prose, so that a few words give no extreme values.
 _ADDED_WORDS = 20
 _ADDED_BYTES = 130
 _LEAST_VARIANCE = 1e-4
@@ -149,11 +148,13 @@ def _measure(texts: pa.Array) -> np.ndarray:
     }
 
     n_words, n_bytes = words.counts + _ADDED_WORDS, np.diff(words.text_bounds) + _ADDED_BYTES
+    tallies = {name: (count_bytes(members), _ADDED_BYTES, n_bytes) for name, members in _BYTE_CLASSES.items()}
+    tallies |= {name: (count, _ADDED_WORDS, n_words) for name, count in word_counts.items()}
     values = {
         "words": np.log(n_words),
         "bytes_per_word": np.log(n_bytes / n_words),
         "words_per_line": np.log(n_words / count_bytes(b"\n")),
-        **{name: np.sqrt(count_bytes(members) / n_bytes) for name, members in _BYTE_CLASSES.items()},
-        **{name: np.sqrt(count / n_words) for name, count in word_counts.items()},
     }
+    for name, (count, added, total) in tallies.items():
+        values[name] = np.sqrt((count + added * _PROSE_SHARES[name]) / total)
     return np.column_stack([values[name] for name in STATISTICS])

@@ -24,8 +24,10 @@ _LASSO = 0.3
 _RIDGE = 0.1
 # A term's density is its uses per 200 words, as if each text had 100 words more, and is cut off at 3.
 _DENSITY_WORDS, _ADDED_WORDS, _HIGHEST_DENSITY = 200, 100, 3
+# Counts are scaled down, so that the penalties favour density where both would do.
+_COUNT_SCALE = 2 / 3
 # The weights that the terms of the given lexicons are drawn towards, so that they count even if the sample lacks them.
-_LEXICON_PRIOR = (2.0, 0.0)
+_LEXICON_PRIOR = (2.0, 3.0)
 _FAMILY_SHINGLE_WORDS = 5
 
 
@@ -109,7 +111,7 @@ def _lowest_shingle(texts: pa.Array) -> pa.Array:
 def _features(counts: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
     """A term's density suits words that are harmless now and then, and its damped count those that never are."""
     density = np.minimum(_DENSITY_WORDS * counts / (word_counts + _ADDED_WORDS), _HIGHEST_DENSITY)
-    return np.stack([density, np.log10(1 + counts)])
+    return np.stack([density, _COUNT_SCALE * np.log1p(counts)])
 
 
 def _fit_logistic(table: TermTable, priors: np.ndarray) -> tuple[np.ndarray, float]:
