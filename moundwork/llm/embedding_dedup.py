@@ -19,7 +19,7 @@ from moundwork.llm.frames import bounded_sample, for_python, one_row_per_id
 from moundwork.llm.tiles import into_tiles, lowest_reachable
 from moundwork.operators.frames import named
 from moundwork.operators.graphs import connected_components
-from moundwork.operators.joins import look_up
+from moundwork.operators.joins import broadcast_if_small, look_up
 from moundwork.sources.scratch import materialise, temporary_tables
 
 _K_MEANS_PASSES = 10
@@ -130,7 +130,8 @@ def _compare_in_cells(placed: DataFrame, threshold: float, tile_side: int) -> Da
     group, is_home = ["dimension", "cell"], F.col("cell") == F.col("cells")[0]
     visits = placed.withColumn("dimension", F.size("embedding")).withColumn("cell", F.explode("cells"))
     sizes = visits.groupBy(*group).agg(*named(residents=F.count_if(is_home), members=F.count("*")))
-    sized = look_up(visits, sizes, group).where((F.col("residents") > 0) & (F.col("members") > 1))
+    sizes = materialise(sizes.where((F.col("residents") > 0) & (F.col("members") > 1)))
+    sized = visits.join(broadcast_if_small(sizes, sizes.count()), group)
     tiles = into_tiles(sized, "vec_id", is_home, F.col("residents"), F.col("members"), tile_side)
     return tiles.groupBy(*group, "tile").applyInArrow(lambda tile: _compare_tile(tile, threshold), _TALLY)
 
