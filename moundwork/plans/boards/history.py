@@ -115,5 +115,5 @@ def _versions(runs: DataFrame) -> DataFrame:
                 opened_by=opening["snapshot_id"],
             )
         )
-        .where(F.col("version_no") > 0)
+        .where(F.col("sightings").isNotNull())
     )
