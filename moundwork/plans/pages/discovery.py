@@ -30,13 +30,30 @@ FIELDS = ("name", *OPTION_FIELDS)
 # A selector is proposed for a field only if at least this share of its elements hold one of the field's examples.
 LEAST_PRECISION = 0.4
 
+_CANDIDATES_PER_PAGE = 5
 _NODE_FIELDS = [*markup.SEARCH_FIELDS, "parent_no", "own_text"]
 
 
-def with_layout(pages: DataFrame) -> DataFrame:
-    """Pages that don't name their layout are taken to have one per host."""
-    defaults = {"site": F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")), "site_version": F.lit("")}
-    return pages.withColumns({name: value for name, value in defaults.items() if name not in pages.columns})
+def with_layout(pages: DataFrame, examples: DataFrame) -> DataFrame:
+    """The pages with `site` and `site_version`, which are worked out where the columns are missing.
+
+    The site is then the host, and the version is named after the selectors for the page's names and odds. Of those
+    that fit a page about equally well, it takes the one that fits the most pages of its site.
+    """
+    if "site" not in pages.columns:
+        pages = pages.withColumn("site", F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")))
+    if "site_version" in pages.columns:
+        return pages
+    with temporary_tables() as keep:
+        hits = _field_hits(_nodes(pages.withColumn("site_version", F.col("page_id"))), examples)
+        fitting = _ranked(hits.where(F.col("field") != "line"), _CANDIDATES_PER_PAGE).where(F.col("score") > 0.9)
+        fitting = materialise(fitting.withColumnRenamed("site_version", "page_id"))
+        choice = ["site", "field", "selector"]
+        counted = look_up(fitting, fitting.groupBy(*choice).count(), choice)
+        chosen = top_rows(counted, ["page_id", "field"], [F.desc("count"), "place"], 1)
+        version = F.array_join(F.sort_array(F.collect_list(F.struct("field", "selector")))["selector"], ", ")
+        versions = keep(chosen.groupBy("page_id").agg(version.alias("site_version")))
+    return pages.join(versions, "page_id", "left").fillna("", "site_version")
 
 
 def known_values(pages: DataFrame) -> DataFrame:
@@ -65,14 +82,13 @@ def unreported_pages(pages: DataFrame) -> DataFrame:
 def propose_selectors(pages: DataFrame, examples: DataFrame, proposals: int = 3) -> DataFrame:
     """For each layout of `pages`, the best selectors for 'name', 'line', 'odds' and the 'row' around them.
 
-    `examples` are `known_values`. Of a selector's `elements`, the `hits` hold an example of the field, or for rows,
-    one name with its bets; `precision` is their share. The `score`, which decides the `place` and is 1 for the best,
-    grows with the hits, with how common their values are among the examples, with the precision, and with the
-    precision of the selector's class under any tag.
+    `examples` are materialised `known_values`. Of a selector's `elements`, the `hits` hold an example of the field, or
+    for rows, one name with its bets; `precision` is their share. The `score`, which decides the `place` and is 1 for
+    the best, grows with the hits, with how common their values are among the examples, with the precision, and with
+    the precision of the selector's class under any tag.
     """
     with temporary_tables() as keep:
-        parsed = parse_pages(with_layout(pages).where(layout.is_fetched()), LAYOUT, _NODE_FIELDS)
-        nodes = materialise(parsed.select(*LAYOUT, F.transform("elements", _node).alias("nodes")))
+        nodes = materialise(_nodes(with_layout(pages, examples)))
         fields = materialise(_ranked(_field_hits(nodes, examples), proposals))
         return keep(fields.unionByName(_ranked(_row_hits(nodes, best_selectors(fields)), proposals)))
 
@@ -98,10 +114,11 @@ class Recovery:
         Without `learn`, the stored selectors are used as they are. A page's rows replace those stored for it before.
         """
         examples = materialise(known_values(parsing_pages))
+        pages = with_layout(pages, examples)
         if learn:
             learnt = best_selectors(propose_selectors(pages, examples, proposals=1))
             self.selectors.append(learnt.withColumn("revision", F.lit(self.selectors.version)))
-        read = materialise(_extract(with_layout(pages).where(layout.is_fetched()), self.selectors.read()))
+        read = materialise(_extract(pages.where(layout.is_fetched()), self.selectors.read()))
         has_rows = F.size("records") > 0
         self.rows.append(read.where(has_rows).drop("html").withColumn("revision", F.lit(self.rows.version)))
         reason = {"source": F.lit("recovery"), "status": F.lit("no_rows")}
@@ -125,6 +142,11 @@ def _selectors_of(element: Column) -> Column:
     return F.array_append(F.coalesce(own, nested, F.array()), element["tag"])
 
 
+def _nodes(pages: DataFrame) -> DataFrame:
+    parsed = parse_pages(pages.where(layout.is_fetched()), LAYOUT, _NODE_FIELDS)
+    return parsed.select(*LAYOUT, F.transform("elements", _node).alias("nodes"))
+
+
 def _node(element: Column) -> Column:
     is_leaf = (element["own_text"] != "") | (element["piece_count"] == 1)
     content = named(

@@ -44,6 +44,13 @@ def test_proposed_selectors_read_each_layout_of_a_host(spark):
         assert_rows(records.select(*fields), OFFERS * 2)
 
 
+def test_layouts_are_told_apart_by_their_markup_where_pages_do_not_name_them(spark):
+    examples = discovery.known_values(pages(spark, {"html": KNOWN_PAGE}))
+    found = discovery.with_layout(redesigned(spark).drop("site_version"), examples)
+    versions = ["span.who, span.price", "span.price, span.css-0a1", "h3.x91, i", ""]
+    assert_rows(found.select("page_id", "site_version"), [(number + 1, versions[number // 2]) for number in range(8)])
+
+
 def test_recovery_can_start_again_from_the_stored_selectors(spark, tmp_path):
     crawl, known = redesigned(spark), pages(spark, {"html": KNOWN_PAGE.replace("Arm H", "Arm Z")})
     expected = [(name, name != "Arm H", [line], [odds]) for name, line, odds in OFFERS] * 6
