@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from moundwork.functions.times import PERIOD_WIDTHS
 from moundwork.operators.columns import nans_to_null
 from moundwork.operators.frames import named
-from moundwork.sources.stored import Layout, Load, StoredTable
+from moundwork.sources.scratch import materialise, temporary_tables
+from moundwork.sources.stored import Layout, Load, StoredTable, matching
 
 PITCH_KEY = ("game_id", "at_bat_number", "pitch_number")
+_GAME_SCHEMA = "game_id bigint, game_date date"
 
 
 def current_pitches(feed: DataFrame) -> DataFrame:
@@ -39,12 +41,17 @@ def with_flags(feed: DataFrame) -> DataFrame:
 
 
 class PitchStore:
-    """A stored table of current pitches, divided by the day, month or year of the game."""
+    """A stored table of current pitches, divided by the day, month or year of the game.
+
+    A correction may move a pitch to another date, so `games` lists the dates that each game has ever been given.
+    """
 
     def __init__(self, spark: SparkSession, path: str, period: str = "day"):
         self._period = period
-        self.table = StoredTable(spark, path, Layout.by_period("game_date", period))
+        self.table = StoredTable(spark, f"{path}/pitches", Layout.by_period("game_date", period))
+        self.games = StoredTable(spark, f"{path}/games", Layout.by_hash("game_id", buckets=1), _GAME_SCHEMA)
 
+    @temporary_tables()
     def merge(self, feed: DataFrame, load: Load | None = None) -> None:
         """Insert new pitches and replace corrected ones, rewriting only the periods of the games concerned.
 
@@ -53,26 +60,19 @@ class PitchStore:
         if self.table.has_applied(load):
             return
         rows = nans_to_null(feed).withColumn("first_loaded_at", F.col("loaded_at"))
-        touched = self._periods_touched_by(feed)
-        if touched:
+        dates, touched = feed.select("game_id", "game_date").distinct(), set()
+        if self.table.version:
+            dates = materialise(dates)
+            known = self.games.read(only=matching(dates.select("game_id")))
+            touched, dates = self.table.layout.parts_of(dates.union(known)), dates.subtract(known)
             rows = self.table.read(touched).unionByName(rows, allowMissingColumns=True)
+        # The dates go first: one that is listed in vain does no harm.
+        self.games.append(dates)
         # All columns are kept, so here it is cheaper to pick the row as a whole.
         latest = F.max_by(F.struct(*rows.drop(*PITCH_KEY, "first_loaded_at").columns), "loaded_at")
         merged = rows.groupBy(*PITCH_KEY).agg(*named(latest=latest, first_loaded_at=F.min("first_loaded_at")))
         self.table.replace(merged.select(*PITCH_KEY, "latest.*", "first_loaded_at"), load, touched)
 
-    def _periods_touched_by(self, feed: DataFrame) -> set[str]:
-        """The load's own periods, and those that hold its games now, since a correction may change a date."""
-        stored = set(self.table.folders())
-        if not stored:
-            return set()
-        layout = self.table.layout
-        own, lowest, highest = feed.agg(F.collect_set(layout.part), F.min("game_id"), F.max("game_id")).first()
-        elsewhere = self.table.read(stored - set(own)).where(F.col("game_id").between(lowest, highest))
-        return set(own) | layout.parts_of(
-            elsewhere.select("game_id", "game_date").distinct().join(feed.select("game_id").distinct(), "game_id")
-        )
-
     def read(self, start: date = date.min, end: date = date.max) -> DataFrame:
         """The stored pitches from `start` to `end` inclusive. Files of other periods aren't opened."""
         first, last = (day.isoformat()[: PERIOD_WIDTHS[self._period]] for day in (start, end))
