@@ -13,21 +13,30 @@ from pyspark.sql import functions as F
 
 from moundwork.functions.times import local_time
 from moundwork.operators import joins
+from moundwork.sources.scratch import materialise
+
+FEW_KEYS = 20_000
 
 _MOST_RANGES = 64
 
 
 def rows_with_keys(table: DataFrame, keys: DataFrame, row_id: str, moment: str) -> DataFrame:
-    """The rows of `table` whose `row_id` is among the materialised `keys`, which also give each row's `moment`.
+    """The rows of `table` whose `row_id` is among the `keys`, which also give each row's `moment`.
 
-    Only the days of those moments are scanned, and the rows are never sorted.
+    Only the days of those moments are scanned, and the rows are never sorted. Up to `FEW_KEYS` keys are collected,
+    which spares storing them.
     """
-    count, days = keys.agg(F.count(row_id), F.collect_set(F.col(moment).cast("date"))).first()
+    keys = keys.select(row_id, F.col(moment).cast("date").alias("day")).dropna()
+    first_keys = keys.limit(FEW_KEYS + 1).toArrow()
+    if len(first_keys) <= FEW_KEYS:
+        keys, days = F.broadcast(table.sparkSession.createDataFrame(first_keys)), first_keys["day"].unique().to_pylist()
+    else:
+        keys = materialise(keys.distinct())
+        count, days = keys.agg(F.count("*"), F.collect_set("day")).first()
+        keys = F.broadcast(keys) if count <= joins.BROADCAST_ROWS else keys.hint("shuffle_hash")
     bounds = (map(datetime.combine, ends, (time.min, time.max)) for ends in _ranges(sorted(days)))
     on_days = (F.col(moment).between(*map(local_time, ends)) for ends in bounds)
-    ids = keys.select(row_id).dropna()
-    ids = F.broadcast(ids) if count <= joins.BROADCAST_ROWS else ids.distinct().hint("shuffle_hash")
-    return table.where(reduce(operator.or_, on_days, F.lit(False))).join(ids, row_id, "left_semi")
+    return table.where(reduce(operator.or_, on_days, F.lit(False))).join(keys, row_id, "left_semi")
 
 
 def _ranges(days: list[date]) -> list[tuple[date, date]]:

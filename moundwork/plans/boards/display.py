@@ -119,4 +119,4 @@ def _newest(table: DataFrame, row_id: str, time: str, now: Column, except_boards
     newest = top_rows(keys, ["board_id"], [F.desc(time), F.desc(row_id)], 1)
     if except_boards is not None:
         newest = newest.join(except_boards, "board_id", "left_anti")
-    return rows_with_keys(table, materialise(newest), row_id, time)
+    return rows_with_keys(table, newest, row_id, time)

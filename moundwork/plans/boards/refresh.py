@@ -133,7 +133,7 @@ class BoardCaches:
             return _as_snapshots(self.archive.read()), materialise(page_snapshots(pages))
         keys = pages.select("page_id", "fetched_at", iso_text(F.col("fetched_at")).alias("timestamp"))
         archived = self.archive.read(self.archive.layout.parts_of(keys), only=matching(keys.drop("fetched_at")))
-        new = materialise(keys.join(archived.select("page_id"), "page_id", "left_anti"))
+        new = keys.join(archived.select("page_id"), "page_id", "left_anti")
         return _as_snapshots(archived), materialise(page_snapshots(rows_with_keys(pages, new, "page_id", "fetched_at")))
 
     def as_snapshot_files(self) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import replace
 from itertools import product
 
@@ -15,7 +16,7 @@ from moundwork.operators.frames import named, union_by_name
 from moundwork.operators.sampling import draw, with_folds, with_lots
 from moundwork.plans.model.forest import DEFAULT_SETTINGS, Settings, StrikeoutModel, hold_out
 from moundwork.plans.model.samples import FEATURES, available_features, finite_medians, impute, with_target
-from moundwork.sources.scratch import materialise
+from moundwork.sources.scratch import materialise, temporary_tables
 
 WORKLOAD_FEATURES = ("games_started", "walk_rate", "hits_per_9", "runs_per_9")
 ADVANCED_FEATURES = ("fip", "xfip", "babip", "gb_percent")
@@ -105,7 +106,7 @@ def _run_trials(spark: SparkSession, trial: Callable[..., DataFrame], cases: Ite
         return materialise(trial(case))
 
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(run), case) for case in cases]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(run), case) for case in cases]
         return union_by_name(result.result() for result in running)
 
 
@@ -123,11 +124,12 @@ def cross_validate(
         return model.predict(split.where("held_out")).select(F.lit(depth).alias("max_depth"), "target", "estimate")
 
     errors = error_measures(F.col("target"), F.col("estimate"))
-    predictions = _run_trials(samples.sparkSession, trial, product(sorted(depths, reverse=True), range(folds)))
     measures = named(
         sample_count=F.count("*"), target_stddev=F.stddev_pop("target"), mae=errors["mae"], rmse=errors["rmse"]
     )
-    scores = materialise(predictions.groupBy("max_depth").agg(*measures))
+    with temporary_tables() as keep:
+        predictions = _run_trials(samples.sparkSession, trial, product(sorted(depths, reverse=True), range(folds)))
+        scores = keep(predictions.groupBy("max_depth").agg(*measures))
     best = scores.orderBy("rmse", "max_depth").first()
     return scores.withColumn("is_best", F.col("max_depth") == best.max_depth)
 

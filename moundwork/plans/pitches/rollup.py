@@ -16,6 +16,7 @@ from moundwork.functions.names import placeholder_name
 from moundwork.functions.numbers import total
 from moundwork.functions.times import local_time
 from moundwork.operators.columns import nans_to_null, present, require_columns
+from moundwork.operators.frames import named
 from moundwork.sources.stored import DEFAULT_BUCKETS, Layout, Load, StoredTable
 
 # The columns whose most frequent value is reported, with the value reported when they have none.
@@ -59,22 +60,21 @@ def _tallies(feed: DataFrame) -> DataFrame:
         "balls": {"balls": F.sum("balls")},
         "strikes": {"strikes": F.sum("strikes")},
     }
-    by_date, game, labels = {"pitches": F.count("*")}, ["game_date"], present(rows, LABEL_DEFAULTS)
+    measures = {"uses": F.count("*"), "pitches": F.count("game_date")}
     for name in present(rows, optional):
-        by_date |= optional[name]
-    if "p_throws" in rows.columns:
-        game, rows = present(rows, ["game_date", "game_id"]), rows.withColumn("place", _place_in_game(rows))
-        by_date["first_hand"] = F.struct(*game, F.min("place").alias("place"), "p_throws")
-        game = [*game, "p_throws"]
-
-    is_by_date = F.grouping("game_date") == 0
-    sets = [["pitcher", *game], *(["pitcher", label] for label in labels)]
-    sums = rows.groupingSets(sets, "pitcher", *game, *labels).agg(
-        F.count("*").alias("uses"), *(F.when(is_by_date, measure).alias(name) for name, measure in by_date.items())
-    )
-    if "p_throws" in rows.columns:
-        sums = sums.withColumn("first_hand", F.when(F.col("p_throws").isNotNull(), F.col("first_hand")))
-    return _add_up(sums.drop("game_id", "p_throws"))
+        measures |= optional[name]
+    game, labels = present(rows, ["game_date", "game_id", "p_throws"]), present(rows, LABEL_DEFAULTS)
+    by_game = {name: F.col(name) for name in [*game, *present(rows, optional)]}
+    if "p_throws" in game:
+        by_game["place"] = _place_in_game(rows)
+        first = F.struct(*game[:-1], F.min("place").alias("place"), "p_throws")
+        measures["first_hand"] = F.when(F.col("p_throws").isNotNull(), first)
+
+    # Each row counts towards its game and each of its labels. Unlike with grouping sets, only the first has measures.
+    kinds = [by_game, *({label: F.col(label)} for label in labels)]
+    values = {name: F.when(F.col("kind") == no, value) for no, own in enumerate(kinds) for name, value in own.items()}
+    counted = rows.withColumn("kind", F.explode(F.lit(list(range(len(kinds)))))).withColumns(values)
+    return _add_up(counted.groupBy("pitcher", *game, *labels).agg(*named(**measures)).drop("game_id", "p_throws"))
 
 
 def _place_in_game(rows: DataFrame) -> Column:

@@ -17,7 +17,7 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from moundwork.operators import joins, ranks, sequences
+from moundwork.operators import joins, ranks, selection, sequences
 from moundwork.sources import csv_files
 from moundwork.sources.filesystem import CommitLog, Folder
 
@@ -96,6 +96,7 @@ def large_input_paths(spark: SparkSession):
     with (
         patch.multiple(joins, ROWS_PER_SALT=2, BROADCAST_ROWS=0),
         patch.multiple(ranks, FEW_VALUES=0),
+        patch.multiple(selection, FEW_KEYS=0),
         patch.multiple(sequences, FEWEST_ROWS_PER_SLICE=1, SLICES_PER_PARTITION=100),
         patch.multiple(csv_files, LARGE_FILE_BYTES=2000),
         session_settings(spark, settings),

@@ -2,10 +2,12 @@ import math
 from collections import Counter
 from datetime import date
 from statistics import fmean
+from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
 from moundwork.plans.betting import outlook, over_model, queries, review, settlement
+from moundwork.plans.model.forest import StrikeoutModel
 from moundwork.plans.pages.queries import page_quotes
 from moundwork.plans.pages.quotes import closing_quotes
 from moundwork.plans.pitches.games import game_lines
@@ -90,12 +92,14 @@ def test_pick_results_cover_only_settled_lines(spark, medium_data):
 def test_picks_learn_from_every_earlier_sample_and_from_no_later_one(spark, tmp_path):
     data_dir = folder_of_tables(
         tmp_path,
-        season_basic=basic(spark, {"season": 2024, "so": 70}, *[{"season": 2025, "so": 0}] * 20),
+        season_basic=basic(spark, *[{"season": 2024, "so": 70}, {"season": 2025, "so": 0}] * 20),
         prop_snapshots=snapshots(spark, {"json_text": cache_file(NOON, {"Ann Arm": "6.5"})}),
         player_register=spark.createDataFrame([(7, "Ann Arm")], "pitcher bigint, name string"),
         pitch_events=pitches(spark, *[{"game_date": NOON.date(), "outcome": "strikeout"}] * 9),
     )
-    assert_rows(queries.model_pick_results(spark, data_dir), [("over", 0.5, 1, 1, 0, 1.0, 2.0, 2.5)])
+    with patch.object(StrikeoutModel, "fit", wraps=StrikeoutModel.fit) as fit:
+        assert_rows(queries.model_pick_results(spark, data_dir), [("over", 0.5, 1, 1, 0, 1.0, 2.0, 2.5)])
+    assert_rows(fit.call_args.args[0].select("season", "held_out"), [(2024, False)] * 20)
 
 
 def test_lines_stay_without_a_pick_when_there_are_no_samples(spark, tmp_path):

@@ -97,7 +97,7 @@ def test_the_rollup_pushes_its_range_down_and_reads_only_what_it_needs(spark, sm
     assert "HashAggregate" in before_first_shuffle and "Sort" not in before_first_shuffle
 
 
-def test_the_board_reads_texts_only_for_the_chosen_rows_and_their_days(spark, medium_data):
+def test_the_board_reads_texts_only_for_the_chosen_rows_and_their_days(spark, medium_data, as_if_large):
     plans, write = [], DataFrameWriter.parquet
 
     def record_and_write(writer, path):
