@@ -55,7 +55,7 @@ class LineHistory:
     def _restarts(self, arrived: DataFrame) -> DataFrame:
         """Per line that the load touches, the sighting to start from and the number of versions before it."""
         firsts = sightings(arrived).groupBy(*KEYS).agg(F.min("snapshot_time").alias("first_new"))
-        stored = self.versions.read(only=matching(firsts.select(*KEYS)))
+        stored = self.versions.read_keys(firsts.select(*KEYS))
         earlier = look_up(stored, firsts, KEYS).where(F.col("valid_from") < F.col("first_new"))
         in_force = earlier.groupBy(*KEYS).agg(F.max(F.struct("version_no", "valid_from", "opened_by")).alias("last"))
         start = named(

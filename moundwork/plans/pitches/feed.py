@@ -11,7 +11,7 @@ from moundwork.functions.times import PERIOD_WIDTHS
 from moundwork.operators.columns import nans_to_null
 from moundwork.operators.frames import named
 from moundwork.sources.scratch import materialise, temporary_tables
-from moundwork.sources.stored import Layout, Load, StoredTable, matching
+from moundwork.sources.stored import Layout, Load, StoredTable
 
 PITCH_KEY = ("game_id", "at_bat_number", "pitch_number")
 _GAME_SCHEMA = "game_id bigint, game_date date"
@@ -63,7 +63,7 @@ class PitchStore:
         dates, touched = feed.select("game_id", "game_date").distinct(), set()
         if self.table.version:
             dates = materialise(dates)
-            known = self.games.read(only=matching(dates.select("game_id")))
+            known = self.games.read_keys(dates.select("game_id"))
             touched, dates = self.table.layout.parts_of(dates.union(known)), dates.subtract(known)
             rows = self.table.read(touched).unionByName(rows, allowMissingColumns=True)
         # The dates go first: one that is listed in vain does no harm.

@@ -132,6 +132,17 @@ class StoredTable:
         rows = only(rows) if only else rows
         return self._combine(rows) if any(len(own) > 1 for own in writes.values()) else rows
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `keys`, which has the columns of the layout.
+
+        Only the keys' parts are opened. Their files are sorted, so the keys' range lets Parquet skip most of those too.
+        """
+        if not self.version:
+            return self.read()
+        leading = F.col(self.layout.order[0])
+        parts, low, high = keys.agg(F.collect_set(self.layout.part), F.min(leading), F.max(leading)).first()
+        return self.read(parts, only=lambda rows: matching(keys)(rows.where(leading.between(low, high))))
+
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add `rows`, which have each key once, unless `load` was applied before."""
         if self.has_applied(load):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moundwork.operators.frames import named
 from moundwork.plans.pitches.feed import PITCH_KEY, current_pitches, with_flags
 from moundwork.sources.scratch import materialise
-from moundwork.sources.stored import DEFAULT_BUCKETS, Layout, Load, StoredTable, latest_by, matching
+from moundwork.sources.stored import DEFAULT_BUCKETS, Layout, Load, StoredTable, latest_by
 from moundwork.streaming.job import MergingJob
 
 _COUNTS = ("pitches", "typed_pitches", "strikeouts")
@@ -45,11 +45,7 @@ class DailyPitchTotals(MergingJob):
 
     def merge(self, batch: DataFrame, load: Load) -> None:
         self.pitches.append(self._current(batch), load)
-        games = materialise(batch.select("game_id").distinct())
-        extent = (F.collect_set(self.pitches.layout.part), F.min("game_id"), F.max("game_id"))
-        buckets, low, high = games.agg(*extent).first()
-        # Files are sorted by game, so the range of ids lets Parquet skip the games of other days.
-        pitches = self.pitches.read(buckets, only=matching(games)).where(F.col("game_id").between(low, high))
+        pitches = self.pitches.read_keys(materialise(batch.select("game_id").distinct()))
         measures = named(
             pitches=F.count("*"),
             typed_pitches=F.count_if("is_typed"),

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from moundwork.operators import effects, graphs, joins, neighbours, spellings
 from moundwork.plans.boards.history import LineHistory
 from moundwork.plans.pitches.rollup import RollupStore
+from moundwork.plans.seasons.matching import with_partners
 from moundwork.sources.scratch import materialise
-from moundwork.sources.stored import Load
+from moundwork.sources.stored import Layout, Load, StoredTable, latest_by
 from moundwork.streaming.freshness import RequestFreshness
 from moundwork.streaming.lines import LatestLines, LineAlerts
 from moundwork.streaming.pages import NewestPageCache
@@ -72,6 +73,19 @@ def test_a_load_of_one_key_writes_a_few_rows_however_large_the_state(spark, tmp_
     assert before >= KEYS and 0 < rows_on_disk() - before <= 3
 
 
+def test_reading_a_key_opens_only_its_part_and_pushes_its_range_down(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, Layout.by_hash("id"), "id long, load int", combine=latest_by(["id"], "load"))
+    wanted = spark.range(7, 8)
+    assert_rows(table.read_keys(wanted), [])
+    for load in range(2):
+        table.append(spark.range(KEYS).withColumn("load", F.lit(load)))
+    found = table.read_keys(wanted)
+    assert_rows(found, [(7, 1)])
+    assert len({Path(file).parent.name for file in found.inputFiles()}) == 1
+    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,7)" in found._jdf.queryExecution().executedPlan().toString()
+    assert_rows(table.read_keys(wanted.limit(0)), [])
+
+
 @pytest.fixture
 def salts_used(as_if_large):
     """The greatest number of pieces that each salted join split a key into."""
@@ -115,6 +129,15 @@ def test_the_signatures_of_short_names_are_split(spark, salts_used):
     assert dict(salts_used)[("signature",)] >= 4
 
 
+def test_the_teams_of_the_empty_name_are_split(spark, salts_used):
+    teams = [f"T{number}" for number in range(200)]
+    rows = [("", 2024, team, 3.0, 1.0) for team in teams]
+    basic = spark.createDataFrame(rows, "name string, season int, team string, era double, whip double")
+    advanced = spark.createDataFrame([("", 2024, 4.0), ("Ann", 2024, 5.0)], "name string, season int, fip double")
+    assert_rows(with_partners(basic, advanced, [2024]).select("team", "fip"), [(team, 4.0) for team in teams])
+    assert dict(salts_used)["name", "season"] >= 8
+
+
 def test_the_hub_of_a_large_component_is_split(spark, salts_used):
     edges = spark.createDataFrame([(1, 0), *((number, 1) for number in range(2, 300))], "one long, other long")
     assert_rows(graphs.connected_components(edges), [(number, 0) for number in range(1, 300)])
