@@ -2,6 +2,10 @@
 
 Spherical k-means divides the sphere into cells, and vectors are compared only within a cell. A vector near a border
 also visits the cells beyond it, so that close pairs on either side of the border still meet.
+
+A large group of near copies draws a centroid to its middle. The vectors within half the threshold's angle of their
+centroid form the cell's core. By the triangle inequality they all link with each other, so those links are counted
+without any product, and the group costs time in proportion to its size rather than to the square of it.
 """
 
 from __future__ import annotations
@@ -25,7 +29,10 @@ from moundwork.sources.scratch import materialise, temporary_tables
 _K_MEANS_PASSES = 10
 _SAMPLED_PER_CELL = 16
 _PRODUCTS_AT_ONCE = 2**21
+# Far above the rounding error of a cosine, so that a core never links a pair that a product would not.
+_CORE_MARGIN = 1e-9
 _DIGEST = ["high", "low"]
+_CELL = ["dimension", "cell"]
 _TALLY = "vec_id long, n_links long, lowest long"
 
 
@@ -55,8 +62,9 @@ def deduplicate_embeddings(
         usable = usable.withColumns({half: F.xxhash64(F.lit(half), "embedding") for half in _DIGEST})
         merged = named(vec_id=F.min("vec_id"), copies=F.count("*"), embedding=F.first("embedding"))
         distinct = materialise(usable.groupBy(*_DIGEST).agg(*merged))
-        cells = _cell_function(distinct, threshold, deviations, sample_size, seed)
-        placed = materialise(for_python(distinct.drop(*_DIGEST)).withColumn("cells", cells("embedding")))
+        place = _place_function(distinct, threshold, deviations, sample_size, seed)
+        placed = for_python(distinct.drop(*_DIGEST)).withColumn("place", place("embedding"))
+        placed = materialise(placed.select("vec_id", "copies", "embedding", "place.*"))
         tallies = materialise(_compare_in_cells(placed, threshold, tile_side))
 
         components = connected_components(tallies.select("vec_id", "lowest")).withColumnRenamed("node", "vec_id")
@@ -93,11 +101,14 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _cell_function(distinct: DataFrame, threshold: float, deviations: float, sample_size: int, seed: int):
-    """A column function that gives an embedding's cells, its home first. Those of an unusual length share one cell."""
+def _place_function(distinct: DataFrame, threshold: float, deviations: float, sample_size: int, seed: int):
+    """A column function that gives an embedding's `cells`, its home first, and whether it `is_central` in its home.
+
+    Embeddings of an unusual length share one cell, which has no centre.
+    """
     sample = bounded_sample(distinct, "vec_id", sample_size, seed).select("embedding").toArrow()["embedding"]
     if not len(sample):
-        return lambda _: F.array(F.lit(0))
+        return lambda _: F.struct(*named(cells=F.array(F.lit(0)), is_central=F.lit(False)))
     dimension = pc.mode(pc.list_value_length(sample))[0]["mode"].as_py()
     points = _unit_rows(as_matrix(sample.filter(pc.equal(pc.list_value_length(sample), dimension))))
     n_cells = max(1, min(math.isqrt(distinct.count()), len(points) // _SAMPLED_PER_CELL))
@@ -106,34 +117,60 @@ def _cell_function(distinct: DataFrame, threshold: float, deviations: float, sam
     # Linked unit vectors lie within a chord of each other, so one of them is within half of that from the border
     # between their homes. Along any one direction, the chord shrinks with the root of the dimension.
     reach = math.sqrt(max(2 - 2 * threshold, 0)) / 2 * min(1, deviations / math.sqrt(dimension))
+    central_from = math.sqrt(max(1 + threshold, 0) / 2) + _CORE_MARGIN
 
-    def cells_of(embeddings: pa.Array) -> pa.Array:
+    def places_of(embeddings: pa.Array) -> pa.Array:
         is_usual = embeddings.value_lengths().to_numpy() == dimension
         usual = embeddings.filter(is_usual)
         parts = slabs(np.full(len(usual), len(centroids.value) + dimension), _PRODUCTS_AT_ONCE)
-        found = [_nearby_cells(_unit_rows(as_matrix(usual[part])), centroids.value, reach) for part in parts]
-        return pa.concat_arrays([pa.array([[0]], pa.list_(pa.int32())), *found]).take(np.cumsum(is_usual) * is_usual)
+        found = [_places(_unit_rows(as_matrix(usual[part])), centroids.value, reach, central_from) for part in parts]
+        unusual = pa.array([([0], False)], pa.struct({"cells": pa.list_(pa.int32()), "is_central": pa.bool_()}))
+        return pa.concat_arrays([unusual, *found]).take(np.cumsum(is_usual) * is_usual)
 
-    return F.arrow_udf(cells_of, "array<int>")
+    return F.arrow_udf(places_of, "struct<cells: array<int>, is_central: boolean>")
 
 
-def _nearby_cells(points: np.ndarray, centroids: np.ndarray, reach: float) -> pa.Array:
-    """Each point's home, and then the cells whose border with it is within `reach`."""
+def _places(points: np.ndarray, centroids: np.ndarray, reach: float, central_from: float) -> pa.Array:
+    """Each point's home, then the cells whose border with it is within `reach`; and whether it is near the centroid."""
     similarity = points @ centroids.T
     home = similarity.argmax(axis=1)
     apart = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))
     point, cell = np.nonzero(similarity.max(axis=1, keepdims=True) - similarity <= reach * apart + 1e-12)
-    return lists_of(cell[np.lexsort((cell != home[point], point))].astype(np.int32), np.bincount(point))
+    cells = lists_of(cell[np.lexsort((cell != home[point], point))].astype(np.int32), np.bincount(point))
+    return pa.StructArray.from_arrays([cells, similarity.max(axis=1) >= central_from], ["cells", "is_central"])
 
 
 def _compare_in_cells(placed: DataFrame, threshold: float, tile_side: int) -> DataFrame:
-    group, is_home = ["dimension", "cell"], F.col("cell") == F.col("cells")[0]
+    """The tallies of all cells. In a cell with a core, the core's vectors probe the others in tiles of their own."""
+    visits, core, in_core = _visits(placed, tile_side), F.col("core"), F.col("in_core")
+    within_cores = visits.where(in_core).select("vec_id", F.col("core_copies") - F.col("copies"), "core_lowest")
+
+    core_probes = F.col("core_probes")
+    probes = F.when(core_probes, core).otherwise(F.col("residents") - core)
+    members = F.col("members") - F.when(core_probes, core).otherwise(0)
+    turns = visits.withColumn("core_probes", F.explode(F.lit([False, True]))).where((probes > 0) & (members > 0))
+    is_probe, is_member = F.col("is_home") & (in_core == core_probes), ~(in_core & core_probes)
+    tiles, key = into_tiles(turns, "vec_id", is_probe, probes, members, tile_side, is_member), [*_CELL, "core_probes"]
+    tiles = tiles.select(*key, "tile", "vec_id", "copies", "embedding", "cells", "as_probe", "as_member")
+    compared = tiles.groupBy(*key, "tile").applyInArrow(lambda tile: _compare_tile(tile, threshold), _TALLY)
+    return compared.union(within_cores)
+
+
+def _visits(placed: DataFrame, tile_side: int) -> DataFrame:
+    """One row per vector and cell, with the cell's counts. A core that fits one tile isn't worth setting apart."""
     visits = placed.withColumn("dimension", F.size("embedding")).withColumn("cell", F.explode("cells"))
-    sizes = visits.groupBy(*group).agg(*named(residents=F.count_if(is_home), members=F.count("*")))
-    sizes = materialise(sizes.where((F.col("residents") > 0) & (F.col("members") > 1)))
-    sized = visits.join(broadcast_if_small(sizes, sizes.count()), group)
-    tiles = into_tiles(sized, "vec_id", is_home, F.col("residents"), F.col("members"), tile_side)
-    return tiles.groupBy(*group, "tile").applyInArrow(lambda tile: _compare_tile(tile, threshold), _TALLY)
+    is_home = F.col("cell") == F.col("cells")[0]
+    is_central = is_home & F.col("is_central")
+    counts = named(
+        residents=F.count_if(is_home),
+        members=F.count("*"),
+        core=F.when(F.count_if(is_central) > tile_side, F.count_if(is_central)).otherwise(0),
+        core_copies=F.sum(F.when(is_central, F.col("copies"))),
+        core_lowest=F.min(F.when(is_central, F.col("vec_id"))),
+    )
+    sizes = materialise(visits.groupBy(*_CELL).agg(*counts).where((F.col("residents") > 0) & (F.col("members") > 1)))
+    sized = visits.join(broadcast_if_small(sizes, sizes.count()), _CELL)
+    return sized.withColumns({"is_home": is_home, "in_core": is_central & (F.col("core") > 0)})
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:

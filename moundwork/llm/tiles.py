@@ -13,20 +13,28 @@ _CELLS_AT_ONCE = 2**20
 _PRODUCT_SPEEDUP = 200
 
 
-def into_tiles(rows: DataFrame, row_id: str, is_probe: Column, probes: Column, members: Column, side: int) -> DataFrame:
+def into_tiles(
+    rows: DataFrame,
+    row_id: str,
+    is_probe: Column,
+    probes: Column,
+    members: Column,
+    side: int,
+    is_member: Column | bool = True,
+) -> DataFrame:
     """Copy the rows of each group into tiles, such that every probe meets every member in exactly one tile.
 
-    All rows of a group are members, and some are probes as well; `probes` and `members` give the group's counts, or
-    total weights. Adds `tile`, and `as_probe` and `as_member` for the row's roles in it. A tile holds about `side` in
-    either role at most, so a group of any size is spread over as many tasks as its comparisons call for.
+    A row may be a probe, a member or both; `probes` and `members` give the group's counts, or total weights. Adds
+    `tile`, and `as_probe` and `as_member` for the row's roles in it. A tile holds about `side` in either role at most,
+    so a group of any size is spread over as many tasks as its comparisons call for.
     """
     height, width = (F.greatest(F.ceil(count / side), F.lit(1)) for count in (probes, members))
     own_row = F.when(is_probe, F.pmod(F.xxhash64(row_id, F.lit("row")), height))
-    own_column = F.pmod(F.xxhash64(row_id, F.lit("column")), width)
-    down = F.sequence(own_column, height * width - 1, width)
+    own_column = F.when(F.lit(is_member), F.pmod(F.xxhash64(row_id, F.lit("column")), width))
+    down = F.coalesce(F.sequence(own_column, height * width - 1, width), F.array())
     across = F.coalesce(F.sequence(own_row * width, own_row * width + width - 1), F.array())
     tile = F.col("tile")
-    roles = {"as_probe": own_row.eqNullSafe(F.floor(tile / width)), "as_member": tile % width == own_column}
+    roles = {"as_probe": own_row.eqNullSafe(F.floor(tile / width)), "as_member": own_column.eqNullSafe(tile % width)}
     return rows.withColumn("tile", F.explode(F.array_union(down, across))).withColumns(roles)
 
 

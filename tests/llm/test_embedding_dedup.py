@@ -1,9 +1,12 @@
 import math
+from unittest.mock import patch
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from moundwork.llm import queries
+from moundwork.llm import embedding_dedup, queries
 from moundwork.llm.embedding_dedup import deduplicate_embeddings
+from moundwork.llm.tiles import into_tiles
 from tests.llm.corpora import lowest_linked, with_clashing_columns
 from tests.support import assert_rows, table_rows
 
@@ -45,6 +48,25 @@ def test_default_setting_recalls_links_near_the_threshold(spark):
     assert found[in_small_group].sum() >= 0.995 * true[in_small_group].sum() and found.sum() >= 0.995 * true.sum()
 
 
+def test_a_large_group_of_near_copies_is_counted_exactly_without_comparing_its_pairs(spark):
+    random = np.random.default_rng(0)
+    # A tight group, a fringe that links with only a part of it, and unrelated vectors.
+    noise = np.repeat([0.3, 0.02, 10.0], [40, 1_200, 200])[:, None]
+    vectors = (1 + noise * random.normal(size=(len(noise), 16))).tolist()
+    vectors, products = dict(enumerate(vectors + vectors[30:50] * 2)), []
+
+    def counting_products(*arguments):
+        tiles = into_tiles(*arguments)
+        sizes = tiles.groupBy("cell", "core_probes", "tile").agg(F.count_if("as_probe") * F.count_if("as_member"))
+        products.extend(row[-1] for row in sizes.collect())
+        return tiles
+
+    with patch.object(embedding_dedup, "into_tiles", counting_products):
+        found = deduplicate_embeddings(vector_table(spark, vectors.items()), deviations=math.inf, tile_side=100)
+    assert_rows(found, compare_all_pairs(vectors))
+    assert sum(products) < 1_200**2 / 8
+
+
 def test_odd_rows_and_an_empty_table(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None, 0.0], [math.nan, 1.0], [math.inf, 0.0]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e298]), (22, [1.0, 0.0, 0.0]), (23, [2.0, 0.0, 0.0])]
