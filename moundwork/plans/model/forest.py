@@ -8,11 +8,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwork.errors import ModelNotTrainedError, NoDataError, NoSamplesError
 from moundwork.functions.numbers import nan_to_null
+from moundwork.operators.forests import FEW_FEATURES, MOST_DEPTH, BinnedForest
 from moundwork.operators.sampling import in_fixed_order, mark_lowest_lots, share_of, with_lots
 from moundwork.sources.filesystem import CommitLog
 from moundwork.sources.scratch import materialise
@@ -21,6 +22,9 @@ from moundwork.sources.scratch import materialise
 # order in which tasks finish can't decide between equally good splits.
 _TARGET_STEP = 2.0**-12
 
+# Up to this many training samples the forest is Spark ML's. More are learnt from as a `BinnedForest`.
+FEW_SAMPLES = 50_000
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -49,7 +53,7 @@ def hold_out(samples: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataF
 class StrikeoutModel:
     """A fitted forest, its features in order, and their means over all samples."""
 
-    forest: RandomForestRegressionModel
+    forest: RandomForestRegressionModel | BinnedForest
     features: tuple[str, ...]
     means: dict[str, float | None]
 
@@ -64,6 +68,10 @@ class StrikeoutModel:
             raise NoDataError("There are no samples to train on once the test share is held out.")
         target = F.round(F.col("target") / _TARGET_STEP) * _TARGET_STEP
         training = samples.where(~F.col("held_out")).select("lot", *features, target.alias("target"))
+        if train_count > FEW_SAMPLES and 1 <= settings.max_depth <= MOST_DEPTH and len(features) <= FEW_FEATURES:
+            rows = training.select("lot", F.array(*_inputs(training, features)).alias("inputs"), "target")
+            forest = BinnedForest.fit(rows, train_count, settings.trees, settings.max_depth, settings.seed)
+            return cls(forest, tuple(features), dict(zip(features, means)))
         learner = RandomForestRegressor(
             featuresCol="_features",
             labelCol="target",
@@ -82,20 +90,29 @@ class StrikeoutModel:
 
         A feature that is null or has no column counts as 0. Other columns are kept and play no part.
         """
-        estimated = self.forest.transform(_with_feature_vector(rows, self.features)).drop("_features")
+        if isinstance(self.forest, BinnedForest):
+            estimated = rows.withColumn("estimate", self.forest.estimate(F.array(*_inputs(rows, self.features))))
+        else:
+            estimated = self.forest.transform(_with_feature_vector(rows, self.features)).drop("_features")
         return estimated.withColumn("predicted", F.bround("estimate", 2))
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's share of the error that the splits removed, the largest first."""
-        shares = zip(self.features, self.forest.featureImportances.toArray().tolist())
-        return sorted(shares, key=lambda share: (-share[1], share[0]))
+        is_binned = isinstance(self.forest, BinnedForest)
+        shares = self.forest.importances() if is_binned else self.forest.featureImportances.toArray().tolist()
+        return sorted(zip(self.features, shares), key=lambda share: (-share[1], share[0]))
 
     def save(self, spark: SparkSession, path: str) -> str:
         """Make this the model in `path` and return its own folder. Readers get the one before until it is complete."""
         log = CommitLog(spark, path)
         folder = f"forest-{uuid.uuid4().hex[:12]}"
-        self.forest.save(f"{path}/{folder}")
-        log.publish({"forest": folder, "features": self.features, "means": self.means}, after=log.latest())
+        note = {"forest": folder, "features": self.features, "means": self.means}
+        if isinstance(self.forest, BinnedForest):
+            self.forest.save(spark, f"{path}/{folder}")
+            note["binned"] = True
+        else:
+            self.forest.save(f"{path}/{folder}")
+        log.publish(note, after=log.latest())
         return f"{path}/{folder}"
 
     @classmethod
@@ -103,12 +120,17 @@ class StrikeoutModel:
         saved = CommitLog(spark, path).latest()
         if not saved or "forest" not in saved:
             raise ModelNotTrainedError(f"There is no trained model in {path}; train and save one first.")
-        forest = RandomForestRegressionModel.load(f"{path}/{saved['forest']}")
+        folder = f"{path}/{saved['forest']}"
+        forest = BinnedForest.load(spark, folder) if saved.get("binned") else RandomForestRegressionModel.load(folder)
         return cls(forest, tuple(saved["features"]), saved["means"])
 
 
-def _with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def _inputs(rows: DataFrame, features: Sequence[str]) -> list[Column]:
     given = {name: nan_to_null(F.col(name).cast("double")) for name in features if name in rows.columns}
-    inputs = {f"_input_{name}": F.coalesce(given.get(name, F.lit(None)), F.lit(0.0)) for name in features}
+    return [F.coalesce(given.get(name, F.lit(None)), F.lit(0.0)) for name in features]
+
+
+def _with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    inputs = {f"_input_{name}": value for name, value in zip(features, _inputs(rows, features))}
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="_features")
     return assembler.transform(rows.withColumns(inputs)).drop(*inputs)
