@@ -48,7 +48,7 @@ def holdout_report(model: StrikeoutModel, samples: DataFrame) -> DataFrame:
     actual = F.when(held_out, F.col("target"))
     errors = error_measures(actual, F.col("estimate"))
     bias = F.avg(actual) - F.avg(F.when(~held_out, F.col("target")))
-    return model.predict(samples).agg(
+    return union_by_name([model.predict(samples.where(held_out)), samples.where(~held_out)]).agg(
         *named(
             features=F.lit(",".join(model.features)),
             sample_count=F.count("*"),

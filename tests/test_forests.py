@@ -75,3 +75,10 @@ def test_a_tree_takes_the_splits_that_trying_all_finds():
     for _ in range(4):
         tree = tree.deepened(tree.histogram(bins, weights, weights * targets))
     assert tree.values[tree.leaves(bins)] == pytest.approx(answers(np.full(400, True), 4))
+
+
+def test_a_report_predicts_only_the_held_out_samples(samples, model):
+    with patch.object(StrikeoutModel, "predict", side_effect=model.predict) as predict:
+        report = evaluation.holdout_report(model, samples).first()
+    assert (report.train_count, report.test_count) == (56_000, 14_000)
+    assert predict.call_args.args[0].count() == 14_000
