@@ -29,10 +29,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BINS = 32
 # Trees are kept complete, so their size doubles with each level.
 MOST_DEPTH = 12
-# Up to this many features, a tree's rows can be tallied for every combination of bins.
-FEW_FEATURES = 3
 ROWS_PER_BLOCK = 400_000
 
+# Up to this many features, a tree's rows can be tallied for every combination of bins.
+_FEW_FEATURES = 3
 # As in Spark ML, this many random rows place the bins. All rows are then learnt from.
 _ROWS_FOR_THRESHOLDS = 10_000
 _FEWEST_TILES_PER_BLOCK = 4
@@ -100,7 +100,8 @@ class BinnedForest:
         drawn = draw(rows, _ROWS_FOR_THRESHOLDS, seed).toArrow()["inputs"].combine_chunks()
         thresholds = [_thresholds(values) for values in _matrix(drawn).T]
         tiles = _Tiles(rows, row_count, thresholds, trees, seed)
-        return cls(thresholds, _grow_from_cells(tiles, len(thresholds), depth))
+        grow = _grow_from_cells if len(thresholds) <= _FEW_FEATURES else _grow_by_levels
+        return cls(thresholds, grow(tiles, len(thresholds), depth))
 
     def estimate(self, inputs: Column) -> Column:
         """The mean of the trees' answers."""
@@ -196,6 +197,22 @@ def _grow_from_cells(tiles: _Tiles, feature_count: int, depth: int) -> list[Tree
     return tiles.grow(tally, whole_tree)
 
 
+def _grow_by_levels(tiles: _Tiles, feature_count: int, depth: int) -> list[Tree]:
+    """Each pass adds a level to all trees. Only the trees go through the driver, never their histograms."""
+
+    def deepened(trees: list[Tree]) -> list[Tree]:
+        return tiles.grow(lambda no, *drawn: trees[no].histogram(*drawn), lambda no, total: trees[no].deepened(total))
+
+    grown = [Tree.root(feature_count)] * tiles.tree_count
+    tiles.frame.persist()
+    try:
+        for _ in range(depth):
+            grown = deepened(grown)
+    finally:
+        tiles.frame.unpersist()
+    return grown
+
+
 def _tally(slots: np.ndarray, weights: np.ndarray, sums: np.ndarray, size: int) -> np.ndarray:
     return np.array([np.bincount(slots, weights, size), np.bincount(slots, sums, size)], float)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from moundwork.errors import ModelNotTrainedError, NoDataError, NoSamplesError
 from moundwork.functions.numbers import nan_to_null
-from moundwork.operators.forests import FEW_FEATURES, MOST_DEPTH, BinnedForest
+from moundwork.operators.forests import MOST_DEPTH, BinnedForest
 from moundwork.operators.sampling import in_fixed_order, mark_lowest_lots, share_of, with_lots
 from moundwork.sources.filesystem import CommitLog
 from moundwork.sources.scratch import materialise
@@ -68,7 +68,7 @@ class StrikeoutModel:
             raise NoDataError("There are no samples to train on once the test share is held out.")
         target = F.round(F.col("target") / _TARGET_STEP) * _TARGET_STEP
         training = samples.where(~F.col("held_out")).select("lot", *features, target.alias("target"))
-        if train_count > FEW_SAMPLES and 1 <= settings.max_depth <= MOST_DEPTH and len(features) <= FEW_FEATURES:
+        if train_count > FEW_SAMPLES and 1 <= settings.max_depth <= MOST_DEPTH:
             rows = training.select("lot", F.array(*_inputs(training, features)).alias("inputs"), "target")
             forest = BinnedForest.fit(rows, train_count, settings.trees, settings.max_depth, settings.seed)
             return cls(forest, tuple(features), dict(zip(features, means)))

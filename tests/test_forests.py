@@ -13,7 +13,7 @@ from moundwork.plans.model.forest import Settings, StrikeoutModel, hold_out
 from tests.support import assert_rows
 
 SETTINGS = Settings(trees=10, max_depth=5)
-FEATURE_SETS = [("age", "era", "whip")]
+FEATURE_SETS = [("age", "era", "whip"), ("age", "era", "whip", "fip", "saves")]
 
 
 @pytest.fixture(scope="module")
