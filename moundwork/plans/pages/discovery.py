@@ -9,6 +9,11 @@ covering so little of its layout.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +36,9 @@ FIELDS = ("name", *OPTION_FIELDS)
 LEAST_PRECISION = 0.4
 
 _CANDIDATES_PER_PAGE = 5
-_NODE_FIELDS = [*markup.SEARCH_FIELDS, "parent_no", "own_text"]
+_PAGES_AT_ONCE = 256
+_READINGS = ("shown_values", "reported")
+_NODE_FIELDS = ["selectors", "leaf_text", "wraps", "descendants"]
 
 
 def with_layout(pages: DataFrame, examples: DataFrame) -> DataFrame:
@@ -56,8 +63,14 @@ def with_layout(pages: DataFrame, examples: DataFrame) -> DataFrame:
     return pages.join(versions, "page_id", "left").fillna("", "site_version")
 
 
-def known_values(pages: DataFrame) -> DataFrame:
-    """(field, text, sightings) of the real names, the lines and the odds on fetched pages in the usual markup."""
+def read_usual_markup(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns `keep` of the fetched pages, with the `shown_values` of their rows and whether they are `reported`.
+
+    `known_values` and `unreported_pages` take this in place of the pages, and then share one parse of the crawl.
+    A reported page needn't be read again, so its `html` is null.
+    """
+    if set(_READINGS) <= set(pages.columns):
+        return pages
 
     def values(row: Column) -> Column:
         def value(field: str, text: Column) -> Column:
@@ -67,16 +80,23 @@ def known_values(pages: DataFrame) -> DataFrame:
         offered = F.transform(options, lambda option: F.array(*(value(name, option[name]) for name in OPTION_FIELDS)))
         return F.array_append(F.flatten(offered), value("name", layout.NAME.read(row)))
 
-    read = layout.page_records(pages.where(layout.is_fetched()), [], layout.ROW_SELECTORS, values, False)
-    shown = read.select(F.inline(F.flatten("records"))).where(layout.is_real_name(F.col("text")))
+    inner = [layout.NAME.selector, layout.CELL, *(layout.CELL_FIELDS[name].selector for name in OPTION_FIELDS)]
+    read = layout.page_records(pages.where(layout.is_fetched()), keep, layout.ROW_SELECTORS, values, False, inner)
+    has_name = F.exists("records", lambda record: F.element_at(record, -1)["text"].isNotNull())
+    reported = has_name & F.col("selector_used").isin(*layout.REPORT_SELECTORS)
+    read = read.select(*keep, *named(shown_values=F.flatten("records"), reported=reported))
+    return read.withColumn("html", F.when(~F.col("reported"), F.col("html"))) if "html" in keep else read
+
+
+def known_values(pages: DataFrame) -> DataFrame:
+    """(field, text, sightings) of the real names, the lines and the odds on fetched pages in the usual markup."""
+    shown = read_usual_markup(pages, []).select(F.inline("shown_values")).where(layout.is_real_name(F.col("text")))
     return shown.groupBy("field", "text").agg(F.count("*").alias("sightings"))
 
 
 def unreported_pages(pages: DataFrame) -> DataFrame:
     """The fetched pages on which the scrape report finds no name."""
-    fetched = pages.where(layout.is_fetched())
-    read = layout.page_records(fetched, pages.columns, layout.REPORT_SELECTORS, layout.NAME.read, False)
-    return read.where(F.size(F.array_compact("records")) == 0).select(*pages.columns)
+    return read_usual_markup(pages, pages.columns).where(~F.col("reported")).drop(*_READINGS)
 
 
 def propose_selectors(pages: DataFrame, examples: DataFrame, proposals: int = 3) -> DataFrame:
@@ -130,33 +150,14 @@ class Recovery:
         return rows.select("page_id", "row_index", "board_id", "fetched_at", *content)
 
 
-def _selectors_of(element: Column) -> Column:
-    """Its tag, its tag with each of its classes, and without any class, its tag inside each of its parent's classes."""
-
-    def with_each_class(node: Column) -> Column:
-        return F.transform(F.array_distinct(node["classes"]), lambda name: F.concat_ws(".", node["tag"], name))
-
-    parent = F.get("elements", element["parent_no"] - 1)
-    nested = F.transform(with_each_class(parent), lambda outer: F.concat_ws(" ", outer, element["tag"]))
-    own = F.when(F.size(element["classes"]) > 0, with_each_class(element))
-    return F.array_append(F.coalesce(own, nested, F.array()), element["tag"])
-
-
 def _nodes(pages: DataFrame) -> DataFrame:
     parsed = parse_pages(pages.where(layout.is_fetched()), LAYOUT, _NODE_FIELDS)
-    return parsed.select(*LAYOUT, F.transform("elements", _node).alias("nodes"))
-
-
-def _node(element: Column) -> Column:
-    is_leaf = (element["own_text"] != "") | (element["piece_count"] == 1)
-    content = named(
-        selectors=_selectors_of(element), text=F.when(is_leaf, markup.text(element)), wraps=element["own_text"] == ""
-    )
-    return F.struct(*content, *(element[name].alias(name) for name in ("element_no", "descendants")))
+    return parsed.select(*LAYOUT, F.col("elements").alias("nodes"))
 
 
 def _field_hits(nodes: DataFrame, examples: DataFrame) -> DataFrame:
-    elements = nodes.select(*LAYOUT, F.inline("nodes")).withColumn("selector", F.explode("selectors"))
+    elements = nodes.select(*LAYOUT, F.inline("nodes")).withColumnRenamed("leaf_text", "text")
+    elements = elements.withColumn("selector", F.explode("selectors"))
     texts = elements.groupBy(*LAYOUT, "selector", "text").agg(*named(count=F.count("*"), wrappers=F.count_if("wraps")))
     by_text = examples.groupBy("text").pivot("field", list(FIELDS)).sum("sightings")
     count = F.col("count")
@@ -181,23 +182,39 @@ def _field_hits(nodes: DataFrame, examples: DataFrame) -> DataFrame:
 def _row_hits(nodes: DataFrame, fields: DataFrame) -> DataFrame:
     """Only elements that hold a name count towards a row selector's precision, since no other would give a row."""
 
-    def marks(*names: str) -> Column:
-        wanted = F.array_compact(F.array(*names))
-        return F.transform("nodes", lambda node: F.arrays_overlap(node["selectors"], wanted))
-
-    def checked(node: Column) -> Column:
-        names, bets = (F.slice(marked, node["element_no"] + 1, node["descendants"]) for marked in ("names", "bets"))
-        names, has_bets = F.size(F.array_remove(names, False)), F.array_contains(bets, True)
-        is_row = (names == 1) & (has_bets | F.coalesce(*OPTION_FIELDS).isNull())
-        return F.struct(*named(selectors=node["selectors"], has_name=names > 0, is_row=is_row))
+    def tally(pages: pa.RecordBatch) -> pa.Table:
+        elements, page = pages["nodes"].flatten(), pc.list_parent_indices(pages["nodes"]).to_numpy()
+        listed = elements.field("selectors")
+        selectors, owner = listed.flatten(), pc.list_parent_indices(listed).to_numpy()
+        last_inside = np.arange(len(elements)) + elements.field("descendants").to_numpy()
+
+        def inside(field: str) -> np.ndarray:
+            matches = np.asarray(pc.equal(selectors, pages[field].take(page[owner])).fill_null(False))
+            so_far = np.cumsum(np.bincount(owner[matches], minlength=len(elements)) > 0)
+            return so_far[last_inside] - so_far
+
+        names, bets = inside("name"), sum(map(inside, OPTION_FIELDS))
+        has_no_bets = np.all([pages[field].is_null().to_numpy(False) for field in OPTION_FIELDS], 0)[page]
+        is_row = (names == 1) & ((bets > 0) | has_no_bets)
+        checked = pa.table({"page": page[owner], "selector": selectors, "row": is_row[owner], "name": names[owner] > 0})
+        sums = [([], "count_all"), ("row", "sum"), ("name", "sum")]
+        counts = checked.group_by(["page", "selector"], use_threads=False).aggregate(sums)
+        layouts = {name: pages[name].take(counts["page"]) for name in LAYOUT}
+        totals = {name: counts[name].cast(pa.int64()) for name in ("count_all", "row_sum", "name_sum")}
+        return pa.table({**layouts, "selector": counts["selector"], **totals})
+
+    def tally_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _PAGES_AT_ONCE):
+                yield from tally(batch.slice(start, _PAGES_AT_ONCE)).to_batches()
 
     pages = look_up(nodes, fields, LAYOUT).where(F.col("name").isNotNull())
-    pages = compute_once(pages, names=marks("name"), bets=marks(*OPTION_FIELDS))
-    elements = pages.select(*LAYOUT, F.inline(F.transform("nodes", checked)))
-    hits = F.count_if("is_row")
-    precision = F.try_divide(hits, F.count_if("has_name"))
-    measures = named(elements=F.count("*"), hits=hits, evidence=hits, precision=precision, class_precision=precision)
-    counted = elements.withColumn("selector", F.explode("selectors")).groupBy(*LAYOUT, "selector").agg(*measures)
+    schema = pages.select(*LAYOUT).schema.add("selector", "string").add("count_all", "long")
+    tallies = pages.mapInArrow(tally_all, schema.add("row_sum", "long").add("name_sum", "long"))
+    hits = F.sum("row_sum")
+    precision = F.try_divide(hits, F.sum("name_sum"))
+    measures = named(elements=F.sum("count_all"), hits=hits, evidence=hits, precision=precision)
+    counted = tallies.groupBy(*LAYOUT, "selector").agg(*measures).withColumn("class_precision", F.col("precision"))
     return counted.where(F.col("hits") > 0).withColumns({"field": F.lit("row"), "wrappers": F.lit(0)})
 
 

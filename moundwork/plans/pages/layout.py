@@ -58,13 +58,16 @@ def page_records(
     selectors: Sequence[str],
     record: Callable[[Column], Column],
     reads_attributes: bool = True,
+    inner_selectors: Sequence[str] = (),
 ) -> DataFrame:
     """One row per page with `records`: `record` of each row of the first selector that yields any.
 
-    `selector_rank` and `selector_used` are null, and `records` is empty, if no selector does.
+    `selector_rank` and `selector_used` are null, and `records` is empty, if no selector does. If all selectors that
+    `record` uses are given as `inner_selectors`, the elements that play no part aren't searched.
     """
     fields = [*markup.SEARCH_FIELDS, "attributes"] if reads_attributes else markup.SEARCH_FIELDS
-    chosen = compute_once(parse_pages(pages, keep, fields), choice=markup.first_that_yields(selectors))
+    only = [*selectors, *inner_selectors] if inner_selectors else []
+    chosen = compute_once(parse_pages(pages, keep, fields, only), choice=markup.first_that_yields(selectors))
     read = compute_once(chosen, records=F.transform("choice.rows", lambda row: record(row)))
     choice = named(selector_rank=F.col("choice.rank"), selector_used=F.col("choice.selector"))
     return read.select(*keep, *choice, "records")

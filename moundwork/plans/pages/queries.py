@@ -67,6 +67,7 @@ def html_element_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def selector_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed selectors for rows, names, lines and odds, on the pages without a report and any redesigned ones."""
     pages = _pages(spark, data_dir)
+    pages = materialise(discovery.read_usual_markup(pages, pages.columns))
     examples = materialise(discovery.known_values(pages))
     unread = [materialise(discovery.unreported_pages(pages)), read_optional_table(spark, data_dir, "redesigned_pages")]
     unread = union_by_name(discovery.with_layout(crawl, examples) for crawl in unread if crawl is not None)
