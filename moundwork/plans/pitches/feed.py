@@ -17,15 +17,17 @@ PITCH_KEY = ("game_id", "at_bat_number", "pitch_number")
 _GAME_SCHEMA = "game_id bigint, game_date date"
 
 
-def current_pitches(feed: DataFrame) -> DataFrame:
+def current_pitches(feed: DataFrame, *partitioned_by: str) -> DataFrame:
     """Each pitch once, with all values of its latest row and NaN as null.
 
     Spark drops the aggregates of columns that aren't used later, and needs no sort if those that remain
-    are numbers or flags; see `with_flags`.
+    are numbers or flags; see `with_flags`. If the feed is `partitioned_by` further columns in which a pitch's rows
+    agree, naming them spares a shuffle.
     """
+    keys = [*partitioned_by, *PITCH_KEY]
     # Rows of one pitch that were loaded at the same time are copies, so every column picks the same row.
-    latest = (F.max_by(name, "loaded_at").alias(name) for name in feed.drop(*PITCH_KEY).columns)
-    return nans_to_null(feed).groupBy(*PITCH_KEY).agg(*latest, F.min("loaded_at").alias("first_loaded_at"))
+    latest = (F.max_by(name, "loaded_at").alias(name) for name in feed.drop(*keys).columns)
+    return nans_to_null(feed).groupBy(*keys).agg(*latest, F.min("loaded_at").alias("first_loaded_at"))
 
 
 def with_flags(feed: DataFrame) -> DataFrame:

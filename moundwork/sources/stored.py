@@ -79,7 +79,7 @@ class StoredTable:
     `schema` lets the table be read, as empty, before anything was written to it. `combine` reduces rows to one per
     key, and must give the same result however they are grouped and ordered; a key's rows must share a part.
     A long-running writer removes those of its own writes that it has replaced since. Files of earlier runs are
-    never removed.
+    never removed. A writer whose tasks each hold few parts already can spare a shuffle with `rebalance=False`.
     """
 
     def __init__(
@@ -90,6 +90,7 @@ class StoredTable:
         schema: str | None = None,
         combine: Step | None = None,
         file_format: str = "parquet",
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
@@ -97,6 +98,7 @@ class StoredTable:
         self._schema = schema
         self._combine = combine or (lambda rows: rows)
         self._format = file_format
+        self._rebalance = rebalance
         self._log = CommitLog(spark, self.path)
         self._own_writes: dict[WorkFolder, float | None] = {}
 
@@ -210,8 +212,10 @@ class StoredTable:
                 del self._own_writes[folder]
 
     def _write_files(self, rows: DataFrame, folder: Folder) -> set[str]:
-        # Rebalancing gathers a small part in one file and splits a large one over many tasks.
-        arranged = rows.withColumn("part", self.layout.part).hint("rebalance", "part")
+        arranged = rows.withColumn("part", self.layout.part)
+        if self._rebalance:
+            # Rebalancing gathers a small part in one file and splits a large one over many tasks.
+            arranged = arranged.hint("rebalance", "part")
         arranged = arranged.sortWithinPartitions("part", *self.layout.order)
         arranged.write.save(folder.path, self._format, partitionBy="part")
         return {name.removeprefix("part=") for name in folder.names() if name.startswith("part=")}

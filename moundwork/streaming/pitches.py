@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundwork.operators.frames import named
+from moundwork.operators.frames import bounded_tasks, named
 from moundwork.plans.pitches.feed import PITCH_KEY, current_pitches, with_flags
 from moundwork.sources.scratch import materialise
 from moundwork.sources.stored import DEFAULT_BUCKETS, Layout, Load, StoredTable, latest_by
@@ -32,16 +32,18 @@ class DailyPitchTotals(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
         by_game, newest = Layout.by_hash("game_id", buckets=buckets), latest_by(["game_id"], "revision")
-        self.pitches = StoredTable(spark, f"{folder}/pitches", by_game, combine=self._current)
+        self.pitches = StoredTable(spark, f"{folder}/pitches", by_game, combine=self._current, rebalance=False)
         self.totals = StoredTable(spark, f"{folder}/totals", by_game, self.SCHEMA, combine=newest)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         needed = ["game_date", "pitcher", "is_typed", "is_strikeout", "release_speed", "loaded_at"]
         return with_flags(feed).select(*PITCH_KEY, *needed)
 
-    @staticmethod
-    def _current(pitches: DataFrame) -> DataFrame:
-        return current_pitches(pitches).drop("first_loaded_at")
+    def _current(self, pitches: DataFrame) -> DataFrame:
+        """Few pitches repeat, so they are shuffled first: to tasks of bounded size that each write their own files."""
+        bucketed = pitches.withColumn("bucket", self.pitches.layout.part)
+        arranged = bucketed.repartitionByRange(bounded_tasks(pitches), "bucket", "game_id")
+        return current_pitches(arranged, "bucket").drop("bucket", "first_loaded_at")
 
     def merge(self, batch: DataFrame, load: Load) -> None:
         self.pitches.append(self._current(batch), load)
