@@ -121,11 +121,11 @@ class BinnedForest:
     def save(self, spark: SparkSession, path: str) -> None:
         content = {"thresholds": pa.array([self.thresholds], pa.list_(pa.list_(pa.float64())))}
         content |= {name: [list(arrays)] for name, arrays in zip(Tree._fields, zip(*self.trees))}
-        spark.createDataFrame(pa.table(content)).write.parquet(path)
+        spark.createDataFrame(pa.table(content)).write.parquet(f"{path}/trees")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BinnedForest:
-        thresholds, *fields = spark.read.parquet(path).first()
+        thresholds, *fields = spark.read.parquet(f"{path}/trees").first()
         return cls(thresholds, [Tree(*map(np.array, arrays)) for arrays in zip(*fields)])
 
 

@@ -1,5 +1,6 @@
 """The forest for many samples, against Spark ML's and against trying every split."""
 
+import json
 from unittest.mock import patch
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from moundwork.operators import forests
-from moundwork.plans.model import evaluation, forest
+from moundwork.plans.model import evaluation, forest, training
 from moundwork.plans.model.forest import Settings, StrikeoutModel, hold_out
 from tests.support import assert_rows
 
@@ -82,3 +83,13 @@ def test_a_report_predicts_only_the_held_out_samples(samples, model):
         report = evaluation.holdout_report(model, samples).first()
     assert (report.train_count, report.test_count) == (56_000, 14_000)
     assert predict.call_args.args[0].count() == 14_000
+
+
+def test_a_run_on_many_samples_is_published_with_its_report(spark, tmp_path, samples):
+    rows = samples.selectExpr("age", "era", "whip", "int(target * 10) strikeouts", "10 games")
+    run = training.train(rows, SETTINGS).publish(str(tmp_path))
+    (report,) = (json.loads(path.read_text()) for path in tmp_path.glob("*/report.json"))
+    assert report["quality"][0]["rmse"] < report["quality"][0]["baseline_rmse"] / 2
+    loaded = StrikeoutModel.load(spark, str(tmp_path))
+    assert isinstance(loaded.forest, forests.BinnedForest)
+    np.testing.assert_equal(loaded.forest.trees, run.model.forest.trees)
