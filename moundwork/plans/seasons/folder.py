@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import re
 from collections import defaultdict
 from collections.abc import Collection
@@ -13,13 +14,16 @@ from pyspark.sql import functions as F
 
 from moundwork.errors import NoDataError
 from moundwork.functions.numbers import format_figure, is_infinite
-from moundwork.operators.frames import union_by_name
+from moundwork.operators.frames import shuffle_partitions, union_by_name
 from moundwork.plans.seasons.sources import ADVANCED_COLUMNS, BASIC_COLUMNS, SEASON
 from moundwork.plans.seasons.training import DEFAULT_SEASONS, rows_per_season, training_rows
 from moundwork.sources.filesystem import Folder, WorkFolder
 
 log = logging.getLogger(__name__)
 
+# Fields may hold line breaks, so Spark can't split a file: one task reads it whole.
+ROWS_PER_FILE = 100_000
+
 _SEASON_NAME = re.compile(r"pitcher_training_data_(-?[0-9]+)\.csv")
 # Any other column of a training table is a double.
 _TYPES = {column.name: column.type for column in (*BASIC_COLUMNS, *ADVANCED_COLUMNS, SEASON)}
@@ -42,7 +46,8 @@ def season_name(season: int) -> str:
 class TrainingFolder:
     """A folder with each season under the name `pitcher_training_data_SEASON.csv`. Other files in it are left alone.
 
-    A season is one file if one task can write it, and otherwise a folder of files that each have the header.
+    A season is one file if one task can write it and it has at most `ROWS_PER_FILE` rows, and otherwise a folder of
+    files that each have the header.
     `single_files` asks for one file whatever the size, which then takes as long as the largest season.
     """
 
@@ -81,11 +86,11 @@ class TrainingFolder:
 
     def _replace(self, rows: DataFrame, seasons: list[int], run_name: str | None) -> dict[int, int]:
         texts = {name: format_figure(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
+        rows, most_rows = (rows.repartition("season"), 0) if self._single_files else (_by_file(rows), ROWS_PER_FILE)
         rows, written = rows.withColumns(texts | {"part": F.col("season")}), Observation()
-        rows = rows.repartition("part") if self._single_files else rows.hint("rebalance", "part")
         rows = rows.observe(written, *(F.count_if(F.col("season") == season).alias(str(season)) for season in seasons))
         with WorkFolder(self._spark, self.path, "_draft") as draft:
-            rows.write.save(draft.path, "csv", partitionBy="part", **_CSV_OPTIONS)
+            rows.write.save(draft.path, "csv", partitionBy="part", maxRecordsPerFile=most_rows, **_CSV_OPTIONS)
             drafted = [season for season in seasons if draft.has(f"part={season}")]
             for season in drafted:
                 self._publish(Folder(self._spark, f"{draft.path}/part={season}"), season_name(season))
@@ -143,6 +148,17 @@ class TrainingFolder:
         )
 
 
+def _by_file(rows: DataFrame) -> DataFrame:
+    """Deal each season's rows into as many shares as they fill files, and balance the shares over the tasks.
+
+    They are counted first, since repeated keys can multiply a few source rows into most of a season.
+    """
+    files = {season: math.ceil(count / ROWS_PER_FILE) for season, count in rows_per_season(rows).collect()}
+    of_season = F.coalesce(*(F.when(F.col("season") == season, count) for season, count in files.items()), F.lit(1))
+    dealt = rows.withColumn("_file", F.pmod(F.xxhash64(*rows.columns), of_season))
+    return dealt.hint("rebalance", max(sum(files.values()), shuffle_partitions(rows)), "season", "_file").drop("_file")
+
+
 def _marker(run_name: str, season: int) -> str:
     return f"_finished/{quote(run_name, safe='')}-{season}"
 

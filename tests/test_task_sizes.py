@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from moundwork.operators import frames
+from moundwork.plans.seasons import folder
 from moundwork.sources.stored import Load
 from moundwork.streaming.pitches import DailyPitchTotals
 from tests import builders
@@ -25,3 +26,14 @@ def test_a_large_batch_of_pitches_is_shared_by_many_tasks(spark, tmp_path, feed)
     job.merge(job.prepare(feed.union(feed)), Load("stream", 0))
     assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "pitches").rglob("*.parquet")) <= 50
     assert_rows(job.result().select("pitches"), [(GAMES,)])
+
+
+@pytest.mark.parametrize("single_files", [False, True])
+def test_a_season_that_repeated_keys_multiply_is_cut_into_small_files(spark, tmp_path, single_files):
+    nameless = ({"season": season, "name": "", "era": n % 2 + 1.0} for season in (2023, 2024) for n in range(20))
+    training = folder.TrainingFolder(spark, str(tmp_path), single_files)
+    with patch.object(folder, "ROWS_PER_FILE", 50):
+        assert training.build(builders.basic(spark, *nameless), None, [2023, 2024]) == {2023: 20, 2024: 400}
+    sizes = [len(file.read_text().splitlines()) - 1 for file in tmp_path.rglob("*.csv") if file.is_file()]
+    assert max(sizes) == (400 if single_files else 50) and (tmp_path / folder.season_name(2023)).is_file()
+    assert_rows(training.summary(), [(2023, 20, 20, 0, 1400), (2024, 400, 0, 0, 28_000)])
