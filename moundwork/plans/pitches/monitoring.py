@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moundwork.functions.numbers import is_finite, total
 from moundwork.functions.times import period_of
-from moundwork.operators.frames import named
+from moundwork.operators.frames import bounded_tasks, named
 from moundwork.plans.pitches.feed import PITCH_KEY
 
 SPEED_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -54,7 +54,9 @@ def delivery_health(feed: DataFrame, late_days: int = 2) -> DataFrame:
     times. `days_to_settle` is the longest wait for a pitch's final version: how far back a load may change totals.
     """
     first, last = F.col("first_loaded_at"), F.col("loaded_at")
-    pitches = feed.groupBy(*PITCH_KEY).agg(
+    # Few pitches repeat, so reducing them before the shuffle would only hold a whole split of the feed in memory.
+    by_game = feed.repartition(bounded_tasks(feed), "game_id")
+    pitches = by_game.groupBy(*PITCH_KEY).agg(
         *named(
             game_date=F.max_by("game_date", "loaded_at"),
             deliveries=F.count("*"),

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from moundwork.operators import frames
+from moundwork.plans.pitches.monitoring import delivery_health
 from moundwork.plans.seasons import folder
 from moundwork.sources.stored import Load
 from moundwork.streaming.pitches import DailyPitchTotals
@@ -37,3 +38,10 @@ def test_a_season_that_repeated_keys_multiply_is_cut_into_small_files(spark, tmp
     sizes = [len(file.read_text().splitlines()) - 1 for file in tmp_path.rglob("*.csv") if file.is_file()]
     assert max(sizes) == (400 if single_files else 50) and (tmp_path / folder.season_name(2023)).is_file()
     assert_rows(training.summary(), [(2023, 20, 20, 0, 1400), (2024, 400, 0, 0, 28_000)])
+
+
+def test_delivery_health_holds_pitches_only_in_tasks_that_grow_in_number(feed):
+    health = delivery_health(feed.union(feed))
+    first_shuffle = health._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+    assert ", 24)" in first_shuffle.splitlines()[0] and "Aggregate" not in first_shuffle
+    assert_rows(health, [("2025-06", GAMES, GAMES, 0, GAMES, 30)])
