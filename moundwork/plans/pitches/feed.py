@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moundwork.functions.times import PERIOD_WIDTHS
 from moundwork.operators.columns import nans_to_null
-from moundwork.operators.frames import named
+from moundwork.operators.frames import bounded_tasks, named
 from moundwork.sources.scratch import materialise, temporary_tables
 from moundwork.sources.stored import Layout, Load, StoredTable
 
@@ -50,7 +50,7 @@ class PitchStore:
 
     def __init__(self, spark: SparkSession, path: str, period: str = "day"):
         self._period = period
-        self.table = StoredTable(spark, f"{path}/pitches", Layout.by_period("game_date", period))
+        self.table = StoredTable(spark, f"{path}/pitches", Layout.by_period("game_date", period), rebalance=False)
         self.games = StoredTable(spark, f"{path}/games", Layout.by_hash("game_id", buckets=1), _GAME_SCHEMA)
 
     @temporary_tables()
@@ -62,17 +62,19 @@ class PitchStore:
         if self.table.has_applied(load):
             return
         rows = nans_to_null(feed).withColumn("first_loaded_at", F.col("loaded_at"))
-        dates, touched = feed.select("game_id", "game_date").distinct(), set()
+        dates = materialise(feed.select("game_id", "game_date").distinct())
+        new_dates, touched = dates, set()
         if self.table.version:
-            dates = materialise(dates)
             known = self.games.read_keys(dates.select("game_id"))
-            touched, dates = self.table.layout.parts_of(dates.union(known)), dates.subtract(known)
+            new_dates, dates = dates.subtract(known), dates.union(known)
+            touched = self.table.layout.parts_of(dates)
             rows = self.table.read(touched).unionByName(rows, allowMissingColumns=True)
         # The dates go first: one that is listed in vain does no harm.
-        self.games.append(dates)
+        self.games.append(new_dates)
         # All columns are kept, so here it is cheaper to pick the row as a whole.
         latest = F.max_by(F.struct(*rows.drop(*PITCH_KEY, "first_loaded_at").columns), "loaded_at")
-        merged = rows.groupBy(*PITCH_KEY).agg(*named(latest=latest, first_loaded_at=F.min("first_loaded_at")))
+        versions = _by_first_date(rows, dates).groupBy("_first_date", *PITCH_KEY)
+        merged = versions.agg(*named(latest=latest, first_loaded_at=F.min("first_loaded_at")))
         self.table.replace(merged.select(*PITCH_KEY, "latest.*", "first_loaded_at"), load, touched)
 
     def read(self, start: date = date.min, end: date = date.max) -> DataFrame:
@@ -80,3 +82,16 @@ class PitchStore:
         first, last = (day.isoformat()[: PERIOD_WIDTHS[self._period]] for day in (start, end))
         rows = self.table.read(period for period in self.table.folders() if first <= period <= last)
         return rows.where(F.col("game_date").between(start.isoformat(), end.isoformat()))
+
+
+def _by_first_date(rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """Deal whole games to tasks of bounded size, in the order of `_first_date`, the earliest of their `dates`.
+
+    This one shuffle brings a pitch's versions together and leaves each task with few periods to write.
+    """
+    games = dates.distinct().groupBy(F.col("game_id").alias("_moved_game"))
+    counted = games.agg(*named(_first_date=F.min("game_date"), date_count=F.count("*")))
+    moved = materialise(counted.where(F.col("date_count") > 1).drop("date_count"))
+    dated = rows.join(moved, F.col("game_id").eqNullSafe(F.col("_moved_game")), "left").drop("_moved_game")
+    dated = dated.withColumn("_first_date", F.coalesce("_first_date", "game_date"))
+    return dated.repartitionByRange(bounded_tasks(rows), "_first_date", "game_id")

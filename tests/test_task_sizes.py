@@ -1,11 +1,14 @@
 """That the work of one task stays bounded as the input grows."""
 
+from datetime import date
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from moundwork.operators import frames
+from moundwork.plans.pitches.feed import PitchStore
 from moundwork.plans.pitches.monitoring import delivery_health
 from moundwork.plans.seasons import folder
 from moundwork.sources.stored import Load
@@ -45,3 +48,14 @@ def test_delivery_health_holds_pitches_only_in_tasks_that_grow_in_number(feed):
     first_shuffle = health._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
     assert ", 24)" in first_shuffle.splitlines()[0] and "Aggregate" not in first_shuffle
     assert_rows(health, [("2025-06", GAMES, GAMES, 0, GAMES, 30)])
+
+
+def test_a_merge_shuffles_the_pitches_once_even_if_a_game_moves(spark, tmp_path, feed):
+    store, moved_to = PitchStore(spark, str(tmp_path), "month"), date(2025, 4, 1)
+    store.merge(feed)
+    with patch.object(DataFrameWriter, "save", autospec=True, side_effect=DataFrameWriter.save) as save:
+        store.merge(builders.pitches(spark, {"game_id": 500, "game_date": moved_to, "loaded_at": builders.at(1)}))
+    plan = save.call_args.args[0]._df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(" Exchange ") == 1
+    expected = [(game, moved_to if game == 500 else date(2025, 6, 1), builders.NOON) for game in range(GAMES)]
+    assert_rows(store.read().select("game_id", "game_date", "first_loaded_at"), expected)
