Compute the rows once in training_files_publish

Symptom: Publishing twice scanned, joined and shuffled the season sources twice, and each training file's lines were read once for its status and again for its totals.
Evidence: On 29 MB of input the query read 6,664,120 rows in 25 Parquet scans, wrote 243 MB of shuffle and took 79 CPU seconds.
Fix: Drop the repeated passes: within TrainingFolder.reusing_rows a repeated build writes the rows that the first left on the executors' disks, and validate_files takes the totals in its own pass.
Effect: at 1 GB of input CPU 750 -> 736 s, shuffle 2.38 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.65 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2848 -> 2251 s, shuffle 14.33 -> 7.17 GB, spill 6.11 -> 6.11 GB, read 23.29 -> 21.95 GB, longest task 62 -> 65 s, peak JVM execution memory of a task 3188 -> 3188 MB; with hot keys, at 1 GB of input CPU 744 -> 688 s, shuffle 2.38 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.65 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -6,9 +6,11 @@ import logging
 import math
 import re
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,8 +58,23 @@ class TrainingFolder:
         self._folder = Folder(spark, path)
         self._single_files = single_files
         self._no_rows: DataFrame | None = None
+        self._kept: dict[tuple, DataFrame] | None = None
         self.path = self._folder.path
 
+    @contextmanager
+    def reusing_rows(self) -> Iterator[None]:
+        """In this block, a build from the same frames and seasons as an earlier one only writes those rows again.
+
+        They stay on the executors' disks until the block ends. Spark computes again any that are lost.
+        """
+        enclosing, self._kept = self._kept, {}
+        try:
+            yield
+        finally:
+            kept, self._kept = self._kept, enclosing
+            for rows in kept.values():
+                rows.unpersist()
+
     def build(
         self,
         basic_source: DataFrame,
@@ -71,22 +88,36 @@ class TrainingFolder:
         A run with a name notes each season that it finishes, and skips these when it is started again.
         """
         finished = {season for season in seasons if run_name and self._folder.has(_marker(run_name, season))}
-        rows = training_rows(basic_source, advanced_source, seasons)
+        pending = sorted(set(seasons) - finished)
+        rows = self._rows_to_write(basic_source, advanced_source, seasons, pending)
         self._no_rows, counts = rows.limit(0), {}
         if finished:
             log.warning("Skipping the seasons that the run %s has finished: %s.", run_name, sorted(finished))
             counts |= rows_per_season(self.read(finished)).collect()
-        if pending := sorted(set(seasons) - finished):
-            counts |= self._replace(rows.where(F.col("season").isin(pending)), pending, run_name)
+        if pending:
+            counts |= self._replace(rows, pending, run_name)
         for season in sorted(set(seasons) - set(counts)):
             log.warning("Season %d has no basic rows and is left as it is.", season)
         for season, count in sorted(counts.items()):
             log.info("Season %d has %d rows in %s/%s.", season, count, self.path, season_name(season))
         return dict(sorted(counts.items()))
 
+    def _rows_to_write(
+        self, basic_source: DataFrame, advanced_source: DataFrame | None, seasons: Collection[int], pending: list[int]
+    ) -> DataFrame:
+        """The training rows of the `pending` seasons, dealt to the tasks that write them."""
+        build = (basic_source, advanced_source, frozenset(seasons), frozenset(pending))
+        if self._kept is not None and build in self._kept:
+            return self._kept[build]
+        rows = training_rows(basic_source, advanced_source, seasons).where(F.col("season").isin(pending))
+        rows = rows.repartition("season") if self._single_files else _by_file(rows)
+        if self._kept is not None:
+            self._kept[build] = rows.persist(StorageLevel.DISK_ONLY)
+        return rows
+
     def _replace(self, rows: DataFrame, seasons: list[int], run_name: str | None) -> dict[int, int]:
         texts = {name: format_figure(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
-        rows, most_rows = (rows.repartition("season"), 0) if self._single_files else (_by_file(rows), ROWS_PER_FILE)
+        most_rows = 0 if self._single_files else ROWS_PER_FILE
         rows, written = rows.withColumns(texts | {"part": F.col("season")}), Observation()
         rows = rows.observe(written, *(F.count_if(F.col("season") == season).alias(str(season)) for season in seasons))
         with WorkFolder(self._spark, self.path, "_draft") as draft:

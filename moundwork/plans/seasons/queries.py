@@ -46,8 +46,9 @@ def training_files_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the model's loader finds in each training file, after publishing the build twice beside the older files."""
     folder = TrainingFolder(spark, scratch_path(spark, "training"), single_files=True)
     basic, advanced, stat_files = read_tables(spark, data_dir, "season_basic", "season_advanced", "stat_files")
-    folder.build(basic, advanced)
-    built = [season_name(season) for season in folder.build(basic, advanced)]
+    with folder.reusing_rows():
+        folder.build(basic, advanced)
+        built = [season_name(season) for season in folder.build(basic, advanced)]
     older = CsvTexts(stat_files.where(~F.col("file_name").isin(built)))
     report = files.check_training_files(older)
     if built:

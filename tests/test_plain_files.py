@@ -6,6 +6,7 @@ from collections import Counter
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from moundwork.plans.boards import queries as board_queries
 from moundwork.plans.boards import refresh
@@ -14,7 +15,7 @@ from moundwork.plans.model.training import train_from_files
 from moundwork.plans.seasons import files
 from moundwork.plans.seasons import queries as season_queries
 from moundwork.plans.seasons.folder import TrainingFolder
-from moundwork.sources.csv_files import CsvFolder
+from moundwork.sources.csv_files import CsvFolder, CsvTexts
 from moundwork.statements import statement
 from tests import plain_pages
 from tests.builders import NOON, advanced, at, basic, cache_file, cell, page, pages, requests, row, snapshots
@@ -79,6 +80,69 @@ def test_published_files_hide_older_ones_of_the_same_name(spark, tmp_path):
     )
 
 
+def test_publishing_writes_twice_but_reads_the_sources_no_more_than_one_build(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_and_pass_on(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    sources = [rows.mapInArrow(count_and_pass_on, rows.schema) for rows in (basic(spark, {}), advanced(spark, {}))]
+    TrainingFolder(spark, str(tmp_path), single_files=True).build(*sources)
+    by_one_build, rows_read.value = rows_read.value, 0
+    no_files = spark.createDataFrame([], "file_name string, csv_text string")
+    with (
+        patch.object(season_queries, "read_tables", return_value=[*sources, no_files]),
+        patch.object(DataFrameWriter, "save", autospec=True, side_effect=DataFrameWriter.save) as save,
+    ):
+        report = season_queries.training_files_publish(spark, "tables")
+    assert_rows(report, [("pitcher_training_data_2024.csv", True, "ok", 1, 1, 0, 0, 70)])
+    assert save.call_count == 2 and rows_read.value == by_one_build
+
+
+@pytest.mark.parametrize("single_files", [False, True])
+def test_rows_are_reused_only_for_the_same_build_and_freed_after_a_stop(spark, tmp_path, single_files):
+    folder = TrainingFolder(spark, str(tmp_path / "training"), single_files)
+    source = basic(spark, {"season": 2023}, *[{"name": None, "tm": None, "so": None}] * 2)
+    kept_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with pytest.raises(Stop), folder.reusing_rows():
+        assert folder.build(source, None, [2024]) == {2024: 2}
+        assert folder.build(source, None, [2023, 2024]) == {2023: 1, 2024: 2}
+        assert folder.build(basic(spark, {}), None, [2024]) == {2024: 1}
+        assert folder.build(source, None, [2024]) == {2024: 2}
+        with stop_at_rename(1):
+            folder.build(source, None, [2024])
+    assert strikeouts_on_disk(tmp_path / "training") == {(2023, 70): 1, (2024, 0): 2}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept_before
+
+
+def test_training_files_are_checked_and_loaded_in_one_pass(spark):
+    # These broken and repeated files are made up for the test.
+    texts = [
+        ("pitcher_training_data_ragged.csv", 'name,games,strikeouts\r\n"Arm, Ann",2,5\r\n\r\nBo,1\nCy,1,2,3\n'),
+        ("pitcher_training_data_quoted.csv", 'name,games,strikeouts,era\n"Arm, Ann",2,"5",-inf\n'),
+        ("pitcher_training_data_header.csv", "games,strikeouts\n"),
+        ("pitcher_training_data_null.csv", None),
+        *[("pitcher_training_data_twice.csv", "games,fip\n1,3.5\n")] * 2,
+        (None, "games,strikeouts\n1,1\n"),
+    ]
+    given = CsvTexts(spark.createDataFrame(texts, "file_name string, csv_text string"))
+    report = files.check_training_files(given)
+    assert_rows(
+        report,
+        [
+            ("pitcher_training_data_ragged.csv", "ragged", 3, 0, 0, 3, 7),
+            ("pitcher_training_data_quoted.csv", "ok", 1, 0, 1, 1, 5),
+            ("pitcher_training_data_header.csv", "empty", 0, 0, 0, 0, 0),
+            ("pitcher_training_data_null.csv", "empty", 0, 0, 0, 0, 0),
+            *[("pitcher_training_data_twice.csv", "missing_columns", 2, 0, 0, 0, 0)] * 2,
+        ],
+    )
+    plan, one_pass = (rows._jdf.queryExecution().optimizedPlan().toString() for rows in (report, given.lines()))
+    assert plan.count("posexplode") == one_pass.count("posexplode") > 0
+
+
 def test_a_second_refresh_parses_and_archives_only_new_pages(spark, tmp_path):
     crawl = pages(spark, *({"html": page(row("Ann", cell("O", f"{n}.5"))), "fetched_at": at(n)} for n in range(3)))
     parsed, parse = [], refresh.page_snapshots
