Shuffle plain rows by at-bat in pitch_mix_by_season

Symptom: Finding each pitch's latest row shuffled over five times the size of the feed.
Evidence: On 40 MB of input, 204 of 219 MB came from the first shuffle; the aggregation before it sorted every split and added a copy of loaded_at to each column, yet only cut 5,702,259 rows to 5,635,903.
Fix: Deal the plain rows by game and at-bat, and pick the latest after the shuffle; a busy game or pitcher is still shared by many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 471 -> 400 s, shuffle 4.01 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 738 -> 386 MB; at 6 GB of input CPU 2030 -> 1683 s, shuffle 25.95 -> 13.61 GB, spill 7.08 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 940 -> 403 MB; with hot keys, at 1 GB of input CPU 494 -> 426 s, shuffle 3.97 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 705 -> 377 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundwork.operators.frames import named
-from moundwork.plans.pitches.feed import current_pitches, with_flags
+from moundwork.plans.pitches.feed import by_at_bat, current_pitches, with_flags
 from moundwork.plans.pitches.register import ids_by_name
 
 
@@ -18,7 +18,7 @@ def _typed_pitches(feed: DataFrame) -> DataFrame:
 def pitch_mix(feed: DataFrame) -> DataFrame:
     """Usage, speed and spin of each pitch type per pitcher and season, beside the season before's speed."""
     mix = (
-        _typed_pitches(feed)
+        _typed_pitches(by_at_bat(feed))
         .groupBy("pitcher", "season", "pitch_type")
         .agg(
             *named(

@@ -4,9 +4,10 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from moundwork.plans.pitches import games, monitoring, queries, rollup, styles
-from moundwork.plans.pitches.feed import PitchStore, current_pitches
+from moundwork.plans.pitches import arsenal, games, monitoring, queries, rollup, styles
+from moundwork.plans.pitches.feed import PitchStore, by_at_bat, current_pitches
 from moundwork.sources.stored import Load
 from moundwork.sources.tables import read_table
 from moundwork.statements import statement
@@ -188,3 +189,38 @@ def test_adjusted_rates_are_the_ridge_solution(spark, data_dir):
         for key, effect in zip(np.unique(pitcher), solution)
     ]
     assert_rows(queries.opponent_adjusted_strikeout_rate(spark, data_dir), expected, tolerance=1e-9)
+
+
+def test_the_pitch_mix_shuffles_plain_rows_once_and_only_the_columns_it_needs(spark, small_data):
+    plan = queries.pitch_mix_by_season(spark, small_data)._jdf.queryExecution().executedPlan().toString()
+    later_steps, _, first_shuffle = plan.rpartition("Exchange")
+    assert "Aggregate" not in first_shuffle and "hashpartitioning(game_id" not in later_steps
+    assert "batter" not in plan and "outcome" not in plan
+
+
+def test_the_pitch_mix_follows_corrections_even_to_null(spark, as_if_large):
+    first = {"release_speed": 90.0, "stand": "L"}
+    corrections = [
+        {"pitcher": None},
+        {"pitch_type": None},
+        {"release_speed": math.nan, "stand": None},
+        {"game_date": date(2024, 6, 1), "release_speed": 80.0, "stand": "R"},
+        {"pitcher": 8, "pitch_type": "", "release_speed": None},
+    ]
+    rows = [first | {"pitch_number": number} for number in range(len(corrections))]
+    rows += [row | correction | {"loaded_at": at(1)} for row, correction in zip(rows, corrections)]
+    rows += [first | {"game_id": None, "at_bat_number": None, "pitch_number": None}]
+    assert_rows(
+        arsenal.pitch_mix(pitches(spark, *rows, *rows)),
+        [
+            (7, 2024, "FF", 1, 1.0, 0, 1, 80.0, None, None),
+            (7, 2025, "FF", 2, 1.0, 1, 0, 90.0, None, 80.0),
+            (8, 2025, "", 1, 1.0, 1, 0, None, None, None),
+        ],
+    )
+
+
+def test_the_at_bats_of_one_game_and_pitcher_are_shared_by_all_tasks(spark, as_if_large):
+    feed = pitches(spark, *({"at_bat_number": number // 4} for number in range(400)))
+    sizes = [size for _, size in by_at_bat(feed).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 100
