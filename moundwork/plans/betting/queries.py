Shuffle narrower rows in board_pairing_audit

Symptom: The audit shuffled nearly four times the size of its input.
Evidence: On 50 MB of input it wrote 184 MB of shuffle and read 186; 75 MB were pitches with a copy of loaded_at per column, and 39 MB were snapshots with betting lines that the audit never uses.
Fix: Keep unused values out of the shuffles: deal plain pitch rows by at-bat before picking the latest, and give the board's games their lines as ordinary columns that Spark can drop.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 623 -> 548 s, shuffle 2.38 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 705 -> 470 MB; at 6 GB of input CPU 2259 -> 1882 s, shuffle 19.01 -> 11.25 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.45 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 772 -> 612 MB; with hot keys, at 1 GB of input CPU 587 -> 558 s, shuffle 2.40 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 705 -> 470 MB.

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from moundwork.errors import NoSamplesError
 from moundwork.functions.names import clean_name
+from moundwork.operators.frames import shuffle_partitions
 from moundwork.plans.betting import forecast, outlook, over_model, pairing, review, settlement
 from moundwork.plans.boards.lines import daily_movement
 from moundwork.plans.model.forest import DEFAULT_SETTINGS, Settings
 from moundwork.plans.model.training import train
 from moundwork.plans.pages.quotes import closing_quotes, main_quotes
+from moundwork.plans.pitches.feed import by_at_bat
 from moundwork.plans.pitches.games import game_lines
 from moundwork.plans.seasons.queries import pitcher_season_totals
 from moundwork.plans.seasons.sources import basic_figures
@@ -100,4 +102,6 @@ def game_strikeout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def board_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the two pitchers of each of the boards' games really met that day."""
     snapshot_files, register, feed = read_tables(spark, data_dir, "prop_snapshots", "player_register", "pitch_events")
-    return pairing.audit_pairs(valid_snapshots(snapshot_files), register, game_lines(feed))
+    # Both halves of the hash aggregation hold a task's pitches at once, so each task gets half the usual share.
+    games = game_lines(by_at_bat(feed, tasks=2 * shuffle_partitions(feed)))
+    return pairing.audit_pairs(valid_snapshots(snapshot_files), register, games)

@@ -45,15 +45,14 @@ def games(snapshots: DataFrame, *keep: Column) -> DataFrame:
     """One row per game of each valid snapshot, with both lines. The list has no teams or times to show."""
     unpaired = F.size("all_pitchers") % 2
     padded = snapshots.withColumn("pitchers", F.concat("all_pitchers", F.array_repeat(F.lit(UNDECIDED), unpaired)))
-
-    def game(_: Column, index: Column) -> Column:
-        sides = {"away": 2 * index, "home": 2 * index + 1}
-        pitchers = {f"{side}_pitcher": F.get("pitchers", at) for side, at in sides.items()}
-        lines = {f"{side}_strikeouts": F.coalesce(F.get("lines", at), F.lit(NO_LINE)) for side, at in sides.items()}
-        return F.struct((index + 1).alias("game_no"), "board_id", *named(**pitchers, **lines))
-
-    with_lines = compute_once(padded, lines=lines_of(F.col("pitchers"), F.col("props")))
-    rows = with_lines.select("snapshot_id", F.inline(F.transform(F.slice("pitchers", 1, _game_count()), game)), *keep)
+    # As ordinary columns the lines are dropped where they aren't used, and `props` with them from any earlier shuffle.
+    with_lines = padded.withColumn("lines", lines_of(F.col("pitchers"), F.col("props")))
+    numbered = with_lines.withColumn("game_no", F.explode(F.sequence(F.lit(1), F.nullif(_game_count(), F.lit(0)))))
+
+    sides = {"away": 2 * F.col("game_no") - 2, "home": 2 * F.col("game_no") - 1}
+    pitchers = {f"{side}_pitcher": F.get("pitchers", at) for side, at in sides.items()}
+    lines = {f"{side}_strikeouts": F.coalesce(F.get("lines", at), F.lit(NO_LINE)) for side, at in sides.items()}
+    rows = numbered.select("snapshot_id", "game_no", "board_id", *named(**pitchers, **lines), *keep)
     return rows.withColumns({name: F.lit(UNDECIDED) for name in ("away_team", "home_team", "game_time")})
 
 

@@ -30,13 +30,15 @@ def current_pitches(feed: DataFrame, *partitioned_by: str) -> DataFrame:
     return nans_to_null(feed).groupBy(*keys).agg(*latest, F.min("loaded_at").alias("first_loaded_at"))
 
 
-def by_at_bat(feed: DataFrame) -> DataFrame:
+def by_at_bat(feed: DataFrame, tasks: int | None = None) -> DataFrame:
     """Deal whole at-bats to the tasks, after which `current_pitches` needs no shuffle of its own.
 
     Few pitches repeat, so reducing them first saves few rows and adds a copy of `loaded_at` to every column. Plain
     rows are narrower, and those of one at-bat compress well together. A busy game or pitcher still has many tasks.
+    Unless the number of `tasks` is given, Spark sizes them.
     """
-    return feed.repartition("game_id", "at_bat_number")
+    at_bat = ("game_id", "at_bat_number")
+    return feed.repartition(tasks, *at_bat) if tasks else feed.repartition(*at_bat)
 
 
 def with_flags(feed: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 import math
+import re
 from collections import Counter
 from datetime import date
 from statistics import fmean
 from unittest.mock import patch
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from moundwork.plans.betting import outlook, over_model, queries, review, settlement
@@ -17,7 +19,7 @@ from moundwork.plans.seasons.totals import season_totals
 from moundwork.sources.snapshots import valid_snapshots
 from moundwork.sources.tables import read_tables
 from moundwork.statements import statement
-from tests.builders import NOON, basic, cache_file, pitches, snapshots
+from tests.builders import NOON, at, basic, cache_file, pitches, snapshots
 from tests.support import assert_rows, folder_of_tables, run_sql
 
 CUTOFF = date(2025, 7, 1)
@@ -155,6 +157,31 @@ def test_pairs_are_checked_against_the_games_of_their_day(spark, tmp_path):
     ]
 
 
+def test_the_audit_follows_corrections_and_shuffles_neither_lines_nor_partly_reduced_pitches(spark, tmp_path):
+    listed = cache_file(NOON, {"Ann": "4.5"}, ["Ann", "Bo", "Ann", "Cy", "Ann", "Di", ""])
+    files = [{"snapshot_id": n, "json_text": text} for n, text in enumerate([listed, cache_file(NOON, {}), None])]
+    thrown = [{"pitcher": n, "at_bat_number": n, "pitch_number": 1, "game_date": NOON.date()} for n in range(7, 11)]
+    thrown += [thrown[2] | {"pitcher": None, "loaded_at": at(1)}]
+    thrown += [thrown[3] | {"game_date": date(2025, 6, 30), "loaded_at": at(1)}]
+    data_dir = folder_of_tables(
+        tmp_path,
+        prop_snapshots=snapshots(spark, *files, *files),
+        player_register=register(spark, "Ann", "Bo", "Cy", "Di", None),
+        pitch_events=pitches(spark, *thrown, *thrown),
+    )
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        audit = queries.board_pairing_audit(spark, data_dir)
+    assert [row[5:] for row in sorted(audit.collect())] == [
+        (7, 8, "confirmed", 1),
+        (7, 9, "one_sided", None),
+        (7, 10, "one_sided", None),
+        (None, None, "unknown_pitcher", None),
+    ]
+    plans = "".join(call.args[0]._df._jdf.queryExecution().executedPlan().toString() for call in write.call_args_list)
+    assert "first(all_pitchers" in plans and "first(props" not in plans
+    assert not re.search(r"Exchange .*\n.*partial_max_by", plans)
+
+
 def test_a_move_is_judged_by_both_its_lines(spark):
     rows = [(4.5, 5.0, 5), (4.5, 6.5, 7), (5.5, 5.5, 2), (6.0, 5.0, 5), (3.5, 2.5, None)]
     settled = spark.createDataFrame(rows, "opening_line double, closing_line double, strikeouts bigint")
